@@ -1,0 +1,46 @@
+"""The few file system calls that Spark's Python API lacks, on any storage that Hadoop can reach."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The visible names in a folder, a file's own name, or nothing for a missing path."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return []
+    names = (status.getPath().getName() for status in storage.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that does not exist yet, and have it removed when the application ends."""
+    storage, location = _locate(spark, path)
+    if storage.exists(location):
+        raise FileExistsError(path)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The URI of every file that Spark listed for a scan, as ``path``, empty files included."""
+    spark = scan.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).toDF("path")
