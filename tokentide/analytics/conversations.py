@@ -7,7 +7,7 @@ from tokentide.functions import events as event
 from tokentide.functions import utc
 from tokentide.functions.exact import dollars, percent, ratio, total, wide_sum
 from tokentide.functions.sql import named, only_if
-from tokentide.operators.dedup import first_deliveries
+from tokentide.operators.dedup import first_deliveries, first_per_key
 from tokentide.operators.sequences import crowded_keys, following, previous, scan_in_order, total_before
 from tokentide.operators.small_tables import table_of
 
@@ -22,34 +22,33 @@ _IS_PLACED = "conversation_id IS NOT NULL AND event_timestamp IS NOT NULL"
 
 def conversation_rollup(events: DataFrame) -> DataFrame:
     """Each conversation's turns, tokens and cost over all days and sessions, and how it ended."""
-    last_mark = event.latest(
-        f"struct({event.IS_CLOSE} AS is_close, close_reason)", f"{event.IS_START} OR {event.IS_CLOSE}"
+    sums = {
+        "prompts": f"count_if({event.IS_PROMPT})",
+        "responses": f"count_if({event.IS_RESPONSE})",
+        "failed_responses": f"count_if({event.IS_FAILED_RESPONSE})",
+        "feedback_count": f"count_if({event.IS_FEEDBACK})",
+        "input_tokens": total(event.INPUT_TOKENS),
+        "output_tokens": total(event.OUTPUT_TOKENS),
+    }
+    in_conversations = events.where("conversation_id IS NOT NULL")
+    # Picking texts needs a sort, so the numbers are summed first and only the result is sorted.
+    visits = in_conversations.groupBy("conversation_id", "session_id", "user_id").agg(
+        *named(**sums, cost=total(event.COST_MICROS), first_at="min(event_timestamp)", last_at="max(event_timestamp)")
     )
-    conversations = (
-        events.where("conversation_id IS NOT NULL")
-        .groupBy("conversation_id")
-        .agg(
-            *named(
-                user_id="min(user_id)",
-                session_count="count(DISTINCT session_id)",
-                first_event_at="min(event_timestamp)",
-                last_event_at="max(event_timestamp)",
-                prompts=f"count_if({event.IS_PROMPT})",
-                responses=f"count_if({event.IS_RESPONSE})",
-                failed_responses=f"count_if({event.IS_FAILED_RESPONSE})",
-                feedback_count=f"count_if({event.IS_FEEDBACK})",
-                input_tokens=total(event.INPUT_TOKENS),
-                output_tokens=total(event.OUTPUT_TOKENS),
-                cost_usd=dollars(total(event.COST_MICROS)),
-                last_mark=last_mark,
-            )
+    totals = visits.groupBy("conversation_id").agg(
+        *named(
+            user_id="min(user_id)",
+            session_count="count(DISTINCT session_id)",
+            first_event_at="min(first_at)",
+            last_event_at="max(last_at)",
+            **{name: f"sum({name})" for name in sums},
+            cost_usd=dollars("sum(cost)"),
         )
     )
-    return conversations.selectExpr(
-        "* EXCEPT (last_mark)",
-        "last_mark.is_close IS TRUE AS completed",
-        f"{only_if('last_mark.is_close', 'last_mark.close_reason')} AS close_reason",
-    )
+    marks = in_conversations.where(f"{event.IS_START} OR {event.IS_CLOSE}")
+    last_marks = first_per_key(marks, ["conversation_id"], [f"{name} DESC" for name in event.EVENT_ORDER])
+    endings = last_marks.where(event.IS_CLOSE).selectExpr("conversation_id", "true AS completed", "close_reason")
+    return totals.join(endings, "conversation_id", "left").fillna(False, ["completed"])
 
 
 def prompt_response_turns(events: DataFrame) -> DataFrame:

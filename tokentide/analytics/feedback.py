@@ -21,10 +21,9 @@ _FEEDBACK_TOTALS = {
 }
 
 
-def deliveries_with_ratings(events: DataFrame, *columns: str) -> DataFrame:
-    """Each event once, with its ``rating`` and the given columns, checkpointed for use on both sides of a join."""
-    narrow = events.selectExpr("event_id", "event_date", "event_type", "response_id", f"{event.RATING} AS rating", *columns)
-    return checkpoint(first_deliveries(narrow))
+def rated_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once, with the ``rating`` that it gives, if any."""
+    return first_deliveries(events).selectExpr("*", f"{event.RATING} AS rating")
 
 
 def feedback_per_response(deliveries: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def feedback_per_response(deliveries: DataFrame) -> DataFrame:
 
 def feedback_by_model(events: DataFrame) -> DataFrame:
     """How often each model's responses draw feedback, and how they are rated."""
-    deliveries = deliveries_with_ratings(events, "model_name")
+    deliveries = rated_deliveries(events)
     return (
         deliveries.where(event.IS_RESPONSE)
         .join(feedback_per_response(deliveries), "event_id", "left")
@@ -59,15 +58,16 @@ def feedback_by_prompt_category(events: DataFrame) -> DataFrame:
     Prompts and rated responses are put in one order per conversation and the category is carried
     forward, which finds that prompt without pairing each response with all earlier ones.
     """
-    deliveries = deliveries_with_ratings(events, "conversation_id", "event_timestamp", "prompt_category")
-    is_placed = "conversation_id IS NOT NULL AND event_timestamp IS NOT NULL"
-    prompts = deliveries.where(f"{event.IS_PROMPT} AND {is_placed}")
-    rated = deliveries.where(event.IS_RESPONSE).join(feedback_per_response(deliveries), "event_id")
+    deliveries = rated_deliveries(events)
+    position = ["conversation_id", "event_timestamp", f"{event.IS_RESPONSE} AS is_response", "event_id"]
+    prompts = deliveries.where(f"{event.IS_PROMPT} AND conversation_id IS NOT NULL AND event_timestamp IS NOT NULL")
+    responses = deliveries.where(event.IS_RESPONSE).selectExpr(*position)
+    rated = responses.join(feedback_per_response(deliveries), "event_id")
     traced = scan_in_order(
-        prompts.unionByName(rated, allowMissingColumns=True).selectExpr("*", f"{event.IS_RESPONSE} AS is_response"),
+        prompts.selectExpr(*position, "prompt_category").unionByName(rated, allowMissingColumns=True),
         "conversation_id",
         ["event_timestamp", "is_response", "event_id"],
-        crowded_keys(deliveries.where(f"{event.IS_PROMPT} OR {event.IS_RESPONSE}"), "conversation_id"),
+        crowded_keys(events.where(f"{event.IS_PROMPT} OR {event.IS_RESPONSE}"), "conversation_id"),
         prompt=previous(only_if("NOT is_response", "struct(prompt_category)")),
     )
     return (
@@ -90,7 +90,7 @@ def rater_adjusted_scores(events: DataFrame, penalty: float = OFFSET_PENALTY) ->
     A rating is modelled as the overall mean plus an offset for the user and one for the model.
     The penalty keeps users and models with few ratings close to the mean.
     """
-    deliveries = deliveries_with_ratings(events, "user_id", "model_name")
+    deliveries = rated_deliveries(events)
     ratings = (
         deliveries.where(f"{event.IS_FEEDBACK} AND rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}")
         .groupBy("response_id", "user_id")

@@ -40,9 +40,9 @@ def session_funnel(events: DataFrame) -> DataFrame:
 def _stage_reached(events: DataFrame) -> DataFrame:
     """Each session's tier and the last stage that it ``reached``.
 
-    A crowded session is cut into slices, and a slice cannot know at which stage the session
-    enters it. So for every stage it notes the lowest stage from which an unbroken chain of its
-    own events leads there. Walking these notes in slice order gives the exact result.
+    A session's stages are gathered as a short list of numbers and walked in time order. A crowded
+    session is cut into slices first, which bounds that list. A slice cannot know at which stage
+    the session enters it, so it notes where it would lead from each, and the notes are chained.
     """
     stage = " ".join(f"WHEN {matches} THEN {no}" for no, matches in zip(_STAGE_NUMBERS, FUNNEL_STAGES.values()))
     steps = (
@@ -51,21 +51,20 @@ def _stage_reached(events: DataFrame) -> DataFrame:
         .where("stage IS NOT NULL")
     )
     order = ["event_timestamp", "stage", "event_id"]
-    chained = slice_crowded(steps, "session_id", order, crowded_keys(steps, "session_id"))
-    so_far = "OVER (PARTITION BY session_id, slice_no ORDER BY event_timestamp, stage ROWS UNBOUNDED PRECEDING)"
-    for no in _STAGE_NUMBERS:
-        chain_start = f"coalesce(from_{no - 1}, {no})" if no > 1 else "1"
-        chained = chained.selectExpr("*", f"min({only_if(f'stage = {no}', chain_start)}) {so_far} AS from_{no}")
+    sliced = slice_crowded(steps, "session_id", order, crowded_keys(steps, "session_id"))
 
+    # Time and stage are packed into one sortable number, with the stage as its last digit.
     login = only_if("stage = 1", f"struct({', '.join(event.EVENT_ORDER)}, subscription_tier)")
-    chain_starts = {f"from_{no}": f"min(from_{no})" for no in _STAGE_NUMBERS}
-    slices = chained.groupBy("session_id", "slice_no").agg(*named(login=f"min({login})", **chain_starts))
-    advances = ", ".join(only_if(f"slice.from_{no} <= stage + 1", str(no)) for no in _STAGE_NUMBERS)
-    in_order = f"array_sort(collect_list(struct(slice_no, {', '.join(chain_starts)})))"
+    slices = sliced.groupBy("session_id", "slice_no").agg(
+        *named(login=f"min({login})", steps="sort_array(collect_list(unix_micros(event_timestamp) * 10 + stage))")
+    )
+    walk = "aggregate(steps, entered, (stage, step) -> IF(pmod(step, 10) = stage + 1, stage + 1, stage))"
+    entry_stages = f"sequence(0, IF(slice_no = 0, 0, {len(FUNNEL_STAGES)}))"
+    notes = f"sort_array(collect_list(struct(slice_no, transform({entry_stages}, entered -> {walk}) AS leads_to)))"
     return slices.groupBy("session_id").agg(
         *named(
             subscription_tier="min(login).subscription_tier",
-            reached=f"aggregate({in_order}, 0, (stage, slice) -> greatest(stage, {advances}))",
+            reached=f"aggregate({notes}, 0, (stage, note) -> note.leads_to[stage])",
         )
     )
 

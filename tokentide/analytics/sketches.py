@@ -31,7 +31,7 @@ ACTIVE_USER_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 def latency_summaries(spark: SparkSession, path: str) -> DayTable:
     """A table with one latency sketch per day and model."""
     layout = {"event_date": "date", "model_name": "string", "responses": "bigint", "sketch": "binary"}
-    return DayTable(spark, path, layout)
+    return DayTable(spark, path, layout, is_summary=True)
 
 
 def summarise_latency(silver: DaySource, summaries: DayTable, days: Days = None) -> None:
@@ -57,7 +57,8 @@ def latency_percentiles(summaries: DayTable) -> DataFrame:
 
 def user_summaries(spark: SparkSession, path: str) -> DayTable:
     """A table with one sketch per day of the users who logged in."""
-    return DayTable(spark, path, {"event_date": "date", "successful_logins": "bigint", "sketch": "binary"})
+    layout = {"event_date": "date", "successful_logins": "bigint", "sketch": "binary"}
+    return DayTable(spark, path, layout, is_summary=True)
 
 
 def summarise_users(silver: DaySource, summaries: DayTable, days: Days = None) -> None:

@@ -119,13 +119,14 @@ def failed_login_streaks(
     success. Within those, logins in the same period of ``gap_seconds`` are necessarily close
     enough, so they are totalled first and only the periods are chained.
     """
-    narrow = events.select("event_type", "user_id", "login_status", *event.EVENT_ORDER)
     is_used = f"{event.IS_LOGIN} AND event_timestamp IS NOT NULL AND login_status IS NOT NULL"
     logins = scan_in_order(
-        first_deliveries(narrow).where(is_used).selectExpr("*", "login_status != 'success' AS failed"),
+        first_deliveries(events)
+        .where(is_used)
+        .selectExpr("user_id", *event.EVENT_ORDER, "login_status", "login_status != 'success' AS failed"),
         "user_id",
         event.EVENT_ORDER,
-        crowded_keys(narrow.where(is_used), "user_id"),
+        crowded_keys(events.where(is_used), "user_id"),
         successes_before=total_before("int(NOT failed)"),
     )
     attempt = ["user_id", "successes_before"]

@@ -3,15 +3,16 @@
 Only structure is checked here. Values stay as the text that was sent, and repeats stay too.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import choose, named, names_where, one_of, only_if
 from tokentide.operators.dedup import first_per_key
 from tokentide.operators.strict_json import field_text, has_key, json_kind, parse_strictly
-from tokentide.schema.events import ENVELOPE_KEYS
+from tokentide.schema.events import ENVELOPE_KEYS, FIELD_TYPES
 from tokentide.schema.legacy import VERSION_1_KEYS, VERSION_2_KEYS
+from tokentide.schema.tables import ddl
 
 KeyMap = Mapping[str, Sequence[str]]
 
@@ -48,8 +49,9 @@ def parse_events(files: DataFrame) -> DataFrame:
 
 def screen_files(files: DataFrame) -> DataFrame:
     """Read files as version 2 events: add the Bronze columns and the reason for refusing, if any."""
-    values = {name: _first_value(keys) for name, keys in VERSION_2_KEYS.items()}
-    return _with_bronze_columns(parse_events(files), values, _undeclared_fields(VERSION_2_KEYS))
+    parsed = parse_events(files).selectExpr("*", f"{_undeclared_fields(VERSION_2_KEYS)} AS extra_fields")
+    events = parsed.selectExpr("* EXCEPT (fields)", f"{only_if(IS_ACCEPTED, _read_as(VERSION_2_KEYS))} AS v2")
+    return events.selectExpr("* EXCEPT (v2)", *_bronze_columns(v2=VERSION_2_KEYS))
 
 
 def screen_mixed_versions(files: DataFrame) -> DataFrame:
@@ -58,11 +60,9 @@ def screen_mixed_versions(files: DataFrame) -> DataFrame:
     Version 1 fields are moved to their version 2 names. A version that is neither is refused,
     since its fields could mean anything.
     """
-    versions = {"1.": VERSION_1_KEYS, "2.": VERSION_2_KEYS}
 
-    def by_version(expression_for) -> str:
-        expressions = {major: expression_for(keys) for major, keys in versions.items()}
-        return expressions["2."] if expressions["1."] == expressions["2."] else choose("major", expressions)
+    def by_version(expression_for: Callable[[KeyMap], str]) -> str:
+        return choose("major", {"1.": expression_for(VERSION_1_KEYS), "2.": expression_for(VERSION_2_KEYS)})
 
     states_version = json_kind("fields['schema_version']") + " = 'string'"
     major = only_if(states_version, f"left({field_text('schema_version')}, 2)")
@@ -72,19 +72,24 @@ def screen_mixed_versions(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{by_version(_missing_envelope)} AS missing_keys")
         .selectExpr(
             "*",
-            f"""CASE WHEN fields IS NULL THEN 'unreadable'
-                     WHEN ({one_of("major", versions)}) IS NOT TRUE THEN 'UNKNOWN_SCHEMA_VERSION'
-                     WHEN missing_keys IS NOT NULL THEN 'missing_keys' END AS quarantine_reason""",
+            """CASE WHEN fields IS NULL THEN 'unreadable'
+                    WHEN (major IN ('1.', '2.')) IS NOT TRUE THEN 'UNKNOWN_SCHEMA_VERSION'
+                    WHEN missing_keys IS NOT NULL THEN 'missing_keys' END AS quarantine_reason""",
+            f"{by_version(_undeclared_fields)} AS extra_fields",
         )
     )
-    values = {name: by_version(lambda keys, name=name: _first_value(keys[name])) for name in VERSION_2_KEYS}
-    return _with_bronze_columns(routed, values, by_version(_undeclared_fields)).drop("major")
+    events = routed.selectExpr(
+        "* EXCEPT (fields, major)",
+        f"IF(major = '1.', {_read_as(VERSION_1_KEYS)}, NULL) AS v1",
+        f"IF(major = '2.', {_read_as(VERSION_2_KEYS)}, NULL) AS v2",
+    )
+    return events.selectExpr("* EXCEPT (v1, v2)", *_bronze_columns(v1=VERSION_1_KEYS, v2=VERSION_2_KEYS))
 
 
 def mend_files(quarantined: DataFrame) -> DataFrame:
     """Add to each quarantined file the first ``repair`` that makes it an event, and that event.
 
-    ``repair`` is null if none does; the Bronze columns then mean nothing.
+    ``repair`` and the event's fields are null if none does.
     """
     attempts = ", ".join(
         f"struct({rank} AS repair_no, '{repair}' AS repair, {text} AS file_content)"
@@ -128,17 +133,23 @@ def _missing_envelope(version: KeyMap) -> str:
     return names_where({key: f"NOT {has_key(key)}" for name in ENVELOPE_KEYS for key in version[name]})
 
 
-def _first_value(keys: Iterable[str]) -> str:
-    return f"coalesce({', '.join(map(field_text, keys))})"
+def _read_as(version: KeyMap) -> str:
+    """The keys that a version declares, as a struct of text: strings unescaped, other values as JSON."""
+    return f"from_json(file_content, '{ddl(dict.fromkeys(_keys_of(version), 'string'))}')"
 
 
 def _undeclared_fields(version: KeyMap) -> str:
     """The fields that no column takes, as a JSON object, so that Bronze loses nothing."""
-    is_declared = one_of("key", [key for keys in version.values() for key in keys])
+    is_declared = one_of("key", _keys_of(version))
     return f"nullif(to_json(map_filter(fields, (key, value) -> NOT {is_declared})), '{{}}')"
 
 
-def _with_bronze_columns(parsed: DataFrame, values: Mapping[str, str], extra_fields: str) -> DataFrame:
-    """The folder decides an event's day; the day that the event claims is kept beside it."""
-    columns = {"payload_event_date" if name == "event_date" else name: value for name, value in values.items()}
-    return parsed.select("*", *named(**columns, extra_fields=extra_fields)).drop("fields")
+def _keys_of(version: KeyMap) -> list[str]:
+    return [key for keys in version.values() for key in keys]
+
+
+def _bronze_columns(**structs: KeyMap) -> Iterator[str]:
+    """Each field from whichever struct was filled. The folder decides the day, not the event's claim."""
+    for name in FIELD_TYPES:
+        sources = ", ".join(f"{struct}.{key}" for struct, version in structs.items() for key in version[name])
+        yield f"coalesce({sources}) AS {'payload_event_date' if name == 'event_date' else name}"

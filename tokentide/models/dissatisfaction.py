@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tokentide.analytics.feedback import deliveries_with_ratings
+from tokentide.analytics.feedback import rated_deliveries
 from tokentide.functions import events as event
 from tokentide.functions.sql import literal, named, only_if
 from tokentide.models.evaluation import Quality, ranking_quality
@@ -24,7 +24,7 @@ def score_dissatisfaction(events: DataFrame, holdout_from: date) -> DataFrame:
     Only responses and feedback filed before that day are learned from. ``dissatisfied`` is what
     the feedback of all days says, null for a response without a rating.
     """
-    deliveries = deliveries_with_ratings(events, "user_id", *_CATEGORIES, *_AMOUNTS)
+    deliveries = rated_deliveries(events)
     is_early = f"event_date < {literal(holdout_from)}"
     labels = (
         deliveries.where(event.IS_FEEDBACK)
@@ -37,7 +37,8 @@ def score_dissatisfaction(events: DataFrame, holdout_from: date) -> DataFrame:
         )
     )
     responses = deliveries.where(event.IS_RESPONSE).join(labels, "event_id", "left")
-    rated = checkpoint(responses.where(f"{is_early} AND known_label IS NOT NULL").drop("dissatisfied"))
+    known = responses.where(f"{is_early} AND known_label IS NOT NULL")
+    rated = checkpoint(known.select("user_id", "known_label", *_CATEGORIES, *_AMOUNTS))
 
     base_rate = rated.selectExpr("coalesce(avg(int(known_label)), 0D)").first()[0]
     surprise = f"(int(known_label) - {literal(base_rate)})"

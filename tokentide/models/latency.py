@@ -15,12 +15,9 @@ from tokentide.operators.joins import join_null_safe
 from tokentide.operators.quantiles import LOWER_MEDIAN, exact_quantiles
 from tokentide.runtime import checkpoint
 
-_CATEGORIES = ("model_name", "model_provider", "server_region", "server_instance_type")
-_SIZES = (
-    log_size("prompt_token_count"),
-    log_size("response_token_count"),
-    f"pow({log_size('response_token_count')}, 2)",
-)
+_CATEGORIES = ("model_name", "model_provider", "server_region", "server_instance_type", "hour")
+_TOKEN_COUNTS = ("prompt_token_count", "response_token_count")
+_SIZES = (*map(log_size, _TOKEN_COUNTS), f"pow({log_size('response_token_count')}, 2)")
 _PENALTY = 1e-3
 
 
@@ -31,18 +28,16 @@ def score_latency(events: DataFrame, holdout_from: date) -> DataFrame:
     earlier days, so their effects multiply and a few huge readings do not dominate.
     ``baseline_latency_ms`` is the model's plain median over those days, for comparison.
     """
-    narrow = events.selectExpr(
-        "event_id",
-        "event_date",
-        *_CATEGORIES,
-        "prompt_token_count",
-        "response_token_count",
-        "total_latency_ms",
-        f"string({hour_of_day('event_timestamp')}) AS hour",
-        f"{event.IS_GOOD_RESPONSE} AND event_timestamp IS NOT NULL AND total_latency_ms > 0 AS is_measured",
+    responses = (
+        first_deliveries(events)
+        .where(f"{event.IS_GOOD_RESPONSE} AND event_timestamp IS NOT NULL AND total_latency_ms > 0")
+        .selectExpr("*", f"string({hour_of_day('event_timestamp')}) AS hour")
+    )
+    examples = checkpoint(
+        responses.where(f"event_date < {literal(holdout_from)}").selectExpr(
+            *_CATEGORIES, *_TOKEN_COUNTS, "total_latency_ms", "ln(total_latency_ms) AS label"
+        )
     )
-    responses = checkpoint(first_deliveries(narrow).where("is_measured"))
-    examples = responses.where(f"event_date < {literal(holdout_from)}").selectExpr("*", "ln(total_latency_ms) AS label")
     held_out = responses.where(f"event_date >= {literal(holdout_from)}")
 
     fastest, median, slowest = examples.selectExpr(
@@ -53,7 +48,7 @@ def score_latency(events: DataFrame, holdout_from: date) -> DataFrame:
     if fastest == slowest:
         predicted = held_out.selectExpr("*", f"ln({median}) AS prediction")
     else:
-        features = [*_SIZES, *indicators(examples, [*_CATEGORIES, "hour"])]
+        features = [*_SIZES, *indicators(examples, _CATEGORIES)]
         model = GeneralizedLinearRegression(regParam=_PENALTY).fit(with_features(examples, features))
         predicted = model.transform(with_features(held_out, features))
 

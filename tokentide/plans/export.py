@@ -1,6 +1,6 @@
 """Export: Silver events go back to the JSON that producers send, for replay or hand-over."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.functions.sql import choose
 from tokentide.functions.utc import iso_text
@@ -9,25 +9,23 @@ from tokentide.schema.events import COMMON_FIELDS, EVENT_TYPES, declared_fields
 _AS_TEXT = {"event_timestamp": iso_text("event_timestamp"), "event_date": "string(event_date)"}
 
 
-def to_payloads(events: DataFrame) -> DataFrame:
-    """Each event as one line of JSON with exactly its type's fields, keys sorted and nulls kept."""
-    fields = {event_type: declared_fields(event_type) for event_type in EVENT_TYPES}
-    payloads = {event_type: _json_object(names) for event_type, names in fields.items()}
-    key_counts = {event_type: str(len(names)) for event_type, names in fields.items()}
-    return events.selectExpr(
-        "event_date",
-        "event_id",
-        "event_type",
-        f"{choose('event_type', key_counts, str(len(COMMON_FIELDS)))} AS key_count",
-        f"{choose('event_type', payloads, _json_object(COMMON_FIELDS))} AS payload",
-    )
-
+def export_json(events: DataFrame, path: str) -> None:
+    """Write ``events`` as JSON Lines, replacing one folder per day under ``path``.
 
-def export_json(events: DataFrame, path: str) -> DataFrame:
-    """Write ``events`` as JSON Lines, replacing one folder per day under ``path``; return the payloads."""
-    lines = to_payloads(events.hint("rebalance", "event_date")).select("event_date", "payload")
+    Each line has exactly the fields of its event's type, keys sorted and nulls kept. Silver is
+    stored by day already, so nothing is shuffled.
+    """
+    payloads = {event_type: _json_object(declared_fields(event_type)) for event_type in EVENT_TYPES}
+    lines = events.selectExpr("event_date", choose("event_type", payloads, _json_object(COMMON_FIELDS)))
     lines.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
-    return to_payloads(events)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Each exported line as ``payload``, with its day, id, type and number of keys."""
+    lines = spark.read.schema("payload string, event_date date").text(path)
+    return lines.selectExpr("*", "from_json(payload, 'map<string, string>') AS fields").selectExpr(
+        "event_date", "fields.event_id", "fields.event_type", "size(fields) AS key_count", "payload"
+    )
 
 
 def _json_object(names: tuple[str, ...]) -> str:

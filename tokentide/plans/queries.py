@@ -11,7 +11,7 @@ from tokentide.layers.silver import check_events, rejected_events
 from tokentide.plans.aggregate import aggregate, gold_counts
 from tokentide.plans.clean import clean, merge_delivery
 from tokentide.plans.compact import compact_landing, landing_archive
-from tokentide.plans.export import export_json
+from tokentide.plans.export import export_json, read_export
 from tokentide.plans.ingest import ingest, refusals, triage
 from tokentide.plans.load import load, rebuild_days
 from tokentide.plans.migrate import migrate
@@ -19,7 +19,7 @@ from tokentide.plans.refile import refile
 from tokentide.plans.replay import replay_quarantine
 from tokentide.reports import loads
 from tokentide.runtime import run_together, scratch_folder
-from tokentide.sources.extracts import extract, read_extract
+from tokentide.sources.extracts import extract, read_extract, read_silver
 from tokentide.sources.lake import scratch_lake
 
 CORRECTED_DAYS = (date(2026, 3, 14), date(2026, 3, 22), date(2026, 4, 8))
@@ -78,7 +78,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     The Silver extract carries no lineage, so a row with a ``source_file`` came with the delivery.
     """
     lake = scratch_lake(spark, data_dir)
-    lake.silver.replace(read_extract(spark, data_dir, "silver_events"))
+    lake.silver.replace(read_silver(spark, data_dir))
     merge_delivery(lake, read_extract(spark, data_dir, "bronze_events"))
     return lake.silver.read().selectExpr(
         "event_date",
@@ -100,7 +100,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         [
-            lambda: lake.silver.replace(read_extract(spark, data_dir, "silver_events")),
+            lambda: lake.silver.replace(read_silver(spark, data_dir)),
             lambda: lake.quarantine.replace(read_extract(spark, data_dir, "quarantine_files")),
         ],
     )
@@ -121,7 +121,7 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_day_rerun(spark: SparkSession, data_dir: str, days: Collection[date] = CORRECTED_DAYS) -> DataFrame:
     """Rebuild chosen days of a store from corrected Bronze, and describe every day afterwards."""
     lake = scratch_lake(spark, data_dir, bronze="bronze_events")
-    lake.silver.replace(read_extract(spark, data_dir, "silver_events"))
+    lake.silver.replace(read_silver(spark, data_dir))
     aggregate(lake)
     rebuilt = rebuild_days(lake, days)
     return loads.stored_day_totals(lake).selectExpr(
@@ -137,10 +137,12 @@ def legacy_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refile Silver by the day events happened and return how far each moved."""
-    refiled = refile(read_extract(spark, data_dir, "silver_events"), scratch_folder(spark))
+    refiled = refile(read_silver(spark, data_dir), scratch_folder(spark))
     return refiled.select("folder_date", "event_id", "event_type", "event_timestamp", "event_date", "days_moved")
 
 
 def events_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export Silver as the producers' JSON and return each event's payload."""
-    return export_json(read_extract(spark, data_dir, "silver_events"), scratch_folder(spark))
+    path = scratch_folder(spark)
+    export_json(read_silver(spark, data_dir), path)
+    return read_export(spark, path)

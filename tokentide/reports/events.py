@@ -25,12 +25,20 @@ _LATENCY_BUCKET = """CASE WHEN total_latency_ms < 500 THEN 'Fast (<500ms)'
 def recent_events(
     silver: DaySource, day: date | None = None, event_type: str | None = None, limit: int = DEFAULT_RECENT_EVENTS
 ) -> DataFrame:
-    """The newest events by timestamp, of one folder day and type or of all."""
+    """The newest events by timestamp, of one folder day and type or of all.
+
+    The timestamps alone give the oldest time that can make the list. As a filter, that lets the
+    scan of whole rows skip nearly every file.
+    """
     events = silver.read([day] if day else None)
     if event_type is not None:
         events = events.where(f"event_type = {literal(event_type)}")
-    newest = events.orderBy(F.desc_nulls_last("event_timestamp"), "event_id", "event_date").limit(limit)
-    return newest.selectExpr(*FIELD_TYPES)
+    newest_first = F.desc_nulls_last("event_timestamp")
+    newest_times = events.select("event_timestamp").orderBy(newest_first).limit(limit)
+    timed, oldest = newest_times.selectExpr("count(event_timestamp)", "unix_micros(min(event_timestamp))").first()
+    if timed == limit > 0:
+        events = events.where(f"event_timestamp >= timestamp_micros({oldest})")
+    return events.orderBy(newest_first, "event_id", "event_date").limit(limit).selectExpr(*FIELD_TYPES)
 
 
 def recent_feedback(silver: DaySource, day: date | None = None, limit: int = DEFAULT_RECENT_EVENTS) -> DataFrame:

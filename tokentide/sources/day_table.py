@@ -20,6 +20,7 @@ Days = Collection[date] | None
 
 _DAY_PREFIX = "event_date="
 _UNLISTED = "unlisted"
+_SUMMARY_WRITERS = 8
 
 
 class DaySource(Protocol):
@@ -43,12 +44,15 @@ class DayTable:
 
     A day that was built but has no rows holds one empty Parquet file, so the folders alone tell
     "processed and empty" from "never processed", to this class and to any other Parquet reader.
+
+    ``is_summary`` marks tables that have just a few aggregate rows per day at any scale.
     """
 
     spark: SparkSession
     path: str
     layout: Layout
     sort_by: Sequence[str] = ()
+    is_summary: bool = False
 
     partition_by = ("event_date",)
 
@@ -105,8 +109,15 @@ class DayTable:
         return stored
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs."""
-        stored = self._to_stored(rows.selectExpr(*self.layout)).hint("rebalance", *self.partition_by)
+        """Give a quiet day one file, and split a busy day over as many tasks as it needs.
+
+        Rebalancing would hand all days of a summary to one task, to create their files one by one.
+        """
+        stored = self._to_stored(rows.selectExpr(*self.layout))
+        if self.is_summary:
+            stored = stored.repartition(_SUMMARY_WRITERS, *self.partition_by)
+        else:
+            stored = stored.hint("rebalance", *self.partition_by)
         return stored.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
 
     def _files(self, days: Collection[date]) -> set[str]:

@@ -1,6 +1,7 @@
 """Flat Parquet extracts: a layer handed over as one table, with ``event_date`` as a plain column."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,10 @@ class Extract:
         is_small = filesystem.total_bytes(self.spark, self.path) < cores * _ROW_GROUP_BYTES
         return rows.repartition(cores) if is_small else rows
 
+    def narrowed(self, columns: Iterable[str]) -> "Extract":
+        """The same rows with only some of the columns."""
+        return replace(self, layout={name: self.layout[name] for name in columns})
+
     def _scan(self, days: Days) -> DataFrame:
         rows = self.spark.read.schema(tables.ddl(self.layout)).parquet(self.path)
         return rows if days is None else rows.where(one_of("event_date", days))

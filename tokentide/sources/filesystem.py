@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a local or network mount, as opposed to HDFS or an object store."""
+    storage, _ = _locate(spark, path)
+    return storage.getUri().getScheme() == "file"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The visible names in a folder, a file's own name, or nothing for a missing path."""
     storage, location = _locate(spark, path)
@@ -38,6 +44,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     storage.deleteOnExit(location)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    storage, location = _locate(spark, source)
+    if exists(spark, target) or not storage.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The URI of every file that Spark listed for a scan, as ``path``, empty files included."""
     spark = scan.sparkSession

@@ -48,7 +48,10 @@ def open_lake(
         landing=LandingFolders(spark, landing_root or f"{root}/landing"),
         bronze=EventTypeTable(spark, bronze_root or f"{root}/bronze", tables.BRONZE),
         silver=silver_table(spark, silver_root or f"{root}/silver"),
-        gold={name: DayTable(spark, f"{gold_root}/{name}", layout) for name, layout in tables.GOLD.items()},
+        gold={
+            name: DayTable(spark, f"{gold_root}/{name}", layout, is_summary="user_id" not in layout)
+            for name, layout in tables.GOLD.items()
+        },
         quarantine=DayTable(spark, f"{quarantine_root}/files", tables.QUARANTINE),
         rejects=DayTable(spark, f"{quarantine_root}/rows", tables.REJECTS),
         runs=RunLog(spark, f"{root}/runs"),

@@ -17,6 +17,19 @@ from tokentide.streaming.upsert_table import UpsertTable
 ABANDONED_AFTER_HOURS = 24
 BURST_GAP = "30 minutes"
 
+# The Silver columns that each job reads.
+_TIME_AND_COST = ("event_type", "event_timestamp", "event_date", "estimated_cost_usd")
+CONVERSATIONS_INPUT = (*_TIME_AND_COST, "conversation_id")
+BURSTS_INPUT = (*_TIME_AND_COST, "user_id")
+USER_TOTALS_INPUT = (
+    *BURSTS_INPUT,
+    "event_id",
+    "login_status",
+    "subscription_tier",
+    "prompt_token_count",
+    "response_token_count",
+)
+
 _USER_TOTALS = {
     "user_id": "string",
     "event_count": "bigint",
@@ -128,7 +141,8 @@ def activity_bursts(spark: SparkSession, path: str, progress: Progress) -> DataF
     """All bursts of a stream at rest: the final ones in its table and the open ones in its state."""
     bursts = table_of(spark, _BURSTS)
     if filesystem.child_names(spark, f"{progress.checkpoint}/commits"):
-        # A state value holds the window, the key and then each aggregate's buffer, in order.
-        state = spark.read.format("statestore").load(progress.checkpoint).select("value.*")
-        bursts = spark.read.schema(ddl(_BURSTS)).parquet(path).union(state.drop("session_window"))
+        # A state value holds the window, the key and each aggregate's buffer, in order but not by name.
+        state = spark.read.format("statestore").load(progress.checkpoint)
+        still_open = state.selectExpr(f"CAST(value AS STRUCT<span STRING, {ddl(_BURSTS)}>) AS burst").select("burst.*")
+        bursts = spark.read.schema(ddl(_BURSTS)).parquet(path).unionByName(still_open.drop("span"))
     return bursts.selectExpr("* EXCEPT (cost_micros)", f"{dollars('coalesce(cost_micros, 0)')} AS cost_usd")

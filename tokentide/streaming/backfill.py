@@ -1,11 +1,13 @@
 """Bringing a streaming job up to date from stored history."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tokentide.functions.sql import literal
+from tokentide.sources import filesystem
 from tokentide.sources.extracts import Extract
 from tokentide.streaming.launch import read_inbox
 
@@ -13,23 +15,23 @@ DEFAULT_INSTALMENTS = 3
 
 
 def backfill(
-    history: Extract,
-    row_key: str,
-    inbox: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    instalments: int = DEFAULT_INSTALMENTS,
+    history: Extract, inbox: str, start: Callable[[DataFrame], StreamingQuery], instalments: int = DEFAULT_INSTALMENTS
 ) -> None:
-    """Deliver all of ``history`` to an empty inbox, oldest days first, running the job after each instalment.
+    """Deliver all of ``history`` to an inbox, oldest days first, running the job after each instalment.
 
     ``start`` must start the job so that it stops once it has caught up. Going by instalments lets
     watermarks advance and state be released on the way. The day at each cut is shared between its
-    two instalments by a hash of ``row_key``, as happens when a live stream stops during a day.
+    two instalments, as happens when a live stream stops during a day.
     """
-    rows, days = history.read(), history.days()
-    cuts = sorted({days[len(days) * step // instalments] for step in range(1, instalments)}) if days else []
-    reached = [
-        f"(event_date > {literal(day)} OR event_date = {literal(day)} AND xxhash64({row_key}) > 0)" for day in cuts
-    ]
-    for begun, ended in zip(["true", *reached], [*reached, "false"]):
-        rows.where(f"{begun} AND NOT {ended}").write.mode("append").parquet(inbox)
-        start(read_inbox(history.spark, inbox, history.layout)).awaitTermination()
+    spark, days = history.spark, history.days()
+    cuts = {days[len(days) * step // instalments] for step in range(1, instalments)} if days else set()
+    cuts_passed = (f"int(event_date > {literal(day)} OR event_date = {literal(day)} AND hash(*) > 0)" for day in cuts)
+    numbered = history.read().selectExpr("*", f"lpad({' + '.join(['0', *cuts_passed])}, 6, '0') AS instalment")
+
+    # Streams overlook folders whose name starts with an underscore, so one pass can prepare them all.
+    backfill_id = uuid4().hex
+    prepared = f"{inbox}/_{backfill_id}"
+    numbered.write.partitionBy("instalment").parquet(prepared)
+    for number, name in enumerate(filesystem.child_names(spark, prepared)):
+        filesystem.move_folder(spark, f"{prepared}/{name}", f"{inbox}/{backfill_id}-{number}")
+        start(read_inbox(spark, inbox, history.layout)).awaitTermination()

@@ -1,4 +1,7 @@
-"""Opening and starting streams."""
+"""Opening and starting streams.
+
+State is kept by the session's state store, which ``runtime.build_session`` sets to RocksDB.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,21 +13,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tokentide.functions.utc import day_of
 from tokentide.schema.tables import Layout, ddl
+from tokentide.sources import filesystem
 
 MOST_DAYS_LATE = 3
 
 _STREAM_SETTINGS = {
-    # State grows with users and conversations, so it lives on disk and only its changes are saved.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a user's events into bursts before the shuffle, so a very busy user fills no one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # No result waits for the watermark, so state can be released with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+
+# A mounted file system renames atomically and Hadoop already checksums it. Spark's defaults would
+# add a second checksum file and start several processes for every checkpoint file.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _settings_lock = Lock()
 
 
@@ -41,8 +49,8 @@ class Progress:
 
 
 def read_inbox(spark: SparkSession, path: str, layout: Layout, batch_bytes: int | None = None) -> DataFrame:
-    """The stream of Parquet files that arrive in a folder, in batches of at most ``batch_bytes``."""
-    reader = spark.readStream.schema(ddl(layout))
+    """The stream of Parquet files that arrive under a folder, in batches of at most ``batch_bytes``."""
+    reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", "true")
     return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
 
 
@@ -60,7 +68,8 @@ def timely_events(events: DataFrame) -> DataFrame:
 def launch(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     """Start a stream with the settings that all of ours use."""
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
-    with _settings(spark, _STREAM_SETTINGS):
+    storage_settings = _MOUNTED_CHECKPOINT_SETTINGS if filesystem.is_mounted(spark, progress.checkpoint) else {}
+    with _settings(spark, _STREAM_SETTINGS | storage_settings):
         return writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger).start()
 
 

@@ -12,8 +12,31 @@ from tokentide.streaming.launch import Progress, append_to, timely_events
 from tokentide.streaming.upsert_table import UpsertTable
 
 FEEDBACK_WINDOW_HOURS = 24
-DEFAULT_FEEDBACK_SPREAD = 4
+_CROWDED_SPREAD = 256
 
+# The Silver columns that each job reads.
+MODEL_HEALTH_INPUT = ("event_type", "event_timestamp", "event_date", "model_name", "status", "total_latency_ms")
+FEEDBACK_JOIN_INPUT = (
+    *event.EVENT_ORDER,
+    "event_type",
+    "model_name",
+    "total_latency_ms",
+    "response_id",
+    "feedback_type",
+    "rating_value",
+)
+
+FEEDBACK_PAIRS = {
+    "feedback_date": "date",
+    "feedback_id": "string",
+    "response_date": "date",
+    "response_id": "string",
+    "model_name": "string",
+    "total_latency_ms": "bigint",
+    "feedback_type": "string",
+    "rating_value": "bigint",
+    "delay_seconds": "bigint",
+}
 _MODEL_HEALTH = {
     "window_start": "timestamp",
     "model_name": "string",
@@ -50,15 +73,16 @@ def start_model_health(events: DataFrame, table: UpsertTable, progress: Progress
     return table.follow(windows.selectExpr("*", "window.start AS window_start", f"{IS_FAILING} AS alert"), progress)
 
 
-def start_feedback_join(
-    events: DataFrame, path: str, progress: Progress, spread: int = DEFAULT_FEEDBACK_SPREAD
-) -> StreamingQuery:
+def start_feedback_join(events: DataFrame, path: str, progress: Progress, crowded: str | None = None) -> StreamingQuery:
     """Append each feedback given within a day of its response, with that response's model and latency.
 
-    Either may arrive first; both wait in state until the watermark rules out a match. The feedback
-    on one response is salted over ``spread`` tasks, at the price of as many copies of each waiting
-    response. It must stay the same for the life of a checkpoint.
+    Either may arrive first; both wait in state until the watermark rules out a match.
+
+    ``crowded`` is a condition on ``response_id``, as ``crowded_keys`` makes it, and must stay the
+    same for the life of a checkpoint. The feedback on those responses is salted over many tasks,
+    each with a copy of the response. That on any other is bounded by the size of a batch.
     """
+    spread = f"IF({crowded or 'false'}, {_CROWDED_SPREAD}, 1)"
     feedback = timely_events(events.where(event.IS_FEEDBACK)).selectExpr(
         "event_date AS feedback_date",
         "event_id AS feedback_id",
@@ -70,25 +94,18 @@ def start_feedback_join(
     )
     responses = timely_events(events.where(event.IS_RESPONSE)).selectExpr(
         "event_date AS response_date",
-        "event_id",
+        "event_id AS response_id",
         "event_timestamp AS answered_at",
         "model_name",
         "total_latency_ms",
-        f"explode(sequence(0, {spread - 1})) AS copy_no",
+    )
+    copies = responses.selectExpr(
+        "* EXCEPT (response_id)", "response_id AS event_id", f"explode(sequence(0, {spread} - 1)) AS copy_no"
     )
     matches = F.expr(
         f"""response_id = event_id AND salt = copy_no
         AND given_at >= answered_at AND given_at <= answered_at + INTERVAL {FEEDBACK_WINDOW_HOURS} HOURS"""
     )
-    pairs = feedback.join(responses, matches).selectExpr(
-        "feedback_date",
-        "feedback_id",
-        "response_date",
-        "response_id",
-        "model_name",
-        "total_latency_ms",
-        "feedback_type",
-        "rating_value",
-        f"{micros_between('answered_at', 'given_at')} div {MICROS_PER_SECOND} AS delay_seconds",
-    )
-    return append_to(pairs, path, progress)
+    delay = f"{micros_between('answered_at', 'given_at')} div {MICROS_PER_SECOND}"
+    pairs = feedback.join(copies, matches).selectExpr("*", f"{delay} AS delay_seconds")
+    return append_to(pairs.selectExpr(*FEEDBACK_PAIRS), path, progress)

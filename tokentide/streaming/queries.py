@@ -4,86 +4,89 @@ The job is stopped after every instalment and resumes from its checkpoint for th
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tokentide.operators.sequences import crowded_keys
 from tokentide.reports.loads import file_destinations
 from tokentide.runtime import scratch_folder
-from tokentide.sources.extracts import extract
+from tokentide.schema.tables import BRONZE, ddl
+from tokentide.sources.extracts import Extract, extract
 from tokentide.sources.lake import scratch_lake
 from tokentide.streaming import activity, loads, monitoring
 from tokentide.streaming.backfill import backfill
 from tokentide.streaming.launch import Progress
 
-_ROW_KEYS = {"landing_files": "source_file", "bronze_events": "source_file", "silver_events": "event_id"}
-
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed files as they arrive, and return where each was stored."""
     lake = scratch_lake(spark, data_dir)
-    _drain(spark, data_dir, "landing_files", loads.start_ingest, lake)
+    _drain(extract(spark, data_dir, "landing_files"), loads.start_ingest, lake)
     return file_destinations(lake)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered events from the Bronze stream, and return the survivors."""
     path = scratch_folder(spark)
-    _drain(spark, data_dir, "bronze_events", loads.start_dedup, path)
-    return spark.read.parquet(path).select("event_date", "event_id", "source_file", "event_type", "event_timestamp")
+    _drain(extract(spark, data_dir, "bronze_events"), loads.start_dedup, path)
+    survivors = spark.read.schema(ddl(BRONZE)).parquet(path)
+    return survivors.select("event_date", "event_id", "source_file", "event_type", "event_timestamp")
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver and Gold current as Bronze arrives, and return Gold's model performance."""
     lake = scratch_lake(spark, data_dir)
-    _drain(spark, data_dir, "bronze_events", loads.start_gold_refresh, lake)
+    _drain(extract(spark, data_dir, "bronze_events"), loads.start_gold_refresh, lake)
     return lake.gold["model_perf"].read()
 
 
 def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's failures and latency over a sliding hour, with alerts."""
     table = monitoring.model_health_table(spark, scratch_folder(spark))
-    _drain(spark, data_dir, "silver_events", monitoring.start_model_health, table)
+    history = extract(spark, data_dir, "silver_events").narrowed(monitoring.MODEL_HEALTH_INPUT)
+    _drain(history, monitoring.start_model_health, table)
     return table.read()
 
 
 def stream_feedback_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback paired with its response's model and latency as both stream in."""
     path = scratch_folder(spark)
-    _drain(spark, data_dir, "silver_events", monitoring.start_feedback_join, path)
-    return spark.read.parquet(path)
+    history = extract(spark, data_dir, "silver_events").narrowed(monitoring.FEEDBACK_JOIN_INPUT)
+    crowded = crowded_keys(history.read().where("response_id IS NOT NULL"), "response_id")
+    _drain(history, partial(monitoring.start_feedback_join, crowded=crowded), path)
+    return spark.read.schema(ddl(monitoring.FEEDBACK_PAIRS)).parquet(path)
 
 
 def stream_open_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are still open, what they have cost and which look abandoned."""
     table = activity.conversations_table(spark, scratch_folder(spark))
-    _drain(spark, data_dir, "silver_events", activity.start_conversations, table)
+    history = extract(spark, data_dir, "silver_events").narrowed(activity.CONVERSATIONS_INPUT)
+    _drain(history, activity.start_conversations, table)
     return activity.open_conversations(table)
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's running requests, tokens, cost and current tier."""
     table = activity.user_totals_table(spark, scratch_folder(spark))
-    _drain(spark, data_dir, "silver_events", activity.start_user_totals, table)
+    history = extract(spark, data_dir, "silver_events").narrowed(activity.USER_TOTALS_INPUT)
+    _drain(history, activity.start_user_totals, table)
     return table.read()
 
 
 def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's bursts of activity, separated by more than 30 idle minutes."""
     path = scratch_folder(spark)
-    progress = _drain(spark, data_dir, "silver_events", activity.start_activity_bursts, path)
+    history = extract(spark, data_dir, "silver_events").narrowed(activity.BURSTS_INPUT)
+    progress = _drain(history, activity.start_activity_bursts, path)
     return activity.activity_bursts(spark, path, progress)
 
 
 def _drain[Target](
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    start: Callable[[DataFrame, Target, Progress], StreamingQuery],
-    target: Target,
+    history: Extract, start: Callable[[DataFrame, Target, Progress], StreamingQuery], target: Target
 ) -> Progress:
-    folder = scratch_folder(spark)
+    folder = scratch_folder(history.spark)
     progress = Progress(f"{folder}/checkpoint")
-    history = extract(spark, data_dir, name)
-    backfill(history, _ROW_KEYS[name], f"{folder}/inbox", lambda stream: start(stream, target, progress))
+    backfill(history, f"{folder}/inbox", lambda stream: start(stream, target, progress))
     return progress
