@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
 from tokentide.functions.exact import dollars, micros, percent, total
-from tokentide.functions.sql import literal, named, one_of
+from tokentide.functions.sql import literal, named, one_of, only_if
 from tokentide.operators.dimensions import by_dimension
-from tokentide.operators.sequences import grand_total, scan_slices, slice_all, total_before
+from tokentide.operators.sequences import (
+    crowded_keys,
+    grand_total,
+    previous,
+    scan_in_order,
+    scan_slices,
+    slice_all,
+    total_before,
+)
 
 SPIKE_PERCENT = 120
 SPIKE_DIMENSIONS = ("model_name", "user_id", "server_region")
@@ -104,6 +112,35 @@ def cost_change(events: DataFrame) -> DataFrame:
     )
 
 
+def cost_by_tier(events: DataFrame) -> DataFrame:
+    """Each day's users, requests and cost by the tier that the user was on at the time of the response.
+
+    That is the tier of their last good login at or before it, in any session and on any day, so a
+    lost login leaves no gap and an upgrade does not rewrite the past. It is null if there is none.
+    """
+    states_tier = f"{event.IS_GOOD_LOGIN} AND event_timestamp IS NOT NULL"
+    timeline = events.where(f"{event.IS_RESPONSE} OR {states_tier}").selectExpr(
+        "user_id",
+        *event.EVENT_ORDER,
+        f"{event.IS_RESPONSE} AS is_response",
+        f"{only_if(states_tier, 'subscription_tier')} AS stated_tier",
+        f"{event.COST_MICROS} AS cost_micros",
+    )
+    attributed = scan_in_order(
+        timeline,
+        "user_id",
+        ["event_timestamp", "is_response", "event_id", "event_date"],
+        crowded_keys(timeline, "user_id"),
+        subscription_tier=previous("stated_tier"),
+    )
+    return (
+        attributed.where("is_response")
+        .groupBy("event_date", "subscription_tier")
+        .agg(*named(users="count(DISTINCT user_id)", requests="count(*)", cost_usd=dollars(total("cost_micros"))))
+        .selectExpr("*", "cost_usd / users AS cost_per_user_usd")
+    )
+
+
 def cost_spike_drilldown(events: DataFrame, spike_percent: int = SPIKE_PERCENT, top: int = SPIKE_CAUSES) -> DataFrame:
     """For each day that cost ``spike_percent`` of the day before or more, who and what added the most."""
     increases = _spike_increases(events, spike_percent)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from tokentide.functions import events as event
 from tokentide.functions import utc
 from tokentide.functions.exact import ratio, wide_sum
-from tokentide.functions.sql import named
-from tokentide.operators.quantiles import LOWER_MEDIAN, exact_quantiles, with_lower_median
+from tokentide.functions.sql import named, only_if
+from tokentide.operators.quantiles import LOWER_MEDIAN, covering, exact_quantiles, with_lower_median
 
 TREND_DAYS = 7
 FEWEST_PEERS = 5
@@ -92,6 +92,29 @@ def latency_anomalies(events: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     )
 
 
+def generation_speed(events: DataFrame) -> DataFrame:
+    """How long users wait for the first token and how fast the rest follow, per model and hardware.
+
+    Only successful responses count: a failed one reports a first token at 0 ms, which flatters
+    the mean in Gold.
+    """
+    is_timed = "inference_latency_ms > 0 AND response_token_count IS NOT NULL"
+    speeds = exact_quantiles(
+        events.where(event.IS_GOOD_RESPONSE),
+        keys=["model_name", "server_instance_type"],
+        value="time_to_first_token_ms",
+        positions={"median_ttft_ms": LOWER_MEDIAN, "p95_ttft_ms": covering(95)},
+        totals={
+            "responses": "count(*)",
+            "tokens": wide_sum(only_if(is_timed, "response_token_count")),
+            "inference_ms": wide_sum(only_if(is_timed, "inference_latency_ms")),
+        },
+    )
+    return speeds.selectExpr(
+        "* EXCEPT (tokens, inference_ms)", f"1000 * {ratio('tokens', 'inference_ms')} AS tokens_per_second"
+    )
+
+
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """For every hour with an open session, how many were open, began and overlapped at most.
 

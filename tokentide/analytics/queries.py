@@ -27,6 +27,11 @@ def cost_spike_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.cost_spike_drilldown(read_silver(spark, data_dir))
 
 
+def cost_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What free, pro and enterprise users cost each day, by the tier they were on at the time."""
+    return cost.cost_by_tier(read_silver(spark, data_dir))
+
+
 def latency_stages_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latency per hour of day, split into queue, inference and overhead."""
     return latency.latency_stages_by_hour(read_silver(spark, data_dir))
@@ -42,6 +47,11 @@ def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_anomalies(read_silver(spark, data_dir))
 
 
+def generation_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time to first token and tokens per second of successful responses, per model and hardware."""
+    return latency.generation_speed(read_silver(spark, data_dir))
+
+
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most sessions open at once in every hour."""
     return latency.peak_concurrency(read_silver(spark, data_dir))
@@ -82,6 +92,11 @@ def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.tier_history(read_silver(spark, data_dir))
 
 
+def login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed logins by client and reason, to tell a broken app from forgotten passwords."""
+    return users.login_failures(read_silver(spark, data_dir))
+
+
 def failed_login_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of failed logins per account, and whether the account was entered right after."""
     return users.failed_login_streaks(read_silver(spark, data_dir))

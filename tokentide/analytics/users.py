@@ -110,6 +110,20 @@ def tier_history(events: DataFrame) -> DataFrame:
     )
 
 
+def login_failures(events: DataFrame) -> DataFrame:
+    """Why logins fail on each kind of client, how many users that locks out and what share of its logins."""
+    # A client's other logins form one group with a null status, which supplies its total.
+    details = {name: only_if("login_status != 'success'", name) for name in ("login_status", "failure_reason", "user_id")}
+    groups = (
+        events.where(event.IS_LOGIN)
+        .select("device_type", "device_os", *named(**details))
+        .groupBy("device_type", "device_os", "login_status", "failure_reason")
+        .agg(*named(failures="count(*)", affected_users="count(DISTINCT user_id)"))
+    )
+    share = percent("failures", "sum(failures) OVER (PARTITION BY device_type, device_os)")
+    return groups.selectExpr("*", f"{share} AS share_of_logins_pct").where("login_status IS NOT NULL")
+
+
 def failed_login_streaks(
     events: DataFrame, gap_seconds: int = STREAK_GAP_SECONDS, shortest: int = SHORTEST_STREAK
 ) -> DataFrame:

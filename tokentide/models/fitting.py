@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -58,8 +58,13 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[st
     return model.transform(with_features(rows, features)).drop("features")
 
 
-def fit_clusters(points: DataFrame, clusters: int, label: str) -> KMeansModel:
-    """The tightest of several seeded k-means fits on checkpointed points; one alone can settle badly."""
+def with_cluster(points: DataFrame, clusters: int, label: str) -> DataFrame:
+    """Replace the ``features`` of checkpointed points by their cluster.
+
+    One k-means fit can settle badly, so the tightest of several seeded ones is taken.
+    """
+    if not points.selectExpr("min(xxhash64(features)) < max(xxhash64(features))").first()[0]:
+        return points.selectExpr("* EXCEPT (features)", f"0 AS {label}")
     fits = [KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-2, predictionCol=label) for seed in range(_RESTARTS)]
     models = run_together(points.sparkSession, [partial(fit.fit, points) for fit in fits])
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tokentide.functions import events as event
 from tokentide.functions.exact import dollars, ratio, total
 from tokentide.functions.sql import literal, named, only_if
-from tokentide.models.fitting import fit_clusters, log_size, with_features
+from tokentide.models.fitting import log_size, with_cluster, with_features
 from tokentide.runtime import checkpoint
 
 DEFAULT_SEGMENTS = 4
@@ -35,13 +35,9 @@ def user_profiles(events: DataFrame) -> DataFrame:
 def user_segments(events: DataFrame, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Each user's profile and its ``segment``, by k-means on the standardised traits."""
     profiles = checkpoint(user_profiles(events))
-    users, *moments = profiles.selectExpr(
-        "count(*)", *(f"struct(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS)
-    ).first()
-    if not users:
-        return profiles.selectExpr("*", "0 AS segment")
+    moments = profiles.selectExpr(*(f"struct(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS)).first()
     standardised = [
-        f"({trait} - {literal(mean)}) / {literal(deviation or 1.0)}" for trait, (mean, deviation) in zip(_TRAITS, moments)
+        f"({trait} - {literal(mean)}) / {literal(deviation or 1.0)}"
+        for trait, (mean, deviation) in zip(_TRAITS, moments)
     ]
-    points = with_features(profiles, standardised)
-    return fit_clusters(points, segments, "segment").transform(points).drop("features")
+    return with_cluster(with_features(profiles, standardised), segments, "segment")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tokentide.functions import events as event
 from tokentide.functions.exact import percent, ratio
 from tokentide.functions.sql import named
-from tokentide.models.fitting import fit_clusters
+from tokentide.models.fitting import with_cluster
 from tokentide.runtime import checkpoint
 
 DEFAULT_THEMES = 5
@@ -55,7 +55,7 @@ def assign_themes(comments: DataFrame, themes: int) -> DataFrame:
         ]
     )
     points = weighting.fit(worded).transform(worded)
-    return fit_clusters(points, themes, "theme").transform(points).select(*wordless.columns).union(wordless)
+    return with_cluster(points, themes, "theme").select(*wordless.columns).union(wordless)
 
 
 def _comments(legacy: DataFrame) -> DataFrame:

@@ -42,6 +42,13 @@ def data_quality(lake: Lake, first: date, last: date) -> DataFrame:
     ).orderBy("event_date")
 
 
+def run_history(lake: Lake) -> DataFrame:
+    """Every finished stage of every run, newest first, with its duration and the days it covered."""
+    stages = lake.runs.history().groupBy("run_id", "stage", "started_at", "duration_seconds", "target_date")
+    days = named(days="count(DISTINCT event_date)", first_day="min(event_date)", last_day="max(event_date)")
+    return stages.agg(*days).orderBy("started_at", ascending=False)
+
+
 def ingest_totals(record: DataFrame) -> DataFrame:
     """An ingestion's counters over all its days; the four totals appear even if nothing landed."""
     zeros = record.sparkSession.sql(f"SELECT explode(array({literals(_INGEST_TOTALS)})), 'all', 0L")

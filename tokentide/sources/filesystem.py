@@ -54,6 +54,6 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The URI of every file that Spark listed for a scan, as ``path``, empty files included."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     paths = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(paths.toDF(), spark).toDF("path")
