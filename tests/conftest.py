@@ -21,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -1,10 +1,13 @@
 """Sessions, shared scratch space and running independent jobs side by side."""
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, and checking some forty columns at once can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stream state grows with users and conversations, so it lives on disk and only changes are saved.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +32,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_tuning_lock = Lock()
+_tuning_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results do not depend on any of its settings."""
@@ -34,6 +42,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply settings for a while, unless the session has its own. Threads may overlap in this."""
+    with _tuning_lock:
+        users = _tuning_users.setdefault(spark, Counter())
+        supplied = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in supplied:
+            spark.conf.set(name, settings[name])
+        users.update(supplied)
+    try:
+        yield
+    finally:
+        with _tuning_lock:
+            users.subtract(supplied)
+            for name in supplied:
+                if not users[name]:
+                    spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which outlives any executor.
 

@@ -6,12 +6,12 @@ from datetime import date
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.functions.sql import one_of
 from tokentide.operators.joins import join_null_safe
 from tokentide.operators.small_tables import table_of
-from tokentide.runtime import run_together
+from tokentide.runtime import run_together, tuned
 from tokentide.schema.events import EVENT_TYPES
 from tokentide.schema.tables import Layout, ddl
 from tokentide.sources import filesystem
@@ -20,7 +20,12 @@ Days = Collection[date] | None
 
 _DAY_PREFIX = "event_date="
 _UNLISTED = "unlisted"
-_SUMMARY_WRITERS = 8
+
+# A small table costs its files, not its bytes, so its days should not be merged into one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
+# Listing a mounted folder is far quicker than starting a Spark job to do it.
+_MOUNTED_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 
 class DaySource(Protocol):
@@ -44,15 +49,12 @@ class DayTable:
 
     A day that was built but has no rows holds one empty Parquet file, so the folders alone tell
     "processed and empty" from "never processed", to this class and to any other Parquet reader.
-
-    ``is_summary`` marks tables that have just a few aggregate rows per day at any scale.
     """
 
     spark: SparkSession
     path: str
     layout: Layout
     sort_by: Sequence[str] = ()
-    is_summary: bool = False
 
     partition_by = ("event_date",)
 
@@ -67,7 +69,8 @@ class DayTable:
         folders = [self.day_folder(day) for day in self.days(days)]
         if not folders:
             return table_of(self.spark, self.layout)
-        stored = self.spark.read.schema(ddl(self._stored_layout)).option("basePath", self.path).parquet(*folders)
+        with tuned(self.spark, _MOUNTED_READ_SETTINGS if filesystem.is_mounted(self.spark, self.path) else {}):
+            stored = self.spark.read.schema(ddl(self._stored_layout)).option("basePath", self.path).parquet(*folders)
         return self._from_stored(stored).selectExpr(*self.layout)
 
     def replace(self, rows: DataFrame, days: Collection[date] = (), record_empty_days: bool = False) -> None:
@@ -78,7 +81,7 @@ class DayTable:
         of ``days`` that were never stored are written as empty too.
         """
         earlier_files = self._files(days)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite")
         stale_files = earlier_files and earlier_files & self._files(days)
         empty_folders = {f"{self.path}/{file.rpartition('/')[0]}" for file in stale_files}
         if record_empty_days:
@@ -87,7 +90,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files; stored files stay as they are."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame, key: str, days: Collection[date]) -> None:
         """Add the rows whose ``key`` is new to their day, so that a repeat adds nothing."""
@@ -108,17 +111,12 @@ class DayTable:
     def _from_stored(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Give a quiet day one file, and split a busy day over as many tasks as it needs.
-
-        Rebalancing would hand all days of a summary to one task, to create their files one by one.
-        """
-        stored = self._to_stored(rows.selectExpr(*self.layout))
-        if self.is_summary:
-            stored = stored.repartition(_SUMMARY_WRITERS, *self.partition_by)
-        else:
-            stored = stored.hint("rebalance", *self.partition_by)
-        return stored.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs."""
+        stored = self._to_stored(rows.selectExpr(*self.layout)).hint("rebalance", *self.partition_by)
+        writer = stored.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+        with tuned(rows.sparkSession, _WRITE_SETTINGS):
+            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _files(self, days: Collection[date]) -> set[str]:
         """The data files of ``days``, relative to the table's folder."""

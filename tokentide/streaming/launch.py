@@ -3,15 +3,13 @@
 State is kept by the session's state store, which ``runtime.build_session`` sets to RocksDB.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tokentide.functions.utc import day_of
+from tokentide.runtime import tuned
 from tokentide.schema.tables import Layout, ddl
 from tokentide.sources import filesystem
 
@@ -33,8 +31,6 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-_settings_lock = Lock()
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -69,24 +65,10 @@ def launch(spark: SparkSession, writer: DataStreamWriter, progress: Progress) ->
     """Start a stream with the settings that all of ours use."""
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     storage_settings = _MOUNTED_CHECKPOINT_SETTINGS if filesystem.is_mounted(spark, progress.checkpoint) else {}
-    with _settings(spark, _STREAM_SETTINGS | storage_settings):
+    with tuned(spark, _STREAM_SETTINGS | storage_settings):
         return writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger).start()
 
 
 def append_to(rows: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Start appending to a Parquet table, whose own commit log makes each batch count exactly once."""
     return launch(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), progress)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A stream copies them when it starts."""
-    with _settings_lock:
-        supplied = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in supplied:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in supplied:
-                spark.conf.unset(name)
