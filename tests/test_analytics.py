@@ -102,8 +102,9 @@ def test_incidents_bridge_four_hours_and_ties_go_to_the_smallest_code(spark):
 
 def test_prices_are_exact_and_unknown_models_stay_unpriced(spark):
     prices = frame(spark, MODEL_PRICES, [{"model_name": "small", "input_usd_per_1k": 0.0001, "output_usd_per_1k": 0.0}])
-    events = silver_of(spark, response(prompt_token_count=25, estimated_cost_usd=0.000003), response(model_name="Small"))
-    assert values(cost.token_cost(events, prices), "priced_cost_usd", "difference_usd") == [(None, None), (0.000003, 0.0)]
+    half_a_millionth_over = response(prompt_token_count=25, estimated_cost_usd=0.000003)
+    priced = cost.token_cost(silver_of(spark, half_a_millionth_over, response(model_name="Small")), prices)
+    assert values(priced, "priced_cost_usd", "difference_usd") == [(None, None), (0.000003, 0.0)]
 
 
 @pytest.mark.parametrize("analysis", cli.ANALYSES)

@@ -21,7 +21,7 @@ def reasons(spark, contents, screen=screen_files):
 def test_only_one_whole_object_is_accepted(spark):
     accepted = [EVENT, f" \n{EVENT}\r\n\t", json.dumps(json.loads(EVENT), indent=2), as_json(login(event_id=None))]
     trailing = [EVENT + tail for tail in ("x", "}", "]", ",", ",1", ',"x"]', EVENT, "\0")]
-    malformed = ["", " ", EVENT[:-1], EVENT[:-1] + ",}", EVENT.replace('"', "'"), '{"a":"\n"}', "﻿{}", *trailing]
+    malformed = ["", " ", EVENT[:-1], EVENT[:-1] + ",}", EVENT.replace('"', "'"), '{"a":"\n"}', "\ufeff{}", *trailing]
     other_values = [f"[{EVENT}]", json.dumps(EVENT), "17", "true", "null"]
     assert reasons(spark, accepted + malformed + other_values) == {
         **dict.fromkeys(accepted),

@@ -17,6 +17,7 @@ from tests.support.events import (
     files_of,
     frame,
     land,
+    landed,
     login,
     prompt,
     records,
@@ -30,8 +31,8 @@ from tokentide.layers.bronze import screen_files
 from tokentide.layers.silver import typed_events
 from tokentide.plans import aggregate, queries
 from tokentide.plans.clean import clean, merge_delivery
-from tokentide.plans.compact import ArchiveMismatch, compact_landing, landing_archive, verify_archive
-from tokentide.plans.export import export_json, read_export
+from tokentide.plans.compact import ArchiveMismatch, LandingArchive, compact_landing, verify_archive
+from tokentide.plans.export import export_json
 from tokentide.plans.ingest import ingest
 from tokentide.plans.load import load, rebuild_days
 from tokentide.plans.refile import refile, with_derived_date
@@ -157,9 +158,8 @@ def test_replay_restores_each_event_once_and_for_good(lake):
 
 
 def test_exported_events_ingest_back_unchanged(spark, tmp_path):
-    events = frame(spark, SILVER, [*tangled_events(300), feedback(at=0.000001, user_id='line\n"two" ')])
-    export_json(events, str(tmp_path))
-    exported = read_export(spark, str(tmp_path))
+    events = frame(spark, SILVER, [*tangled_events(300), feedback(at=0.000001, user_id='line\n"two"\u2028')])
+    exported = export_json(events, str(tmp_path))
     for row in records(exported):
         fields = json.loads(row["payload"])
         assert list(fields) == sorted(declared_fields(row["event_type"]))
@@ -171,8 +171,8 @@ def test_exported_events_ingest_back_unchanged(spark, tmp_path):
 def test_the_archive_holds_every_json_file_in_one_file_per_small_day(spark, samples):
     data_dir = str(samples / "sf0.01")
     archived = queries.landing_compaction(spark, data_dir)
-    landed = read_extract(spark, data_dir, "landing_files").where("source_file LIKE '%.json'")
-    assert values(archived, *LANDING) == values(landed, *LANDING)
+    originals = read_extract(spark, data_dir, "landing_files").where("source_file LIKE '%.json'")
+    assert values(archived, *LANDING) == values(originals, *LANDING)
     assert all(len(row["file_content"].encode()) == row["content_bytes"] for row in records(archived))
     days, names = zip(*set(values(archived, "event_date", "archive_file")))
     assert len(set(days)) == len(set(names)) == len(days)
@@ -180,13 +180,20 @@ def test_the_archive_holds_every_json_file_in_one_file_per_small_day(spark, samp
 
 def test_an_archive_can_stand_in_for_the_landing_zone(spark, lake, tmp_path):
     land(lake.landing.path, DAY, {"a.json": as_json(login()), "empty.json": ""})
-    archive = landing_archive(spark, str(tmp_path / "archive"))
+    archive = LandingArchive(spark, str(tmp_path / "archive"))
     for _ in range(2):
         assert values(compact_landing(lake.landing, archive), "source_file") == ["a.json", "empty.json"]
     ingest(replace(lake, landing=archive))
     assert (lake.bronze.read().count(), lake.quarantine.read().count()) == (1, 1)
 
 
+def test_only_a_large_day_is_split_over_archive_files(spark, tmp_path):
+    large = [landed(f"{number}.json", "x" * 100) for number in range(950)]
+    archive = LandingArchive(spark, str(tmp_path), file_bytes=20_000)
+    archive.replace(frame(spark, LANDING, [*large, *(file | {"event_date": NEXT_DAY} for file in large[:150])]))
+    assert [len(data_files(archive.day_folder(day))) for day in (DAY, NEXT_DAY)] == [5, 1]
+
+
 def test_an_altered_archive_fails_verification(spark):
     with pytest.raises(ArchiveMismatch, match=str(DAY)):
         verify_archive(files_of(spark, {"a.json": "12"}), files_of(spark, {"a.json": "21"}))

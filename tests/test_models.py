@@ -77,8 +77,8 @@ def test_the_forecast_beats_last_week_without_later_days(events):
     quality = measure_forecast(forecast)
     assert quality["error_usd"] < quality["baseline_error_usd"]
     blind = forecast_cost(events.where(f"event_date <= '{queries.FORECAST_CUTOFF}'"), queries.FORECAST_CUTOFF)
-    keyed = [rows.selectExpr("concat(model_name, event_date) AS key", "forecast_cost_usd") for rows in (forecast, blind)]
-    assert_same_scores(*keyed, "key", "forecast_cost_usd")
+    columns = ("concat(model_name, event_date) AS key", "forecast_cost_usd")
+    assert_same_scores(forecast.selectExpr(*columns), blind.selectExpr(*columns), "key", "forecast_cost_usd")
 
 
 def test_the_forecast_keeps_growth_and_weekends_but_not_spikes_or_gaps():
@@ -101,9 +101,13 @@ def test_segments_are_tight_and_every_user_is_in_the_nearest(spark, samples, siz
 
 def test_themes_recover_planted_topics_and_the_models_behind_them(spark):
     """The comments are made up; the telling words of one come only after pages of filler."""
-    topics = {"slow": "lag wait spinner stalled", "wrong": "invented false mistake figure", "rude": "cold curt preachy stiff"}
+    topics = {
+        "slow": ["lag", "wait", "spinner", "stalled"],
+        "wrong": ["invented", "false", "mistake", "figure"],
+        "rude": ["cold", "curt", "preachy", "stiff"],
+    }
     draw = random.Random(6)
-    comments = [(model, " the ".join(draw.sample(words.split(), 3))) for model, words in topics.items() for _ in range(20)]
+    comments = [(model, " the ".join(draw.sample(words, 3))) for model, words in topics.items() for _ in range(20)]
     comments += [("slow", "it was " * 3_000 + "LAG, Spinner!"), ("rude", "?!")]
     rows = [{"event_type": "model_response", "event_id": model, "model_id": model} for model in topics] + [
         {"event_type": "feedback", "event_id": str(number), "response_event_id": model, "feedback_text": text}
@@ -111,7 +115,7 @@ def test_themes_recover_planted_topics_and_the_models_behind_them(spark):
     ]
     themes = records(comment_themes(frame(spark, LEGACY_EVENTS, rows * 2), themes=3))
     found = Counter({(row["model_id"], frozenset((row["keywords"] or "").split())): row["comments"] for row in themes})
-    planted = {(model, frozenset(words.split())): 20 + (model == "slow") for model, words in topics.items()}
+    planted = {(model, frozenset(words)): 20 + (model == "slow") for model, words in topics.items()}
     assert found == {**planted, ("rude", frozenset()): 1}
 
 

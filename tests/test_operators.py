@@ -17,10 +17,8 @@ from tokentide.operators.sequences import crowded_keys, following, grand_total,
 @pytest.fixture
 def sequence(spark):
     draw = random.Random(1)
-    rows = [
-        {"key": draw.choice(["hot", None, f"k{draw.randrange(40)}"]), "at": 5, "id": n, "mark": draw.choice([n] + [None] * 30)}
-        for n in range(900)
-    ]
+    keys = [draw.choice(["hot", None, f"k{draw.randrange(40)}"]) for _ in range(900)]
+    rows = [{"key": key, "at": 5, "id": n, "mark": draw.choice([n] + [None] * 30)} for n, key in enumerate(keys)]
     return frame(spark, {"key": "string", "at": "bigint", "id": "bigint", "mark": "bigint"}, rows)
 
 
@@ -57,7 +55,8 @@ def test_quantiles_equal_those_of_the_sorted_values(spark):
     groups = {size: sorted(draw.randrange(-20, 60) for _ in range(size)) for size in range(1, 70)}
     rows = [{"size": size, "ms": ms} for size, readings in {0: [], **groups}.items() for ms in [*readings, None]]
     positions = {"nearest": nearest_index(95), "covering": covering(95), "median": LOWER_MEDIAN}
-    result = exact_quantiles(frame(spark, {"size": "bigint", "ms": "bigint"}, rows), ["size"], "ms", positions, {"n": "count(*)"})
+    readings = frame(spark, {"size": "bigint", "ms": "bigint"}, rows)
+    result = exact_quantiles(readings, ["size"], "ms", positions, {"n": "count(*)"})
     expected = [
         (n, ms[((n - 1) * 19 + 10) // 20], np.quantile(ms, 0.95, method="inverted_cdf"), ms[(n - 1) // 2], n + 1)
         for n, ms in groups.items()

@@ -11,6 +11,7 @@ from tokentide.audits.producers import schema_drift
 from tokentide.layers import gold
 from tokentide.layers.silver import check_events
 from tokentide.operators.dedup import first_deliveries
+from tokentide.runtime import checkpoint
 from tokentide.sources.day_table import DayTable
 from tokentide.sources.extracts import read_extract, read_silver
 
@@ -53,6 +54,17 @@ def test_a_filter_does_not_parse_json_again(spark, data_dir, plan):
     assert plan(schema_drift(read_extract(spark, data_dir, "landing_files"))).count("parseJson") == 1
 
 
+def test_a_hot_key_is_split_when_joined_to_its_checkpointed_aggregate(spark, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 40)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    joined = rows.join(checkpoint(rows.groupBy("key").count()), "key")
+    joined.collect()
+    assert "skew=true" in plan(joined)
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
     table = DayTable(spark, str(tmp_path), {"event_date": "date", "text": "string"})

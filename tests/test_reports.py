@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support.events import DAY, NEXT_DAY, feedback, login, records, response, silver_of, values
+from tests.support.events import DAY, NEXT_DAY, as_json, feedback, land, login, records, response, silver_of, values
 from tokentide import cli
 from tokentide.plans.aggregate import aggregate, write_gold
 from tokentide.reports import daily, events, loads, ranges
@@ -57,7 +57,8 @@ def test_only_the_days_asked_for_are_read(store):
 
 
 def test_days_weigh_equally_in_reliability(store):
-    assert values(ranges.model_reliability(store, DAY, LAST_DAY), "total_invocations", "avg_success_rate") == [(4, 50.0)]
+    reliability = ranges.model_reliability(store, DAY, LAST_DAY)
+    assert values(reliability, "total_invocations", "avg_success_rate") == [(4, 50.0)]
 
 
 @pytest.mark.parametrize("report", RANGE_REPORTS)
@@ -105,5 +106,15 @@ def test_the_command_line_prints_an_analysis_of_a_range(spark, store, root, caps
     assert rows[1:] == ["|ada|1|0.25|1|100.0|100.0|"]
 
 
+def test_the_command_line_runs_jobs_with_their_own_roots(spark, tmp_path):
+    land(tmp_path / "inbox", DAY, {"a.json": as_json(login())})
+    roots = ["--root", str(tmp_path), "--landing-root", str(tmp_path / "inbox")]
+    cli.main(["ingest", *roots, "--mixed-versions"], spark)
+    cli.main(["clean", *roots, "--date", str(DAY)], spark)
+    cli.main(["compact_landing", *roots], spark)
+    cli.main(["export_json", *roots, "--path", str(tmp_path / "export")], spark)
+    assert all((tmp_path / table / f"event_date={DAY}").exists() for table in ("bronze", "silver", "archive", "export"))
+
+
 def test_the_command_line_explains_itself():
     assert "Models from least to most reliable" in cli.build_parser().format_help()

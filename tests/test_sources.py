@@ -6,7 +6,8 @@ import pytest
 
 from tests.support.events import DAY, NEXT_DAY, bronze_of, land, login, prompt, silver_of, values, write_parquet
 from tokentide.audits.columns import column_coverage
-from tokentide.runtime import scratch_folder, shared_folder
+from tokentide.layers.bronze import json_files
+from tokentide.runtime import scratch_folder, shared_folder, tuned
 from tokentide.schema.tables import SILVER
 from tokentide.sources import filesystem
 
@@ -21,6 +22,13 @@ def test_landing_folders_give_every_json_file_whole(lake):
     assert dict(values(lake.landing.read([DAY]), "source_file", "file_content")) == files
 
 
+def test_each_line_of_a_bundle_lands_like_a_file(lake):
+    land(lake.landing.path, DAY, {"single.json": "1", "bundle.jsonl": "2\n\n{cut\r\n3"})
+    files = json_files(lake.landing.read())
+    assert values(files, "file_content") == ["1", "2", "3", "{cut"]
+    assert len(set(values(files, "source_file"))) == 4 and values(files, "event_date") == [DAY] * 4
+
+
 def test_missing_tables_read_as_empty_with_their_columns(lake):
     assert lake.silver.days() == lake.landing.days() == []
     assert lake.silver.read().dtypes == list(SILVER.items())
@@ -37,7 +45,8 @@ def test_any_event_type_survives_storage_without_naming_a_folder(spark, lake):
 def test_replacing_a_day_leaves_none_of_its_old_types(spark, lake):
     lake.bronze.replace(bronze_of(spark, login(), prompt(), prompt(event_date=NEXT_DAY)))
     lake.bronze.replace(bronze_of(spark, login()), [DAY])
-    assert values(lake.bronze.read(), "event_date", "event_type") == [(DAY, "user_login"), (NEXT_DAY, "prompt_submitted")]
+    stored = values(lake.bronze.read(), "event_date", "event_type")
+    assert stored == [(DAY, "user_login"), (NEXT_DAY, "prompt_submitted")]
 
 
 def test_an_emptied_day_stays_readable_by_plain_spark(spark, lake):
@@ -76,6 +85,15 @@ def test_scratch_space_is_new_and_in_the_shared_folder(spark, tmp_path):
         filesystem.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_tuning_yields_to_the_session_and_lasts_until_its_last_user_is_done(spark):
+    settings = {"spark.sql.shuffle.partitions": "999", "spark.sql.files.maxRecordsPerFile": "999"}
+    with tuned(spark, settings):
+        with tuned(spark, settings):
+            assert spark.conf.get("spark.sql.shuffle.partitions") != "999"
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "999"
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
+
+
 def test_a_run_id_cannot_point_outside_the_log(lake):
     with pytest.raises(ValueError):
         lake.runs.is_finished("../silver", "ingest")

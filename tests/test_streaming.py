@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from tests.support.events import (
     close,
     feedback,
     frame,
+    land,
     landed,
     login,
     prompt,
@@ -85,6 +87,20 @@ def test_ingestion_stores_each_file_once_across_a_crash(spark, lake, tmp_path, m
     ]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(lake, tmp_path):
+    land(lake.landing.path, DAY, {"a.json": as_json(login())})
+    land(lake.landing.path, f".{NEXT_DAY}", {"b.json": "{", "c.jsonl": as_json(login()) + "\n" + as_json(prompt())})
+    query = loads.start_ingest(lake.landing.stream(), lake, Progress(str(tmp_path / "checkpoint"), every="1 second"))
+    try:
+        query.processAllAvailable()
+        assert values(file_destinations(lake), "source_file") == ["a.json"]
+        Path(lake.landing.path, f".{NEXT_DAY}").rename(Path(lake.landing.path, str(NEXT_DAY)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(file_destinations(lake), "destination") == ["bronze"] * 3 + ["quarantine"]
+
+
 def test_a_later_copy_that_sorts_first_displaces_a_stored_event(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path, BRONZE, loads.start_gold_refresh, lake)
     gold = lake.gold["model_perf"]
@@ -164,7 +180,8 @@ def test_a_late_event_joins_two_bursts_and_final_ones_leave_the_state(spark, tmp
     feed.deliver(prompt(), prompt(at=3_600), prompt(at=5_400.000001))
     feed.deliver(response(at=1_800, event_date=NEXT_DAY), login(at=9 * DAYS))
     assert rows_in_state(feed.deliver(login(at=9 * DAYS))) == [1]
-    bursts = values(activity.activity_bursts(spark, path, feed.progress), "started_at", "event_count", "prompts", "cost_usd")
+    figures = ("started_at", "event_count", "prompts", "cost_usd")
+    bursts = values(activity.activity_bursts(spark, path, feed.progress), *figures)
     assert [((at - NOON).total_seconds(), *rest) for at, *rest in bursts] == [
         (0, 3, 2, 0.25),
         (5_400.000001, 1, 1, 0.0),

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
-from tokentide.functions.exact import dollars, micros, percent, total
+from tokentide.functions.exact import dollars, micros, percent, prorated, total
 from tokentide.functions.sql import literal, named, one_of, only_if
 from tokentide.operators.dimensions import by_dimension
 from tokentide.operators.sequences import (
@@ -95,9 +95,8 @@ def cost_change(events: DataFrame) -> DataFrame:
         )
     )
     change = "(cost - earlier_cost)"
-    at_earlier_price = "CAST(requests - earlier_requests AS DECIMAL(15, 0)) * CAST(earlier_cost AS DECIMAL(19, 0))"
-    rounded = f"(2 * {at_earlier_price} + bigint(sign({at_earlier_price})) * earlier_requests) div (2 * earlier_requests)"
-    volume_effect = f"IF(earlier_requests = 0, {change}, {rounded})"
+    at_earlier_price = prorated("earlier_cost", "requests - earlier_requests", "earlier_requests")
+    volume_effect = f"IF(earlier_requests = 0, {change}, {at_earlier_price})"
     day_change = f"sum({change}) OVER (PARTITION BY event_date)"
     return paired.selectExpr(
         "event_date",

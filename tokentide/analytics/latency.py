@@ -120,7 +120,7 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
 
     A session is open from its first event to its last; feedback is left out as it can come days
     later. The sweep over starts and ends is folded into seconds, then hours, so no task ever
-    orders more than the instants of one second.
+    orders more than the instants of one second or the hours of the calendar.
     """
     timed = events.where(f"session_id IS NOT NULL AND event_timestamp IS NOT NULL AND NOT {event.IS_FEEDBACK}")
     instants = (

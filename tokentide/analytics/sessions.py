@@ -90,7 +90,6 @@ def session_threads(events: DataFrame) -> DataFrame:
         .join(roots, "session_id", "left")
         .selectExpr("session_id", "coalesce(root, session_id) AS thread_id", "anchored")
     )
-    threads = sessions.groupBy("thread_id").agg(*named(thread_sessions="count(*)", thread_conversations="sum(anchored)"))
-    return sessions.join(checkpoint(threads), "thread_id").select(
-        "session_id", "thread_id", "thread_sessions", "thread_conversations"
-    )
+    sizes = {"thread_sessions": "count(*)", "thread_conversations": "sum(anchored)"}
+    threads = checkpoint(sessions.groupBy("thread_id").agg(*named(**sizes)))
+    return sessions.join(threads, "thread_id").select("session_id", "thread_id", *sizes)

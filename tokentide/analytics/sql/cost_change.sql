@@ -11,7 +11,8 @@ WITH daily AS (
 ), paired AS (
     SELECT *, lag(requests) OVER days AS earlier_requests, lag(spent) OVER days AS earlier_spent,
         spent - earlier_spent AS change,
-        if(earlier_requests = 0, change, round((requests - earlier_requests) * earlier_spent / earlier_requests)) AS volume
+        if(earlier_requests = 0, change, round((requests - earlier_requests) * earlier_spent / earlier_requests))
+            AS volume
     FROM filled WINDOW days AS (PARTITION BY model_name ORDER BY event_date)
 )
 SELECT event_date, model_name, requests, spent / 1e6 AS cost_usd, change / 1e6 AS change_usd,

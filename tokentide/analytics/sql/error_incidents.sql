@@ -12,7 +12,9 @@ WITH responses AS (
     ) USING (server_region, hour)
 )
 SELECT server_region, started_at, max(hour) + INTERVAL 1 HOUR AS ended_at, count(DISTINCT hour) AS bad_hours,
-    count(*) AS responses, count(*) FILTER (failed) AS failures, count(DISTINCT user_id) FILTER (failed) AS affected_users,
+    count(*) AS responses, count(*) FILTER (failed) AS failures, count(DISTINCT user_id) FILTER (failed)
+        AS affected_users,
     first(error_code ORDER BY code_count DESC, error_code) FILTER (failed AND error_code IS NOT NULL) AS top_error_code
-FROM (SELECT *, count(*) FILTER (failed) OVER (PARTITION BY server_region, started_at, error_code) AS code_count FROM held)
+FROM (SELECT *, count(*) FILTER (failed) OVER (PARTITION BY server_region, started_at,
+    error_code) AS code_count FROM held)
 GROUP BY server_region, started_at

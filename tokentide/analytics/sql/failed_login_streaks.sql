@@ -4,7 +4,8 @@ WITH logins AS (
             AND lag(event_timestamp) OVER history >= event_timestamp - INTERVAL 600 SECONDS AS continues,
         lead(login_status) OVER history = 'success'
             AND lead(event_timestamp) OVER history <= event_timestamp + INTERVAL 600 SECONDS AS precedes_success
-    FROM ${first_deliveries} WHERE event_type = 'user_login' AND event_timestamp IS NOT NULL AND login_status IS NOT NULL
+    FROM ${first_deliveries} WHERE event_type = 'user_login' AND event_timestamp IS NOT NULL
+        AND login_status IS NOT NULL
     WINDOW history AS (PARTITION BY user_id ORDER BY event_timestamp, event_id)
 ), failures AS (
     SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY event_timestamp, event_id)

@@ -6,7 +6,8 @@ WITH cells AS (
       AND event_timestamp IS NOT NULL AND server_region IS NOT NULL AND total_latency_ms IS NOT NULL
     GROUP BY ALL
 ), based AS (
-    SELECT *, quantile_disc(median_ms, 0.5) OVER (PARTITION BY server_region, hour(hour_start)) AS baseline_ms FROM cells
+    SELECT *, quantile_disc(median_ms, 0.5) OVER (PARTITION BY server_region, hour(hour_start)) AS baseline_ms
+    FROM cells
 )
 SELECT *, quantile_disc(abs(median_ms - baseline_ms), 0.5) OVER peers AS spread_ms,
     (median_ms - baseline_ms) / spread_ms AS score

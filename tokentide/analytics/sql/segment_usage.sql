@@ -3,7 +3,8 @@ WITH events AS ${stored_events}, logins AS (
     WHERE event_type = 'user_login' AND login_status = 'success'
     QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp, event_id, event_date) = 1
 ), attributed AS (
-    FROM (SELECT * EXCLUDE (subscription_tier, device_type, country_code) FROM events) LEFT JOIN logins USING (session_id)
+    FROM (SELECT * EXCLUDE (subscription_tier, device_type, country_code) FROM events)
+    LEFT JOIN logins USING (session_id)
     WHERE event_type IN ('prompt_submitted', 'model_response')
 )
 SELECT dimension, segment, count(DISTINCT user_id) AS user_count,

@@ -13,7 +13,8 @@ WITH RECURSIVE steps AS (
         ON steps.session_id = reached.session_id AND steps.step = reached.step + 1 AND event_timestamp >= since
     GROUP BY ALL
 )
-SELECT subscription_tier, stage_no::INT AS stage_no, ['login', 'start', 'prompt', 'answer', 'feedback'][stage_no] AS stage,
+SELECT subscription_tier, stage_no::INT AS stage_no, ['login', 'start', 'prompt', 'answer', 'feedback'][stage_no]
+    AS stage,
     count(*) FILTER (step = stage_no) AS session_count,
     100 * session_count / nullif(lag(session_count) OVER (PARTITION BY subscription_tier ORDER BY stage_no), 0)
         AS conversion_pct

@@ -10,6 +10,7 @@ from tokentide.operators.dedup import first_deliveries, first_per_key
 from tokentide.operators.dimensions import by_dimension
 from tokentide.operators.runs import number_runs
 from tokentide.operators.sequences import crowded_keys, following, grand_total, previous, scan_in_order, total_before
+from tokentide.runtime import checkpoint
 
 SEGMENT_DIMENSIONS = ("subscription_tier", "device_type", "country_code")
 STREAK_GAP_SECONDS = 600
@@ -27,8 +28,8 @@ def daily_active_users(events: DataFrame) -> DataFrame:
         .agg(
             *named(
                 logins="count(*)",
-                successes="count_if(login_status = 'success')",
-                failures="count_if(login_status != 'success')",
+                successes=f"count_if({event.IS_GOOD_LOGIN})",
+                failures=f"count_if({event.IS_FAILED_LOGIN})",
             )
         )
     )
@@ -50,7 +51,8 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 def segment_usage(events: DataFrame) -> DataFrame:
     """Prompts, tokens and cost by the tier, device and country of each session's first good login."""
     logins = events.where(f"{event.IS_GOOD_LOGIN} AND session_id IS NOT NULL")
-    sessions = first_per_key(logins, ["session_id"], [f"{name} NULLS LAST" for name in event.EVENT_ORDER])
+    first_logins = first_per_key(logins, ["session_id"], [f"{name} NULLS LAST" for name in event.EVENT_ORDER])
+    sessions = checkpoint(first_logins.select("session_id", *SEGMENT_DIMENSIONS))
     sums = {
         "prompts": f"count_if({event.IS_PROMPT})",
         "responses": f"count_if({event.IS_RESPONSE})",
@@ -61,7 +63,7 @@ def segment_usage(events: DataFrame) -> DataFrame:
         events.where(f"{event.IS_PROMPT} OR {event.IS_RESPONSE}")
         .groupBy("session_id", "user_id")
         .agg(*named(**sums, cost_micros=total(event.COST_MICROS)))
-        .join(sessions.select("session_id", *SEGMENT_DIMENSIONS), "session_id", "left")
+        .join(sessions, "session_id", "left")
     )
     return (
         by_dimension(usage, SEGMENT_DIMENSIONS)
@@ -111,9 +113,9 @@ def tier_history(events: DataFrame) -> DataFrame:
 
 
 def login_failures(events: DataFrame) -> DataFrame:
-    """Why logins fail on each kind of client, how many users that locks out and what share of its logins."""
+    """Why logins fail on each kind of client, with the users affected and the share of its logins."""
     # A client's other logins form one group with a null status, which supplies its total.
-    details = {name: only_if("login_status != 'success'", name) for name in ("login_status", "failure_reason", "user_id")}
+    details = {name: only_if(event.IS_FAILED_LOGIN, name) for name in ("login_status", "failure_reason", "user_id")}
     groups = (
         events.where(event.IS_LOGIN)
         .select("device_type", "device_os", *named(**details))
@@ -137,7 +139,7 @@ def failed_login_streaks(
     logins = scan_in_order(
         first_deliveries(events)
         .where(is_used)
-        .selectExpr("user_id", *event.EVENT_ORDER, "login_status", "login_status != 'success' AS failed"),
+        .selectExpr("user_id", *event.EVENT_ORDER, "login_status", f"{event.IS_FAILED_LOGIN} AS failed"),
         "user_id",
         event.EVENT_ORDER,
         crowded_keys(events.where(is_used), "user_id"),

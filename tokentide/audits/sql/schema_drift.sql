@@ -1,5 +1,6 @@
 WITH fields AS ${event_fields}, files AS (
-    SELECT event_date, source_file, body, body ->> 'event_type' AS event_type, body ->> 'schema_version' AS schema_version
+    SELECT event_date, source_file, body, body ->> 'event_type' AS event_type, body ->> 'schema_version'
+        AS schema_version
     FROM ${screened_files} WHERE quarantine_reason IS NULL
 ), issues AS (
     SELECT event_date, event_type, schema_version, field_name,

@@ -19,8 +19,11 @@ from tokentide.models.latency import score_latency
 from tokentide.models.segments import user_segments
 from tokentide.plans.aggregate import aggregate
 from tokentide.plans.clean import clean
+from tokentide.plans.compact import LandingArchive, compact_landing
+from tokentide.plans.export import export_json
 from tokentide.plans.ingest import ingest
 from tokentide.plans.load import load
+from tokentide.plans.refile import refile
 from tokentide.plans.replay import replay_quarantine
 from tokentide.reports import daily, events, loads, ranges
 from tokentide.runtime import build_session
@@ -29,7 +32,7 @@ from tokentide.sources.lake import open_lake
 
 Command = Callable[..., DataFrame]
 
-JOBS = (load, ingest, clean, aggregate, replay_quarantine)
+JOBS = (load, ingest, clean, aggregate, replay_quarantine, compact_landing, export_json, refile)
 REPORTS = (
     daily.available_dates,
     daily.model_perf_day,
@@ -107,6 +110,7 @@ _OPTIONS = {
     "holdout_from": ("--holdout-from", {**_DATE, "help": "the first day to score instead of learning from it"}),
     "limit": ("--limit", {"type": int, "help": "how many rows to list"}),
     "event_type": ("--event-type", {"help": "list only this type"}),
+    "path": ("--path", {"help": "the table to write; its days are replaced"}),
     "run_id": ("--run-id", {"help": "the run's name; give a stopped load's to resume it"}),
     "screen": (
         "--mixed-versions",
@@ -166,7 +170,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     def read_range(source: DaySource) -> DataFrame:
         return source.read([day for day in source.days() if options.first <= day <= options.last])
 
-    given = {"lake": lake, "silver": lake.silver, **vars(options)}
+    archive = LandingArchive(spark, f"{options.root}/archive")
+    given = {"lake": lake, "landing": lake.landing, "silver": lake.silver, "archive": archive, **vars(options)}
     arguments = {}
     for name in inspect.signature(options.command).parameters:
         if name in _LAYER_PARAMETERS:

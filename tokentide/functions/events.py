@@ -12,6 +12,7 @@ IS_FEEDBACK = f"event_type = '{FEEDBACK}'"
 IS_CLOSE = f"event_type = '{CLOSE}'"
 
 IS_GOOD_LOGIN = f"({IS_LOGIN} AND login_status = 'success')"
+IS_FAILED_LOGIN = f"({IS_LOGIN} AND login_status != 'success')"
 IS_GOOD_RESPONSE = f"({IS_RESPONSE} AND status = 'success')"
 IS_FAILED_RESPONSE = f"({IS_RESPONSE} AND status != 'success')"
 

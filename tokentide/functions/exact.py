@@ -4,7 +4,6 @@ Money is added up in whole millionths of a dollar and means are rounded from exa
 halves away from zero, so a rerun or a different cluster gives the same digits.
 """
 
-MICROS_PER_DOLLAR = 1_000_000
 _LIMB = 1_000_000_000
 
 
@@ -50,6 +49,12 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     return f"CAST(round({quotient}, {places}) AS DOUBLE)"
 
 
+def prorated(amount: str, part: str, whole: str) -> str:
+    """``amount * part / whole`` to the nearest integer, exact however large the product; ``whole`` is positive."""
+    product = f"CAST({amount} AS DECIMAL(19, 0)) * CAST({part} AS DECIMAL(15, 0))"
+    return f"((2 * {product} + bigint(sign({product})) * {whole}) div (2 * {whole}))"
+
+
 def rounded_percent(part: str, whole: str, places: int) -> str:
     """One count as a percentage of another, rounded to ``places``."""
     return rounded_ratio(f"100 * ({part})", whole, places)

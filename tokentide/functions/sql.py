@@ -46,9 +46,9 @@ def only_if(condition: str, value: str) -> str:
     return f"IF({condition}, {value}, NULL)"
 
 
-def choose(value: str, results: Mapping[str, str], otherwise: str = "NULL") -> str:
-    """The expression listed for the text that ``value`` equals."""
-    branches = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in results.items())
+def choose(value: str, results: Mapping[Value, str], otherwise: str = "NULL") -> str:
+    """The expression listed for whichever key ``value`` equals."""
+    branches = " ".join(f"WHEN {literal(key)} THEN {result}" for key, result in results.items())
     return f"CASE {value} {branches} ELSE {otherwise} END"
 
 

@@ -1,7 +1,6 @@
 """Calendar arithmetic on the UTC clock, whatever the session's time zone."""
 
 MICROS_PER_SECOND = 1_000_000
-MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tokentide.functions import events as event
 from tokentide.functions.exact import dollars
 from tokentide.functions.sql import literal, named, only_if
+from tokentide.runtime import checkpoint
 from tokentide.schema.events import CURRENT_VERSION
 from tokentide.schema.legacy import LOGIN_ATTRIBUTES, OLD_COLUMNS
 
@@ -31,9 +32,11 @@ def upgrade_events(legacy: DataFrame, prices: DataFrame) -> DataFrame:
         ),
         feedback_category="string(NULL)",
     )
+    events, is_prompt = legacy.distinct(), f"({event.IS_PROMPT}) IS TRUE"
+    prompts = events.where(is_prompt).join(checkpoint(categories), "event_id", "left")
+    others = events.where(f"NOT {is_prompt}")
     return (
-        legacy.distinct()
-        .join(categories, "event_id", "left")
+        prompts.unionByName(others, allowMissingColumns=True)
         .join(prices.withColumnRenamed("model_name", "model_id"), "model_id", "left")
         .select(*named(**columns))
     )

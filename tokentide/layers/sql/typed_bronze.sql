@@ -2,10 +2,12 @@
 SELECT * EXCLUDE (payload_event_date) REPLACE (
     CASE WHEN event_timestamp SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?'
          THEN make_timestamp(epoch_us(TRY_CAST(
-            event_timestamp || CASE WHEN event_timestamp[20:] SIMILAR TO '[.0-9]*' THEN 'Z' ELSE '' END AS TIMESTAMPTZ)))
+            event_timestamp || CASE WHEN event_timestamp[20:] SIMILAR TO '[.0-9]*' THEN 'Z' ELSE '' END
+                AS TIMESTAMPTZ)))
          END AS event_timestamp,
     CASE WHEN estimated_cost_usd SIMILAR TO '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'
-          AND isfinite(TRY_CAST(estimated_cost_usd AS DOUBLE)) THEN estimated_cost_usd::DOUBLE END AS estimated_cost_usd,
+          AND isfinite(TRY_CAST(estimated_cost_usd AS DOUBLE))
+              THEN estimated_cost_usd::DOUBLE END AS estimated_cost_usd,
     CASE WHEN prompt_char_count SIMILAR TO '-?[0-9]{1,18}' THEN prompt_char_count::BIGINT END
         AS prompt_char_count,
     CASE WHEN prompt_token_count SIMILAR TO '-?[0-9]{1,18}' THEN prompt_token_count::BIGINT END

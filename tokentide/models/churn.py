@@ -36,7 +36,7 @@ def user_histories(events: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Per cutoff and recently active user, their activity up to it and whether none followed."""
     window = timedelta(days=WINDOW_DAYS)
     user_days = (
-        events.where(f"event_date > {literal(min(cutoffs) - window)} AND event_date <= {literal(max(cutoffs) + window)}")
+        events.where(f"event_date BETWEEN {literal(min(cutoffs) - window)} AND {literal(max(cutoffs) + window)}")
         .groupBy("user_id", "event_date")
         .agg(*named(events="count(*)", failures=f"count_if({event.IS_FAILED_RESPONSE})"))
     )

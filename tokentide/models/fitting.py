@@ -61,10 +61,14 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[st
 def with_cluster(points: DataFrame, clusters: int, label: str) -> DataFrame:
     """Replace the ``features`` of checkpointed points by their cluster.
 
-    One k-means fit can settle badly, so the tightest of several seeded ones is taken.
+    One k-means fit can settle badly, so the tightest of several seeded ones is taken. The row
+    solver is the one that copes with fewer distinct points than clusters.
     """
-    if not points.selectExpr("min(xxhash64(features)) < max(xxhash64(features))").first()[0]:
+    if points.isEmpty():
         return points.selectExpr("* EXCEPT (features)", f"0 AS {label}")
-    fits = [KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-2, predictionCol=label) for seed in range(_RESTARTS)]
+    fits = [
+        KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-2, solver="row", predictionCol=label)
+        for seed in range(_RESTARTS)
+    ]
     models = run_together(points.sparkSession, [partial(fit.fit, points) for fit in fits])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -11,7 +11,7 @@ from tokentide.runtime import checkpoint
 DEFAULT_SEGMENTS = 4
 
 # Amounts are compared by their logarithm, or the one busiest account would be a segment by itself.
-_TRAITS = (log_size("prompts"), log_size("avg_prompt_chars"), "coding_share", "conversation_share", log_size("cost_usd"))
+_TRAITS = (*map(log_size, ("prompts", "avg_prompt_chars", "cost_usd")), "coding_share", "conversation_share")
 
 
 def user_profiles(events: DataFrame) -> DataFrame:

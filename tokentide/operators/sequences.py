@@ -116,7 +116,8 @@ def scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **
     """Add one column per look to sliced rows, as if each key's rows were one ascending window."""
     slice_keys = [*keys, "slice_no"]
     sort = ", ".join(order)
-    over_slices = (f"PARTITION BY {', '.join(keys)} " if keys else "") + "ORDER BY slice_no"
+    by_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    over_slices = f"{by_key} ORDER BY slice_no"
     over_rows = f"PARTITION BY {', '.join(slice_keys)} ORDER BY {sort}"
 
     summaries, carried, results = {}, {}, {}
@@ -127,8 +128,10 @@ def scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **
         results[name] = look.within.format(value=look.value, carry=carry, window=over_rows)
 
     per_slice = sliced.where("slice_no > 0").groupBy(*slice_keys).agg(*named(**summaries))
-    carries = per_slice.select(*slice_keys, *named(**carried))
-    with_carries = join_null_safe(sliced, carries, slice_keys, "left")
+    carries = per_slice.select(*slice_keys, *named(**carried, slices=f"count(*) OVER ({by_key})"))
+    # Only the first and the last key of a slice can cross a cut, so this is at most two rows per slice.
+    crossing = F.broadcast(carries.where("slices > 1").drop("slices"))
+    with_carries = join_null_safe(sliced, crossing, slice_keys, "left")
     return with_carries.select("*", *named(**results)).drop("slice_no", *carried)
 
 

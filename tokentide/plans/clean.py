@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tokentide.functions.sql import one_of
 from tokentide.layers.silver import check_events, count_fates, rejected_events, valid_events
 from tokentide.operators.calendar import days_in
 from tokentide.runtime import cached, run_together
@@ -44,6 +45,7 @@ def merge_delivery(lake: Lake, delivery: DataFrame) -> list[date]:
     are never rewritten and a repeated or restarted merge adds nothing twice.
     """
     days = days_in(delivery)
+    keep_in_bronze(lake, delivery, days)
     with cached(check_events(delivery)) as checked:
         run_together(
             lake.spark,
@@ -53,3 +55,9 @@ def merge_delivery(lake: Lake, delivery: DataFrame) -> list[date]:
             ],
         )
     return days
+
+
+def keep_in_bronze(lake: Lake, rows: DataFrame, days: Sequence[date]) -> None:
+    """Add rows that bypass ingestion to the days that Bronze holds, so that rebuilding those keeps them."""
+    if held := lake.bronze.days(days):
+        lake.bronze.append_missing(rows.where(one_of("event_date", held)), "source_file", held)

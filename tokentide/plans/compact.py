@@ -1,14 +1,17 @@
 """Compaction: a day's many tiny landing files are packed into a few large archive files."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokentide.functions.sql import named
+from tokentide.functions.sql import choose, named
 from tokentide.layers.bronze import json_files
 from tokentide.operators.calendar import days_in
-from tokentide.schema.tables import LANDING
+from tokentide.runtime import cached
+from tokentide.schema.tables import LANDING, Layout
 from tokentide.sources.day_table import DaySource, DayTable
 
 
@@ -16,22 +19,39 @@ class ArchiveMismatch(RuntimeError):
     """The archive as read back is not what was landed."""
 
 
-def landing_archive(spark: SparkSession, path: str) -> DayTable:
-    """An archive of landed files, one per row. It can stand in for the landing zone of a lake."""
-    return DayTable(spark, path, LANDING, sort_by=["source_file"])
+@dataclass(frozen=True)
+class LandingArchive(DayTable):
+    """Landed files, one per row, in Parquet files of about ``file_bytes`` of content at most.
+
+    It can stand in for the landing zone of a lake, and is far cheaper to list and read.
+    """
+
+    layout: Layout = field(default_factory=LANDING.copy)
+    sort_by: Sequence[str] = ("source_file",)
+    file_bytes: int = 256 << 20
+
+    def _distribute(self, stored: DataFrame) -> DataFrame:
+        """Give each day as many tasks of its own as it needs files, and deal its rows out by name."""
+        sizes = stored.groupBy("event_date").agg(*named(size="sum(octet_length(file_content))")).collect()
+        tasks, task_of_row = 0, {}
+        for day, size in sorted(sizes):
+            files = size // self.file_bytes + 1
+            task_of_row[day] = f"{tasks} + pmod(hash(source_file), {files})"
+            tasks += files
+        return stored.repartitionById(tasks, F.expr(choose("event_date", task_of_row))) if tasks else stored
 
 
-def compact_landing(landing: DaySource, archive: DayTable, target_date: date | None = None) -> DataFrame:
+def compact_landing(landing: DaySource, archive: LandingArchive, target_date: date | None = None) -> DataFrame:
     """Replace one day of the archive, or all landed days, verify them and return their contents.
 
-    Broken and empty files are archived like any other. The landing zone is only read.
+    Broken and empty files are archived like any other. The landing zone is only read, and only once.
     """
     days = landing.days(None if target_date is None else [target_date])
-    files = json_files(landing.read(days))
-    archive.replace(files, days)
-    archived = archive.read(days)
-    verify_archive(files, archived)
-    return archived.selectExpr(
+    if days:
+        with cached(json_files(landing.read(days))) as files:
+            archive.replace(files, days)
+            verify_archive(files, archive.read(days))
+    return archive.read(days).selectExpr(
         "event_date",
         "source_file",
         "file_content",

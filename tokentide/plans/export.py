@@ -9,8 +9,8 @@ from tokentide.schema.events import COMMON_FIELDS, EVENT_TYPES, declared_fields
 _AS_TEXT = {"event_timestamp": iso_text("event_timestamp"), "event_date": "string(event_date)"}
 
 
-def export_json(events: DataFrame, path: str) -> None:
-    """Write ``events`` as JSON Lines, replacing one folder per day under ``path``.
+def export_json(events: DataFrame, path: str) -> DataFrame:
+    """Write ``events`` as JSON Lines, replacing one folder per day under ``path``, and return the export.
 
     Each line has exactly the fields of its event's type, keys sorted and nulls kept. Silver is
     stored by day already, so nothing is shuffled.
@@ -18,6 +18,7 @@ def export_json(events: DataFrame, path: str) -> None:
     payloads = {event_type: _json_object(declared_fields(event_type)) for event_type in EVENT_TYPES}
     lines = events.selectExpr("event_date", choose("event_type", payloads, _json_object(COMMON_FIELDS)))
     lines.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+    return read_export(events.sparkSession, path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

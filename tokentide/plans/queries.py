@@ -10,8 +10,8 @@ from tokentide.layers.bronze import screen_mixed_versions
 from tokentide.layers.silver import check_events, rejected_events
 from tokentide.plans.aggregate import aggregate, gold_counts
 from tokentide.plans.clean import clean, merge_delivery
-from tokentide.plans.compact import compact_landing, landing_archive
-from tokentide.plans.export import export_json, read_export
+from tokentide.plans.compact import LandingArchive, compact_landing
+from tokentide.plans.export import export_json
 from tokentide.plans.ingest import ingest, refusals, triage
 from tokentide.plans.load import load, rebuild_days
 from tokentide.plans.migrate import migrate
@@ -53,7 +53,7 @@ def schema_version_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into a verified archive and return them as read back from it."""
-    return compact_landing(extract(spark, data_dir, "landing_files"), landing_archive(spark, scratch_folder(spark)))
+    return compact_landing(extract(spark, data_dir, "landing_files"), LandingArchive(spark, scratch_folder(spark)))
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +143,4 @@ def derive_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export Silver as the producers' JSON and return each event's payload."""
-    path = scratch_folder(spark)
-    export_json(read_silver(spark, data_dir), path)
-    return read_export(spark, path)
+    return export_json(read_silver(spark, data_dir), scratch_folder(spark))

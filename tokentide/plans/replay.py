@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tokentide.functions.sql import one_of
 from tokentide.layers.bronze import mend_files
 from tokentide.layers.silver import IS_VALID, check_events, typed_events
 from tokentide.operators.joins import join_null_safe
+from tokentide.plans.clean import keep_in_bronze
 from tokentide.runtime import checkpoint
 from tokentide.sources.lake import Lake
 
@@ -15,9 +15,9 @@ from tokentide.sources.lake import Lake
 def replay_quarantine(lake: Lake, target_date: date | None = None) -> DataFrame:
     """Replay one day of the quarantine, or all of it, and return what became of each file.
 
-    Restored events are added to Silver, and to Bronze where it still holds their day, so that a
-    later rebuild keeps them. The quarantine shrinks to the unrepairable and invalid files last,
-    so a replay that stops part of the way loses nothing and can be repeated.
+    Restored events are added to Silver first and the quarantine shrinks to the unrepairable and
+    invalid files last, so a replay that stops part of the way loses nothing and can be repeated.
+    Gold is brought up to date by aggregating the days again.
     """
     days = lake.quarantine.days(None if target_date is None else [target_date])
     mended = checkpoint(mend_files(lake.quarantine.read(days)))
@@ -25,9 +25,8 @@ def replay_quarantine(lake: Lake, target_date: date | None = None) -> DataFrame:
     files = checkpoint(decide_outcomes(mended, lake.silver.read(days)))
 
     restored = files.where("outcome = 'restored'")
-    if bronze_days := lake.bronze.days(days):
-        lake.bronze.append_missing(restored.where(one_of("event_date", bronze_days)), "source_file", bronze_days)
     if days:
+        keep_in_bronze(lake, restored, days)
         lake.silver.append(typed_events(restored))
         lake.quarantine.replace(files.where("outcome IN ('unrepairable', 'invalid')"), days)
     return files.selectExpr(

@@ -1,5 +1,6 @@
 WITH versioned AS (
-    SELECT *, CASE WHEN json_type(body -> 'schema_version') = 'VARCHAR' THEN (body ->> 'schema_version')[:2] END AS major
+    SELECT *, CASE WHEN json_type(body -> 'schema_version') = 'VARCHAR' THEN (body ->> 'schema_version')[:2] END
+        AS major
     FROM ${screened_files}
 ), routed AS (
     SELECT event_date, source_file,

@@ -90,12 +90,9 @@ def load_summary(lake: Lake, record: DataFrame) -> DataFrame:
         "total_conversations_started": "started",
     }
     costs = (lake.gold["model_perf"].read(), {"cost_micros": micros("total_cost_usd")})
-    return (
-        daily_tallies([(record, fates | recorded), costs])
-        .where("landing_files > 0")
-        .selectExpr(
-            "event_date", *fates, *(f"{only_if('gold_days > 0', value)} AS {name}" for name, value in gold_totals.items())
-        )
+    days = daily_tallies([(record, fates | recorded), costs]).where("landing_files > 0")
+    return days.selectExpr(
+        "event_date", *fates, *(f"{only_if('gold_days > 0', value)} AS {name}" for name, value in gold_totals.items())
     )
 
 

@@ -18,6 +18,7 @@ _MOST_PARALLEL_JOBS = 8
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -61,6 +62,11 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.unset(name)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which outlives any executor.
 
@@ -70,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tokentide-")
     if in_use is None:
@@ -86,7 +92,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once onto shared storage and cut their lineage."""
+    """Compute ``rows`` once onto shared storage and cut their lineage.
+
+    This is also how a per-key aggregate is readied for a join with rows that have hot keys.
+    Adaptive execution only splits a skewed join whose two sides come straight from a shuffle,
+    which an aggregate on the join key does not.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

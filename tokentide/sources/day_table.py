@@ -111,9 +111,12 @@ class DayTable:
     def _from_stored(self, stored: DataFrame) -> DataFrame:
         return stored
 
+    def _distribute(self, stored: DataFrame) -> DataFrame:
+        """Keep a quiet day's rows together, and split a busy day over as many tasks as it needs."""
+        return stored.hint("rebalance", *self.partition_by)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        """Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs."""
-        stored = self._to_stored(rows.selectExpr(*self.layout)).hint("rebalance", *self.partition_by)
+        stored = self._distribute(self._to_stored(rows.selectExpr(*self.layout)))
         writer = stored.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
         with tuned(rows.sparkSession, _WRITE_SETTINGS):
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -1,4 +1,8 @@
-"""The landing zone as producers fill it: ``<root>/<YYYY-MM-DD>/<name>.json``, one event per file."""
+"""The landing zone as producers fill it: ``<root>/<YYYY-MM-DD>/<name>.json``, one event per file.
+
+A file per event stops being practical at some millions of events a day. Producers can therefore
+also land bundles, ``<name>.jsonl``, each line of which is treated as a file of its own.
+"""
 
 from contextlib import suppress
 from dataclasses import dataclass
@@ -11,10 +15,13 @@ from tokentide.schema.tables import LANDING
 from tokentide.sources import filesystem
 from tokentide.sources.day_table import Days, chosen
 
+_DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class LandingFolders:
-    """Date folders of JSON files. Folders with other names and hidden files are not part of it."""
+    """Date folders of JSON files. Other folders, and names that start with ``.`` or ``_``, are not part of it."""
 
     spark: SparkSession
     path: str
@@ -25,7 +32,7 @@ class LandingFolders:
         return chosen([day for day in map(_day_named, names) if day], among)
 
     def read(self, days: Days = None) -> DataFrame:
-        """One row per JSON file with its whole content.
+        """One row per JSON file or bundled line, with its whole content.
 
         Spark's readers skip files of zero bytes, which is what an interrupted upload leaves
         behind. Joining the contents onto the listing keeps those, with empty content.
@@ -33,10 +40,29 @@ class LandingFolders:
         folders = [f"{self.path}/{day.isoformat()}" for day in self.days(days)]
         if not folders:
             return table_of(self.spark, LANDING)
-        scan = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folders)
-        contents = scan.selectExpr(*_identify("_metadata.file_path"), "CAST(content AS STRING) AS file_content")
-        listing = filesystem.listed_paths(scan).selectExpr(*_identify("path"))
-        return listing.join(contents, ["source_file", "event_date"], "left").fillna("", ["file_content"])
+        files = self.spark.read.load(folders, "binaryFile", pathGlobFilter="*.json")
+        listing = filesystem.listed_paths(files).selectExpr(*_identify("path"))
+        singles = listing.join(_contents(files), ["source_file", "event_date"], "left").fillna("", ["file_content"])
+        return singles.unionByName(_bundled(self.spark.read.text(folders, pathGlobFilter="*.jsonl")))
+
+    def stream(self) -> DataFrame:
+        """The same rows as they land. Files must appear whole; those of zero bytes wait for a batch run."""
+        folders = f"{self.path}/{_DAY_FOLDERS}"
+        files = self.spark.readStream.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
+        lines = self.spark.readStream.text(folders, pathGlobFilter="*.jsonl")
+        return _contents(files).unionByName(_bundled(lines)).where("event_date IS NOT NULL")
+
+
+def _contents(files: DataFrame) -> DataFrame:
+    return files.selectExpr(*_identify("_metadata.file_path"), "CAST(content AS STRING) AS file_content")
+
+
+def _bundled(lines: DataFrame) -> DataFrame:
+    """Lines are named by their content, which unlike a line number is known in any split of a bundle."""
+    located = lines.where("value != ''").selectExpr(*_identify("_metadata.file_path"), "value AS file_content")
+    return located.selectExpr(
+        "concat(source_file, '#', md5(file_content), '.json') AS source_file", "event_date", "file_content"
+    )
 
 
 def _day_named(name: str) -> date | None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tokentide.functions.utc import day_of
-from tokentide.runtime import tuned
+from tokentide.runtime import is_single_machine, tuned
 from tokentide.schema.tables import Layout, ddl
 from tokentide.sources import filesystem
 
@@ -64,8 +64,13 @@ def timely_events(events: DataFrame) -> DataFrame:
 def launch(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     """Start a stream with the settings that all of ours use."""
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
-    storage_settings = _MOUNTED_CHECKPOINT_SETTINGS if filesystem.is_mounted(spark, progress.checkpoint) else {}
-    with tuned(spark, _STREAM_SETTINGS | storage_settings):
+    settings = dict(_STREAM_SETTINGS)
+    if filesystem.is_mounted(spark, progress.checkpoint):
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    if is_single_machine(spark):
+        # Every shuffle partition is a state store to open and commit, and none are merged when small.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with tuned(spark, settings):
         return writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger).start()
 
 
