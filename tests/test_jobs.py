@@ -159,6 +159,7 @@ def test_replay_restores_each_event_once_and_for_good(lake):
 
 def test_exported_events_ingest_back_unchanged(spark, tmp_path):
     events = frame(spark, SILVER, [*tangled_events(300), feedback(at=0.000001, user_id='line\n"two"\u2028')])
+    assert export_json(silver_of(spark), str(tmp_path)).isEmpty()
     exported = export_json(events, str(tmp_path))
     for row in records(exported):
         fields = json.loads(row["payload"])

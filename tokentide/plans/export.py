@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.functions.sql import choose
 from tokentide.functions.utc import iso_text
+from tokentide.operators.small_tables import table_of
 from tokentide.schema.events import COMMON_FIELDS, EVENT_TYPES, declared_fields
+from tokentide.schema.tables import ddl
+from tokentide.sources import filesystem
 
+_LINES = {"payload": "string", "event_date": "date"}
 _AS_TEXT = {"event_timestamp": iso_text("event_timestamp"), "event_date": "string(event_date)"}
 
 
@@ -23,7 +27,8 @@ def export_json(events: DataFrame, path: str) -> DataFrame:
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Each exported line as ``payload``, with its day, id, type and number of keys."""
-    lines = spark.read.schema("payload string, event_date date").text(path)
+    has_days = filesystem.child_names(spark, path)
+    lines = spark.read.schema(ddl(_LINES)).text(path) if has_days else table_of(spark, _LINES)
     return lines.selectExpr("*", "from_json(payload, 'map<string, string>') AS fields").selectExpr(
         "event_date", "fields.event_id", "fields.event_type", "size(fields) AS key_count", "payload"
     )
