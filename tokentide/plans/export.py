@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokentide.functions.sql import choose
 from tokentide.functions.utc import iso_text
 from tokentide.operators.small_tables import table_of
+from tokentide.runtime import UNSORTED_WRITE, tuned
 from tokentide.schema.events import COMMON_FIELDS, EVENT_TYPES, declared_fields
 from tokentide.schema.tables import ddl
 from tokentide.sources import filesystem
@@ -21,7 +22,8 @@ def export_json(events: DataFrame, path: str) -> DataFrame:
     """
     payloads = {event_type: _json_object(declared_fields(event_type)) for event_type in EVENT_TYPES}
     lines = events.selectExpr("event_date", choose("event_type", payloads, _json_object(COMMON_FIELDS)))
-    lines.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+    with tuned(events.sparkSession, UNSORTED_WRITE):
+        lines.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
     return read_export(events.sparkSession, path)
 
 

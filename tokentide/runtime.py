@@ -33,6 +33,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For writes in which each task meets only a few partitions: keep their files open instead of sorting.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 _tuning_lock = Lock()
 _tuning_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 

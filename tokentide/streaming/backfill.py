@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tokentide.functions.sql import literal
+from tokentide.runtime import UNSORTED_WRITE, tuned
 from tokentide.sources import filesystem
 from tokentide.sources.extracts import Extract
 from tokentide.streaming.launch import read_inbox
@@ -31,7 +32,8 @@ def backfill(
     # Streams overlook folders whose name starts with an underscore, so one pass can prepare them all.
     backfill_id = uuid4().hex
     prepared = f"{inbox}/_{backfill_id}"
-    numbered.write.partitionBy("instalment").parquet(prepared)
+    with tuned(spark, UNSORTED_WRITE):
+        numbered.write.partitionBy("instalment").parquet(prepared)
     for number, name in enumerate(filesystem.child_names(spark, prepared)):
         filesystem.move_folder(spark, f"{prepared}/{name}", f"{inbox}/{backfill_id}-{number}")
         start(read_inbox(spark, inbox, history.layout)).awaitTermination()
