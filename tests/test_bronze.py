@@ -1,9 +1,11 @@
 """What ingestion accepts, refuses and can mend. The broken files are made up for these tests."""
 
 import json
+import random
 
 from tests.support.events import DAY, as_json, files_of, frame, login, records, response, values
 from tokentide.layers.bronze import mend_files, screen_files, screen_mixed_versions
+from tokentide.schema.events import ENVELOPE_KEYS
 from tokentide.schema.tables import QUARANTINE
 
 EVENT = as_json(login())
@@ -30,6 +32,20 @@ def test_only_one_whole_object_is_accepted(spark):
     }
 
 
+def test_randomly_damaged_files_are_read_as_a_strict_parser_reads_them(spark):
+    draw = random.Random(8)
+    intact = as_json(response(model_name="é\n\\", nested={"list": [1.5e-7, True, None]}))
+    expected = {}
+    for _ in range(4_000):
+        at = draw.randrange(len(intact) + 1)
+        damaged = intact[:at] + draw.choice(["", *"{}[]\"',:\\/ \t\n\x0c0.e+-"]) + intact[at + draw.randrange(3) :]
+        try:
+            expected[damaged] = None if set(ENVELOPE_KEYS) <= set(json.loads(damaged)) else "missing_keys"
+        except json.JSONDecodeError:
+            expected[damaged] = "malformed_json"
+    assert reasons(spark, expected) == expected
+
+
 def test_envelope_keys_must_be_top_level_and_exact(spark):
     files = {
         "empty.json": "{}",

@@ -58,7 +58,8 @@ def screen_mixed_versions(files: DataFrame) -> DataFrame:
     """Like ``screen_files``, but read each file by the major version that it states.
 
     Version 1 fields are moved to their version 2 names. A version that is neither is refused,
-    since its fields could mean anything.
+    since its fields could mean anything. Nothing is invented: version 1 prompts have no category
+    and its responses no cost, so cleaning holds them in the rejects. ``layers.legacy`` supplies both.
     """
 
     def by_version(expression_for: Callable[[KeyMap], str]) -> str:

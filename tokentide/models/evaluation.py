@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 Quality = Mapping[str, float | None]
 
-_PROBABILITY_STEPS = 100_000
+_PROBABILITY_STEPS = 2_000
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a longer method, and checking some forty columns at once can exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",

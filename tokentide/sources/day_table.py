@@ -21,8 +21,12 @@ Days = Collection[date] | None
 _DAY_PREFIX = "event_date="
 _UNLISTED = "unlisted"
 
-# A small table costs its files, not its bytes, so its days should not be merged into one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_WRITE_SETTINGS = {
+    # A small table costs its files, not its bytes, so its days should not be merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # Unlike Spark's default, this type has statistics, by which a filter on time skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 # Listing a mounted folder is far quicker than starting a Spark job to do it.
 _MOUNTED_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
