@@ -27,12 +27,12 @@ def aggregate_days(lake: Lake, days: Sequence[date], run: StageRun) -> DataFrame
     """Replace the given days of Gold, and record each table's rows and control total as stored."""
     if not days:
         return lake.runs.stage_record(run.run_id, run.stage)
-    write_gold(lake, days, GOLD_TABLES)
+    write_gold(lake, days)
     return lake.runs.record(run, _count_stored(lake, days))
 
 
-def write_gold(lake: Lake, days: Sequence[date], table_names: Iterable[str]) -> None:
-    """Replace days of the named tables. Each scans only the Silver columns that it needs."""
+def write_gold(lake: Lake, days: Sequence[date], table_names: Iterable[str] = GOLD_TABLES) -> None:
+    """Replace days of the named tables, or of all. Each scans only the Silver columns that it needs."""
     events = lake.silver.read(days)
 
     def write(name: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tokentide.functions.sql import one_of
 from tokentide.layers.silver import check_events, count_fates, rejected_events, valid_events
 from tokentide.operators.calendar import days_in
-from tokentide.runtime import cached, run_together
+from tokentide.runtime import cached, checkpoint, run_together
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
@@ -27,15 +27,16 @@ def clean_days(lake: Lake, days: Sequence[date], run: StageRun) -> DataFrame:
         return lake.runs.stage_record(run.run_id, run.stage)
     bronze = lake.bronze.read(days)
     with cached(check_events(bronze)) as checked:
-        run_together(
+        *_, fates = run_together(
             lake.spark,
             [
                 lambda: lake.silver.replace(valid_events(checked), days, record_empty_days=True),
                 lambda: lake.rejects.replace(rejected_events(checked), days),
+                lambda: checkpoint(count_fates(bronze, checked)),
             ],
         )
-        counters = count_fates(bronze, checked).unpivot("event_date", None, "metric", "metric_value")
-        return lake.runs.record(run, counters.selectExpr("*", "'all' AS label"))
+    counters = fates.unpivot("event_date", None, "metric", "metric_value")
+    return lake.runs.record(run, counters.selectExpr("*", "'all' AS label"))
 
 
 def merge_delivery(lake: Lake, delivery: DataFrame) -> list[date]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import literal, only_if
 from tokentide.layers.bronze import IS_ACCEPTED, IS_REFUSED, count_screening, json_files, screen_files
-from tokentide.runtime import cached, run_together
+from tokentide.runtime import cached, checkpoint, run_together
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
@@ -28,14 +28,15 @@ def ingest(
     if not days:
         return lake.runs.stage_record(run.run_id, STAGE)
     with cached(triage(lake.landing.read(days), screen)) as files:
-        run_together(
+        *_, counters = run_together(
             lake.spark,
             [
                 lambda: lake.bronze.replace(files.where(IS_ACCEPTED), days),
                 lambda: lake.quarantine.replace(refusals(files, run.started_at), days),
+                lambda: checkpoint(count_screening(files)),
             ],
         )
-        return lake.runs.record(run, count_screening(files))
+    return lake.runs.record(run, counters)
 
 
 def triage(files: DataFrame, screen: Screen = screen_files) -> DataFrame:

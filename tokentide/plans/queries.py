@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokentide.functions.sql import one_of
 from tokentide.layers.bronze import screen_mixed_versions
 from tokentide.layers.silver import check_events, rejected_events
-from tokentide.plans.aggregate import aggregate, gold_counts
+from tokentide.plans.aggregate import aggregate, gold_counts, write_gold
 from tokentide.plans.clean import clean, merge_delivery
 from tokentide.plans.compact import LandingArchive, compact_landing
 from tokentide.plans.export import export_json
@@ -122,7 +122,7 @@ def single_day_rerun(spark: SparkSession, data_dir: str, days: Collection[date]
     """Rebuild chosen days of a store from corrected Bronze, and describe every day afterwards."""
     lake = scratch_lake(spark, data_dir, bronze="bronze_events")
     lake.silver.replace(read_silver(spark, data_dir))
-    aggregate(lake)
+    write_gold(lake, lake.silver.days())
     rebuilt = rebuild_days(lake, days)
     return loads.stored_day_totals(lake).selectExpr(
         "event_date", f"{one_of('event_date', rebuilt)} AS rebuilt", "* EXCEPT (event_date)"

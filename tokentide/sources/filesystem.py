@@ -8,6 +8,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _as_sequence(spark: SparkSession, array):
+    """Wrap a JVM array, so that it can be used whole instead of with a call from Python per item."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     storage, location = _locate(spark, path)
@@ -21,12 +26,13 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The visible names in a folder, a file's own name, or nothing for a missing path."""
+    """The visible names in a folder, sorted; none if it is missing."""
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return []
-    names = (status.getPath().getName() for status in storage.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
+    names = (child.rpartition("/")[2] for child in _as_sequence(spark, children).mkString("\0").split("\0"))
+    return sorted(name for name in names if name and not name.startswith((".", "_")))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -54,6 +60,6 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The URI of every file that Spark listed for a scan, as ``path``, empty files included."""
     spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = _as_sequence(spark, scan._jdf.inputFiles())
     paths = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(paths.toDF(), spark).toDF("path")

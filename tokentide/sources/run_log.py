@@ -64,7 +64,7 @@ class RunLog:
             "label",
             "metric_value",
         )
-        stamped.hint("rebalance").write.mode("overwrite").parquet(self._folder(run.run_id, run.stage))
+        stamped.write.mode("overwrite").parquet(self._folder(run.run_id, run.stage))
         logger.info("Stage %s of run %s took %.1f s", run.stage, run.run_id, seconds)
         return self.stage_record(run.run_id, run.stage)
 
