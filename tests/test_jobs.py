@@ -134,6 +134,13 @@ def test_a_merge_only_adds_what_is_new(spark, lake):
     assert data_files(lake.silver.day_folder(DAY)) == stored
 
 
+def test_a_merged_event_survives_a_rebuild_of_its_day(spark, lake):
+    lake.bronze.replace(bronze_of(spark, login(event_id="loaded")))
+    merge_delivery(lake, bronze_of(spark, login(event_id="merged")))
+    clean(lake)
+    assert values(lake.silver.read(), "event_id") == ["loaded", "merged"]
+
+
 def test_replay_restores_each_event_once_and_for_good(lake):
     stored, lost = as_json(login(event_id="stored")), as_json(login(event_id="lost"))
     files = {
@@ -205,3 +212,5 @@ def test_refiling_moves_events_to_their_own_day_once(spark, tmp_path):
     refiled = refile(silver_of(spark, late, ahead, login(event_timestamp=None)), str(tmp_path))
     assert values(refiled, "event_date", "days_moved") == [(DAY, 0), (DAY, 3), (NEXT_DAY, -1)]
     assert values(with_derived_date(refiled), "days_moved") == [0, 0, 0]
+    with pytest.raises(FileExistsError):
+        refile(silver_of(spark, late), str(tmp_path))

@@ -1,4 +1,4 @@
-"""Reading landing folders, and replacing days of stored tables."""
+"""Reading landing folders, and replacing days of stored tables. All file contents are made up."""
 
 from pathlib import Path
 
@@ -65,6 +65,13 @@ def test_a_failed_replacement_keeps_the_stored_day(spark, lake):
     assert values(lake.silver.read(), "user_id") == ["ada"]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, lake):
+    leftover = Path(lake.silver.path, "_temporary", "0", "task_1_m_000000", f"event_date={DAY}", "part-0.parquet")
+    write_parquet(leftover, {"user_id": "string"}, [{"user_id": "ada"}])
+    lake.silver.append(silver_of(spark, login()))
+    assert values(lake.silver.read(), "user_id") == ["ada"]
+
+
 def test_days_with_different_columns_read_as_one_table(lake):
     write_parquet(Path(lake.silver.day_folder(DAY), "old.parquet"), {"user_id": "string"}, [{"user_id": ""}])
     layout = {"user_id": "string", "turn_count": "bigint"}

@@ -1,4 +1,4 @@
-"""Streams under out-of-order arrival, crashes and restarts."""
+"""Streams under out-of-order arrival, crashes and restarts. Broken files are made up."""
 
 from datetime import timedelta
 from itertools import count

@@ -79,6 +79,7 @@ def cost_change(events: DataFrame) -> DataFrame:
     """
     daily = spend_by(events, "model_name", "event_date")
     calendar = daily.selectExpr("sequence(min(event_date), max(event_date))").scalar()
+    # A model's history has one entry per calendar day at most, however busy the model is.
     histories = daily.groupBy("model_name").agg(
         *named(history="map_from_entries(collect_list(struct(event_date, struct(requests, cost_micros))))")
     )

@@ -70,7 +70,7 @@ def latency_anomalies(events: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     """Hours in which a region's median latency was far above that of the same hour on other days.
 
     The score is the distance from the peers' median in median absolute deviations, so neither a
-    daily rush hour nor the outliers themselves move the yardstick.
+    daily rush hour nor the outliers themselves move the yardstick. A cell has one peer per day.
     """
     responses = events.where(f"{_IS_MEASURED} AND server_region IS NOT NULL")
     cells = exact_quantiles(

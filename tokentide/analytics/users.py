@@ -181,6 +181,7 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     active_weeks = (
         events.where(event.IS_GOOD_LOGIN).selectExpr("user_id", f"{utc.monday_of('event_date')} AS week").distinct()
     )
+    # From here on, a user and then a cohort have one row per calendar week at most.
     cohorts = (
         active_weeks.selectExpr("week", "min(week) OVER (PARTITION BY user_id) AS cohort_week")
         .groupBy("cohort_week", "week")

@@ -110,7 +110,7 @@ _OPTIONS = {
     "holdout_from": ("--holdout-from", {**_DATE, "help": "the first day to score instead of learning from it"}),
     "limit": ("--limit", {"type": int, "help": "how many rows to list"}),
     "event_type": ("--event-type", {"help": "list only this type"}),
-    "path": ("--path", {"help": "the table to write; its days are replaced"}),
+    "path": ("--path", {"help": "the folder to write"}),
     "run_id": ("--run-id", {"help": "the run's name; give a stopped load's to resume it"}),
     "screen": (
         "--mixed-versions",

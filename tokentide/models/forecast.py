@@ -41,6 +41,7 @@ def forecast_cost(events: DataFrame, cutoff: date) -> DataFrame:
 
     recency = f"pow(0.5, datediff({literal(cutoff)}, event_date) / {_SHARE_HALF_LIFE_DAYS})"
     weighted_cost = only_if(is_known, f"greatest(cost_micros, 0) * {recency}")
+    # A model's costs have one entry per calendar day at most.
     models = daily.groupBy("model_name").agg(
         *named(weight=f"sum({weighted_cost})", costs="map_from_entries(collect_list(struct(event_date, cost_micros)))")
     )

@@ -1 +1 @@
-"""Batch jobs that read stored layers and write others. All of them can be run again safely."""
+"""Batch jobs that read stored layers and write others. Running one again never doubles a row."""

@@ -23,7 +23,12 @@ def with_derived_date(events: DataFrame) -> DataFrame:
 
 
 def refile(events: DataFrame, path: str) -> DataFrame:
-    """Make the table at ``path`` hold ``events`` by the day they happened, and return it."""
+    """Write ``events`` by the day they happened to a new table at ``path``, and return it.
+
+    A refiled day draws on many folder days, so it cannot be replaced from just some of them.
+    """
     table = DayTable(events.sparkSession, path, REFILED, sort_by=["event_timestamp"])
-    table.replace(with_derived_date(events), table.days())
+    if table.days():
+        raise FileExistsError(f"{path} already holds a table.")
+    table.replace(with_derived_date(events))
     return table.read()

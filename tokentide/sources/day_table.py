@@ -1,6 +1,7 @@
 """Parquet tables with one folder per day, which is the unit that jobs read and replace."""
 
-from collections.abc import Collection, Sequence
+import secrets
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -85,7 +86,7 @@ class DayTable:
         of ``days`` that were never stored are written as empty too.
         """
         earlier_files = self._files(days)
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         stale_files = earlier_files and earlier_files & self._files(days)
         empty_folders = {f"{self.path}/{file.rpartition('/')[0]}" for file in stale_files}
         if record_empty_days:
@@ -93,8 +94,12 @@ class DayTable:
         run_together(self.spark, [partial(self._write_empty, folder) for folder in empty_folders])
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files; stored files stay as they are."""
-        self._write(rows, "append")
+        """Add ``rows`` as new files; stored files stay as they are.
+
+        By default all appends stage their files in one folder, so each would also publish whatever
+        a killed one had left there. An attempt number of its own gives it a folder of its own.
+        """
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
 
     def append_missing(self, rows: DataFrame, key: str, days: Collection[date]) -> None:
         """Add the rows whose ``key`` is new to their day, so that a repeat adds nothing."""
@@ -119,11 +124,11 @@ class DayTable:
         """Keep a quiet day's rows together, and split a busy day over as many tasks as it needs."""
         return stored.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         stored = self._distribute(self._to_stored(rows.selectExpr(*self.layout)))
         writer = stored.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
         with tuned(rows.sparkSession, _WRITE_SETTINGS):
-            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            writer.mode(mode).options(**options).parquet(self.path)
 
     def _files(self, days: Collection[date]) -> set[str]:
         """The data files of ``days``, relative to the table's folder."""

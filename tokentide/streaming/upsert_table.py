@@ -19,7 +19,8 @@ class UpsertTable:
 
     A batch thus costs what it changes, not the size of the table, and a replayed batch just
     rewrites its own folder. Every ``compact_every`` batches the whole table is written instead,
-    which makes all older folders redundant before the ring comes back to them.
+    which makes all older folders redundant before the ring comes back to them. Newest goes by
+    batch id, so a table belongs to one checkpoint for life.
     """
 
     spark: SparkSession
