@@ -16,6 +16,12 @@ from tokentide.sources import filesystem
 
 _MOST_PARALLEL_JOBS = 8
 
+# The JVM never compiles a longer method, and checking some forty columns at once can exceed it.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# For writes in which each task meets only a few partitions: keep their files open instead of sorting.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -23,8 +29,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM never compiles a longer method, and checking some forty columns at once can exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_ROWS,
     # Stream state grows with users and conversations, so it lives on disk and only changes are saved.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,9 +37,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# For writes in which each task meets only a few partitions: keep their files open instead of sorting.
-UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
-
 _tuning_lock = Lock()
 _tuning_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 
@@ -119,9 +121,9 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` and keep them while several outputs are made of them; lost blocks are recomputed."""
-    rows.persist()
     try:
-        rows.count()
+        with tuned(rows.sparkSession, WIDE_ROWS):
+            rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

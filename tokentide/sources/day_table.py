@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokentide.functions.sql import one_of
 from tokentide.operators.joins import join_null_safe
 from tokentide.operators.small_tables import table_of
-from tokentide.runtime import run_together, tuned
+from tokentide.runtime import WIDE_ROWS, run_together, tuned
 from tokentide.schema.events import EVENT_TYPES
 from tokentide.schema.tables import Layout, ddl
 from tokentide.sources import filesystem
@@ -23,6 +23,7 @@ _DAY_PREFIX = "event_date="
 _UNLISTED = "unlisted"
 
 _WRITE_SETTINGS = {
+    **WIDE_ROWS,
     # A small table costs its files, not its bytes, so its days should not be merged into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     # Unlike Spark's default, this type has statistics, by which a filter on time skips row groups.
