@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tokentide.functions.sql import choose, literals, named, one_of, only_if
 from tokentide.functions.text_forms import convert, has_text_form, to_integer
 from tokentide.layers.bronze import IS_ACCEPTED, json_files, parse_events
-from tokentide.operators.strict_json import field_text, json_kind
+from tokentide.operators.strict_json import field_text, is_string, json_kind
 from tokentide.schema import events as model
 
 _UUID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
@@ -64,10 +64,11 @@ def _rules() -> dict[tuple[str, str], str]:
 def schema_drift(files: DataFrame) -> DataFrame:
     """Keys that landed events add, leave out or send as the wrong kind of value, and since when."""
     events = parse_events(json_files(files)).where(IS_ACCEPTED)
+    version_as_sent = "from_json(file_content, 'schema_version string').schema_version"
     shapes = events.selectExpr(
         "event_date",
         f"{field_text('event_type')} AS event_type",
-        f"{field_text('schema_version')} AS schema_version",
+        f"IF({is_string('schema_version')}, {field_text('schema_version')}, {version_as_sent}) AS schema_version",
         "map_keys(fields) AS keys",
         f"transform(map_values(fields), value -> {json_kind('value')}) AS kinds",
     ).where(one_of("event_type", model.EVENT_TYPES))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import choose, named, names_where, one_of, only_if
 from tokentide.operators.dedup import first_per_key
-from tokentide.operators.strict_json import field_text, has_key, json_kind, parse_strictly
+from tokentide.operators.strict_json import field_text, has_key, is_string, parse_strictly
 from tokentide.schema.events import ENVELOPE_KEYS, FIELD_TYPES
 from tokentide.schema.legacy import VERSION_1_KEYS, VERSION_2_KEYS
 from tokentide.schema.tables import ddl
@@ -65,8 +65,7 @@ def screen_mixed_versions(files: DataFrame) -> DataFrame:
     def by_version(expression_for: Callable[[KeyMap], str]) -> str:
         return choose("major", {"1.": expression_for(VERSION_1_KEYS), "2.": expression_for(VERSION_2_KEYS)})
 
-    states_version = json_kind("fields['schema_version']") + " = 'string'"
-    major = only_if(states_version, f"left({field_text('schema_version')}, 2)")
+    major = only_if(is_string("schema_version"), f"left({field_text('schema_version')}, 2)")
     routed = (
         parse_strictly(files, "file_content")
         .selectExpr("* EXCEPT (is_json)", f"{major} AS major")

@@ -32,10 +32,18 @@ def has_key(key: str) -> str:
 
 
 def field_text(key: str) -> str:
-    """A top-level value as text: strings unescaped, other values as JSON, null if null or absent."""
+    """A top-level value as text: strings unescaped, other values as JSON, null if null or absent.
+
+    A parsed number has lost its spelling, so ``2.0`` reads as ``2``.
+    """
     return f"CAST(fields[{literal(key)}] AS STRING)"
 
 
+def is_string(key: str) -> str:
+    """Whether a top-level value is a JSON string."""
+    return f"{json_kind(f'fields[{literal(key)}]')} = 'string'"
+
+
 def json_kind(value: str) -> str:
     """Whether a parsed value is ``null``, a ``string``, a ``number`` or something ``other``."""
     kinds = "map('VOID', 'null', 'STRING', 'string', 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number')"
