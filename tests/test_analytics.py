@@ -9,8 +9,9 @@ import pytest
 from tests.support.events import NOON, feedback, frame, login, prompt, records, response, silver_of, start, values
 from tests.support.tangled import tangled_events
 from tokentide import cli
-from tokentide.analytics import conversations, cost, latency, reliability, sessions, users
+from tokentide.analytics import conversations, cost, reliability, sessions, users
 from tokentide.analytics.feedback import rater_adjusted_scores
+from tokentide.operators.sequences import CROWDED_KEY_SETTING
 from tokentide.schema.tables import MODEL_PRICES, SILVER
 
 
@@ -80,7 +81,10 @@ def test_a_streak_allows_exactly_the_gap(spark):
     ]
 
 
-def test_a_funnel_takes_ties_but_no_stage_out_of_turn(spark):
+@pytest.mark.parametrize("steps_per_slice", [1, 3, 100])
+def test_a_funnel_takes_ties_but_no_stage_out_of_turn(spark, configure, monkeypatch, steps_per_slice):
+    configure(CROWDED_KEY_SETTING, steps_per_slice)
+    monkeypatch.setattr(sessions, "_MOST_STEPS_PER_SLICE", steps_per_slice)
     tied = [kind(session_id="tied") for kind in (feedback, response, prompt, start, login)]
     early_prompt = [login(), prompt(at=1), start(at=2), response(at=3), feedback(at=4)]
     funnel = sessions.session_funnel(silver_of(spark, *tied, *early_prompt))
@@ -89,7 +93,8 @@ def test_a_funnel_takes_ties_but_no_stage_out_of_turn(spark):
 
 def test_sessions_fill_silent_hours_and_overlap_at_an_instant(spark):
     events = silver_of(spark, login(), prompt(at=7_200), login(at=7_200, session_id="s2"))
-    hours = values(latency.peak_concurrency(events), "hour_start", "open_sessions", "started_sessions", "peak_sessions")
+    peaks = sessions.peak_concurrency(events)
+    hours = values(peaks, "hour_start", "open_sessions", "started_sessions", "peak_sessions")
     assert hours == [(NOON, 1, 1, 1), (NOON + timedelta(hours=1), 1, 0, 1), (NOON + timedelta(hours=2), 2, 1, 2)]
 
 

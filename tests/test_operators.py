@@ -44,6 +44,12 @@ def test_a_crowded_key_is_split_even_if_its_clock_is_stuck(sequence, crowded):
     assert {key for key, slice_no in groups if slice_no} == {"hot", None}
 
 
+def test_slices_of_a_bounded_size_are_still_in_order(sequence, crowded):
+    sliced = sequences.slice_all(sequence.repartition(3), ["id"], most_rows=25)
+    numbers = [slice_no for _, slice_no in values(sliced, "id", "slice_no")]
+    assert numbers == sorted(numbers) and max(Counter(numbers).values()) == 25
+
+
 def test_every_key_is_sliced_when_too_many_are_too_large(sequence, crowded, monkeypatch):
     monkeypatch.setattr(sequences, "_MOST_LISTED_KEYS", 1)
     monkeypatch.setattr(sequences, "_MOST_ROWS_PER_TASK", 100)

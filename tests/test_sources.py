@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from tests.support.events import DAY, NEXT_DAY, bronze_of, land, login, prompt, silver_of, values, write_parquet
+from tokentide import filesystem
 from tokentide.audits.columns import column_coverage
 from tokentide.layers.bronze import json_files
 from tokentide.runtime import scratch_folder, shared_folder, tuned
 from tokentide.schema.tables import SILVER
-from tokentide.sources import filesystem
 
 
 def test_landing_folders_give_every_json_file_whole(lake):

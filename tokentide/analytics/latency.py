@@ -1,4 +1,4 @@
-"""How fast responses are, when they slow down and how much load stands behind it."""
+"""How fast responses are, and when and where they slow down."""
 
 from pyspark.sql import DataFrame
 
@@ -113,46 +113,3 @@ def generation_speed(events: DataFrame) -> DataFrame:
     return speeds.selectExpr(
         "* EXCEPT (tokens, inference_ms)", f"1000 * {ratio('tokens', 'inference_ms')} AS tokens_per_second"
     )
-
-
-def peak_concurrency(events: DataFrame) -> DataFrame:
-    """For every hour with an open session, how many were open, began and overlapped at most.
-
-    A session is open from its first event to its last; feedback is left out as it can come days
-    later. The sweep over starts and ends is folded into seconds, then hours, so no task ever
-    orders more than the instants of one second or the hours of the calendar.
-    """
-    timed = events.where(f"session_id IS NOT NULL AND event_timestamp IS NOT NULL AND NOT {event.IS_FEEDBACK}")
-    instants = (
-        timed.groupBy("session_id")
-        .agg(*named(opened="min(event_timestamp)", closed="max(event_timestamp)"))
-        .selectExpr("stack(2, opened, 1, closed, -1) AS (since, step)")
-        .groupBy("since")
-        .agg(*named(started="count_if(step > 0)", net="sum(step)", peak="count_if(step > 0)"))
-    )
-    hours = _fold(_fold(instants, 1), utc.HOUR).selectExpr(
-        "*",
-        "sum(net) OVER (ORDER BY since) - net AS carried_in",
-        "unix_seconds(since) AS this_hour",
-        "unix_seconds(lead(since) OVER (ORDER BY since)) AS next_hour",
-    )
-    # Sessions left open also fill the hours up to the next one in which anything changes.
-    last_filled = f"IF(carried_in + net > 0, next_hour - {utc.HOUR}, this_hour)"
-    return hours.selectExpr("*", f"explode(sequence(this_hour, {last_filled}, {utc.HOUR})) AS hour").selectExpr(
-        "timestamp_seconds(hour) AS hour_start",
-        "carried_in + IF(hour = this_hour, started, net) AS open_sessions",
-        "IF(hour = this_hour, started, 0) AS started_sessions",
-        "carried_in + IF(hour = this_hour, peak, net) AS peak_sessions",
-    )
-
-
-def _fold(spans: DataFrame, seconds: int) -> DataFrame:
-    """Merge spans into clock periods. ``net`` and ``peak`` are relative to a span's opening level."""
-    period = f"timestamp_seconds({utc.period_number('since', seconds)} * {seconds})"
-    return (
-        spans.selectExpr("*", f"{period} AS period")
-        .selectExpr("*", "sum(net) OVER (PARTITION BY period ORDER BY since) - net AS opening_level")
-        .groupBy("period")
-        .agg(*named(started="sum(started)", net="sum(net)", peak="max(opening_level + peak)"))
-        .withColumnRenamed("period", "since")
-    )

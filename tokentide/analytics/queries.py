@@ -54,7 +54,7 @@ def generation_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most sessions open at once in every hour."""
-    return latency.peak_concurrency(read_silver(spark, data_dir))
+    return sessions.peak_concurrency(read_silver(spark, data_dir))
 
 
 def server_health(spark: SparkSession, data_dir: str) -> DataFrame:

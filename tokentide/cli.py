@@ -71,7 +71,6 @@ ANALYSES = (
     latency.latency_trend,
     latency.latency_anomalies,
     latency.generation_speed,
-    latency.peak_concurrency,
     reliability.server_health,
     reliability.error_breakdown,
     reliability.error_incidents,
@@ -84,6 +83,7 @@ ANALYSES = (
     sketches.heavy_users,
     sessions.session_funnel,
     sessions.session_threads,
+    sessions.peak_concurrency,
     conversations.conversation_rollup,
     conversations.prompt_response_turns,
     conversations.conversation_outcome_odds,

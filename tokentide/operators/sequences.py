@@ -96,24 +96,33 @@ def crowded_keys(rows: DataFrame, key: str) -> str | None:
     return f"IF({key} IS NULL, {None in names}, {is_listed})"
 
 
-def slice_all(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice_no``, from 1 up, cutting the sorted rows into ranges of about equal size.
+def slice_all(rows: DataFrame, order: Sequence[str], most_rows: int | None = None) -> DataFrame:
+    """Add ``slice_no``, from 1 up, cutting the sorted rows into a range per shuffle partition.
 
-    The cuts are sampled, so the result is checkpointed for all its readers to see the same ones.
+    Callers that hold a slice in memory give ``most_rows``, to have longer ranges cut again. The
+    cuts are sampled, so the result is checkpointed for all its readers to see the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() + 1 AS slice_no"))
+    ranges, number = rows.repartitionByRange(*order), "spark_partition_id()"
+    if most_rows:
+        ranges, number = ranges.sortWithinPartitions(*order), f"monotonically_increasing_id() div {most_rows}"
+    return checkpoint(ranges.selectExpr("*", f"{number} + 1 AS slice_no"))
 
 
-def slice_crowded(rows: DataFrame, key: str, order: Sequence[str], crowded: str | None) -> DataFrame:
+def slice_crowded(
+    rows: DataFrame, key: str, order: Sequence[str], crowded: str | None, most_rows: int | None = None
+) -> DataFrame:
     """Add ``slice_no``: ordered ranges for crowded keys and 0 for the others."""
     whole = rows.selectExpr("*", "0 AS slice_no")
     if crowded is None:
         return whole
-    return whole.where(f"NOT ({crowded})").unionByName(slice_all(rows.where(crowded), [key, *order]))
+    return whole.where(f"NOT ({crowded})").unionByName(slice_all(rows.where(crowded), [key, *order], most_rows))
 
 
 def scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
-    """Add one column per look to sliced rows, as if each key's rows were one ascending window."""
+    """Add one column per look to sliced rows, as if each key's rows were one ascending window.
+
+    There must be no more slices than shuffle partitions, which bounds what is broadcast.
+    """
     slice_keys = [*keys, "slice_no"]
     sort = ", ".join(order)
     by_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
@@ -129,7 +138,7 @@ def scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **
 
     per_slice = sliced.where("slice_no > 0").groupBy(*slice_keys).agg(*named(**summaries))
     carries = per_slice.select(*slice_keys, *named(**carried, slices=f"count(*) OVER ({by_key})"))
-    # Only the first and the last key of a slice can cross a cut, so this is at most two rows per slice.
+    # Only the first and the last key of a slice can cross a cut, so this is two rows per slice at most.
     crossing = F.broadcast(carries.where("slices > 1").drop("slices"))
     with_carries = join_null_safe(sliced, crossing, slice_keys, "left")
     return with_carries.select("*", *named(**results)).drop("slice_no", *carried)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentide import filesystem
 from tokentide.functions.sql import choose
 from tokentide.functions.utc import iso_text
 from tokentide.operators.small_tables import table_of
 from tokentide.runtime import UNSORTED_WRITE, tuned
 from tokentide.schema.events import COMMON_FIELDS, EVENT_TYPES, declared_fields
 from tokentide.schema.tables import ddl
-from tokentide.sources import filesystem
 
 _LINES = {"payload": "string", "event_date": "date"}
 _AS_TEXT = {"event_timestamp": iso_text("event_timestamp"), "event_date": "string(event_date)"}

@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tokentide.sources import filesystem
+from tokentide import filesystem
 
 _MOST_PARALLEL_JOBS = 8
 

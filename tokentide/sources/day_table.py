@@ -9,13 +9,13 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentide import filesystem
 from tokentide.functions.sql import one_of
 from tokentide.operators.joins import join_null_safe
 from tokentide.operators.small_tables import table_of
 from tokentide.runtime import WIDE_ROWS, run_together, tuned
 from tokentide.schema.events import EVENT_TYPES
 from tokentide.schema.tables import Layout, ddl
-from tokentide.sources import filesystem
 
 Days = Collection[date] | None
 

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentide import filesystem
 from tokentide.functions.sql import one_of
 from tokentide.operators.calendar import days_in
 from tokentide.schema import tables
 from tokentide.schema.legacy import LEGACY_EVENTS
-from tokentide.sources import filesystem
 from tokentide.sources.day_table import Days
 
 LAYOUTS = {

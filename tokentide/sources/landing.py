@@ -10,9 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentide import filesystem
 from tokentide.operators.small_tables import table_of
 from tokentide.schema.tables import LANDING
-from tokentide.sources import filesystem
 from tokentide.sources.day_table import Days, chosen
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"

@@ -9,10 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentide import filesystem
 from tokentide.functions.sql import literal
 from tokentide.operators.small_tables import table_of
 from tokentide.schema.tables import RUN_LOG, ddl
-from tokentide.sources import filesystem
 from tokentide.sources.day_table import Days
 
 logger = logging.getLogger(__name__)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tokentide import filesystem
 from tokentide.functions import events as event
 from tokentide.functions import utc
 from tokentide.functions.exact import dollars, total
 from tokentide.functions.sql import named, only_if
 from tokentide.operators.small_tables import table_of
 from tokentide.schema.tables import ddl
-from tokentide.sources import filesystem
 from tokentide.streaming.launch import Progress, append_to, timely_events
 from tokentide.streaming.upsert_table import UpsertTable
 

@@ -6,9 +6,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tokentide import filesystem
 from tokentide.functions.sql import literal
 from tokentide.runtime import UNSORTED_WRITE, tuned
-from tokentide.sources import filesystem
 from tokentide.sources.extracts import Extract
 from tokentide.streaming.launch import read_inbox
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tokentide import filesystem
 from tokentide.functions.utc import day_of
 from tokentide.runtime import is_single_machine, tuned
 from tokentide.schema.tables import Layout, ddl
-from tokentide.sources import filesystem
 
 MOST_DAYS_LATE = 3
 

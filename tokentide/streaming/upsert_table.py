@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tokentide import filesystem
 from tokentide.operators.dedup import first_per_key
 from tokentide.operators.small_tables import table_of
 from tokentide.schema.tables import Layout, ddl
-from tokentide.sources import filesystem
 from tokentide.streaming.launch import Progress, launch
 
 
