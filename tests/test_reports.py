@@ -5,10 +5,24 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support.events import DAY, NEXT_DAY, as_json, feedback, land, login, records, response, silver_of, values
+from tests.support.events import (
+    DAY,
+    NEXT_DAY,
+    as_bronze,
+    as_json,
+    feedback,
+    land,
+    login,
+    records,
+    response,
+    silver_of,
+    values,
+    write_parquet,
+)
 from tokentide import cli
 from tokentide.plans.aggregate import aggregate, write_gold
 from tokentide.reports import daily, events, loads, ranges
+from tokentide.schema.tables import BRONZE
 from tokentide.sources.lake import open_lake
 
 LAST_DAY = DAY + timedelta(days=3)
@@ -116,5 +130,12 @@ def test_the_command_line_runs_jobs_with_their_own_roots(spark, tmp_path):
     assert all((tmp_path / table / f"event_date={DAY}").exists() for table in ("bronze", "silver", "archive", "export"))
 
 
+def test_the_command_line_merges_a_delivery_from_outside_the_store(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "late.parquet", BRONZE, [as_bronze(login())])
+    cli.main(["merge_delivery", "--root", str(tmp_path), "--delivery", str(tmp_path / "late.parquet")], spark)
+    assert str(DAY) in capsys.readouterr().out
+    assert values(open_lake(spark, str(tmp_path)).silver.read(), "user_id") == ["ada"]
+
+
 def test_the_command_line_explains_itself():
     assert "Models from least to most reliable" in cli.build_parser().format_help()

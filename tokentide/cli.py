@@ -17,22 +17,30 @@ from tokentide.models.dissatisfaction import score_dissatisfaction
 from tokentide.models.forecast import forecast_cost
 from tokentide.models.latency import score_latency
 from tokentide.models.segments import user_segments
+from tokentide.models.themes import comment_themes
+from tokentide.operators.calendar import day_rows
 from tokentide.plans.aggregate import aggregate
-from tokentide.plans.clean import clean
+from tokentide.plans.clean import clean, merge_delivery
 from tokentide.plans.compact import LandingArchive, compact_landing
 from tokentide.plans.export import export_json
 from tokentide.plans.ingest import ingest
 from tokentide.plans.load import load
+from tokentide.plans.migrate import migrate
 from tokentide.plans.refile import refile
 from tokentide.plans.replay import replay_quarantine
 from tokentide.reports import daily, events, loads, ranges
 from tokentide.runtime import build_session
+from tokentide.schema.legacy import LEGACY_EVENTS
+from tokentide.schema.tables import BRONZE, MODEL_PRICES
 from tokentide.sources.day_table import DaySource
+from tokentide.sources.extracts import Extract
 from tokentide.sources.lake import open_lake
 
-Command = Callable[..., DataFrame]
+Result = DataFrame | list[date]
+Command = Callable[..., Result]
 
-JOBS = (load, ingest, clean, aggregate, replay_quarantine, compact_landing, export_json, refile)
+JOBS = (load, ingest, clean, aggregate)
+UPKEEP = (merge_delivery, replay_quarantine, migrate, compact_landing, export_json, refile)
 REPORTS = (
     daily.available_dates,
     daily.model_perf_day,
@@ -91,13 +99,17 @@ ANALYSES = (
     feedback.feedback_by_prompt_category,
     feedback.rater_adjusted_scores,
 )
-MODELS = (user_segments, score_dissatisfaction, score_latency, score_churn, forecast_cost)
+EXTRACT_ANALYSES = (cost.token_cost, reliability.model_version_comparison, conversations.resumed_conversations)
+MODELS = (user_segments, score_dissatisfaction, score_latency, score_churn, forecast_cost, comment_themes)
 
 _LAYERS = ("landing", "bronze", "silver", "gold", "quarantine")
 
 # Parameters that take a whole layer, and the layer that each stands for.
 _LAYER_PARAMETERS = {"files": "landing", "bronze": "bronze", "events": "silver"}
 
+# Parameters that take a table from outside the store, given as a Parquet path, and its layout.
+_EXTRACT_PARAMETERS = {"delivery": BRONZE, "legacy": LEGACY_EVENTS, "prices": MODEL_PRICES}
+
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # The other parameters that can be set from the command line: flag and argparse settings.
@@ -124,7 +136,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tokentide").setLevel(logging.INFO)
-    result = _run(spark or build_session(), options)
+    spark = spark or build_session()
+    result = _run(spark, options)
+    if isinstance(result, list):
+        result = day_rows(spark, result)
     if options.output:
         result.write.format(options.format).save(options.output)
     else:
@@ -143,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tokentide", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*JOBS, *REPORTS, *AUDITS, *ANALYSES, *MODELS):
+    for command in (*JOBS, *UPKEEP, *REPORTS, *AUDITS, *ANALYSES, *EXTRACT_ANALYSES, *MODELS):
         description = inspect.getdoc(command)
         summary = description.splitlines()[0].replace("%", "%%")
         subparser = subparsers.add_parser(command.__name__, parents=[shared], help=summary, description=description)
@@ -158,13 +173,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
             flag, settings = _OPTIONS[name]
             required = parameter.default is parameter.empty
             parser.add_argument(flag, dest=name, required=required, default=parameter.default, **settings)
+        elif name in _EXTRACT_PARAMETERS:
+            parser.add_argument(f"--{name}", required=True, metavar="PATH", help="a Parquet file or folder")
         elif name in _LAYER_PARAMETERS:
             for bound, default in (("first", date.min), ("last", date.max)):
                 flag, settings = _OPTIONS[bound]
                 parser.add_argument(flag, dest=bound, default=default, **settings)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: argparse.Namespace) -> Result:
     lake = open_lake(spark, options.root, **{f"{layer}_root": getattr(options, f"{layer}_root") for layer in _LAYERS})
 
     def read_range(source: DaySource) -> DataFrame:
@@ -176,6 +193,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for name in inspect.signature(options.command).parameters:
         if name in _LAYER_PARAMETERS:
             arguments[name] = read_range(getattr(lake, _LAYER_PARAMETERS[name]))
+        elif name in _EXTRACT_PARAMETERS:
+            arguments[name] = Extract(spark, given[name], _EXTRACT_PARAMETERS[name]).read()
         elif name in given:
             arguments[name] = given[name]
     return options.command(**arguments)

@@ -1,7 +1,7 @@
 """The load as streams: the same transforms and tables as the batch jobs, fed as data arrives."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,11 +27,12 @@ def start_ingest(files: DataFrame, lake: Lake, progress: Progress) -> StreamingQ
 
     def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(triage(batch)) as triaged:
+            days = days_in(triaged)
             run_together(
                 lake.spark,
                 [
-                    lambda: add_events(triaged.where(IS_ACCEPTED)),
-                    lambda: add_refusals(refusals(triaged, datetime.now(UTC))),
+                    lambda: add_events(triaged.where(IS_ACCEPTED), days),
+                    lambda: add_refusals(refusals(triaged, datetime.now(UTC)), days),
                 ],
             )
 
@@ -47,8 +48,9 @@ def start_gold_refresh(bronze: DataFrame, lake: Lake, progress: Progress) -> Str
     add_events = _exactly_once(lake.bronze, "source_file")
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        add_events(batch)
-        rebuild_days(lake, days_in(batch))
+        days = days_in(batch)
+        add_events(batch, days)
+        rebuild_days(lake, days)
 
     return launch(lake.spark, bronze.writeStream.foreachBatch(refresh), progress)
 
@@ -73,18 +75,19 @@ def start_dedup(bronze: DataFrame, path: str, progress: Progress) -> StreamingQu
     return append_to(survivors.drop("folder_time", "salt"), path, progress)
 
 
-def _exactly_once(table: DayTable, file_key: str) -> Callable[[DataFrame], None]:
+def _exactly_once(table: DayTable, file_key: str) -> Callable[[DataFrame, list[date]], None]:
     """An appender for one run of a stream.
 
     Only a run's first batch can have been written before, by the run that stopped. That one is
     checked against the stored file names; the later ones are appended without reading anything.
+    So no other job may load the files of those later batches.
     """
     may_be_replay = True
 
-    def append(rows: DataFrame) -> None:
+    def append(rows: DataFrame, days: list[date]) -> None:
         nonlocal may_be_replay
         if may_be_replay:
-            table.append_missing(rows, file_key, days_in(rows))
+            table.append_missing(rows, file_key, days)
         else:
             table.append(rows)
         may_be_replay = False
