@@ -84,7 +84,7 @@ def session_threads(events: DataFrame) -> DataFrame:
     roots = connected_components(links).withColumnRenamed("node", "session_id")
 
     # A conversation is counted at its anchor, and so once in its thread.
-    sessions = (
+    sessions = checkpoint(
         visits.selectExpr("session_id", "0 AS anchored")
         .union(anchors.selectExpr("anchor", "1"))
         .groupBy("session_id")
