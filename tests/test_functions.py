@@ -64,6 +64,8 @@ def test_timestamps_must_name_a_real_time_and_default_to_utc(spark):
         "2026-03-10T12:00:00": noon,
         "2026-03-10T12:00:00Z": noon,
         "2026-03-10T17:30:00+05:30": noon,
+        "2026-03-11T11:59:00+23:59": noon,
+        "2026-03-10T11:30:00-00:30": noon,
         "2026-03-10T04:00:00.000001-08:00": noon.replace(microsecond=1),
         "2026-03-10T12:00:00.5": noon.replace(microsecond=500_000),
     }
@@ -71,6 +73,7 @@ def test_timestamps_must_name_a_real_time_and_default_to_utc(spark):
         "2026-02-30T12:00:00Z",
         "2026-03-10T24:00:00Z",
         "2026-03-10T12:00:60Z",
+        "2026-03-10T12:00:00+05:60",
         "2026-03-10 12:00:00",
         "2026-03-10",
         "2026-03-10T12:00:00.1234567Z",

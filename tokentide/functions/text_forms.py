@@ -6,7 +6,8 @@ not wholly in the agreed form becomes null.
 
 _INTEGER = r"^-?[0-9]{1,18}\z"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_TIMESTAMP = r"^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?\z"
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
+_TIMESTAMP = rf"^\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_CLOCK})?\z"
 
 
 def to_integer(text: str) -> str:
@@ -21,10 +22,16 @@ def to_number(text: str) -> str:
 
 
 def to_timestamp(text: str) -> str:
-    """An ISO 8601 time to the second or finer; without an offset it is UTC."""
-    has_zone = f"endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-')"
-    zoned = f"IF({has_zone}, {text}, concat({text}, 'Z'))"
-    return f"IF({text} RLIKE r'{_TIMESTAMP}', try_cast({zoned} AS TIMESTAMP), NULL)"
+    """An ISO 8601 time to the second or finer; without an offset it is UTC.
+
+    The offset is applied by hand because Spark's cast knows none beyond 18 hours.
+    """
+    sign = f"substr({text}, -6, 1)"
+    minutes = f"try_cast(substr({text}, -5, 2) AS INT) * 60 + try_cast(substr({text}, -2) AS INT)"
+    offset = f"CASE {sign} WHEN '+' THEN {minutes} WHEN '-' THEN -({minutes}) ELSE 0 END"
+    wall_clock = f"IF({sign} IN ('+', '-'), left({text}, length({text}) - 6), replace({text}, 'Z'))"
+    instant = f"timestamp_micros(unix_micros(try_cast({wall_clock} || 'Z' AS TIMESTAMP)) - {offset} * 60000000L)"
+    return f"IF({text} RLIKE r'{_TIMESTAMP}', {instant}, NULL)"
 
 
 _CONVERSIONS = {"bigint": to_integer, "double": to_number, "timestamp": to_timestamp}
