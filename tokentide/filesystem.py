@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it names the same place on every machine."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toUri().toASCIIString()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is on a local or network mount, as opposed to HDFS or an object store."""
     storage, _ = _locate(spark, path)

@@ -22,6 +22,9 @@ WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # For writes in which each task meets only a few partitions: keep their files open instead of sorting.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
+# Once a result is on shared storage, nothing reads the shuffles that led to it again.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -112,9 +115,14 @@ def stored(rows: DataFrame) -> DataFrame:
     Later reads can skip columns, and Spark knows the table's true size: it broadcasts it in a
     join if that is under the session's threshold, and shuffles it otherwise.
     """
+    return written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, free the disk that their shuffles took, and read them back."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with tuned(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
