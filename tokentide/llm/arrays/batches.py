@@ -35,8 +35,7 @@ def computed(source: str, compute: Callable[[pa.Array], Sequence], layout: str)
     def over_batch(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([_as_batch(compute(part), schema).to_struct_array() for part in in_slices(values)])
 
-    # Spark would otherwise compute it again for every filter on one of its fields.
-    return F.arrow_udf(over_batch, struct).asNondeterministic()(F.expr(source))
+    return F.arrow_udf(over_batch, struct)(F.expr(source))
 
 
 def with_computed(rows: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], layout: str) -> DataFrame:
