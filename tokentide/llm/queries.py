@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.functions.sql import named
+from tokentide.llm.archive.warc import write_archive
 from tokentide.llm.dedup.exact import exact_duplicates
+from tokentide.llm.dedup.near import near_duplicates
+from tokentide.llm.dedup.passages import remove_repeats
+from tokentide.llm.fingerprints import match_fingerprints
 from tokentide.llm.packing import cut_pieces, pack_pieces
 from tokentide.llm.tokenizers.sentence_pieces import decode_pieces, encode_pieces
 from tokentide.llm.tokenizers.token_counts import count_tokens
+from tokentide.llm.toxicity import THRESHOLD, ToxicityModel, estimate_prior, score_toxicity, train_toxicity
+from tokentide.runtime import scratch_folder
+
+_HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -19,6 +27,22 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near copies: five-word shingles, 75% alike."""
+    return near_duplicates(read_table(spark, data_dir))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    digests = named(n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)")
+    return remove_repeats(read_table(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of documents whose fingerprints share a band and whose texts prove alike."""
+    return match_fingerprints(read_table(spark, data_dir))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its place in a sequence of at most 1,024 tokens."""
     pieces = cut_pieces(read_table(spark, data_dir))
@@ -35,3 +59,26 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     both_ways = decode_pieces(encode_pieces(read_table(spark, data_dir)))
     digests = named(ids_sha256="sha2(ids, 256)", decoded_sha256="sha2(decoded, 256)")
     return both_ways.select("doc_id", "n_tokens", *digests)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model from all documents and three quarters of the labels. Clean labels serve only for the prior."""
+    audited = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
+    return train_toxicity(read_table(spark, data_dir), audited.where("toxic = 1"), estimate_prior(audited))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out of training."""
+    scored = score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", *named(held_out=_HELD_OUT), "score", *named(predicted=f"int(score >= {THRESHOLD}D)"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back after being archived and looked up by its URL."""
+    pages = read_table(spark, data_dir, "pages")
+    records = write_archive(pages, f"{scratch_folder(spark)}/archive").look_up(pages)
+    measured = named(
+        payload_bytes="coalesce(length(payload), payload_bytes)",
+        payload_digest="coalesce(sha1(payload), payload_digest)",
+    )
+    return records.select("page_id", *measured, "record_type", "refers_to")
