@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
 from tokentide.functions import utc
-from tokentide.functions.exact import dollars, percent, ratio, total, wide_sum
+from tokentide.functions.exact import dollars, percent, ratio, saturated_total, total, wide_sum
 from tokentide.functions.sql import named, only_if
 from tokentide.operators.dedup import first_deliveries, first_per_key
 from tokentide.operators.sequences import crowded_keys, following, previous, scan_in_order, total_before
@@ -27,8 +27,8 @@ def conversation_rollup(events: DataFrame) -> DataFrame:
         "responses": f"count_if({event.IS_RESPONSE})",
         "failed_responses": f"count_if({event.IS_FAILED_RESPONSE})",
         "feedback_count": f"count_if({event.IS_FEEDBACK})",
-        "input_tokens": total(event.INPUT_TOKENS),
-        "output_tokens": total(event.OUTPUT_TOKENS),
+        "input_tokens": saturated_total(event.INPUT_TOKENS),
+        "output_tokens": saturated_total(event.OUTPUT_TOKENS),
     }
     in_conversations = events.where("conversation_id IS NOT NULL")
     # Picking texts needs a sort, so the numbers are summed first and only the result is sorted.
@@ -41,7 +41,7 @@ def conversation_rollup(events: DataFrame) -> DataFrame:
             session_count="count(DISTINCT session_id)",
             first_event_at="min(first_at)",
             last_event_at="max(last_at)",
-            **{name: f"sum({name})" for name in sums},
+            **{name: saturated_total(name) for name in sums},
             cost_usd=dollars("sum(cost)"),
         )
     )

@@ -158,8 +158,8 @@ def cost_spike_drilldown(events: DataFrame, spike_percent: int = SPIKE_PERCENT,
     # The filter on the rank becomes a group limit, so each task forwards only its own top segments.
     rank = "row_number() OVER (PARTITION BY spike_day, dimension ORDER BY cost - earlier_cost DESC, segment NULLS LAST)"
     leaders = segments.where("cost > earlier_cost").selectExpr("*", f"{rank} AS place").where(f"place <= {top}")
-    entries = ", ".join(f"{literal(day)}, {increase}L" for day, increase in increases.items())
-    day_increase = f"CAST(map({entries}) AS MAP<DATE, BIGINT>)[spike_day]"
+    entries = ", ".join(f"{literal(day)}, {literal(increase)}" for day, increase in increases.items())
+    day_increase = f"CAST(map({entries}) AS MAP<DATE, DOUBLE>)[spike_day]"
     return leaders.selectExpr(
         "spike_day AS event_date",
         "dimension",
@@ -172,7 +172,7 @@ def cost_spike_drilldown(events: DataFrame, spike_percent: int = SPIKE_PERCENT,
     )
 
 
-def _spike_increases(events: DataFrame, spike_percent: int) -> dict[date, int]:
+def _spike_increases(events: DataFrame, spike_percent: int) -> dict[date, float]:
     """How much more than the day before each spike cost. Known up front, the days prune the scan."""
     totals = {row.event_date: row.cost_micros for row in spend_by(events, "event_date").collect()}
     earlier = {day: totals.get(day - _ONE_DAY, 0) for day in sorted(totals)}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
 from tokentide.functions import utc
-from tokentide.functions.exact import dollars, percent, total
+from tokentide.functions.exact import dollars, percent, saturated_total, total
 from tokentide.functions.sql import named, only_if
 from tokentide.operators.dedup import first_deliveries, first_per_key
 from tokentide.operators.dimensions import by_dimension
@@ -56,8 +56,8 @@ def segment_usage(events: DataFrame) -> DataFrame:
     sums = {
         "prompts": f"count_if({event.IS_PROMPT})",
         "responses": f"count_if({event.IS_RESPONSE})",
-        "input_tokens": total(event.INPUT_TOKENS),
-        "output_tokens": total(event.OUTPUT_TOKENS),
+        "input_tokens": saturated_total(event.INPUT_TOKENS),
+        "output_tokens": saturated_total(event.OUTPUT_TOKENS),
     }
     usage = (
         events.where(f"{event.IS_PROMPT} OR {event.IS_RESPONSE}")
@@ -71,7 +71,7 @@ def segment_usage(events: DataFrame) -> DataFrame:
         .agg(
             *named(
                 user_count="count(DISTINCT user_id)",
-                **{name: f"sum({name})" for name in sums},
+                **{name: saturated_total(name) for name in sums},
                 cost_usd=dollars("sum(cost_micros)"),
             )
         )

@@ -52,4 +52,4 @@ def reconcile_layers(lake: Lake, days: Days = None) -> DataFrame:
     checks = ", ".join(f"'{name}', {', '.join(figures)}" for name, figures in _CHECKS.items())
     return tallies.selectExpr(
         "event_date", f"stack({len(_CHECKS)}, {checks}) AS (check_name, expected, actual, tolerance)"
-    ).selectExpr("* EXCEPT (tolerance)", "abs(expected - actual) <= tolerance AS balanced")
+    ).selectExpr("* EXCEPT (tolerance)", "abs(CAST(expected AS DECIMAL(20)) - actual) <= tolerance AS balanced")

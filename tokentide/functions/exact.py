@@ -2,14 +2,19 @@
 
 Money is added up in whole millionths of a dollar and means are rounded from exact quotients,
 halves away from zero, so a rerun or a different cluster gives the same digits.
+
+No reading that Silver accepts can stop a job or drop out of a sum. The millionths are held in doubles,
+which are exact up to nine billion dollars per figure and keep fifteen digits beyond. An integer total
+that outgrows a bigint is given as the largest, or smallest, bigint.
 """
 
 _LIMB = 1_000_000_000
+_LARGEST_BIGINT = 2**63 - 1
 
 
 def micros(usd: str) -> str:
-    """Dollars as whole millionths; null for an amount too large to be one."""
-    return f"try_cast({usd} * 1e6 + signum({usd}) / 2 AS BIGINT)"
+    """Dollars as a whole number of millionths. An amount beyond a bigint has no fraction to round."""
+    return f"coalesce(double(try_cast({usd} * 1e6 + signum({usd}) / 2 AS BIGINT)), {usd} * 1e6)"
 
 
 def dollars(amount_micros: str) -> str:
@@ -33,6 +38,21 @@ def wide_sum(integer: str, weight: str = "1") -> str:
     return f"(CAST({high} AS DECIMAL(19, 0)) * {_LIMB} + {low})"
 
 
+def saturated(number: str) -> str:
+    """A whole number of any size as the nearest bigint."""
+    return f"coalesce(try_cast({number} AS BIGINT), bigint(signum(double({number}))) * {_LARGEST_BIGINT})"
+
+
+def saturated_sum(integer: str) -> str:
+    """The sum of readings as a bigint, null if there is none."""
+    return saturated(wide_sum(integer))
+
+
+def saturated_total(integer: str) -> str:
+    """The sum of readings as a bigint, 0 if there is none."""
+    return f"coalesce({saturated_sum(integer)}, 0)"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """An unrounded quotient; null on a zero divisor."""
     return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
@@ -45,14 +65,16 @@ def percent(part: str, whole: str) -> str:
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     """An exact quotient rounded to ``places``; the numerator has at most two decimal places."""
-    quotient = f"try_divide(CAST({numerator} AS DECIMAL(26, 2)), CAST({denominator} AS DECIMAL(19, 0)))"
-    return f"CAST(round({quotient}, {places}) AS DOUBLE)"
+    quotient = f"try_divide(try_cast({numerator} AS DECIMAL(26, 2)), CAST({denominator} AS DECIMAL(19, 0)))"
+    return f"coalesce(double(round({quotient}, {places})), round({ratio(numerator, denominator)}, {places}))"
 
 
 def prorated(amount: str, part: str, whole: str) -> str:
-    """``amount * part / whole`` to the nearest integer, exact however large the product; ``whole`` is positive."""
-    product = f"CAST({amount} AS DECIMAL(19, 0)) * CAST({part} AS DECIMAL(15, 0))"
-    return f"((2 * {product} + bigint(sign({product})) * {whole}) div (2 * {whole}))"
+    """``amount * part / whole`` to the nearest whole number, exact wherever ``amount`` is; ``whole`` is positive."""
+    product = f"try_cast({amount} AS DECIMAL(19, 0)) * CAST({part} AS DECIMAL(15, 0))"
+    exact = f"(2 * {product} + bigint(sign({product})) * {whole}) div (2 * {whole})"
+    rough = f"double({amount}) * ({part}) / {whole}"
+    return f"coalesce(IF(abs({rough}) < 1e18, {exact}, NULL), {rough})"
 
 
 def rounded_percent(part: str, whole: str, places: int) -> str:
@@ -67,4 +89,5 @@ def rounded_mean(integer: str, places: int) -> str:
 
 def rounded_dollars(amount_micros: str, places: int) -> str:
     """Millionths of a dollar as dollars, rounded to ``places``."""
-    return f"CAST(round(CAST({amount_micros} AS DECIMAL(19, 0)) * 0.000001, {places}) AS DOUBLE)"
+    rounded = f"round(try_cast({amount_micros} AS DECIMAL(19, 0)) * 0.000001, {places})"
+    return f"coalesce(double({rounded}), {dollars(amount_micros)})"

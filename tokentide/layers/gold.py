@@ -9,7 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
-from tokentide.functions.exact import dollars, rounded_dollars, rounded_mean, rounded_percent, rounded_ratio, wide_sum
+from tokentide.functions.exact import (
+    dollars,
+    rounded_dollars,
+    rounded_mean,
+    rounded_percent,
+    rounded_ratio,
+    saturated,
+    saturated_sum,
+    wide_sum,
+)
 from tokentide.functions.sql import named, only_if
 from tokentide.operators.quantiles import exact_quantiles, nearest_index
 from tokentide.schema.events import ENUMS, HIGHEST_RATING, LOWEST_RATING
@@ -32,8 +41,8 @@ def model_perf(events: DataFrame) -> DataFrame:
             "latency_count": "count(total_latency_ms)",
             "ttft_sum": wide_sum("time_to_first_token_ms"),
             "ttft_count": "count(time_to_first_token_ms)",
-            "total_input_tokens": "sum(prompt_token_count)",
-            "total_output_tokens": "sum(response_token_count)",
+            "input_tokens": wide_sum("prompt_token_count"),
+            "output_tokens": wide_sum("response_token_count"),
             "cost_micros": f"sum({event.COST_MICROS})",
             "cost_count": f"count({event.COST_MICROS})",
         },
@@ -46,8 +55,8 @@ def model_perf(events: DataFrame) -> DataFrame:
         f"{rounded_ratio('latency_sum', 'latency_count', 1)} AS avg_latency_ms",
         *(f"double({name}) AS {name}" for name in percentiles),
         f"{rounded_ratio('ttft_sum', 'ttft_count', 1)} AS avg_ttft_ms",
-        "total_input_tokens",
-        "total_output_tokens",
+        f"{saturated('input_tokens')} AS total_input_tokens",
+        f"{saturated('output_tokens')} AS total_output_tokens",
         f"{rounded_dollars('cost_micros', 4)} AS total_cost_usd",
         f"{dollars(rounded_ratio('cost_micros', 'cost_count', 0))} AS avg_cost_usd",
         f"{rounded_percent('success_count', 'invocation_count', 2)} AS success_rate_pct",
@@ -65,8 +74,8 @@ def user_activity(events: DataFrame) -> DataFrame:
             login_count=f"nullifzero(count_if({event.IS_LOGIN}))",
             successful_logins=f"sum({only_if(event.IS_LOGIN, f'IF({event.IS_GOOD_LOGIN}, 1, 0)')})",
             total_requests=f"nullifzero(count_if({event.IS_RESPONSE}))",
-            total_input_tokens=f"sum({event.INPUT_TOKENS})",
-            total_output_tokens=f"sum({event.OUTPUT_TOKENS})",
+            total_input_tokens=saturated_sum(event.INPUT_TOKENS),
+            total_output_tokens=saturated_sum(event.OUTPUT_TOKENS),
             total_cost_usd=rounded_dollars(f"sum({event.COST_MICROS})", 4),
             avg_latency_ms=rounded_mean(only_if(event.IS_RESPONSE, "total_latency_ms"), 1),
             prompt_count=f"nullifzero(count_if({event.IS_PROMPT}))",
@@ -112,7 +121,7 @@ def prompt_analytics(events: DataFrame) -> DataFrame:
             avg_prompt_length=rounded_mean("prompt_char_count", 1),
             max_prompt_length="max(prompt_char_count)",
             avg_tokens=rounded_mean("prompt_token_count", 1),
-            total_tokens="sum(prompt_token_count)",
+            total_tokens=saturated_sum("prompt_token_count"),
         )
     )
     return daily.selectExpr(*GOLD["prompt_analytics"])

@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tokentide.functions.exact import total
+from tokentide.functions.exact import saturated, saturated_total
 from tokentide.functions.sql import named
 
 
@@ -16,8 +16,9 @@ def daily_tallies(parts: Sequence[tuple[DataFrame, Mapping[str, str]]]) -> DataF
     which replaces a chain of full outer joins with one shuffle of a row per day and task.
     """
     narrow = [
-        rows.selectExpr("event_date", *(f"bigint({value}) AS {name}" for name, value in figures.items()))
+        rows.selectExpr("event_date", *(f"{saturated(value)} AS {name}" for name, value in figures.items()))
         for rows, figures in parts
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrow)
-    return stacked.groupBy("event_date").agg(*named(**{name: total(name) for _, figures in parts for name in figures}))
+    totals = {name: saturated_total(name) for _, figures in parts for name in figures}
+    return stacked.groupBy("event_date").agg(*named(**totals))

@@ -84,13 +84,14 @@ def load_summary(lake: Lake, record: DataFrame) -> DataFrame:
     gold_totals = {
         "user_count": "users",
         "total_invocations": "invocations",
-        "total_cost_usd": dollars("cost_micros"),
+        "total_cost_usd": dollars("coalesce(cost_micros, 0)"),
         "total_prompts": "prompts",
         "total_feedback": "feedback",
         "total_conversations_started": "started",
     }
-    costs = (lake.gold["model_perf"].read(), {"cost_micros": micros("total_cost_usd")})
-    days = daily_tallies([(record, fates | recorded), costs]).where("landing_files > 0")
+    models = lake.gold["model_perf"].read()
+    costs = models.groupBy("event_date").agg(*named(cost_micros=f"sum({micros('total_cost_usd')})"))
+    days = daily_tallies([(record, fates | recorded)]).where("landing_files > 0").join(costs, "event_date", "left")
     return days.selectExpr(
         "event_date", *fates, *(f"{only_if('gold_days > 0', value)} AS {name}" for name, value in gold_totals.items())
     )

@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.functions.exact import ratio, rounded_ratio
+from tokentide.functions.exact import dollars, micros, ratio, rounded_ratio
 from tokentide.functions.sql import named
 from tokentide.operators.calendar import days_between
 from tokentide.reports.daily import DEFAULT_TOP_USERS
 from tokentide.sources.lake import Lake
 
+_TOTAL_COST = dollars(f"sum({micros('total_cost_usd')})")
+
 
 def model_perf_trend(lake: Lake, first: date, last: date) -> DataFrame:
     """The daily model performance rows."""
@@ -43,7 +45,7 @@ def daily_kpis(lake: Lake, first: date, last: date) -> DataFrame:
         .agg(
             *named(
                 total_invocations="sum(invocation_count)",
-                total_cost_usd=f"double({_exact_sum('total_cost_usd')})",
+                total_cost_usd=_TOTAL_COST,
                 avg_latency=_mean("avg_latency_ms"),
                 avg_success_rate=_mean("success_rate_pct"),
             )
@@ -73,7 +75,7 @@ def model_reliability(lake: Lake, first: date, last: date) -> DataFrame:
                 total_rate_limited="sum(rate_limited_count)",
                 avg_latency_ms=_rounded_mean("avg_latency_ms", 0),
                 avg_p95_latency_ms=_rounded_mean("p95_latency_ms", 0),
-                total_cost_usd=f"double({_exact_sum('total_cost_usd')})",
+                total_cost_usd=_TOTAL_COST,
             )
         )
         .orderBy("avg_success_rate", *map(F.asc_nulls_last, keys))

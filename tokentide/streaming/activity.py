@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tokentide import filesystem
 from tokentide.functions import events as event
 from tokentide.functions import utc
-from tokentide.functions.exact import dollars, total
+from tokentide.functions.exact import dollars, saturated_total, total
 from tokentide.functions.sql import named, only_if
 from tokentide.operators.small_tables import table_of
 from tokentide.schema.tables import ddl
@@ -70,8 +70,8 @@ def start_user_totals(events: DataFrame, table: UpsertTable, progress: Progress)
         *named(
             event_count="count(*)",
             requests=f"count_if({event.IS_RESPONSE})",
-            input_tokens=total(event.INPUT_TOKENS),
-            output_tokens=total(event.OUTPUT_TOKENS),
+            input_tokens=saturated_total(event.INPUT_TOKENS),
+            output_tokens=saturated_total(event.OUTPUT_TOKENS),
             cost_usd=dollars(total(event.COST_MICROS)),
             first_seen_at="min(event_timestamp)",
             last_seen_at="max(event_timestamp)",
