@@ -6,45 +6,42 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
 from tokentide.functions.exact import total
-from tokentide.functions.sql import literal, literals, named, only_if
+from tokentide.functions.sql import literal, named, only_if
 from tokentide.models.evaluation import Quality, ranking_quality
 from tokentide.models.fitting import log_size, with_probability
-from tokentide.runtime import checkpoint
+from tokentide.runtime import checkpoint, stored
 
 WINDOW_DAYS = 14
 
-# How many days before the cutoff the training examples are taken. None is nearer than a whole
-# window, so all their outcomes are known by the cutoff.
-_TRAINING_LAGS = (WINDOW_DAYS, WINDOW_DAYS + 3, WINDOW_DAYS + 7)
-
 _FEATURES = (log_size("active_days"), log_size("days_since_active"), log_size("events"), "failures / events")
 
 
 def score_churn(events: DataFrame, cutoff: date) -> DataFrame:
     """For each user active in the two weeks up to ``cutoff``, the ``probability`` of none in the next two.
 
-    ``churned`` is what really happened, as far as the events reach.
+    ``churned`` is what really happened, as far as the events reach. Every earlier day is learned from as
+    a cutoff, if its outcomes are known by now and the events cover the two weeks before it. The latest
+    one with known outcomes is used even if they do not.
     """
-    cutoffs = [cutoff - timedelta(days=lag) for lag in (0, *_TRAINING_LAGS)]
-    histories = checkpoint(user_histories(events, cutoffs))
-    is_current = f"cutoff = {literal(cutoff)}"
-    scored = with_probability(histories.where(is_current), histories.where(f"NOT {is_current}"), _FEATURES, "churned")
-    return scored.select("user_id", "active_days", "days_since_active", "churned", "probability")
-
-
-def user_histories(events: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """Per cutoff and recently active user, their activity up to it and whether none followed."""
-    window = timedelta(days=WINDOW_DAYS)
-    user_days = (
-        events.where(f"event_date BETWEEN {literal(min(cutoffs) - window)} AND {literal(max(cutoffs) + window)}")
+    user_days = stored(
+        events.where(f"event_date <= {literal(cutoff + timedelta(days=WINDOW_DAYS))}")
         .groupBy("user_id", "event_date")
         .agg(*named(events="count(*)", failures=f"count_if({event.IS_FAILED_RESPONSE})"))
     )
+    latest = cutoff - timedelta(days=WINDOW_DAYS)
+    (earliest,) = user_days.selectExpr(f"least(min(event_date) + {WINDOW_DAYS - 1}, {literal(latest)})").first()
+    is_current, is_example = f"cutoff = {literal(cutoff)}", f"cutoff BETWEEN {literal(earliest)} AND {literal(latest)}"
+    histories = checkpoint(_user_histories(user_days).where(f"{is_current} OR {is_example}"))
+    scored = with_probability(histories.where(is_current), histories.where(is_example), "churned", _FEATURES)
+    return scored.select("user_id", "active_days", "days_since_active", "churned", "probability")
+
+
+def _user_histories(user_days: DataFrame) -> DataFrame:
+    """Per day as a ``cutoff`` and recently active user, their activity up to it and whether none followed."""
     is_past = "days_before >= 0"
     histories = (
-        user_days.selectExpr("*", f"explode(array({literals(cutoffs)})) AS cutoff")
-        .selectExpr("*", "datediff(cutoff, event_date) AS days_before")
-        .where(f"days_before BETWEEN -{WINDOW_DAYS} AND {WINDOW_DAYS - 1}")
+        user_days.selectExpr("*", f"explode(sequence(-{WINDOW_DAYS}, {WINDOW_DAYS - 1})) AS days_before")
+        .selectExpr("*", "event_date + days_before AS cutoff")
         .groupBy("user_id", "cutoff")
         .agg(
             *named(

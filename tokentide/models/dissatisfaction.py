@@ -8,7 +8,7 @@ from tokentide.analytics.feedback import rated_deliveries
 from tokentide.functions import events as event
 from tokentide.functions.sql import literal, named, only_if
 from tokentide.models.evaluation import Quality, ranking_quality
-from tokentide.models.fitting import indicators, log_size, with_probability
+from tokentide.models.fitting import log_size, with_probability
 from tokentide.runtime import checkpoint
 
 _CATEGORIES = ("model_name", "status")
@@ -52,8 +52,8 @@ def score_dissatisfaction(events: DataFrame, holdout_from: date) -> DataFrame:
         .join(habits, "user_id", "left")
         .selectExpr("*", f"coalesce(surprises / (ratings + {_HABIT_PRIOR}), 0) AS habit")
     )
-    features = ["habit", *map(log_size, _AMOUNTS), *indicators(rated, _CATEGORIES)]
-    scored = with_probability(held_out, checkpoint(examples), features, "known_label")
+    amounts = ["habit", *map(log_size, _AMOUNTS)]
+    scored = with_probability(held_out, checkpoint(examples), "known_label", amounts, _CATEGORIES)
     return scored.select("event_id", "dissatisfied", "probability")
 
 

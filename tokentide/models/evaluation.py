@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions.exact import ratio, total
 from tokentide.functions.sql import named
+from tokentide.operators.sequences import scan_slices, slice_all, total_before
 from tokentide.operators.small_tables import table_of
 
 logger = logging.getLogger(__name__)
 
 Quality = Mapping[str, float | None]
 
-_PROBABILITY_STEPS = 2_000
-
 
 @dataclass(frozen=True)
 class Published:
@@ -39,14 +38,14 @@ def publish(scores: DataFrame, measure: Callable[[DataFrame], Quality], folder:
 def ranking_quality(scores: DataFrame, label: str) -> Quality:
     """The area under the ROC curve over the labelled rows; null unless both outcomes occur.
 
-    Rows are counted per step of probability first, so only the steps have to be put in order.
+    Rows are counted per exact probability first, and these are ranked in slices.
     """
-    steps = scores.groupBy(*named(step=f"floor(probability * {_PROBABILITY_STEPS})")).agg(
+    ties = scores.where(f"{label} IS NOT NULL").groupBy("probability").agg(
         *named(positives=f"double(count_if({label}))", negatives=f"double(count_if(NOT {label}))")
     )
-    ranked = steps.selectExpr("*", "sum(negatives) OVER (ORDER BY step) - negatives / 2 AS outranked")
+    ranked = scan_slices(slice_all(ties, ["probability"]), [], ["probability"], outranked=total_before("negatives"))
     measures = named(
         labelled_rows=total("positives + negatives"),
-        area_under_roc=ratio("sum(positives * outranked)", "sum(positives) * sum(negatives)"),
+        area_under_roc=ratio("sum(positives * (outranked + negatives / 2))", "sum(positives) * sum(negatives)"),
     )
     return ranked.select(*measures).first().asDict()

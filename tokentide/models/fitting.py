@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.functions.sql import literal
-from tokentide.operators.dimensions import by_dimension
+from tokentide.functions.sql import literal, named
 from tokentide.runtime import run_together
 
-MOST_LEVELS = 48
+CATEGORY_SLOTS = 1 << 16
+
 _RESTARTS = 4
 _PRIOR_OBSERVATIONS = 2
 
@@ -23,26 +24,37 @@ def log_size(amount: str) -> str:
     return f"log1p(greatest({amount}, 0))"
 
 
-def indicators(examples: DataFrame, columns: Sequence[str]) -> list[str]:
-    """A 0/1 feature for each common value of the text columns; rare and unseen values share the baseline."""
-    rank = "row_number() OVER (PARTITION BY dimension ORDER BY count DESC, segment)"
-    levels = (
-        by_dimension(examples.select(*columns), columns)
-        .groupBy("dimension", "segment")
-        .count()
-        .selectExpr("*", f"{rank} AS place")
-        .where(f"place <= {MOST_LEVELS}")
-    )
-    return sorted(f"{level.dimension} <=> {literal(level.segment)}" for level in levels.collect())
-
+def standardised(examples: DataFrame, amounts: Sequence[str]) -> list[str]:
+    """Each expression shifted and scaled to have mean 0 and variance 1 over the examples."""
+    moments = examples.selectExpr(*(f"struct(avg({amount}), stddev_pop({amount}))" for amount in amounts)).first()
+    return [
+        f"({amount} - {literal(mean)}) / {literal(deviation or 1.0)}"
+        for amount, (mean, deviation) in zip(amounts, moments)
+    ]
 
-def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the non-null expressions as the vector ``features``."""
-    values = ", ".join(f"double({feature})" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
+def with_features(
+    rows: DataFrame, amounts: Sequence[str], categories: Sequence[str] = (), slots: int = CATEGORY_SLOTS
+) -> DataFrame:
+    """Add the vector ``features``: the non-null ``amounts``, then a 1 for the value of each text column.
 
-def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    Every value, however rare, is hashed to one of ``slots`` places of a sparse vector. So nothing is
+    collected or left out, and the cost does not depend on how many values there are.
+    """
+    if not categories:
+        values = ", ".join(f"double({amount})" for amount in amounts)
+        return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    numbers = {f"amount_{index}": f"double({amount})" for index, amount in enumerate(amounts)}
+    labels = {f"{name}_label": f"coalesce(concat('=', {name}), 'null')" for name in categories}
+    hasher = FeatureHasher(inputCols=list(labels), outputCol="indicators", numFeatures=slots)
+    assembler = VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features")
+    encoded = assembler.transform(hasher.transform(rows.select("*", *named(**numbers, **labels))))
+    return encoded.drop(*numbers, *labels, "indicators")
+
+
+def with_probability(
+    rows: DataFrame, examples: DataFrame, label: str, amounts: Sequence[str], categories: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``probability`` of a boolean label, by logistic regression on checkpointed ``examples``.
 
     Unless the examples show both outcomes there is nothing to fit, and every row gets their
@@ -51,11 +63,10 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[st
     count, positives = examples.selectExpr("count(*)", f"count_if({label})").first()
     if positives in (0, count):
         return rows.selectExpr("*", f"{literal((positives + 1) / (count + 2))} AS probability")
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_PRIOR_OBSERVATIONS / count, tol=1e-3, predictionCol="probability"
-    )
-    model = regression.fit(with_features(examples, features).selectExpr("features", f"double({label}) AS label"))
-    return model.transform(with_features(rows, features)).drop("features")
+    encode = partial(with_features, amounts=standardised(examples, amounts), categories=categories)
+    regression = LogisticRegression(regParam=_PRIOR_OBSERVATIONS / count, standardization=False, tol=1e-4)
+    model = regression.fit(encode(examples).selectExpr("features", f"double({label}) AS label"))
+    return model.transform(encode(rows)).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def with_cluster(points: DataFrame, clusters: int, label: str) -> DataFrame:

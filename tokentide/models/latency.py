@@ -1,15 +1,16 @@
 """The latency to expect of a response, so that unusually slow ones stand out."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
 from tokentide.functions.sql import literal, named
 from tokentide.functions.utc import hour_of_day
 from tokentide.models.evaluation import Quality
-from tokentide.models.fitting import indicators, log_size, with_features
+from tokentide.models.fitting import CATEGORY_SLOTS, log_size, standardised, with_features
 from tokentide.operators.dedup import first_deliveries
 from tokentide.operators.joins import join_null_safe
 from tokentide.operators.quantiles import LOWER_MEDIAN, exact_quantiles
@@ -18,15 +19,16 @@ from tokentide.runtime import checkpoint
 _CATEGORIES = ("model_name", "model_provider", "server_region", "server_instance_type", "hour")
 _TOKEN_COUNTS = ("prompt_token_count", "response_token_count")
 _SIZES = (*map(log_size, _TOKEN_COUNTS), f"pow({log_size('response_token_count')}, 2)")
-_PENALTY = 1e-3
+_PRIOR_OBSERVATIONS = 0.5
 
 
-def score_latency(events: DataFrame, holdout_from: date) -> DataFrame:
+def score_latency(events: DataFrame, holdout_from: date, slots: int = CATEGORY_SLOTS) -> DataFrame:
     """For each successful response from ``holdout_from`` on, its actual and expected latency.
 
     The logarithm of latency is regressed on model, hardware, region, hour and token counts of the
     earlier days, so their effects multiply and a few huge readings do not dominate.
-    ``baseline_latency_ms`` is the model's plain median over those days, for comparison.
+    ``baseline_latency_ms`` is the model's plain median over those days, for comparison. ``slots``
+    should be well above the number of different models, regions and hardware types.
     """
     responses = (
         first_deliveries(events)
@@ -40,7 +42,8 @@ def score_latency(events: DataFrame, holdout_from: date) -> DataFrame:
     )
     held_out = responses.where(f"event_date >= {literal(holdout_from)}")
 
-    fastest, median, slowest = examples.selectExpr(
+    count, fastest, median, slowest = examples.selectExpr(
+        "count(*)",
         "coalesce(min(total_latency_ms), 1)",
         "coalesce(percentile_approx(total_latency_ms, 0.5), 1)",
         "coalesce(max(total_latency_ms), 1)",
@@ -48,9 +51,9 @@ def score_latency(events: DataFrame, holdout_from: date) -> DataFrame:
     if fastest == slowest:
         predicted = held_out.selectExpr("*", f"ln({median}) AS prediction")
     else:
-        features = [*_SIZES, *indicators(examples, _CATEGORIES)]
-        model = GeneralizedLinearRegression(regParam=_PENALTY).fit(with_features(examples, features))
-        predicted = model.transform(with_features(held_out, features))
+        encode = partial(with_features, amounts=standardised(examples, _SIZES), categories=_CATEGORIES, slots=slots)
+        regression = LinearRegression(regParam=_PRIOR_OBSERVATIONS / count, standardization=False, tol=1e-4)
+        predicted = regression.fit(encode(examples)).transform(encode(held_out))
 
     medians = exact_quantiles(examples, ["model_name"], "total_latency_ms", {"model_median": LOWER_MEDIAN}, totals={})
     return join_null_safe(predicted, medians, ["model_name"], "left").selectExpr(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
 from tokentide.functions.exact import dollars, ratio, total
-from tokentide.functions.sql import literal, named, only_if
-from tokentide.models.fitting import log_size, with_cluster, with_features
+from tokentide.functions.sql import named, only_if
+from tokentide.models.fitting import log_size, standardised, with_cluster, with_features
 from tokentide.runtime import checkpoint
 
 DEFAULT_SEGMENTS = 4
@@ -35,9 +35,4 @@ def user_profiles(events: DataFrame) -> DataFrame:
 def user_segments(events: DataFrame, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Each user's profile and its ``segment``, by k-means on the standardised traits."""
     profiles = checkpoint(user_profiles(events))
-    moments = profiles.selectExpr(*(f"struct(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS)).first()
-    standardised = [
-        f"({trait} - {literal(mean)}) / {literal(deviation or 1.0)}"
-        for trait, (mean, deviation) in zip(_TRAITS, moments)
-    ]
-    return with_cluster(with_features(profiles, standardised), segments, "segment")
+    return with_cluster(with_features(profiles, standardised(profiles, _TRAITS)), segments, "segment")

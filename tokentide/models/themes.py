@@ -12,18 +12,18 @@ from tokentide.runtime import checkpoint
 
 DEFAULT_THEMES = 5
 KEYWORDS_PER_THEME = 6
+WORD_SLOTS = 1 << 13
 
-_WORD_BUCKETS = 1 << 13
 
-
-def comment_themes(legacy: DataFrame, themes: int = DEFAULT_THEMES) -> DataFrame:
+def comment_themes(legacy: DataFrame, themes: int = DEFAULT_THEMES, slots: int = WORD_SLOTS) -> DataFrame:
     """One row per theme and model, with the theme's keywords and how many comments it has there.
 
     ``lift`` compares the theme's share of the model's comments with its share of all comments, so
     above 1 the model draws it unusually often. Comments with no telling word have a null theme,
     and those whose response is unknown a null model. Only version 1 events carry comments.
+    All words are hashed into ``slots`` dimensions.
     """
-    comments = checkpoint(assign_themes(checkpoint(_comments(legacy)), themes))
+    comments = checkpoint(assign_themes(checkpoint(_comments(legacy)), themes, slots))
     pairs = comments.groupBy("theme", "model_id").agg(*named(comments="count(*)"))
     theme_comments = "sum(comments) OVER (PARTITION BY theme)"
     model_share = percent("comments", "sum(comments) OVER (PARTITION BY model_id)")
@@ -41,7 +41,7 @@ def comment_themes(legacy: DataFrame, themes: int = DEFAULT_THEMES) -> DataFrame
     )
 
 
-def assign_themes(comments: DataFrame, themes: int) -> DataFrame:
+def assign_themes(comments: DataFrame, themes: int, slots: int = WORD_SLOTS) -> DataFrame:
     """Add a ``theme`` to rows with ``words``, by k-means on unit-length TF-IDF vectors."""
     worded = comments.where("size(words) > 0")
     wordless = comments.where("size(words) = 0").selectExpr("*", "int(NULL) AS theme")
@@ -49,7 +49,7 @@ def assign_themes(comments: DataFrame, themes: int) -> DataFrame:
         return wordless
     weighting = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="present", numFeatures=_WORD_BUCKETS, binary=True),
+            HashingTF(inputCol="words", outputCol="present", numFeatures=slots, binary=True),
             IDF(inputCol="present", outputCol="weights", minDocFreq=2),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
