@@ -80,16 +80,16 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert values(connected_components(edges), "node", "root") == expected
 
 
-@pytest.mark.parametrize("most_direct_items", [64, 2], ids=["direct", "iterative"])
-def test_ridge_offsets_minimise_the_penalised_error(spark, most_direct_items):
+@pytest.mark.parametrize("count", [4, 70])
+def test_ridge_offsets_minimise_the_penalised_error(spark, count):
     draw = np.random.default_rng(4)
-    raters, items, excess = np.minimum(draw.integers(0, 45, 400), 30), draw.integers(0, 4, 400), draw.normal(size=400)
-    design = np.hstack([np.eye(31)[raters], np.eye(4)[items]])
-    expected = np.linalg.solve(design.T @ design + 5 * np.eye(35), design.T @ (excess + items))[31:]
+    raters, items, excess = np.minimum(draw.integers(0, 45, 400), 30), np.arange(400) % count, draw.normal(size=400)
+    design = np.hstack([np.eye(31)[raters], np.eye(count)[items]])
+    expected = np.linalg.solve(design.T @ design + 5 * np.eye(31 + count), design.T @ (excess + items))[31:]
 
-    rows = [{"rater": str(r), "item": str(i), "excess": e + i} for r, i, e in zip(raters, items, excess)]
+    rows = [{"rater": str(r), "item": f"{i:02}", "excess": e + i} for r, i, e in zip(raters, items, excess)]
     observations = frame(spark, {"rater": "string", "item": "string", "excess": "double"}, rows)
     cells = observations.groupBy("rater", "item").agg({"*": "count", "excess": "sum"})
     cells = cells.withColumnsRenamed({"count(1)": "n", "sum(excess)": "excess"})
-    offsets = [offset for _, offset in values(item_offsets(cells, 5.0, most_direct_items), "item", "offset")]
+    offsets = [offset for _, offset in values(item_offsets(cells, 5.0), "item", "offset")]
     assert offsets == pytest.approx(expected, abs=1e-9)

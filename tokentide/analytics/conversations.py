@@ -14,9 +14,6 @@ from tokentide.operators.small_tables import table_of
 ABANDONED = "abandoned"
 _CLOSED = "closed:"
 
-# Cleaned events can only be in the few states that their enums spell. Far more means dirty input.
-_MOST_TRANSITIONS = 10_000
-
 _IS_PLACED = "conversation_id IS NOT NULL AND event_timestamp IS NOT NULL"
 
 
@@ -145,12 +142,10 @@ def state_transitions(events: DataFrame) -> DataFrame:
 def conversation_outcome_odds(events: DataFrame) -> DataFrame:
     """The chance that a conversation in each state eventually ends in each way.
 
-    Spark counts the transitions; the resulting absorbing Markov chain has a handful of states and
-    is solved exactly. Every conversation ends somewhere, so the system always has a solution.
+    Spark counts the transitions; the resulting absorbing Markov chain has only the few states that
+    Silver's enums spell, and is solved exactly. Every conversation ends somewhere, so there is a solution.
     """
-    moves = state_transitions(events).take(_MOST_TRANSITIONS + 1)
-    if len(moves) > _MOST_TRANSITIONS:
-        raise ValueError("Too many conversation states: the events have not passed Silver's enum checks.")
+    moves = state_transitions(events).collect()
     states = sorted({move.state for move in moves})
     outcomes = sorted({move.next_state for move in moves}.difference(states))
     position = {name: index for index, name in enumerate(states + outcomes)}

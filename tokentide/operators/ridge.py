@@ -4,56 +4,22 @@ Given the item offsets, each rater's offset has a closed form. Substituting it l
 system in the item offsets alone, however many raters there are.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import literal, named
-from tokentide.operators.small_tables import table_of
 from tokentide.runtime import checkpoint
 
-MOST_DIRECT_ITEMS = 64
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-11
 
 
-def item_offsets(cells: DataFrame, penalty: float, most_direct_items: int = MOST_DIRECT_ITEMS) -> DataFrame:
+def item_offsets(cells: DataFrame, penalty: float) -> DataFrame:
     """The ``offset`` per ``item`` that minimises squared error plus ``penalty`` times squared offsets.
 
     ``cells`` has one row per ``rater`` and ``item`` with the number ``n`` of observations and the
-    sum ``excess`` of their centred values. It is read several times, so it should be checkpointed.
-    A few items are solved for in one pass; more are found by distributed conjugate gradients.
+    sum ``excess`` of their centred values. It is read once per step, so it should be checkpointed.
+    The steps are conjugate gradients, scaled by the diagonal, on vectors that are tables with a row
+    per item; there may be any number of those.
     """
-    items = [row.item for row in cells.select("item").distinct().take(most_direct_items + 1)]
-    if len(items) > most_direct_items:
-        return _solve_iteratively(cells, penalty)
-    offsets = _solve_directly(cells, items, penalty) if items else []
-    return table_of(cells.sparkSession, {"item": "string", "offset": "double"}, list(zip(items, offsets)))
-
-
-def _solve_directly(cells: DataFrame, items: list[str], penalty: float) -> np.ndarray:
-    """Let Spark sum up the system, one equation per item. A rater has at most one cell per item."""
-
-    def of_rater(value: str) -> str:
-        return f"sum({value}) OVER (PARTITION BY rater) / (sum(n) OVER (PARTITION BY rater) + {penalty}D)"
-
-    shares = {f"share_{index}": of_rater(f"IF(item = {literal(item)}, n, 0)") for index, item in enumerate(items)}
-    equations = (
-        cells.select("item", "n", "excess", *named(rater_excess=of_rater("excess"), **shares))
-        .groupBy("item")
-        .agg(
-            *named(
-                diagonal=f"sum(n) + {penalty}D",
-                coupling=f"array({', '.join(f'sum(n * {share})' for share in shares)})",
-                target="sum(excess - n * rater_excess)",
-            )
-        )
-    )
-    rows = sorted(equations.collect(), key=lambda row: items.index(row.item))
-    system = np.diag([row.diagonal for row in rows]) - np.array([row.coupling for row in rows])
-    return np.linalg.solve(system, [row.target for row in rows])
-
-
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients, scaled by the diagonal, on vectors that are tables with a row per item."""
     state = checkpoint(
         _net_of_raters(cells, "excess", penalty).selectExpr(
             "item", "diagonal", "0D AS offset", "net AS residual", "net / diagonal AS direction"
@@ -62,10 +28,8 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
     misfit = _sum(state, "residual * residual / diagonal")
     small_enough = misfit * _TOLERANCE**2
     while misfit > small_enough:
-        images = _net_of_raters(cells.join(state.select("item", "direction"), "item"), "n * direction", penalty)
-        state = checkpoint(
-            state.join(images.select("item", "net"), "item").selectExpr("*", f"net + {penalty}D * direction AS image")
-        )
+        images = _net_of_raters(cells.join(state, "item"), "n * direction", penalty, "offset", "residual", "direction")
+        state = checkpoint(images.selectExpr("*", f"net + {penalty}D * direction AS image"))
         step = misfit / _sum(state, "direction * image")
         state = state.selectExpr(
             "item",
@@ -81,15 +45,18 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
     return state.select("item", "offset")
 
 
-def _net_of_raters(cells: DataFrame, amount: str, penalty: float) -> DataFrame:
-    """Per item, the sum of the cells' ``amount`` that the raters' own offsets do not absorb."""
-    raters = cells.groupBy("rater").agg(*named(rater_offset=f"sum({amount}) / (sum(n) + {penalty}D)"))
+def _net_of_raters(cells: DataFrame, amount: str, penalty: float, *per_item: str) -> DataFrame:
+    """Per item, the sum of the cells' ``amount`` that the raters' own offsets do not absorb.
+
+    However much a rater rates, their window has at most one cell per item.
+    """
+    absorbed = f"sum({amount}) OVER (PARTITION BY rater) / (sum(n) OVER (PARTITION BY rater) + {penalty}D)"
     return (
-        cells.join(checkpoint(raters), "rater")
-        .groupBy("item")
+        cells.select("*", *named(rater_offset=absorbed))
+        .groupBy("item", *per_item)
         .agg(*named(net=f"sum({amount} - n * rater_offset)", diagonal=f"sum(n) + {penalty}D"))
     )
 
 
 def _sum(rows: DataFrame, value: str) -> float:
-    return rows.selectExpr(f"sum({value})").first()[0]
+    return rows.selectExpr(f"coalesce(sum({value}), 0)").first()[0]

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokentide import filesystem
 from tokentide.functions.sql import one_of
 from tokentide.operators.calendar import days_in
 from tokentide.schema import tables
@@ -22,48 +21,32 @@ LAYOUTS = {
     "model_prices": tables.MODEL_PRICES,
 }
 
-_ROW_GROUP_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class Extract:
-    """A read-only layer in one Parquet file or folder. Declared columns that it lacks are null.
-
-    ``holds_json`` marks extracts whose rows are costly to parse. One that is too small to give
-    every core a row group of its own is spread over the cores first.
-    """
+    """A read-only layer in one Parquet file or folder. Declared columns that it lacks are null."""
 
     spark: SparkSession
     path: str
     layout: tables.Layout
-    holds_json: bool = False
 
     def days(self, among: Days = None) -> list[date]:
         """The days that have rows, ascending."""
-        return days_in(self._scan(among))
+        return days_in(self.read(among))
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of the given days."""
-        rows = self._scan(days)
-        if not self.holds_json:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = filesystem.total_bytes(self.spark, self.path) < cores * _ROW_GROUP_BYTES
-        return rows.repartition(cores) if is_small else rows
+        rows = self.spark.read.schema(tables.ddl(self.layout)).parquet(self.path)
+        return rows if days is None else rows.where(one_of("event_date", days))
 
     def narrowed(self, columns: Iterable[str]) -> "Extract":
         """The same rows with only some of the columns."""
         return replace(self, layout={name: self.layout[name] for name in columns})
 
-    def _scan(self, days: Days) -> DataFrame:
-        rows = self.spark.read.schema(tables.ddl(self.layout)).parquet(self.path)
-        return rows if days is None else rows.where(one_of("event_date", days))
-
 
 def extract(spark: SparkSession, data_dir: str, name: str) -> Extract:
     """The extract ``<data_dir>/<name>.parquet``."""
-    holds_json = name in ("landing_files", "quarantine_files")
-    return Extract(spark, f"{data_dir}/{name}.parquet", LAYOUTS[name], holds_json)
+    return Extract(spark, f"{data_dir}/{name}.parquet", LAYOUTS[name])
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
