@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def standardised(examples: DataFrame, amounts: Sequence[str]) -> list[str]:
 def with_features(
     rows: DataFrame, amounts: Sequence[str], categories: Sequence[str] = (), slots: int = CATEGORY_SLOTS
 ) -> DataFrame:
-    """Add the vector ``features``: the non-null ``amounts``, then a 1 for the value of each text column.
+    """Add the vector ``features``: the non-null ``amounts``, and a 1 for the value of each text column.
 
     Every value, however rare, is hashed to one of ``slots`` places of a sparse vector. So nothing is
     collected or left out, and the cost does not depend on how many values there are.
@@ -46,10 +46,8 @@ def with_features(
         return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
     numbers = {f"amount_{index}": f"double({amount})" for index, amount in enumerate(amounts)}
     labels = {f"{name}_label": f"coalesce(concat('=', {name}), 'null')" for name in categories}
-    hasher = FeatureHasher(inputCols=list(labels), outputCol="indicators", numFeatures=slots)
-    assembler = VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features")
-    encoded = assembler.transform(hasher.transform(rows.select("*", *named(**numbers, **labels))))
-    return encoded.drop(*numbers, *labels, "indicators")
+    hasher = FeatureHasher(inputCols=[*numbers, *labels], outputCol="features", numFeatures=slots)
+    return hasher.transform(rows.select("*", *named(**numbers, **labels))).drop(*numbers, *labels)
 
 
 def with_probability(
