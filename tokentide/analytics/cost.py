@@ -147,8 +147,8 @@ def cost_spike_drilldown(events: DataFrame, spike_percent: int = SPIKE_PERCENT,
     compared_days = sorted({*increases, *(day - _ONE_DAY for day in increases)})
     compared = events.where(f"{event.IS_RESPONSE} AND {one_of('event_date', compared_days)}").selectExpr(
         *SPIKE_DIMENSIONS,
-        f"""stack(2, event_date, {event.COST_MICROS}, 0L,
-                     event_date + 1, 0L, {event.COST_MICROS}) AS (spike_day, cost, earlier_cost)""",
+        f"""stack(2, event_date, {event.COST_MICROS}, 0D,
+                     event_date + 1, 0D, {event.COST_MICROS}) AS (spike_day, cost, earlier_cost)""",
     )
     segments = (
         by_dimension(compared.where(one_of("spike_day", increases)), SPIKE_DIMENSIONS)
