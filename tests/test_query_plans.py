@@ -4,14 +4,18 @@ import re
 
 import pytest
 
-from tests.support.events import DAY
+from tests.support.events import DAY, login, response, silver_of
 from tokentide import cli
+from tokentide.analytics.conversations import prompt_response_turns
 from tokentide.analytics.cost import cost_spike_drilldown
+from tokentide.analytics.feedback import feedback_by_model, feedback_by_prompt_category
+from tokentide.analytics.users import segment_usage
+from tokentide.audits.delivery import conversation_integrity
 from tokentide.audits.producers import schema_drift
 from tokentide.layers import gold
 from tokentide.layers.silver import check_events
-from tokentide.operators.dedup import first_deliveries
-from tokentide.runtime import checkpoint
+from tokentide.operators import dedup
+from tokentide.runtime import stored
 from tokentide.sources.day_table import DayTable
 from tokentide.sources.extracts import read_extract, read_silver
 
@@ -39,11 +43,24 @@ def test_no_python_no_all_pairs_and_no_whole_rows(spark, data_dir, plan, transfo
     assert all(columns.count(":") <= 12 for columns in re.findall("ReadSchema: (.*)", text))
 
 
-def test_type_filters_reach_the_scan_through_cross_day_deduplication(spark, data_dir, plan):
-    text = plan(gold.model_perf(first_deliveries(read_silver(spark, data_dir))))
+def test_type_filters_reach_the_scan(spark, data_dir, plan):
+    text = plan(gold.model_perf(read_silver(spark, data_dir)))
     assert re.search(r"PushedFilters: .*EqualTo\(event_type,model_response\)", text)
 
 
+@pytest.mark.parametrize(
+    "analysis", [conversation_integrity, feedback_by_prompt_category, feedback_by_model, prompt_response_turns]
+)
+def test_silver_is_scanned_and_deduplicated_once(spark, data_dir, plan, configure, monkeypatch, analysis):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    steps = []
+    monkeypatch.setattr(dedup, "stored", lambda rows: steps.append(plan(rows)) or stored(rows))
+    rest = plan(analysis(read_silver(spark, data_dir)))
+    (deduplication,) = steps
+    assert deduplication.count("silver_events") == deduplication.count(") Exchange") == 1
+    assert "silver_events" not in rest
+
+
 def test_top_rows_per_key_are_thinned_before_the_shuffle(spark, data_dir, plan):
     bronze, silver = read_extract(spark, data_dir, "bronze_events"), read_silver(spark, data_dir)
     for rows in (check_events(bronze), cost_spike_drilldown(silver)):
@@ -54,15 +71,20 @@ def test_a_filter_does_not_parse_json_again(spark, data_dir, plan):
     assert plan(schema_drift(read_extract(spark, data_dir, "landing_files"))).count("parseJson") == 1
 
 
-def test_a_hot_key_is_split_when_joined_to_its_checkpointed_aggregate(spark, plan, configure):
+def test_a_session_with_a_third_of_the_rows_is_joined_by_several_tasks(spark, plan, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 40)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
-    joined = rows.join(checkpoint(rows.groupBy("key").count()), "key")
-    joined.collect()
-    assert "skew=true" in plan(joined)
+    events = silver_of(spark, login(), response()).selectExpr("*", "explode(sequence(1, 30000)) AS n")
+    usage = segment_usage(
+        events.selectExpr(
+            "* EXCEPT (session_id, user_id)", "string(IF(n % 3 = 0, 0, n)) AS session_id", "md5(string(n)) AS user_id"
+        )
+    )
+    usage.collect()
+    assert "skew=true" in plan(usage)
 
 
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path, configure):

@@ -14,6 +14,7 @@ from tokentide.operators.small_tables import table_of
 ABANDONED = "abandoned"
 _CLOSED = "closed:"
 
+_POSITION = ("conversation_id", "event_timestamp", "event_id")
 _IS_PLACED = "conversation_id IS NOT NULL AND event_timestamp IS NOT NULL"
 
 
@@ -53,15 +54,16 @@ def prompt_response_turns(events: DataFrame) -> DataFrame:
 
     No field links a response to its prompt, so their order in the conversation has to.
     """
-    narrow = events.select(
-        "event_type", "conversation_id", "prompt_category", "model_name", "status", *event.EVENT_ORDER
+    turns = first_deliveries(
+        events,
+        [*_POSITION, f"{event.IS_RESPONSE} AS is_response", "prompt_category", "model_name", "status"],
+        f"({event.IS_PROMPT} OR {event.IS_RESPONSE}) AND {_IS_PLACED}",
     )
-    is_used = f"({event.IS_PROMPT} OR {event.IS_RESPONSE}) AND {_IS_PLACED}"
     ordered = scan_in_order(
-        first_deliveries(narrow).where(is_used).selectExpr("*", f"{event.IS_RESPONSE} AS is_response"),
+        turns,
         "conversation_id",
         ["event_timestamp", "is_response", "event_id"],
-        crowded_keys(narrow.where(is_used), "conversation_id"),
+        crowded_keys(turns, "conversation_id"),
         prompts_before=total_before("int(NOT is_response)"),
         next_event=following("struct(is_response, event_id, event_timestamp, model_name, status)"),
     )
@@ -119,20 +121,15 @@ def resumed_conversations(legacy: DataFrame) -> DataFrame:
 
 def state_transitions(events: DataFrame) -> DataFrame:
     """How often a conversation moves from each state to each other, or is ``abandoned`` there."""
-    narrow = events.select("event_type", "conversation_id", "status", "close_reason", *event.EVENT_ORDER)
     state = f"""CASE WHEN {event.IS_RESPONSE} THEN 'response:' || coalesce(status, 'unknown')
                      WHEN {event.IS_CLOSE} THEN '{_CLOSED}' || coalesce(close_reason, 'unknown')
                      ELSE event_type END"""
-    states = (
-        first_deliveries(narrow)
-        .where(_IS_PLACED)
-        .selectExpr("conversation_id", "event_timestamp", "event_id", f"{state} AS state")
-    )
+    states = first_deliveries(events, [*_POSITION, f"{state} AS state"], _IS_PLACED)
     ordered = scan_in_order(
         states,
         "conversation_id",
         ["event_timestamp", "event_id"],
-        crowded_keys(narrow, "conversation_id"),
+        crowded_keys(states, "conversation_id"),
         next_state=following("state"),
     )
     moves = ordered.where(f"NOT startswith(state, '{_CLOSED}')").fillna(ABANDONED, ["next_state"])

@@ -21,9 +21,13 @@ _FEEDBACK_TOTALS = {
 }
 
 
-def rated_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, with the ``rating`` that it gives, if any."""
-    return first_deliveries(events).selectExpr("*", f"{event.RATING} AS rating")
+def rated_deliveries(events: DataFrame, *columns: str, also: str = "false") -> DataFrame:
+    """Each response and feedback once, with its ids, the ``rating`` that it gives, if any, and ``columns``.
+
+    ``also`` is a condition for further events to include.
+    """
+    wanted = ["event_id", "event_type", "response_id", f"{event.RATING} AS rating", *columns]
+    return first_deliveries(events, wanted, f"{event.IS_RESPONSE} OR {event.IS_FEEDBACK} OR {also}")
 
 
 def feedback_per_response(deliveries: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def feedback_per_response(deliveries: DataFrame) -> DataFrame:
 
 def feedback_by_model(events: DataFrame) -> DataFrame:
     """How often each model's responses draw feedback, and how they are rated."""
-    deliveries = rated_deliveries(events)
+    deliveries = rated_deliveries(events, "model_name")
     return (
         deliveries.where(event.IS_RESPONSE)
         .join(feedback_per_response(deliveries), "event_id", "left")
@@ -58,7 +62,7 @@ def feedback_by_prompt_category(events: DataFrame) -> DataFrame:
     Prompts and rated responses are put in one order per conversation and the category is carried
     forward, which finds that prompt without pairing each response with all earlier ones.
     """
-    deliveries = rated_deliveries(events)
+    deliveries = rated_deliveries(events, "conversation_id", "event_timestamp", "prompt_category", also=event.IS_PROMPT)
     position = ["conversation_id", "event_timestamp", f"{event.IS_RESPONSE} AS is_response", "event_id"]
     prompts = deliveries.where(f"{event.IS_PROMPT} AND conversation_id IS NOT NULL AND event_timestamp IS NOT NULL")
     responses = deliveries.where(event.IS_RESPONSE).selectExpr(*position)
@@ -67,7 +71,7 @@ def feedback_by_prompt_category(events: DataFrame) -> DataFrame:
         prompts.selectExpr(*position, "prompt_category").unionByName(rated, allowMissingColumns=True),
         "conversation_id",
         ["event_timestamp", "is_response", "event_id"],
-        crowded_keys(events.where(f"{event.IS_PROMPT} OR {event.IS_RESPONSE}"), "conversation_id"),
+        crowded_keys(deliveries, "conversation_id"),
         prompt=previous(only_if("NOT is_response", "struct(prompt_category)")),
     )
     return (
@@ -90,7 +94,7 @@ def rater_adjusted_scores(events: DataFrame, penalty: float = OFFSET_PENALTY) ->
     A rating is modelled as the overall mean plus an offset for the user and one for the model.
     The penalty keeps users and models with few ratings close to the mean.
     """
-    deliveries = rated_deliveries(events)
+    deliveries = rated_deliveries(events, "user_id", "model_name")
     ratings = (
         deliveries.where(f"{event.IS_FEEDBACK} AND rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}")
         .groupBy("response_id", "user_id")

@@ -135,14 +135,16 @@ def failed_login_streaks(
     success. Within those, logins in the same period of ``gap_seconds`` are necessarily close
     enough, so they are totalled first and only the periods are chained.
     """
-    is_used = f"{event.IS_LOGIN} AND event_timestamp IS NOT NULL AND login_status IS NOT NULL"
+    tries = first_deliveries(
+        events,
+        ["user_id", *event.EVENT_ORDER, "login_status", f"{event.IS_FAILED_LOGIN} AS failed"],
+        f"{event.IS_LOGIN} AND event_timestamp IS NOT NULL AND login_status IS NOT NULL",
+    )
     logins = scan_in_order(
-        first_deliveries(events)
-        .where(is_used)
-        .selectExpr("user_id", *event.EVENT_ORDER, "login_status", f"{event.IS_FAILED_LOGIN} AS failed"),
+        tries,
         "user_id",
         event.EVENT_ORDER,
-        crowded_keys(events.where(is_used), "user_id"),
+        crowded_keys(tries, "user_id"),
         successes_before=total_before("int(NOT failed)"),
     )
     attempt = ["user_id", "successes_before"]

@@ -24,7 +24,7 @@ def score_dissatisfaction(events: DataFrame, holdout_from: date) -> DataFrame:
     Only responses and feedback filed before that day are learned from. ``dissatisfied`` is what
     the feedback of all days says, null for a response without a rating.
     """
-    deliveries = rated_deliveries(events)
+    deliveries = rated_deliveries(events, "event_date", "user_id", *_CATEGORIES, *_AMOUNTS)
     is_early = f"event_date < {literal(holdout_from)}"
     labels = (
         deliveries.where(event.IS_FEEDBACK)

@@ -30,10 +30,10 @@ def score_latency(events: DataFrame, holdout_from: date, slots: int = CATEGORY_S
     ``baseline_latency_ms`` is the model's plain median over those days, for comparison. ``slots``
     should be well above the number of different models, regions and hardware types.
     """
-    responses = (
-        first_deliveries(events)
-        .where(f"{event.IS_GOOD_RESPONSE} AND event_timestamp IS NOT NULL AND total_latency_ms > 0")
-        .selectExpr("*", f"string({hour_of_day('event_timestamp')}) AS hour")
+    responses = first_deliveries(
+        events.selectExpr("*", f"string({hour_of_day('event_timestamp')}) AS hour"),
+        ["event_id", "event_date", "total_latency_ms", *_CATEGORIES, *_TOKEN_COUNTS],
+        f"{event.IS_GOOD_RESPONSE} AND event_timestamp IS NOT NULL AND total_latency_ms > 0",
     )
     examples = checkpoint(
         responses.where(f"event_date < {literal(holdout_from)}").selectExpr(

@@ -3,9 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tokentide.functions.sql import named
 from tokentide.runtime import stored
 
 
@@ -19,18 +17,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.selectExpr("*", f"{copy_no} AS copy_no").where("copy_no = 1").drop("copy_no")
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once across all days: its earliest filing. Events without an id are left out.
+def first_deliveries(events: DataFrame, columns: Sequence[str], condition: str = "true") -> DataFrame:
+    """``columns`` of each event's earliest filing across all days, if that meets the condition.
 
     Silver is only deduplicated within a day, so anything that follows ids across days starts here.
-    The few ids that recur are found once, from ids and days alone. The result is then just a scan
-    that leaves out their later copies: filters and column pruning still reach the files, and it
-    can be read several times without the work being repeated.
+    Events without an id are left out. It takes one scan and one shuffle of only the columns needed,
+    and the result is stored, so that reading it several times repeats none of that.
     """
-    identified = events.where("event_id IS NOT NULL")
-    recurring = (
-        identified.groupBy(*named(recurring_id="event_id"))
-        .agg(*named(first_day="min(event_date)", last_day="max(event_date)"))
-        .where("first_day < last_day")
-    )
-    return identified.join(stored(recurring), F.expr("event_id = recurring_id AND event_date > first_day"), "left_anti")
+    once = first_per_key(events.where("event_id IS NOT NULL"), ["event_id"], ["event_date"])
+    return stored(once.where(condition).selectExpr(*columns))
