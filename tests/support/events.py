@@ -20,6 +20,7 @@ NOON = datetime(2026, 3, 10, 12, tzinfo=UTC)
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "boolean": pa.bool_(),

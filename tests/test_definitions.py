@@ -72,6 +72,9 @@ STORED = [
     plans.silver_to_gold,
     plans.landing_to_gold,
     plans.single_day_rerun,
+    plans.store_rebuild,
+    plans.schema_backfill,
+    plans.gold_publish,
     plans.legacy_upgrade,
     plans.derive_event_date,
     audits.layer_reconcile,

@@ -3,7 +3,6 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,32 +24,24 @@ from tests.support.events import (
     silver_of,
     values,
 )
+from tests.support.stores import data_files, is_balanced
 from tests.support.tangled import tangled_events
-from tokentide.audits.reconcile import reconcile_layers
 from tokentide.layers.bronze import screen_files
 from tokentide.layers.silver import typed_events
 from tokentide.plans import aggregate, queries
-from tokentide.plans.clean import clean, merge_delivery
+from tokentide.plans.clean import clean
 from tokentide.plans.compact import ArchiveMismatch, LandingArchive, compact_landing, verify_archive
 from tokentide.plans.export import export_json
 from tokentide.plans.ingest import ingest
 from tokentide.plans.load import load, rebuild_days
 from tokentide.plans.refile import refile, with_derived_date
 from tokentide.plans.replay import replay_quarantine
-from tokentide.reports.loads import load_summary, run_history
+from tokentide.reports.loads import data_quality, load_summary, run_history
 from tokentide.schema.events import FIELD_TYPES, declared_fields
 from tokentide.schema.tables import LANDING, SILVER
 from tokentide.sources.extracts import read_extract
 
 
-def data_files(folder):
-    return sorted(Path(folder).rglob("*.parquet"))
-
-
-def is_balanced(lake):
-    return all(values(reconcile_layers(lake), "balanced"))
-
-
 def test_a_missing_root_or_day_is_a_no_op(lake, tmp_path):
     assert load(lake).isEmpty()
     assert replay_quarantine(lake).isEmpty()
@@ -100,11 +91,33 @@ def test_bytes_that_are_not_text_and_empty_files_are_quarantined(lake):
     garbled = as_json(login()).encode().replace(b"ada", b"\xff\xfe")
     land(lake.landing.path, DAY, {"garbled.json": garbled, "empty.json": b""})
     ingest(lake)
-    kept = lake.quarantine.read().selectExpr("binary(original_content) AS content", "quarantine_reason")
-    assert values(kept, "content", "quarantine_reason") == [(b"", "malformed_json"), (garbled, "malformed_json")]
+    assert values(replay_quarantine(lake), "outcome") == ["unrepairable"] * 2
+    kept = values(lake.quarantine.read(), "quarantine_reason", "original_content", "original_bytes")
+    assert kept == [("invalid_utf8", None, garbled), ("malformed_json", "", None)]
     assert lake.bronze.days() == []
 
 
+def test_a_day_that_loses_its_only_event_is_as_if_it_had_never_had_one(spark, lake):
+    land(lake.landing.path, DAY, {"a.json": as_json(response())})
+    load(lake)
+    land(lake.landing.path, DAY, {"a.json": "{"})
+    assert values(load_summary(lake, load(lake)), "quarantined_files", "total_invocations") == [(1, None)]
+    assert values(data_quality(lake, DAY, DAY), "landing_files", "silver_rows", "gold_tables_found") == [(1, 0, 0)]
+
+    lake.silver.append(silver_of(spark, login()))
+    assert rebuild_days(lake, [DAY]) == []
+    assert values(lake.silver.read(), "event_type") == ["user_login"]
+
+
+def test_days_are_all_loaded_however_few_go_into_a_pass(lake):
+    for day in (DAY, NEXT_DAY):
+        land(lake.landing.path, day, {"a.json": as_json(login())})
+    for stage, metric in ((ingest, "bronze_rows"), (clean, "rows_out")):
+        record = stage(replace(lake, days_per_pass=1))
+        assert values(record.where(record.metric == metric), "event_date", "metric_value") == [(DAY, 1), (NEXT_DAY, 1)]
+    assert values(lake.silver.read(), "event_date") == [DAY, NEXT_DAY]
+
+
 def test_a_day_without_survivors_is_built_as_empty(spark, lake):
     lake.bronze.replace(bronze_of(spark, login(user_id=None)))
     assert rebuild_days(lake, [DAY, NEXT_DAY]) == [DAY]
@@ -121,49 +134,6 @@ def test_silver_files_are_in_time_order(spark, lake):
     assert len(times) == 60 and times == sorted(times)
 
 
-def test_a_merge_only_adds_what_is_new(spark, lake):
-    lake.silver.replace(silver_of(spark, login(event_id="1"), login(event_id=None)))
-    stored = data_files(lake.silver.day_folder(DAY))
-    newcomers = [login(event_id=key, user_id="bob") for key in ("1", None)]
-    delivery = bronze_of(spark, *newcomers, login(event_id="1", event_date=NEXT_DAY), login(user_id=None))
-    for _ in range(2):
-        merge_delivery(lake, delivery)
-        merged = values(lake.silver.read(), "event_date", "event_id", "user_id")
-        assert merged == [(DAY, None, "ada"), (DAY, "1", "ada"), (NEXT_DAY, "1", "ada")]
-        assert lake.rejects.read().count() == 1
-    assert data_files(lake.silver.day_folder(DAY)) == stored
-
-
-def test_a_merged_event_survives_a_rebuild_of_its_day(spark, lake):
-    lake.bronze.replace(bronze_of(spark, login(event_id="loaded")))
-    merge_delivery(lake, bronze_of(spark, login(event_id="merged")))
-    clean(lake)
-    assert values(lake.silver.read(), "event_id") == ["loaded", "merged"]
-
-
-def test_replay_restores_each_event_once_and_for_good(lake):
-    stored, lost = as_json(login(event_id="stored")), as_json(login(event_id="lost"))
-    files = {
-        "a.json": (stored + "#", "already_present"),
-        "b.json": (lost[:-1], "restored"),
-        "c.json": (lost + "#", "duplicate"),
-        "d.json": (as_json(login(user_id=None))[:-1], "invalid"),
-        "e.json": (lost[:20], "unrepairable"),
-    }
-    land(lake.landing.path, DAY, {"ok.json": stored} | {name: content for name, (content, _) in files.items()})
-    ingest(lake)
-    clean(lake)
-
-    outcomes = values(replay_quarantine(lake), "original_filename", "outcome")
-    assert outcomes == [(name, outcome) for name, (_, outcome) in files.items()]
-    left = [(name, files[name][0]) for name in ("d.json", "e.json")]
-    assert values(lake.quarantine.read(), "original_filename", "original_content") == left
-    assert values(replay_quarantine(lake), "outcome") == ["invalid", "unrepairable"]
-    assert values(lake.silver.read(), "event_id") == ["lost", "stored"]
-    clean(lake)
-    assert values(lake.silver.read(), "event_id") == ["lost", "stored"]
-
-
 def test_exported_events_ingest_back_unchanged(spark, tmp_path):
     events = frame(spark, SILVER, [*tangled_events(300), feedback(at=0.000001, user_id='line\n"two"\u2028')])
     assert export_json(silver_of(spark), str(tmp_path)).isEmpty()
@@ -187,10 +157,10 @@ def test_the_archive_holds_every_json_file_in_one_file_per_small_day(spark, samp
 
 
 def test_an_archive_can_stand_in_for_the_landing_zone(spark, lake, tmp_path):
-    land(lake.landing.path, DAY, {"a.json": as_json(login()), "empty.json": ""})
+    land(lake.landing.path, DAY, {"_a.json": as_json(login()), ".empty.json": ""})
     archive = LandingArchive(spark, str(tmp_path / "archive"))
     for _ in range(2):
-        assert values(compact_landing(lake.landing, archive), "source_file") == ["a.json", "empty.json"]
+        assert values(compact_landing(lake.landing, archive), "source_file") == [".empty.json", "_a.json"]
     ingest(replace(lake, landing=archive))
     assert (lake.bronze.read().count(), lake.quarantine.read().count()) == (1, 1)
 
@@ -214,3 +184,10 @@ def test_refiling_moves_events_to_their_own_day_once(spark, tmp_path):
     assert values(with_derived_date(refiled), "days_moved") == [0, 0, 0]
     with pytest.raises(FileExistsError):
         refile(silver_of(spark, late), str(tmp_path))
+
+
+def test_refiling_keeps_events_from_before_the_year_one(spark, tmp_path):
+    unset_clock = typed_events(bronze_of(spark, login(event_timestamp="0001-01-01T00:00:00+01:00")))
+    refiled = refile(unset_clock, str(tmp_path / "refiled"))
+    assert values(refiled.selectExpr("string(event_date) AS day"), "day") == ["0000-12-31"]
+    assert refile(silver_of(spark), str(tmp_path / "empty")).isEmpty()

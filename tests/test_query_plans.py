@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support.events import DAY, login, response, silver_of
+from tests.support.events import DAY, land, login, response, silver_of
 from tokentide import cli
 from tokentide.analytics.conversations import prompt_response_turns
 from tokentide.analytics.cost import cost_spike_drilldown
@@ -13,8 +13,10 @@ from tokentide.analytics.users import segment_usage
 from tokentide.audits.delivery import conversation_integrity
 from tokentide.audits.producers import schema_drift
 from tokentide.layers import gold
+from tokentide.layers.bronze import mend_files
 from tokentide.layers.silver import check_events
 from tokentide.operators import dedup
+from tokentide.plans.ingest import triage
 from tokentide.runtime import stored
 from tokentide.sources.day_table import DayTable
 from tokentide.sources.extracts import read_extract, read_silver
@@ -67,6 +69,17 @@ def test_top_rows_per_key_are_thinned_before_the_shuffle(spark, data_dir, plan):
         assert re.search(r"row_number\(\), \d, Partial", plan(rows))
 
 
+def test_landed_files_are_listed_by_tasks_and_their_content_is_not_shuffled(lake, plan):
+    land(lake.landing.path, DAY, {"a.json": "{}"})
+    text = plan(lake.landing.listing()) + plan(triage(lake.landing.read()))
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", text)
+    assert "LocalTableScan" not in text and "content" not in shuffled
+
+
+def test_mending_needs_no_shuffle(spark, data_dir, plan):
+    assert "Exchange" not in plan(mend_files(read_extract(spark, data_dir, "quarantine_files")))
+
+
 def test_a_filter_does_not_parse_json_again(spark, data_dir, plan):
     assert plan(schema_drift(read_extract(spark, data_dir, "landing_files"))).count("parseJson") == 1
 

@@ -1,5 +1,6 @@
 """Reading landing folders, and replacing days of stored tables. All file contents are made up."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,13 @@ from tests.support.events import DAY, NEXT_DAY, bronze_of, land, login, prompt,
 from tokentide import filesystem
 from tokentide.audits.columns import column_coverage
 from tokentide.layers.bronze import json_files
-from tokentide.runtime import scratch_folder, shared_folder, tuned
+from tokentide.runtime import scratch_folder, shared_folder, stored, tuned, workspace
 from tokentide.schema.tables import SILVER
 
 
 def test_landing_folders_give_every_json_file_whole(lake):
-    files = {"a b+c%20é.json": "{\n}\n", "empty.json": ""}
-    land(lake.landing.path, DAY, {**files, "a.json.tmp": "{}"})
+    files = {"a b+c%20é.json": "{\n}\n", "empty.json": "", "_a.json": "1", ".a.json": "1", "[x]:*.json": "2"}
+    land(lake.landing.path, DAY, {**files, "a.json.tmp": "{}", "bundle.jsonl": "{}"})
     land(lake.landing.path, NEXT_DAY, {"later.json": "1"})
     for other in (".2026-03-12", "20260313", "notes"):
         land(lake.landing.path, other, {"stray.json": "{}"})
@@ -22,11 +23,12 @@ def test_landing_folders_give_every_json_file_whole(lake):
     assert dict(values(lake.landing.read([DAY]), "source_file", "file_content")) == files
 
 
-def test_each_line_of_a_bundle_lands_like_a_file(lake):
-    land(lake.landing.path, DAY, {"single.json": "1", "bundle.jsonl": "2\n\n{cut\r\n3"})
-    files = json_files(lake.landing.read())
-    assert values(files, "file_content") == ["1", "2", "3", "{cut"]
-    assert len(set(values(files, "source_file"))) == 4 and values(files, "event_date") == [DAY] * 4
+@pytest.mark.parametrize("read_bytes", [1, 3, 1_000])
+def test_each_line_of_a_bundle_lands_once_wherever_the_bundle_is_split(lake, read_bytes):
+    land(lake.landing.path, DAY, {"single.json": "1\n1", "bundle.jsonl": "2\n\n{cut\r\n2", "empty.jsonl": ""})
+    files = json_files(replace(lake.landing, bundles=True, read_bytes=read_bytes).read())
+    lines = {f"bundle.jsonl/{at:015d}.json": line for at, line in ((0, "2"), (3, "{cut"), (9, "2"))}
+    assert values(files, "source_file", "file_content") == [*lines.items(), ("single.json", "1\n1")]
 
 
 def test_missing_tables_read_as_empty_with_their_columns(lake):
@@ -57,6 +59,14 @@ def test_an_emptied_day_stays_readable_by_plain_spark(spark, lake):
     assert plain.isEmpty() and dict(plain.dtypes) == SILVER
 
 
+def test_a_vacated_day_is_not_stored_until_it_gets_rows_again(spark, lake):
+    lake.bronze.replace(bronze_of(spark, login(), prompt()))
+    lake.bronze.replace(bronze_of(spark), [DAY, NEXT_DAY])
+    assert (lake.bronze.days(), lake.bronze.vacated_days()) == ([], [DAY])
+    lake.bronze.append(bronze_of(spark, login()))
+    assert (lake.bronze.days(), lake.bronze.vacated_days()) == ([DAY], [])
+
+
 def test_a_failed_replacement_keeps_the_stored_day(spark, lake):
     lake.silver.replace(silver_of(spark, login()))
     failing = silver_of(spark, login()).selectExpr("* EXCEPT (user_id)", "string(raise_error('lost')) AS user_id")
@@ -92,6 +102,18 @@ def test_scratch_space_is_new_and_in_the_shared_folder(spark, tmp_path):
         filesystem.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_a_workspace_leaves_only_its_results(spark):
+    def is_on_disk(files):
+        return all(filesystem.exists(spark, file) for file in files)
+
+    with workspace(spark) as keep:
+        with workspace(spark) as keep_inner:
+            step = keep_inner(stored(spark.range(3)))
+        result = keep(step)
+        assert is_on_disk(step.inputFiles())
+    assert values(result, "id") == [0, 1, 2] and not is_on_disk(step.inputFiles())
+
+
 def test_tuning_yields_to_the_session_and_lasts_until_its_last_user_is_done(spark):
     settings = {"spark.sql.shuffle.partitions": "999", "spark.sql.files.maxRecordsPerFile": "999"}
     with tuned(spark, settings):

@@ -28,9 +28,11 @@ from tests.support.events import (
 from tokentide.reports.loads import file_destinations
 from tokentide.schema.tables import BRONZE, LANDING, SILVER
 from tokentide.sources.day_table import DayTable
-from tokentide.sources.extracts import read_extract
-from tokentide.streaming import activity, loads, monitoring, queries
-from tokentide.streaming.launch import Progress, read_inbox
+from tokentide.sources.extracts import extract, read_extract
+from tokentide.streaming import activity, bursts, loads, monitoring, queries
+from tokentide.streaming.arrivals import Arrivals
+from tokentide.streaming.backfill import backfill
+from tokentide.streaming.launch import Progress, launch, read_inbox
 from tokentide.streaming.upsert_table import UpsertTable
 
 DAYS = 86_400
@@ -89,18 +91,35 @@ def test_ingestion_stores_each_file_once_across_a_crash(spark, lake, tmp_path, m
 
 def test_a_running_stream_picks_up_files_as_they_land(lake, tmp_path):
     land(lake.landing.path, DAY, {"a.json": as_json(login())})
-    land(lake.landing.path, f".{NEXT_DAY}", {"b.json": "{", "c.jsonl": as_json(login()) + "\n" + as_json(prompt())})
-    query = loads.start_ingest(lake.landing.stream(), lake, Progress(str(tmp_path / "checkpoint"), every="1 second"))
+    land(lake.landing.path, f".{NEXT_DAY}", {"a.json": "", "_b.json": as_json(login()), ".c.json": as_json(prompt())})
+    arrivals = Arrivals(lake.landing, str(tmp_path / "arrivals"))
+    query = loads.start_ingest(arrivals.stream(), lake, Progress(str(tmp_path / "checkpoint"), every="1 second"))
     try:
         query.processAllAvailable()
         assert values(file_destinations(lake), "source_file") == ["a.json"]
         Path(lake.landing.path, f".{NEXT_DAY}").rename(Path(lake.landing.path, str(NEXT_DAY)))
+        arrivals.watch(Progress(str(tmp_path / "watch"))).awaitTermination()
         query.processAllAvailable()
     finally:
         query.stop()
     assert values(file_destinations(lake), "destination") == ["bronze"] * 3 + ["quarantine"]
 
 
+def test_a_backfill_comes_in_bounded_batches_of_ascending_days(spark, samples, tmp_path):
+    history, batches = extract(spark, str(samples / "sf0.01"), "silver_events"), []
+
+    def note(batch, _batch_id):
+        batches.append(batch.selectExpr("min(event_date)", "max(event_date)", "count(*)").first())
+
+    def start(stream):
+        return launch(spark, stream.writeStream.foreachBatch(note), Progress(str(tmp_path / "checkpoint")))
+
+    backfill(history, str(tmp_path / "inbox"), start, batch_bytes=Path(history.path).stat().st_size // 5)
+    firsts, lasts, sizes = zip(*batches)
+    assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+    assert sum(sizes) == history.read().count() and max(sizes) < sum(sizes) / 4
+
+
 def test_a_later_copy_that_sorts_first_displaces_a_stored_event(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path, BRONZE, loads.start_gold_refresh, lake)
     gold = lake.gold["model_perf"]
@@ -143,16 +162,26 @@ def test_health_windows_take_late_rows_and_are_released(spark, tmp_path):
     assert table.read().count() == 12
 
 
-@pytest.mark.parametrize("crowded_ids", [None, "response_id = 'r'"])
-def test_feedback_may_arrive_before_its_response(spark, tmp_path, crowded_ids):
+@pytest.mark.parametrize("spread", [1, 8])
+def test_feedback_may_arrive_before_its_response(spark, tmp_path, spread):
     path = str(tmp_path / "table")
-    feed = Feed(spark, tmp_path, SILVER, monitoring.start_feedback_join, path, crowded=crowded_ids)
+    feed = Feed(spark, tmp_path, SILVER, monitoring.start_feedback_join, path, spread=spread)
     feed.deliver(*(feedback(at=at, response_id="r") for at in (-1, 0, 1.9, DAYS, DAYS + 0.001)))
     feed.deliver(response(event_id="r", event_date=NEXT_DAY), response(at=9 * DAYS), feedback(at=9 * DAYS))
-    assert rows_in_state(feed.deliver(response(at=9 * DAYS))) == [3]
+    assert rows_in_state(feed.deliver(response(at=9 * DAYS))) == [1 + 2 * spread]
     assert values(spark.read.parquet(path), "delay_seconds") == [0, 1, DAYS]
 
 
+def test_a_response_that_turns_hot_is_joined_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 6)
+    path = str(tmp_path / "table")
+    feed = Feed(spark, tmp_path, SILVER, monitoring.start_feedback_join, path)
+    feed.deliver(response(event_id="r"))
+    feed.deliver(*(feedback(response_id="r") for _ in range(800)))
+    pairs_per_task = values(spark.read.parquet(path).groupBy("_metadata.file_name").count(), "count")
+    assert sum(pairs_per_task) == 800 and max(pairs_per_task) < 450
+
+
 def test_totals_survive_a_replayed_batch_and_a_late_old_login(spark, tmp_path, monkeypatch):
     table = activity.user_totals_table(spark, str(tmp_path / "table"))
     feed = Feed(spark, tmp_path, SILVER, activity.start_user_totals, table)
@@ -174,18 +203,17 @@ def test_a_late_close_ends_a_conversation_and_a_start_reopens_it(spark, tmp_path
     assert values(activity.open_conversations(table), "prompts", "abandoned") == [(1, False)]
 
 
-def test_a_late_event_joins_two_bursts_and_final_ones_leave_the_state(spark, tmp_path):
-    path = str(tmp_path / "table")
-    feed = Feed(spark, tmp_path, SILVER, activity.start_activity_bursts, path)
+def test_a_late_event_joins_two_bursts_and_final_ones_are_released(spark, tmp_path, monkeypatch):
+    table = bursts.BurstTable(spark, str(tmp_path / "table"))
+    feed = Feed(spark, tmp_path, SILVER, bursts.start_activity_bursts, table)
     feed.deliver(prompt(), prompt(at=3_600), prompt(at=5_400.000001))
-    feed.deliver(response(at=1_800, event_date=NEXT_DAY), login(at=9 * DAYS))
-    assert rows_in_state(feed.deliver(login(at=9 * DAYS))) == [1]
-    figures = ("started_at", "event_count", "prompts", "cost_usd")
-    bursts = values(activity.activity_bursts(spark, path, feed.progress), *figures)
-    assert [((at - NOON).total_seconds(), *rest) for at, *rest in bursts] == [
-        (0, 3, 2, 0.25),
-        (5_400.000001, 1, 1, 0.0),
-        (9 * DAYS, 2, 0, 0.0),
+    feed.deliver_and_crash(monkeypatch, bursts.BurstTable, "absorb", response(at=1_800, event_date=NEXT_DAY))
+    feed.deliver(login(at=60, event_date=NEXT_DAY), login(at=9 * DAYS))
+    found = values(table.read(), "started_at", "event_count", "prompts", "cost_usd", "is_open")
+    assert [((at - NOON).total_seconds(), *rest) for at, *rest in found] == [
+        (0, 4, 2, 0.25, False),
+        (5_400.000001, 1, 1, 0.0, False),
+        (9 * DAYS, 1, 0, 0.0, True),
     ]
 
 

@@ -1,10 +1,15 @@
 """Do the stored layers agree with each other?"""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from tokentide.functions import events as event
 from tokentide.functions.exact import micros
+from tokentide.functions.sql import named, only_if
+from tokentide.layers.silver import COPY_ORDER, EVENT_KEY
 from tokentide.operators.tallies import daily_tallies
+from tokentide.plans.admission import DUPLICATE
 from tokentide.sources.day_table import Days
 from tokentide.sources.lake import Lake
 
@@ -13,7 +18,7 @@ _ROUNDING_MICROS_PER_ROW = 50
 
 # For each check: the expected figure, the actual one and how far apart they may be.
 _CHECKS = {
-    "rows": ("bronze_rows", "silver_rows + duplicates + rejects", "0L"),
+    "rows": ("arrived_rows", "silver_rows + rejects + passed_over", "0L"),
     "responses": ("silver_responses", "gold_responses", "0L"),
     "prompts": ("silver_prompts", "gold_prompts", "0L"),
     "feedback": ("silver_feedback", "gold_feedback", "0L"),
@@ -22,13 +27,16 @@ _CHECKS = {
 }
 
 
+class Unbalanced(RuntimeError):
+    """The layers of a store disagree."""
+
+
 def reconcile_layers(lake: Lake, days: Days = None) -> DataFrame:
-    """Per day, whether every Bronze row is accounted for and Gold's totals equal Silver's.
+    """Per day, whether every arrived row is accounted for and Gold's totals equal Silver's.
 
     Every figure is counted afresh from its stored layer, never taken from the run log, so a day
     that was lost or not rebuilt shows as unbalanced.
     """
-    ids = lake.bronze.read(days).groupBy("event_id", "event_date").count()
     silver_figures = {
         "silver_rows": "1",
         "silver_responses": event.IS_RESPONSE,
@@ -40,7 +48,7 @@ def reconcile_layers(lake: Lake, days: Days = None) -> DataFrame:
     model_figures = {"model_rows": "1", "gold_responses": "invocation_count", "gold_cost": micros("total_cost_usd")}
     tallies = daily_tallies(
         [
-            (ids, {"bronze_rows": "count", "duplicates": "count - 1"}),
+            (_arrivals(lake, days), {"arrived_rows": "copies", "passed_over": "copies - rejected - int(is_due)"}),
             (lake.rejects.read(days), {"rejects": "1"}),
             (lake.silver.read(days), silver_figures),
             (lake.gold["model_perf"].read(days), model_figures),
@@ -53,3 +61,35 @@ def reconcile_layers(lake: Lake, days: Days = None) -> DataFrame:
     return tallies.selectExpr(
         "event_date", f"stack({len(_CHECKS)}, {checks}) AS (check_name, expected, actual, tolerance)"
     ).selectExpr("* EXCEPT (tolerance)", "abs(CAST(expected AS DECIMAL(20)) - actual) <= tolerance AS balanced")
+
+
+def require_balance(lake: Lake, days: Days = None) -> None:
+    """Raise unless ``reconcile_layers`` finds every day balanced."""
+    faults = reconcile_layers(lake, days).where("NOT balanced").select("event_date", "check_name").collect()
+    if faults:
+        raise Unbalanced(", ".join(f"{check_name} on {day}" for day, check_name in sorted(faults)))
+
+
+def _arrivals(lake: Lake, days: Days) -> DataFrame:
+    """Per event: the ``copies`` that arrived, how many the rejects hold, and whether one ``is_due`` in Silver.
+
+    A Silver row without a ``source_file`` was imported, and counts as a delivery of its own.
+    """
+    copy = f"struct({', '.join(COPY_ORDER)}, user_id)"
+    marks = [
+        (lake.bronze.read(days), named(copies="1", copy=copy)),
+        (lake.silver.read(days).where("source_file IS NULL"), named(copies="1", copy=copy, delivery_no="0")),
+        (lake.additions.read(days), [*named(copies="1", copy=only_if(f"fate != '{DUPLICATE}'", copy)), "delivery_no"]),
+        (lake.rejects.read(days), [*named(copies="0"), "delivery_no"]),
+    ]
+    narrow = (rows.select(*EVENT_KEY, *columns) for rows, columns in marks)
+    deliveries = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrow)
+        .groupBy(*EVENT_KEY, "delivery_no")
+        .agg(*named(copies="sum(copies)", is_rejected="any(copies = 0)", first_copy="min(copy)"))
+        .where("copies > 0")
+        .selectExpr("*", "first_copy.user_id")
+        .join(lake.removed_users.read().selectExpr("user_id", "true AS is_removed"), "user_id", "left")
+    )
+    is_due = "any(first_copy IS NOT NULL AND NOT is_rejected AND is_removed IS NULL)"
+    return deliveries.groupBy(*EVENT_KEY).agg(*named(copies="sum(copies)", rejected="count_if(is_rejected)", is_due=is_due))

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,35 +13,56 @@ from tokentide.analytics import conversations, cost, feedback, latency, reliabil
 from tokentide.audits import delivery, producers
 from tokentide.audits.reconcile import reconcile_layers
 from tokentide.layers.bronze import screen_mixed_versions
-from tokentide.models.churn import score_churn
-from tokentide.models.dissatisfaction import score_dissatisfaction
-from tokentide.models.forecast import forecast_cost
-from tokentide.models.latency import score_latency
+from tokentide.models.churn import measure_churn, score_churn
+from tokentide.models.dissatisfaction import measure_dissatisfaction, score_dissatisfaction
+from tokentide.models.evaluation import publish
+from tokentide.models.forecast import forecast_cost, measure_forecast
+from tokentide.models.latency import measure_latency, score_latency
 from tokentide.models.segments import user_segments
 from tokentide.models.themes import comment_themes
 from tokentide.operators.calendar import day_rows
-from tokentide.plans.aggregate import aggregate
-from tokentide.plans.clean import clean, merge_delivery
+from tokentide.plans.aggregate import aggregate, refresh_gold
+from tokentide.plans.amend import backfill_schema
+from tokentide.plans.clean import clean
 from tokentide.plans.compact import LandingArchive, compact_landing
 from tokentide.plans.export import export_json
 from tokentide.plans.ingest import ingest
-from tokentide.plans.load import load
+from tokentide.plans.ledger import book_usage
+from tokentide.plans.load import load, rebuild_days
+from tokentide.plans.merge import merge_delivery
 from tokentide.plans.migrate import migrate
+from tokentide.plans.publish import publish_gold
 from tokentide.plans.refile import refile
+from tokentide.plans.removal import remove_users
 from tokentide.plans.replay import replay_quarantine
+from tokentide.plans.take_over import import_store
 from tokentide.reports import daily, events, loads, ranges
 from tokentide.runtime import build_session
+from tokentide.schema.amendments import Amendments
 from tokentide.schema.legacy import LEGACY_EVENTS
-from tokentide.schema.tables import BRONZE, MODEL_PRICES
+from tokentide.schema.tables import BRONZE, MODEL_PRICES, RATE_HISTORY, USERS
 from tokentide.sources.day_table import DaySource
 from tokentide.sources.extracts import Extract
-from tokentide.sources.lake import open_lake
+from tokentide.sources.lake import DAYS_PER_PASS, open_lake
+from tokentide.sources.run_log import new_run_id
 
 Result = DataFrame | list[date]
 Command = Callable[..., Result]
 
-JOBS = (load, ingest, clean, aggregate)
-UPKEEP = (merge_delivery, replay_quarantine, migrate, compact_landing, export_json, refile)
+JOBS = (load, ingest, clean, aggregate, publish_gold, book_usage)
+UPKEEP = (
+    merge_delivery,
+    replay_quarantine,
+    refresh_gold,
+    rebuild_days,
+    remove_users,
+    backfill_schema,
+    import_store,
+    migrate,
+    compact_landing,
+    export_json,
+    refile,
+)
 REPORTS = (
     daily.available_dates,
     daily.model_perf_day,
@@ -102,13 +124,27 @@ ANALYSES = (
 EXTRACT_ANALYSES = (cost.token_cost, reliability.model_version_comparison, conversations.resumed_conversations)
 MODELS = (user_segments, score_dissatisfaction, score_latency, score_churn, forecast_cost, comment_themes)
 
+# How each predictive model is judged on the days that it did not learn from.
+_MEASURES = {
+    score_dissatisfaction: measure_dissatisfaction,
+    score_latency: measure_latency,
+    score_churn: measure_churn,
+    forecast_cost: measure_forecast,
+}
+
 _LAYERS = ("landing", "bronze", "silver", "gold", "quarantine")
 
 # Parameters that take a whole layer, and the layer that each stands for.
 _LAYER_PARAMETERS = {"files": "landing", "bronze": "bronze", "events": "silver"}
 
 # Parameters that take a table from outside the store, given as a Parquet path, and its layout.
-_EXTRACT_PARAMETERS = {"delivery": BRONZE, "legacy": LEGACY_EVENTS, "prices": MODEL_PRICES}
+_EXTRACT_PARAMETERS = {
+    "delivery": BRONZE,
+    "legacy": LEGACY_EVENTS,
+    "prices": MODEL_PRICES,
+    "rates": RATE_HISTORY,
+    "users": USERS,
+}
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -116,6 +152,8 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "target_date": ("--date", {**_DATE, "help": "the one day to process (default: all)"}),
     "day": ("--date", {**_DATE, "help": "the day to show"}),
+    "days": ("--dates", {**_DATE, "nargs": "+", "help": "the days to process (default: all)"}),
+    "month": ("--month", {**_DATE, "help": "a day of the one month to book (default: all)"}),
     "first": ("--from", {**_DATE, "help": "the first day"}),
     "last": ("--to", {**_DATE, "help": "the last day"}),
     "cutoff": ("--cutoff", {**_DATE, "help": "the last day to learn from"}),
@@ -123,6 +161,15 @@ _OPTIONS = {
     "limit": ("--limit", {"type": int, "help": "how many rows to list"}),
     "event_type": ("--event-type", {"help": "list only this type"}),
     "path": ("--path", {"help": "the folder to write"}),
+    "old_silver_root": ("--old-silver-root", {"help": "the folder of <day>/events.parquet files"}),
+    "old_gold_root": ("--old-gold-root", {"help": "the folder of <day>/<table>.parquet files"}),
+    "change": (
+        "--change",
+        {
+            "type": lambda file: Amendments.from_json(Path(file).read_bytes()),
+            "help": "a JSON file with added_fields, other_names and added_values",
+        },
+    ),
     "run_id": ("--run-id", {"help": "the run's name; give a stopped load's to resume it"}),
     "screen": (
         "--mixed-versions",
@@ -140,6 +187,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result = _run(spark, options)
     if isinstance(result, list):
         result = day_rows(spark, result)
+    if measure := _MEASURES.get(options.command):
+        folder = options.results or f"{options.root}/models/{options.command.__name__}/{new_run_id()}"
+        published = publish(result, measure, folder)
+        print(f"Scores and held-out quality are in {folder}")
+        print(*(f"{name}: {value}" for name, value in published.quality.items()), sep="\n")
+        result = published.scores
     if options.output:
         result.write.format(options.format).save(options.output)
     else:
@@ -152,6 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--root", required=True, help="the store's folder")
     for layer in _LAYERS:
         shared.add_argument(f"--{layer}-root", help=f"default: ROOT/{layer}")
+    shared.add_argument("--bundles", action="store_true", help="also read each line of the landed .jsonl files")
+    shared.add_argument("--days-per-pass", type=int, default=DAYS_PER_PASS, help="how many days to load at a time")
     shared.add_argument("--output", help="write the whole result to this new folder instead of printing")
     shared.add_argument("--format", choices=["parquet", "json"], default="parquet", help="the format of --output")
     shared.add_argument("--show", type=int, default=100, help="how many rows to print")
@@ -164,6 +219,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(command.__name__, parents=[shared], help=summary, description=description)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
+        if command in _MEASURES:
+            subparser.add_argument("--results", help="a new folder for scores and quality (default: in ROOT/models)")
     return parser
 
 
@@ -182,7 +239,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Result:
-    lake = open_lake(spark, options.root, **{f"{layer}_root": getattr(options, f"{layer}_root") for layer in _LAYERS})
+    roots = {f"{layer}_root": getattr(options, f"{layer}_root") for layer in _LAYERS}
+    lake = open_lake(spark, options.root, bundles=options.bundles, days_per_pass=options.days_per_pass, **roots)
 
     def read_range(source: DaySource) -> DataFrame:
         return source.read([day for day in source.days() if options.first <= day <= options.last])

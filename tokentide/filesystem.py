@@ -1,6 +1,18 @@
 """The few file system calls that Spark's Python API lacks, on any storage that Hadoop can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Footer(NamedTuple):
+    """What a Parquet file says about itself."""
+
+    schema: str
+    rows: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -8,9 +20,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _as_sequence(spark: SparkSession, array):
-    """Wrap a JVM array, so that it can be used whole instead of with a call from Python per item."""
-    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """The paths are joined in the JVM, which saves a call from Python per item."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(filter(None, joined.split("\0")))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,9 +50,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return []
-    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
-    names = (child.rpartition("/")[2] for child in _as_sequence(spark, children).mkString("\0").split("\0"))
-    return sorted(name for name in names if name and not name.startswith((".", "_")))
+    names = (child.rpartition("/")[2] for child in _paths_of(spark, storage.listStatus(location)))
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards, sorted."""
+    storage, location = _locate(spark, pattern)
+    return _paths_of(spark, storage.globStatus(location))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -56,6 +75,18 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     storage.deleteOnExit(location)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that readers overlook. It is removed again, with whatever is still in it."""
+    path = f"{parent.rstrip('/')}/_draft-{uuid4().hex}"
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+    try:
+        yield path
+    finally:
+        storage.delete(location, True)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     storage, location = _locate(spark, source)
@@ -63,9 +94,44 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def listed_paths(scan: DataFrame) -> DataFrame:
-    """The URI of every file that Spark listed for a scan, as ``path``, empty files included."""
-    spark = scan.sparkSession
-    uris = _as_sequence(spark, scan._jdf.inputFiles())
-    paths = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(paths.toDF(), spark).toDF("path")
+def place_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` in one step, so that a reader sees either all of it or the file it replaces."""
+    (storage, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    storage.mkdirs(destination.getParent())
+    if not is_mounted(spark, target):
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(storage.getUri(), storage.getConf()).rename(location, destination, options)
+    elif not storage.getRawFileSystem().rename(location, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a file."""
+    storage, location = _locate(spark, path)
+    stream = storage.open(location)
+    try:
+        return stream.readAllBytes()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` the file at ``path``, in one step."""
+    with draft_folder(spark, path.rpartition("/")[0]) as draft:
+        getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").write(*_locate(spark, f"{draft}/file"), content)
+        place_file(spark, f"{draft}/file", path)
+
+
+def parquet_footer(spark: SparkSession, path: str) -> Footer:
+    """The footer of one Parquet file, read without starting a job."""
+    storage, location = _locate(spark, path)
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, storage.getConf())
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(storage.getConf()).build()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+    try:
+        return Footer(reader.getFileMetaData().getSchema().toString(), reader.getRecordCount())
+    finally:
+        reader.close()

@@ -7,8 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tokentide.functions.sql import choose, named, names_where, one_of, only_if
-from tokentide.operators.dedup import first_per_key
+from tokentide.functions.sql import choose, literal, named, names_where, one_of, only_if
 from tokentide.operators.strict_json import field_text, has_key, is_string, parse_strictly
 from tokentide.schema.events import ENVELOPE_KEYS, FIELD_TYPES
 from tokentide.schema.legacy import VERSION_1_KEYS, VERSION_2_KEYS
@@ -22,9 +21,9 @@ IS_REFUSED = "quarantine_reason IS NOT NULL"
 # Ways to mend a refused file, least invasive first: as it is, with the closing brace that a cut
 # upload lost, and without whatever follows the last brace.
 _REPAIRS = {
-    "none": "original_content",
-    "closed": "concat(original_content, '}')",
-    "trimmed": "regexp_extract(original_content, '(?s)^.*[}]', 0)",
+    "none": "refused.original_content",
+    "closed": "concat(refused.original_content, '}')",
+    "trimmed": "regexp_extract(refused.original_content, '(?s)^.*[}]', 0)",
 }
 
 
@@ -40,7 +39,8 @@ def parse_events(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{only_if('fields IS NOT NULL', _missing_envelope(VERSION_2_KEYS))} AS missing_keys")
         .selectExpr(
             "* EXCEPT (is_json)",
-            """CASE WHEN NOT is_json THEN 'malformed_json'
+            """CASE WHEN NOT is_json AND NOT is_valid_utf8(file_content) THEN 'invalid_utf8'
+                    WHEN NOT is_json THEN 'malformed_json'
                     WHEN fields IS NULL THEN 'not_an_object'
                     WHEN missing_keys IS NOT NULL THEN 'missing_keys' END AS quarantine_reason""",
         )
@@ -89,26 +89,20 @@ def screen_mixed_versions(files: DataFrame) -> DataFrame:
 def mend_files(quarantined: DataFrame) -> DataFrame:
     """Add to each quarantined file the first ``repair`` that makes it an event, and that event.
 
-    ``repair`` and the event's fields are null if none does.
+    ``repair`` and the event's fields are null if none does. Each repair is tried only where those before it failed.
     """
-    attempts = ", ".join(
-        f"struct({rank} AS repair_no, '{repair}' AS repair, {text} AS file_content)"
-        for rank, (repair, text) in enumerate(_REPAIRS.items())
-    )
-    screened = screen_files(
-        quarantined.selectExpr(
-            "event_date",
-            "original_filename AS source_file",
-            "struct(* EXCEPT (event_date)) AS refused",
-            f"inline(array({attempts}))",
-        )
-    )
-    best = first_per_key(screened.drop("file_content"), ["source_file", "event_date"], [IS_REFUSED, "repair_no"])
-    return best.selectExpr(
-        "* EXCEPT (refused, repair, repair_no, quarantine_reason, missing_keys)",
-        f"{only_if(IS_ACCEPTED, 'repair')} AS repair",
-        "refused.*",
+    files = quarantined.selectExpr(
+        "event_date",
+        "original_filename AS source_file",
+        "struct(* EXCEPT (event_date)) AS refused",
+        "string(NULL) AS repair",
     )
+    for repair, text in _REPAIRS.items():
+        tried = parse_events(files.select("*", *named(file_content=only_if("repair IS NULL", text))))
+        first_to_work = f"coalesce(repair, {only_if(IS_ACCEPTED, literal(repair))})"
+        files = tried.select("event_date", "source_file", "refused", *named(repair=first_to_work))
+    screened = screen_files(files.select("*", *named(file_content=choose("repair", _REPAIRS))))
+    return screened.selectExpr("* EXCEPT (refused, file_content, quarantine_reason, missing_keys)", "refused.*")
 
 
 def count_screening(screened: DataFrame) -> DataFrame:
@@ -153,3 +147,4 @@ def _bronze_columns(**structs: KeyMap) -> Iterator[str]:
     for name in FIELD_TYPES:
         sources = ", ".join(f"{struct}.{key}" for struct, version in structs.items() for key in version[name])
         yield f"coalesce({sources}) AS {'payload_event_date' if name == 'event_date' else name}"
+    yield "bigint(octet_length(file_content)) AS file_bytes"

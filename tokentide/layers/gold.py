@@ -148,18 +148,27 @@ def feedback_categories(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GoldTable:
-    """How a table is built, and the column whose daily sum is recorded to vouch for it."""
+    """How a table is built, and the column whose daily sum is recorded to vouch for it.
+
+    A dashboard lists a day's rows by ``measure``, largest first, and ties by their ``labels``.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     control_column: str
-    has_row_every_day: bool = False
+    measure: str
+    labels: tuple[str, ...]
+
+    @property
+    def has_row_every_day(self) -> bool:
+        """Whether the day is all that tells rows apart."""
+        return not self.labels
 
 
 GOLD_TABLES = {
-    "user_activity": GoldTable(user_activity, "session_count"),
-    "model_perf": GoldTable(model_perf, "invocation_count"),
-    "conversation_stats": GoldTable(conversation_stats, "total_conversations_started", has_row_every_day=True),
-    "prompt_analytics": GoldTable(prompt_analytics, "submission_count"),
-    "feedback_summary": GoldTable(feedback_summary, "count"),
-    "feedback_categories": GoldTable(feedback_categories, "count"),
+    "user_activity": GoldTable(user_activity, "session_count", "total_cost_usd", ("user_id",)),
+    "model_perf": GoldTable(model_perf, "invocation_count", "invocation_count", ("model_name", "model_provider")),
+    "conversation_stats": GoldTable(conversation_stats, *["total_conversations_started"] * 2, ()),
+    "prompt_analytics": GoldTable(prompt_analytics, "submission_count", "submission_count", ("prompt_category",)),
+    "feedback_summary": GoldTable(feedback_summary, "count", "count", ("feedback_type",)),
+    "feedback_categories": GoldTable(feedback_categories, "count", "count", ("feedback_category",)),
 }

@@ -1,14 +1,17 @@
 """From Bronze to Silver: one copy of each event per day, typed and valid."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tokentide.functions.sql import named, names_where, one_of
+from tokentide.functions.sql import literal, named, names_where, one_of
 from tokentide.functions.text_forms import convert
 from tokentide.operators.dedup import first_per_key
 from tokentide.schema import events
-from tokentide.schema.events import ENUMS, FIELD_TYPES, types_requiring
-from tokentide.schema.tables import SILVER
+from tokentide.schema.amendments import UNAMENDED, Amendments
+from tokentide.schema.events import FIELD_TYPES, types_requiring
 
+EVENT_KEY = ["event_id", "event_date"]
+COPY_ORDER = ["event_type", "source_file"]
 IS_VALID = "reject_reason IS NULL"
 
 _COUNTED_AS = {
@@ -21,33 +24,40 @@ _COUNTED_AS = {
 }
 
 
-def check_events(bronze: DataFrame) -> DataFrame:
+def check_events(bronze: DataFrame, amendments: Amendments = UNAMENDED) -> DataFrame:
     """The first copy of each event within its day, with the fields at fault and a ``reject_reason``.
 
     Copies are dropped whether or not the first is valid: which copy counts must not depend on the
     rules in force, or a change of rules would silently swap an event's values.
     """
-    unlisted = {name: f"NOT {one_of(name, values)}" for name, values in ENUMS.items()}
+    return first_per_key(with_faults(bronze, amendments), EVENT_KEY, COPY_ORDER)
+
+
+def with_faults(bronze: DataFrame, amendments: Amendments = UNAMENDED) -> DataFrame:
+    """Every row as the amended model reads it, with the fields at fault and a ``reject_reason``.
+
+    The reason leaves through ``inline`` because filters cannot be pushed below it. A filter on it would
+    otherwise repeat all the checks, and the optimizer would spend minutes deriving constraints from them.
+    """
+    unlisted = {name: f"NOT {one_of(name, values)}" for name, values in amendments.enums.items()}
     missing = {
         name: f"{one_of('event_type', types_requiring(name))} AND {convert(name, kind)} IS NULL"
         for name, kind in FIELD_TYPES.items()
         if types_requiring(name)
     }
-    faults = bronze.selectExpr(
+    faults = _with_amended_fields(bronze, amendments).selectExpr(
         "*",
         f"{names_where(unlisted)} AS invalid_enums",
         f"{names_where({'event_type': 'event_type IS NULL', **missing})} AS missing_fields",
     )
-    return first_per_key(faults, ["event_id", "event_date"], ["event_type", "source_file"]).selectExpr(
-        "*",
-        """CASE WHEN invalid_enums IS NOT NULL THEN 'invalid_enum'
-                WHEN missing_fields IS NOT NULL THEN 'missing_required' END AS reject_reason""",
-    )
+    reason = """CASE WHEN invalid_enums IS NOT NULL THEN 'invalid_enum'
+                     WHEN missing_fields IS NOT NULL THEN 'missing_required' END"""
+    return faults.selectExpr("*", f"inline(array(struct({reason} AS reject_reason)))")
 
 
-def typed_events(bronze: DataFrame) -> DataFrame:
-    """Bronze rows in Silver's layout; text that is not in a field's form becomes null."""
-    return bronze.selectExpr(*(f"{convert(name, kind)} AS {name}" for name, kind in SILVER.items()))
+def typed_events(checked: DataFrame, amendments: Amendments = UNAMENDED) -> DataFrame:
+    """Rows of text in Silver's layout; text that is not in a field's form becomes null."""
+    return checked.selectExpr(*(f"{convert(name, kind)} AS {name}" for name, kind in amendments.silver_layout.items()))
 
 
 def valid_events(checked: DataFrame) -> DataFrame:
@@ -73,3 +83,15 @@ def count_fates(bronze: DataFrame, checked: DataFrame) -> DataFrame:
     return rows_in.join(first_copies, "event_date").selectExpr(
         "event_date", "rows_in", "rows_in - first_copies AS duplicates_dropped", *verdicts
     )
+
+
+def _with_amended_fields(bronze: DataFrame, amendments: Amendments) -> DataFrame:
+    """Take added fields, and fields sent under another name, from what Bronze kept of unknown keys."""
+    keys_of = {name: [name] for name in amendments.added_fields}
+    for key, name in amendments.other_names.items():
+        keys_of.setdefault(name, []).append(key)
+    columns = {}
+    for name, keys in keys_of.items():
+        extras = (f"from_json(extra_fields, 'map<string, string>')[{literal(key)}]" for key in keys)
+        columns[name] = F.expr(f"coalesce({name if name in FIELD_TYPES else 'NULL'}, {', '.join(extras)})")
+    return bronze.withColumns(columns) if columns else bronze

@@ -1,6 +1,7 @@
 """Train each model on a folder of extracts and return its scores.
 
-Predictions are stored in scratch space beside their quality on the held-out days, which is also logged.
+Predictions and their quality on the held-out days are stored as ``scores`` and ``quality`` under the new
+folder ``results``, or else in scratch space. The quality is also logged.
 """
 
 from datetime import date
@@ -27,27 +28,36 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.user_segments(read_silver(spark, data_dir))
 
 
-def dissatisfaction_model(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def dissatisfaction_model(
+    spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM, results: str | None = None
+) -> DataFrame:
     """The chance that each new response displeases its user."""
     scores = score_dissatisfaction(read_silver(spark, data_dir), holdout_from)
-    return publish(scores, measure_dissatisfaction, scratch_folder(spark)).scores
+    return publish(scores, measure_dissatisfaction, results or scratch_folder(spark)).scores
 
 
-def latency_model(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def latency_model(
+    spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM, results: str | None = None
+) -> DataFrame:
     """The latency to expect of each new response, beside the actual one."""
     scores = score_latency(read_silver(spark, data_dir), holdout_from)
-    return publish(scores, measure_latency, scratch_folder(spark)).scores.drop("baseline_latency_ms")
+    return publish(scores, measure_latency, results or scratch_folder(spark)).scores.drop("baseline_latency_ms")
 
 
-def churn_model(spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF) -> DataFrame:
+def churn_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF, results: str | None = None
+) -> DataFrame:
     """The chance that each recently active user stays away for the next two weeks."""
-    return publish(score_churn(read_silver(spark, data_dir), cutoff), measure_churn, scratch_folder(spark)).scores
+    scores = score_churn(read_silver(spark, data_dir), cutoff)
+    return publish(scores, measure_churn, results or scratch_folder(spark)).scores
 
 
-def cost_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+def cost_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, results: str | None = None
+) -> DataFrame:
     """Next week's daily cost per model, beside what was spent."""
     forecast = forecast_cost(read_silver(spark, data_dir), cutoff)
-    return publish(forecast, measure_forecast, scratch_folder(spark)).scores.drop("baseline_cost_usd")
+    return publish(forecast, measure_forecast, results or scratch_folder(spark)).scores.drop("baseline_cost_usd")
 
 
 def feedback_comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Lists and tables of calendar days."""
 
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,16 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def days_named(names: Iterable[str]) -> list[date]:
+    """The days that are spelled ``YYYY-MM-DD`` among the names."""
+    days = []
+    for name in names:
+        with suppress(ValueError):
+            if (day := date.fromisoformat(name)).isoformat() == name:
+                days.append(day)
+    return days
+
+
 def days_in(rows: DataFrame) -> list[date]:
     """The folder days that occur in ``rows``, ascending."""
     return sorted(row.event_date for row in rows.select("event_date").distinct().collect())

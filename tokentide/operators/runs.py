@@ -10,11 +10,11 @@ from tokentide.functions.utc import MICROS_PER_SECOND, micros_between
 def number_runs(pieces: DataFrame, keys: Sequence[str], start: str, end: str, max_gap_seconds: int) -> DataFrame:
     """Add ``run_no``, which pieces of one key share while no longer gap parts them.
 
-    The pieces of a key must not overlap. Callers first aggregate events into one piece per
-    clock period, so a key has no more pieces than the calendar has periods, however busy it is.
+    Pieces may overlap. Callers first aggregate events into one piece per clock period, so a key
+    has no more pieces than the calendar has periods, however busy it is.
     """
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {start}"
-    gap = micros_between(f"lag({end}) OVER ({in_order})", start)
+    gap = micros_between(f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", start)
     return (
         pieces.selectExpr("*", f"{gap} > {max_gap_seconds * MICROS_PER_SECOND} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run_no")

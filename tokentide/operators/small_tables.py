@@ -11,4 +11,6 @@ from tokentide.schema.tables import Layout, ddl
 def table_of(spark: SparkSession, layout: Layout, rows: Sequence[Sequence[Value]] = ()) -> DataFrame:
     """The given rows, or none, as part of the plan itself, so that no Python worker has to supply them."""
     structs = ", ".join(f"struct({literals(row)})" for row in rows)
-    return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<STRUCT<{ddl(layout)}>>))")
+    # Told that a table is empty, the optimizer drops joins and unions with it.
+    limit = "" if rows else "LIMIT 0"
+    return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<STRUCT<{ddl(layout)}>>)) {limit}")

@@ -7,15 +7,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tokentide.functions.exact import total
-from tokentide.functions.sql import literal, literals, named
+from tokentide.functions.sql import literal, literals, named, one_of, only_if
 from tokentide.layers.gold import GOLD_TABLES
-from tokentide.operators.calendar import day_rows
+from tokentide.operators.calendar import day_rows, days_in
 from tokentide.runtime import run_together
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
 STAGE = "aggregate"
 
+# Jobs that change Silver in place record these counters before they do.
+_CHANGES = ("added_rows", "removed_rows", "recovered_rows")
+
 
 def aggregate(lake: Lake, target_date: date | None = None, run_id: str | None = None) -> DataFrame:
     """Replace Gold for one Silver day, or for all, and return the run's record."""
@@ -28,7 +31,19 @@ def aggregate_days(lake: Lake, days: Sequence[date], run: StageRun) -> DataFrame
     if not days:
         return lake.runs.stage_record(run.run_id, run.stage)
     write_gold(lake, days)
-    return lake.runs.record(run, _count_stored(lake, days))
+    return lake.runs.record(run, count_stored(lake, days))
+
+
+def refresh_gold(lake: Lake) -> list[date]:
+    """Aggregate again the days that merges, replays, removals or backfills have changed since, and return them."""
+    times = named(
+        changed_at=f"max({only_if(one_of('metric', _CHANGES), 'started_at')})",
+        built_at=f"max({only_if(one_of('stage', [STAGE]), 'started_at')})",
+    )
+    history = lake.runs.history().groupBy("event_date").agg(*times)
+    days = lake.silver.days(days_in(history.where("changed_at >= coalesce(built_at, changed_at)")))
+    aggregate_days(lake, days, StageRun(STAGE, new_run_id()))
+    return days
 
 
 def write_gold(lake: Lake, days: Sequence[date], table_names: Iterable[str] = GOLD_TABLES) -> None:
@@ -50,7 +65,9 @@ def gold_counts(record: DataFrame) -> DataFrame:
     return record.withColumnRenamed("label", "table_name").groupBy("event_date", "table_name").agg(*named(**figures))
 
 
-def _count_stored(lake: Lake, days: Sequence[date]) -> DataFrame:
+def count_stored(lake: Lake, days: Sequence[date]) -> DataFrame:
+    """The counters ``row_count`` and ``control_total`` of each Gold table on each of the days."""
+
     def stored_rows(name: str) -> DataFrame:
         control = GOLD_TABLES[name].control_column
         return lake.gold[name].read(days).selectExpr("event_date", literal(name), "1", control)

@@ -1,14 +1,16 @@
-"""Cleaning: Bronze rows go to Silver or to the rejects, or are dropped as copies."""
+"""Cleaning: arrived rows go to Silver or to the rejects, or are dropped as copies."""
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from tokentide.functions.sql import one_of
-from tokentide.layers.silver import check_events, count_fates, rejected_events, valid_events
-from tokentide.operators.calendar import days_in
+from tokentide.layers.silver import count_fates, rejected_events
+from tokentide.plans.admission import admit_additions, admitted_events, checked_arrivals
 from tokentide.runtime import cached, checkpoint, run_together
+from tokentide.sources.day_table import Days
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
@@ -18,47 +20,33 @@ STAGE = "clean"
 def clean(lake: Lake, target_date: date | None = None, run_id: str | None = None) -> DataFrame:
     """Replace Silver and its rejects for one Bronze day, or for all, and return the run's record."""
     run = StageRun(STAGE, run_id or new_run_id(), target_date)
-    return clean_days(lake, lake.bronze.days(run.target_days), run)
+    clean_days(lake, run.target_days, run)
+    return lake.runs.stage_record(run.run_id, STAGE)
 
 
-def clean_days(lake: Lake, days: Sequence[date], run: StageRun) -> DataFrame:
-    """Replace the given days of Silver. A day on which no row survives is stored as empty."""
-    if not days:
-        return lake.runs.stage_record(run.run_id, run.stage)
-    bronze = lake.bronze.read(days)
-    with cached(check_events(bronze)) as checked:
-        *_, fates = run_together(
-            lake.spark,
-            [
-                lambda: lake.silver.replace(valid_events(checked), days, record_empty_days=True),
-                lambda: lake.rejects.replace(rejected_events(checked), days),
-                lambda: checkpoint(count_fates(bronze, checked)),
-            ],
-        )
-    counters = fates.unpivot("event_date", None, "metric", "metric_value")
-    return lake.runs.record(run, counters.selectExpr("*", "'all' AS label"))
+def clean_days(lake: Lake, days: Days, run: StageRun) -> list[date]:
+    """Clean those of the days on which anything has arrived, record the fates of Bronze's rows and return the days.
 
-
-def merge_delivery(lake: Lake, delivery: DataFrame) -> list[date]:
-    """Add a delivery of Bronze rows to Silver without rebuilding it, and return the days it covers.
-
-    The first arrival wins: an event that its day already holds is left as it is, so stored files
-    are never rewritten and a repeated or restarted merge adds nothing twice.
+    A day with Bronze rows is replaced whole, and stored as empty if no row survives. Any other day may
+    hold imported events that nothing could rebuild, so it only gains the additions that it lacks.
     """
-    days = days_in(delivery)
-    keep_in_bronze(lake, delivery, days)
-    with cached(check_events(delivery)) as checked:
-        run_together(
-            lake.spark,
-            [
-                lambda: lake.silver.append_missing(valid_events(checked), "event_id", days),
-                lambda: lake.rejects.append_missing(rejected_events(checked), "source_file", days),
-            ],
-        )
-    return days
-
-
-def keep_in_bronze(lake: Lake, rows: DataFrame, days: Sequence[date]) -> None:
-    """Add rows that bypass ingestion to the days that Bronze holds, so that rebuilding those keeps them."""
-    if held := lake.bronze.days(days):
-        lake.bronze.append_missing(rows.where(one_of("event_date", held)), "source_file", held)
+    lake = lake.current()
+
+    def replace(group: Sequence[date]) -> DataFrame:
+        with cached(checked_arrivals(lake, group)) as checked:
+            *_, fates = run_together(
+                lake.spark,
+                [
+                    lambda: lake.silver.replace(admitted_events(lake, checked, group), group, record_empty_days=True),
+                    lambda: lake.rejects.replace(rejected_events(checked), group),
+                    lambda: checkpoint(count_fates(lake.bronze.read(group), checked.where("delivery_no IS NULL"))),
+                ],
+            )
+        return fates.unpivot("event_date", None, "metric", "metric_value").selectExpr("*", "'all' AS label")
+
+    held = lake.bronze.days(days)
+    only_added_to = sorted(set(lake.additions.days(days)) - set(held))
+    admit_additions(lake, only_added_to)
+    if held:
+        lake.runs.record(run, reduce(DataFrame.union, map(replace, batched(held, lake.days_per_pass))))
+    return sorted(held + only_added_to)

@@ -1,7 +1,9 @@
 """Ingestion: landed files go to Bronze or to the quarantine."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -27,16 +29,20 @@ def ingest(
     days = lake.landing.days(run.target_days)
     if not days:
         return lake.runs.stage_record(run.run_id, STAGE)
-    with cached(triage(lake.landing.read(days), screen)) as files:
-        *_, counters = run_together(
-            lake.spark,
-            [
-                lambda: lake.bronze.replace(files.where(IS_ACCEPTED), days),
-                lambda: lake.quarantine.replace(refusals(files, run.started_at), days),
-                lambda: checkpoint(count_screening(files)),
-            ],
-        )
-    return lake.runs.record(run, counters)
+
+    def replace(group: Sequence[date]) -> DataFrame:
+        with cached(triage(lake.landing.read(group), screen)) as files:
+            *_, counters = run_together(
+                lake.spark,
+                [
+                    lambda: lake.bronze.replace(files.where(IS_ACCEPTED), group),
+                    lambda: lake.quarantine.replace(refusals(files, run.started_at), group),
+                    lambda: checkpoint(count_screening(files)),
+                ],
+            )
+        return counters
+
+    return lake.runs.record(run, reduce(DataFrame.union, map(replace, batched(days, lake.days_per_pass))))
 
 
 def triage(files: DataFrame, screen: Screen = screen_files) -> DataFrame:
@@ -51,7 +57,8 @@ def refusals(triaged: DataFrame, refused_at: datetime) -> DataFrame:
     return triaged.where(IS_REFUSED).selectExpr(
         "event_date",
         "source_file AS original_filename",
-        "original_content",
+        "IF(is_valid_utf8(original_content), original_content, NULL) AS original_content",
+        "IF(is_valid_utf8(original_content), NULL, binary(original_content)) AS original_bytes",
         "quarantine_reason",
         "missing_keys",
         f"{literal(refused_at)} AS quarantine_timestamp",

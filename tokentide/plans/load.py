@@ -1,11 +1,15 @@
 """The whole load, from landed files to Gold, and rebuilding chosen days of it."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tokentide.layers.bronze import screen_files
+from tokentide.operators.small_tables import table_of
 from tokentide.plans import aggregate, clean, ingest
+from tokentide.runtime import run_together
 from tokentide.sources.day_table import Days
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
@@ -20,9 +24,14 @@ def load(
     can therefore simply be started again; given the same ``run_id`` it skips what it had finished.
     """
     run_id = run_id or new_run_id()
+
+    def clean_afresh() -> None:
+        _vacate(lake, lake.bronze.vacated_days(None if target_date is None else [target_date]))
+        clean.clean(lake, target_date, run_id)
+
     stages = {
         ingest.STAGE: lambda: ingest.ingest(lake, target_date, run_id, screen),
-        clean.STAGE: lambda: clean.clean(lake, target_date, run_id),
+        clean.STAGE: clean_afresh,
         aggregate.STAGE: lambda: aggregate.aggregate(lake, target_date, run_id),
     }
     for stage, run_stage in stages.items():
@@ -32,11 +41,18 @@ def load(
 
 
 def rebuild_days(lake: Lake, days: Days = None) -> list[date]:
-    """Replace chosen days of Silver and Gold, or all, from Bronze, and return those that were replaced.
+    """Rebuild chosen days of Silver and Gold, or all, from Bronze and the additions, and return them.
 
-    A day that Bronze does not hold stays as it is, and no other day is read or written.
+    A day without Bronze rows keeps all that it holds, and no other day is read or written.
     """
-    run_id, held = new_run_id(), lake.bronze.days(days)
-    clean.clean_days(lake, held, StageRun(clean.STAGE, run_id))
-    aggregate.aggregate_days(lake, held, StageRun(aggregate.STAGE, run_id))
-    return held
+    run_id = new_run_id()
+    rebuilt = lake.silver.days(clean.clean_days(lake, days, StageRun(clean.STAGE, run_id)))
+    aggregate.aggregate_days(lake, rebuilt, StageRun(aggregate.STAGE, run_id))
+    return rebuilt
+
+
+def _vacate(lake: Lake, days: Sequence[date]) -> None:
+    """Take back what was made of days that have lost all their Bronze rows, as if they had never had any."""
+    if days:
+        tables = [lake.silver, lake.rejects, *lake.gold.values()]
+        run_together(lake.spark, [partial(table.replace, table_of(lake.spark, table.layout), days) for table in tables])

@@ -1,42 +1,66 @@
 """Run each batch job on a folder of extracts, in a scratch store, and return what it stored."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentide.audits.reconcile import require_balance
 from tokentide.functions.sql import one_of
 from tokentide.layers.bronze import screen_mixed_versions
-from tokentide.layers.silver import check_events, rejected_events
+from tokentide.layers.silver import rejected_events
+from tokentide.plans.admission import checked_arrivals
 from tokentide.plans.aggregate import aggregate, gold_counts, write_gold
-from tokentide.plans.clean import clean, merge_delivery
+from tokentide.plans.amend import backfill_schema
+from tokentide.plans.clean import clean
 from tokentide.plans.compact import LandingArchive, compact_landing
 from tokentide.plans.export import export_json
 from tokentide.plans.ingest import ingest, refusals, triage
 from tokentide.plans.load import load, rebuild_days
+from tokentide.plans.merge import merge_delivery, with_origin
 from tokentide.plans.migrate import migrate
+from tokentide.plans.publish import publish_gold, published_rows
 from tokentide.plans.refile import refile
 from tokentide.plans.replay import replay_quarantine
 from tokentide.reports import loads
 from tokentide.runtime import run_together, scratch_folder
+from tokentide.schema.amendments import Amendments
+from tokentide.schema.tables import BRONZE_EVENTS
 from tokentide.sources.extracts import extract, read_extract, read_silver
 from tokentide.sources.lake import scratch_lake
 
 CORRECTED_DAYS = (date(2026, 3, 14), date(2026, 3, 22), date(2026, 4, 8))
+CLIENT_RELEASE = Amendments(
+    added_fields={"client_build": "bigint"},
+    other_names={"userId": "user_id"},
+    added_values={"subscription_tier": ["pro_beta", "trial_beta"]},
+)
+
+# Enough of an event to tell differing copies apart.
+_TELLING_FIELDS = (
+    "event_type",
+    "event_timestamp",
+    "user_id",
+    "subscription_tier",
+    "prompt_char_count",
+    "total_latency_ms",
+    "estimated_cost_usd",
+)
 
 
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed files and return Bronze: one row of text per file that arrived intact."""
     lake = scratch_lake(spark, data_dir, landing="landing_files")
     ingest(lake)
-    return lake.bronze.read().drop("extra_fields")
+    return lake.bronze.read().select(*BRONZE_EVENTS)
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed files that ingestion refuses, with their content and the reason."""
     lake = scratch_lake(spark, data_dir, landing="landing_files")
     lake.quarantine.replace(refusals(triage(lake.landing.read()), datetime.now(UTC)), lake.landing.days())
-    return lake.quarantine.read().drop("quarantine_timestamp")
+    return lake.quarantine.read().drop("quarantine_timestamp", "original_bytes")
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +90,8 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Bronze rows that fail validation and return the fields at fault in each."""
     lake = scratch_lake(spark, data_dir, bronze="bronze_events")
-    lake.rejects.replace(rejected_events(check_events(lake.bronze.read())), lake.bronze.days())
+    days = lake.bronze.days()
+    lake.rejects.replace(rejected_events(checked_arrivals(lake, days)), days)
     return lake.rejects.read().select(
         "event_date", "source_file", "event_id", "event_type", "reject_reason", "invalid_enums", "missing_fields"
     )
@@ -80,18 +105,8 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark, data_dir)
     lake.silver.replace(read_silver(spark, data_dir))
     merge_delivery(lake, read_extract(spark, data_dir, "bronze_events"))
-    return lake.silver.read().selectExpr(
-        "event_date",
-        "event_id",
-        "IF(source_file IS NULL, 'stored', 'added') AS origin",
-        "event_type",
-        "event_timestamp",
-        "user_id",
-        "subscription_tier",
-        "prompt_char_count",
-        "total_latency_ms",
-        "estimated_cost_usd",
-    )
+    origin = "IF(source_file IS NULL, 'stored', 'added') AS origin"
+    return lake.silver.read().selectExpr("event_date", "event_id", origin, *_TELLING_FIELDS)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +144,40 @@ def single_day_rerun(spark: SparkSession, data_dir: str, days: Collection[date]
     )
 
 
+def store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, replay, merge and load again; then rebuild Silver and Gold in empty roots and return the new Silver."""
+    lake = scratch_lake(spark, data_dir, landing="landing_files")
+    load(lake)
+    replay_quarantine(lake)
+    merge_delivery(lake, read_extract(spark, data_dir, "bronze_events"))
+    load(lake)
+
+    empty = scratch_lake(spark, data_dir)
+    rebuilt = replace(lake, landing=empty.landing, silver=empty.silver, gold=empty.gold)
+    rebuild_days(rebuilt)
+    require_balance(rebuilt)
+    return with_origin(rebuilt).select("event_date", "event_id", "origin", *_TELLING_FIELDS)
+
+
+def schema_backfill(spark: SparkSession, data_dir: str, change: Amendments = CLIENT_RELEASE) -> DataFrame:
+    """Load the landed files, roll a change of the event model through the store and return the new Silver."""
+    lake = scratch_lake(spark, data_dir, landing="landing_files")
+    load(lake)
+    file = ["event_date", "source_file"]
+    recovered = backfill_schema(lake, change).selectExpr(*file, "true AS recovered")
+    events = lake.current().silver.read().join(recovered, file, "left").fillna(False, ["recovered"])
+    shown = ("event_id", "event_type", "event_timestamp", "user_id", "subscription_tier", *change.added_fields)
+    return events.select(*file, *shown, "recovered")
+
+
+def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Gold, publish it as a file per day and table, and return each row's place in its file."""
+    lake, path = scratch_lake(spark, data_dir, silver="silver_events"), scratch_folder(spark)
+    write_gold(lake, lake.silver.days())
+    publish_gold(lake, path)
+    return published_rows(spark, path)
+
+
 def legacy_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the version 1 archive and return the stored version 2 events."""
     legacy, prices = read_extract(spark, data_dir, "legacy_events"), read_extract(spark, data_dir, "model_prices")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tokentide import filesystem
 from tokentide.functions.utc import day_of
-from tokentide.schema.tables import SILVER
+from tokentide.schema.tables import SILVER, ddl
 from tokentide.sources.day_table import DayTable
 
 REFILED = {**SILVER, "folder_date": "date", "days_moved": "int"}
@@ -25,10 +26,11 @@ def with_derived_date(events: DataFrame) -> DataFrame:
 def refile(events: DataFrame, path: str) -> DataFrame:
     """Write ``events`` by the day they happened to a new table at ``path``, and return it.
 
-    A refiled day draws on many folder days, so it cannot be replaced from just some of them.
+    A refiled day draws on many folder days, so it cannot be replaced from just some of them. An unset
+    clock can name a year that Python's dates lack, so only Spark reads the folder names.
     """
-    table = DayTable(events.sparkSession, path, REFILED, sort_by=["event_timestamp"])
-    if table.days():
+    spark = events.sparkSession
+    if filesystem.child_names(spark, path):
         raise FileExistsError(f"{path} already holds a table.")
-    table.replace(with_derived_date(events))
-    return table.read()
+    DayTable(spark, path, REFILED, sort_by=["event_timestamp"]).append(with_derived_date(events))
+    return spark.read.schema(ddl(REFILED)).parquet(path).select(*REFILED)

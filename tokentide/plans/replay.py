@@ -5,45 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tokentide.layers.bronze import mend_files
-from tokentide.layers.silver import IS_VALID, check_events, typed_events
-from tokentide.operators.joins import join_null_safe
-from tokentide.plans.clean import keep_in_bronze
-from tokentide.runtime import checkpoint
+from tokentide.plans.admission import ADDED, INVALID
+from tokentide.plans.merge import take_delivery
+from tokentide.runtime import stored
 from tokentide.sources.lake import Lake
+from tokentide.sources.run_log import StageRun, new_run_id
+
+RESTORED, UNREPAIRABLE = "restored", "unrepairable"
 
 
 def replay_quarantine(lake: Lake, target_date: date | None = None) -> DataFrame:
     """Replay one day of the quarantine, or all of it, and return what became of each file.
 
-    Restored events are added to Silver first and the quarantine shrinks to the unrepairable and
-    invalid files last, so a replay that stops part of the way loses nothing and can be repeated.
-    Gold is brought up to date by aggregating the days again.
+    The mended events are merged first and the quarantine shrinks to the unrepairable and invalid files
+    last, so a replay that stops part of the way loses nothing and can be repeated. ``refresh_gold``
+    then catches up.
     """
-    days = lake.quarantine.days(None if target_date is None else [target_date])
-    mended = checkpoint(mend_files(lake.quarantine.read(days)))
-    # The outcomes are fixed before Silver changes, since they depend on what it holds.
-    files = checkpoint(decide_outcomes(mended, lake.silver.read(days)))
-
-    restored = files.where("outcome = 'restored'")
+    run = StageRun("replay", new_run_id(), target_date)
+    days = lake.quarantine.days(run.target_days)
+    mended = stored(mend_files(lake.quarantine.read(days)))
+    judged = take_delivery(lake, mended.where("repair IS NOT NULL"), RESTORED, run)
+    files = judged.unionByName(mended.where("repair IS NULL").selectExpr("*", f"'{UNREPAIRABLE}' AS fate"))
     if days:
-        keep_in_bronze(lake, restored, days)
-        lake.silver.append(typed_events(restored))
-        lake.quarantine.replace(files.where("outcome IN ('unrepairable', 'invalid')"), days)
-    return files.selectExpr(
-        "event_date", "original_filename", "repair", "IF(repair IS NULL, NULL, event_id) AS event_id", "outcome"
-    )
-
-
-def decide_outcomes(mended: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of putting each mended file through Silver's checks."""
-    keys = ["event_id", "event_date"]
-    checked = check_events(mended.where("repair IS NOT NULL"))
-    first_copies = join_null_safe(checked, silver.selectExpr(*keys, "true AS is_stored"), keys, "left")
-    verdicts = first_copies.selectExpr(
-        "source_file",
-        "event_date",
-        f"CASE WHEN NOT {IS_VALID} THEN 'invalid' WHEN is_stored THEN 'already_present' ELSE 'restored' END AS verdict",
-    )
-    return mended.join(verdicts, ["source_file", "event_date"], "left").selectExpr(
-        "* EXCEPT (verdict)", "IF(repair IS NULL, 'unrepairable', coalesce(verdict, 'duplicate')) AS outcome"
-    )
+        lake.quarantine.replace(files.where(f"fate IN ('{UNREPAIRABLE}', '{INVALID}')"), days)
+    outcome = f"IF(fate = '{ADDED}', '{RESTORED}', fate) AS outcome"
+    return files.selectExpr("event_date", "original_filename", "repair", "event_id", outcome)

@@ -10,6 +10,7 @@ from tokentide.layers.bronze import json_files
 from tokentide.operators.calendar import day_rows, days_between
 from tokentide.operators.tallies import daily_tallies
 from tokentide.sources.lake import Lake
+from tokentide.sources.landing import landed_files
 
 _INGEST_TOTALS = ("files_scanned", "bronze_rows", "bronze_files", "quarantined_files")
 
@@ -22,7 +23,7 @@ def data_quality(lake: Lake, first: date, last: date) -> DataFrame:
     tallies = daily_tallies(
         [
             (day_rows(lake.spark, days), {}),
-            (json_files(lake.landing.read(days)), {"landing_files": "1"}),
+            (json_files(landed_files(lake.landing, days)), {"landing_files": "1"}),
             (lake.quarantine.read(days), {"quarantine_files": "1"}),
             (lake.silver.read(days), {"silver_rows": "1"}),
             (day_rows(lake.spark, built), {"gold_tables_found": "1"}),
@@ -121,13 +122,36 @@ def stored_day_totals(lake: Lake) -> DataFrame:
     )
 
 
+def removal_summary(lake: Lake, records: DataFrame) -> DataFrame:
+    """Per day, the rows that removals and merges recorded as removed, blocked or added, and what is stored now."""
+    fates = ("removed_rows", "blocked_rows", "added_rows")
+    counters = {fate: only_if(f"metric = '{fate}'", "metric_value") for fate in fates}
+    usage = {"total_invocations": "invocation_count", "cost_micros": micros("total_cost_usd")}
+    tallies = daily_tallies(
+        [
+            (day_rows(lake.spark, lake.silver.days()), {}),
+            (records.where(f"metric IN ({literals(fates)})"), counters),
+            (lake.silver.read(), {"silver_rows": "1"}),
+            (lake.gold["user_activity"].read(), {"user_count": "1"}),
+            (lake.gold["model_perf"].read(), usage),
+            (lake.gold["feedback_summary"].read(), {"total_feedback": "count"}),
+        ]
+    )
+    cost = f"{dollars('cost_micros')} AS total_cost_usd"
+    return tallies.selectExpr("* EXCEPT (cost_micros, total_feedback)", cost, "total_feedback")
+
+
 def file_destinations(lake: Lake) -> DataFrame:
-    """Where each ingested file is stored: in Bronze as an event, or in the quarantine with a reason."""
+    """Each ingested file's size and where it is stored: in Bronze as an event, or in the quarantine with a reason."""
     accepted = lake.bronze.read().selectExpr(
-        "event_date", "source_file", "'bronze' AS destination", "event_id", "event_type"
+        "event_date", "source_file", "file_bytes", "'bronze' AS destination", "event_id", "event_type"
     )
     refused = lake.quarantine.read().selectExpr(
-        "event_date", "original_filename AS source_file", "'quarantine' AS destination", "quarantine_reason"
+        "event_date",
+        "original_filename AS source_file",
+        "octet_length(coalesce(original_bytes, binary(original_content))) AS file_bytes",
+        "'quarantine' AS destination",
+        "quarantine_reason",
     )
     return accepted.unionByName(refused, allowMissingColumns=True)
 

@@ -1,10 +1,13 @@
 """Sessions, shared scratch space and running independent jobs side by side."""
 
+import os
 import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -33,13 +36,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **WIDE_ROWS,
-    # Stream state grows with users and conversations, so it lives on disk and only changes are saved.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 _tuning_lock = Lock()
 _tuning_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 
@@ -69,9 +68,16 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.unset(name)
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let workers that share this machine's files import the library even if it is not installed."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,7 +89,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not is_single_machine(spark):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tokentide-")
     if in_use is None:
@@ -92,12 +98,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage, which goes away when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tokentide-{uuid4().hex}"
+    """A new folder on shared storage, which goes away with the current ``workspace`` or else the application."""
+    folder = f"{_workspace.get() or shared_folder(spark).rstrip('/')}/tokentide-{uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end of the block all that was ``stored`` in it. Its results are stored by the function given."""
+    results = scratch_folder(spark)
+    with filesystem.draft_folder(spark, results) as folder:
+        outer = _workspace.set(folder)
+        try:
+            yield lambda rows: written(rows, f"{results}/{uuid4().hex}")
+        finally:
+            _workspace.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage and cut their lineage.
 

@@ -11,6 +11,7 @@ from tokentide.schema.events import FIELD_TYPES
 Layout = Mapping[str, str]
 
 LANDING = {"source_file": "string", "event_date": "date", "file_content": "string"}
+LISTING = {"source_file": "string", "event_date": "date", "file_bytes": "bigint"}
 
 # Bronze keeps every field as the text that was sent, so that a bad value never stops a load.
 BRONZE_EVENTS = {
@@ -19,8 +20,13 @@ BRONZE_EVENTS = {
     "payload_event_date": "string",
     "source_file": "string",
 }
-BRONZE = {**BRONZE_EVENTS, "extra_fields": "string"}
+BRONZE = {**BRONZE_EVENTS, "extra_fields": "string", "file_bytes": "bigint"}
 
+# Rows that a merge or a replay brought: the delivery's place among the others, its kind, and what became of the row.
+ARRIVAL = {"delivery_no": "int", "origin": "string", "fate": "string", "arrival_key": "string"}
+ADDITIONS = {**BRONZE, **ARRIVAL}
+
+# A file that is not UTF-8 has ``original_bytes`` in place of ``original_content``.
 QUARANTINE = {
     "event_date": "date",
     "original_filename": "string",
@@ -28,14 +34,26 @@ QUARANTINE = {
     "quarantine_reason": "string",
     "missing_keys": "string",
     "quarantine_timestamp": "timestamp",
+    "original_bytes": "binary",
 }
 
 SILVER = {**FIELD_TYPES, "source_file": "string"}
 
-REJECTS = {**BRONZE, "reject_reason": "string", "invalid_enums": "string", "missing_fields": "string"}
+REJECTS = {
+    **BRONZE,
+    "reject_reason": "string",
+    "invalid_enums": "string",
+    "missing_fields": "string",
+    "delivery_no": "int",
+}
+
+USERS = {"user_id": "string"}
 
 MODEL_PRICES = {"model_name": "string", "input_usd_per_1k": "double", "output_usd_per_1k": "double"}
 
+# A period includes its start but not its end, which is null while it lasts.
+RATE_HISTORY = {**MODEL_PRICES, "valid_from": "timestamp", "valid_to": "timestamp"}
+
 RUN_LOG = {
     "run_id": "string",
     "stage": "string",

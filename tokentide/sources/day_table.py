@@ -19,10 +19,10 @@ from tokentide.schema.tables import Layout, ddl
 
 Days = Collection[date] | None
 
-_DAY_PREFIX = "event_date="
+_PLACEHOLDER = "placeholder.parquet"
 _UNLISTED = "unlisted"
 
-_WRITE_SETTINGS = {
+WRITE_SETTINGS = {
     **WIDE_ROWS,
     # A small table costs its files, not its bytes, so its days should not be merged into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
@@ -30,9 +30,6 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Listing a mounted folder is far quicker than starting a Spark job to do it.
-_MOUNTED_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
-
 
 class DaySource(Protocol):
     """Rows filed by day. Throughout, ``None`` stands for all days."""
@@ -49,12 +46,19 @@ def chosen(stored: Collection[date], among: Days) -> list[date]:
     return sorted(stored if among is None else set(stored) & set(among))
 
 
+def read_settings(spark: SparkSession, path: str) -> Mapping[str, str]:
+    """Listing a mounted folder is far quicker than starting a Spark job to do it."""
+    is_mounted = filesystem.is_mounted(spark, path)
+    return {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"} if is_mounted else {}
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A table partitioned by ``event_date``, always read with its declared layout.
 
     A day that was built but has no rows holds one empty Parquet file, so the folders alone tell
-    "processed and empty" from "never processed", to this class and to any other Parquet reader.
+    "processed and empty" from "never processed". A day that has lost its rows without being built
+    again is vacated: it holds only empty placeholder files, and no longer counts as stored.
     """
 
     spark: SparkSession
@@ -65,17 +69,28 @@ class DayTable:
     partition_by = ("event_date",)
 
     def days(self, among: Days = None) -> list[date]:
-        """The days that have a folder, ascending."""
-        names = filesystem.child_names(self.spark, self.path)
-        stored = [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names if name.startswith(_DAY_PREFIX)]
-        return chosen(stored, among)
+        """The stored days, ascending."""
+        listed = chosen(self._days_named(filesystem.child_names(self.spark, self.path)), among)
+        return listed and sorted(set(listed) - set(self.vacated_days(listed)))
+
+    def vacated_days(self, among: Days = None) -> list[date]:
+        """The days that had rows until they were replaced with nothing, ascending."""
+        depth = len(self.partition_by)
+        placeholders = filesystem.matching(self.spark, f"{self.path}{'/*' * depth}/{_PLACEHOLDER}")
+
+        def is_vacated(day: date) -> bool:
+            files = filesystem.matching(self.spark, f"{self.day_folder(day)}{'/*' * depth}.parquet")
+            return all(file.endswith(f"/{_PLACEHOLDER}") for file in files)
+
+        suspects = self._days_named({file.split("/")[-depth - 1] for file in placeholders})
+        return list(filter(is_vacated, chosen(suspects, among)))
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of the given days. Other days are not even listed; absent columns are null."""
         folders = [self.day_folder(day) for day in self.days(days)]
         if not folders:
             return table_of(self.spark, self.layout)
-        with tuned(self.spark, _MOUNTED_READ_SETTINGS if filesystem.is_mounted(self.spark, self.path) else {}):
+        with tuned(self.spark, read_settings(self.spark, self.path)):
             stored = self.spark.read.schema(ddl(self._stored_layout)).option("basePath", self.path).parquet(*folders)
         return self._from_stored(stored).selectExpr(*self.layout)
 
@@ -83,8 +98,8 @@ class DayTable:
         """Make ``rows`` the whole content of the days they fall on, and of ``days``.
 
         Spark's dynamic overwrite only replaces partitions that receive rows, so partitions of
-        ``days`` that received none are then rewritten as empty. With ``record_empty_days``, those
-        of ``days`` that were never stored are written as empty too.
+        ``days`` that received none are then vacated. With ``record_empty_days``, they and those
+        of ``days`` that were never stored count as built and empty instead.
         """
         earlier_files = self._files(days)
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
@@ -92,7 +107,8 @@ class DayTable:
         empty_folders = {f"{self.path}/{file.rpartition('/')[0]}" for file in stale_files}
         if record_empty_days:
             empty_folders.update(map(self.day_folder, set(days) - set(self.days())))
-        run_together(self.spark, [partial(self._write_empty, folder) for folder in empty_folders])
+        write = self._write_empty if record_empty_days else self._write_placeholder
+        run_together(self.spark, [partial(write, folder) for folder in empty_folders])
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files; stored files stay as they are.
@@ -102,14 +118,18 @@ class DayTable:
         """
         self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
 
-    def append_missing(self, rows: DataFrame, key: str, days: Collection[date]) -> None:
+    def append_missing(self, rows: DataFrame, key: Sequence[str], days: Collection[date]) -> None:
         """Add the rows whose ``key`` is new to their day, so that a repeat adds nothing."""
-        keys = ["event_date", key]
+        keys = [self.partition_by[0], *key]
         self.append(join_null_safe(rows, self.read(days).select(*keys), keys, "left_anti"))
 
     def day_folder(self, day: date) -> str:
         """Where one day's files are."""
-        return f"{self.path}/{_DAY_PREFIX}{day.isoformat()}"
+        return f"{self.path}/{self.partition_by[0]}={day.isoformat()}"
+
+    def _days_named(self, folders: Collection[str]) -> list[date]:
+        prefix = f"{self.partition_by[0]}="
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)]
 
     @property
     def _stored_layout(self) -> Layout:
@@ -128,7 +148,7 @@ class DayTable:
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         stored = self._distribute(self._to_stored(rows.selectExpr(*self.layout)))
         writer = stored.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        with tuned(rows.sparkSession, _WRITE_SETTINGS):
+        with tuned(rows.sparkSession, WRITE_SETTINGS):
             writer.mode(mode).options(**options).parquet(self.path)
 
     def _files(self, days: Collection[date]) -> set[str]:
@@ -139,6 +159,17 @@ class DayTable:
     def _write_empty(self, folder: str) -> None:
         table_of(self.spark, self._stored_layout).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
+    def _write_placeholder(self, folder: str) -> None:
+        self._write_empty(folder)
+        (file,) = filesystem.matching(self.spark, f"{folder}/*.parquet")
+        filesystem.place_file(self.spark, file, f"{folder}/{_PLACEHOLDER}")
+
+
+class MonthTable(DayTable):
+    """A table with a folder per ``booked_month``, which goes by the month's first day."""
+
+    partition_by = ("booked_month",)
+
 
 class EventTypeTable(DayTable):
     """A day table with a second level of folders by ``event_type``.

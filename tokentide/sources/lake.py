@@ -5,19 +5,29 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from tokentide import filesystem
 from tokentide.runtime import scratch_folder
 from tokentide.schema import tables
+from tokentide.schema.amendments import UNAMENDED, Amendments
 from tokentide.sources.day_table import DaySource, DayTable, EventTypeTable
 from tokentide.sources.extracts import Extract, extract
 from tokentide.sources.landing import LandingFolders
+from tokentide.sources.register import Register
 from tokentide.sources.run_log import RunLog
 
+DAYS_PER_PASS = 60
+
 
 @dataclass(frozen=True)
 class Lake:
     """The layers that jobs read and write. A layer that a job only reads may be a flat extract.
 
     ``quarantine`` holds the files that ingestion refused and ``rejects`` the rows that cleaning did.
+    ``additions`` holds the rows that merges and replays brought, which no load replaces. Silver follows from
+    Bronze, the additions, the ``removed_users`` and the ``amendments`` to the event model.
+
+    Ingestion and cleaning keep rows on the executors while they write them to several tables, so they
+    work through their days ``days_per_pass`` at a time.
     """
 
     spark: SparkSession
@@ -27,7 +37,25 @@ class Lake:
     gold: Mapping[str, DayTable]
     quarantine: DayTable
     rejects: DayTable
+    additions: DayTable
+    removed_users: Register
     runs: RunLog
+    schema_file: str
+    days_per_pass: int = DAYS_PER_PASS
+    amendments: Amendments = UNAMENDED
+
+    def current(self) -> "Lake":
+        """The same store under the amendments that it has adopted by now."""
+        if not filesystem.exists(self.spark, self.schema_file):
+            return self
+        amendments = Amendments.from_json(filesystem.read_small_file(self.spark, self.schema_file))
+        return replace(self, amendments=amendments, silver=replace(self.silver, layout=amendments.silver_layout))
+
+    def amend(self, change: Amendments) -> "Lake":
+        """Adopt a change of the event model for all later jobs. Stored days stay as they are."""
+        amendments = self.current().amendments.followed_by(change)
+        filesystem.write_small_file(self.spark, self.schema_file, amendments.to_json().encode())
+        return self.current()
 
 
 def open_lake(
@@ -39,20 +67,26 @@ def open_lake(
     silver_root: str | None = None,
     gold_root: str | None = None,
     quarantine_root: str | None = None,
+    bundles: bool = False,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> Lake:
     """The store under ``root``. Any layer can be given a root of its own; none has to exist yet."""
     gold_root = gold_root or f"{root}/gold"
     quarantine_root = quarantine_root or f"{root}/quarantine"
     return Lake(
         spark,
-        landing=LandingFolders(spark, landing_root or f"{root}/landing"),
+        landing=LandingFolders(spark, landing_root or f"{root}/landing", bundles),
         bronze=EventTypeTable(spark, bronze_root or f"{root}/bronze", tables.BRONZE),
         silver=silver_table(spark, silver_root or f"{root}/silver"),
         gold={name: DayTable(spark, f"{gold_root}/{name}", layout) for name, layout in tables.GOLD.items()},
         quarantine=DayTable(spark, f"{quarantine_root}/files", tables.QUARANTINE),
         rejects=DayTable(spark, f"{quarantine_root}/rows", tables.REJECTS),
+        additions=DayTable(spark, f"{root}/additions", tables.ADDITIONS),
+        removed_users=Register(spark, f"{root}/removed_users", tables.USERS, key=["user_id"]),
         runs=RunLog(spark, f"{root}/runs"),
-    )
+        schema_file=f"{root}/schema.json",
+        days_per_pass=days_per_pass,
+    ).current()
 
 
 def silver_table(spark: SparkSession, path: str) -> DayTable:

@@ -1,81 +1,142 @@
 """The landing zone as producers fill it: ``<root>/<YYYY-MM-DD>/<name>.json``, one event per file.
 
-A file per event stops being practical at some millions of events a day. Producers can therefore
-also land bundles, ``<name>.jsonl``, each line of which is treated as a file of its own.
+Executors list the folders and read the files, through PyArrow. Spark's own readers would gather every
+path on one machine, and they skip empty files and names that start with ``_`` or ``.``.
 """
 
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from io import BufferedReader
+from itertools import batched, chain
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from tokentide import filesystem
+from tokentide.operators.calendar import days_named
 from tokentide.operators.small_tables import table_of
-from tokentide.schema.tables import LANDING
-from tokentide.sources.day_table import Days, chosen
+from tokentide.runtime import share_library, shuffle_partitions, stored
+from tokentide.schema.tables import LANDING, LISTING, Layout, ddl
+from tokentide.sources.day_table import Days, DaySource, chosen
+from tokentide.sources.task_storage import open_storage
 
-_DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BUNDLE = ".jsonl"
+_ROWS_AT_ONCE = 10_000
+
+# Reading a tiny file is mostly waiting for the storage to answer.
+_READS_IN_FLIGHT = 8
+
+
+class _Stretch(NamedTuple):
+    """What one read covers: a whole file, or the lines of a bundle that start in a range of bytes."""
+
+    name: str
+    day: date
+    start: int
+    stop: int
 
 
 @dataclass(frozen=True)
 class LandingFolders:
-    """Date folders of JSON files. Other folders, and names that start with ``.`` or ``_``, are not part of it."""
+    """Date folders of JSON files, however their names start. Other folders are not part of it.
+
+    A file per event stops being practical at some millions of events a day. With ``bundles``, each line of
+    a ``<name>.jsonl`` counts as a file of its own, ``<name>.jsonl/<the byte at which it starts>.json``.
+    A task holds about ``read_bytes`` of content at a time, and larger bundles are shared among tasks.
+    """
 
     spark: SparkSession
     path: str
+    bundles: bool = False
+    read_bytes: int = 32 << 20
 
     def days(self, among: Days = None) -> list[date]:
         """The days that have a folder, ascending."""
-        names = filesystem.child_names(self.spark, self.path)
-        return chosen([day for day in map(_day_named, names) if day], among)
+        return chosen(days_named(filesystem.child_names(self.spark, self.path)), among)
 
     def read(self, days: Days = None) -> DataFrame:
-        """One row per JSON file or bundled line, with its whole content.
-
-        Spark's readers skip files of zero bytes, which is what an interrupted upload leaves
-        behind. Joining the contents onto the listing keeps those, with empty content.
-        """
-        folders = [f"{self.path}/{day.isoformat()}" for day in self.days(days)]
-        if not folders:
-            return table_of(self.spark, LANDING)
-        files = self.spark.read.load(folders, "binaryFile", pathGlobFilter="*.json")
-        listing = filesystem.listed_paths(files).selectExpr(*_identify("path"))
-        singles = listing.join(_contents(files), ["source_file", "event_date"], "left").fillna("", ["file_content"])
-        return singles.unionByName(_bundled(self.spark.read.text(folders, pathGlobFilter="*.jsonl")))
-
-    def stream(self) -> DataFrame:
-        """The same rows as they land. Files must appear whole; those of zero bytes wait for a batch run."""
-        folders = f"{self.path}/{_DAY_FOLDERS}"
-        files = self.spark.readStream.load(folders, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
-        lines = self.spark.readStream.text(folders, pathGlobFilter="*.jsonl")
-        return _contents(files).unionByName(_bundled(lines)).where("event_date IS NOT NULL")
-
-
-def _contents(files: DataFrame) -> DataFrame:
-    return files.selectExpr(*_identify("_metadata.file_path"), "CAST(content AS STRING) AS file_content")
-
-
-def _bundled(lines: DataFrame) -> DataFrame:
-    """Lines are named by their content, which unlike a line number is known in any split of a bundle."""
-    located = lines.where("value != ''").selectExpr(*_identify("_metadata.file_path"), "value AS file_content")
-    return located.selectExpr(
-        "concat(source_file, '#', md5(file_content), '.json') AS source_file", "event_date", "file_content"
-    )
-
-
-def _day_named(name: str) -> date | None:
-    with suppress(ValueError):
-        day = date.fromisoformat(name)
-        if day.isoformat() == name:
-            return day
-    return None
-
-
-def _identify(uri: str) -> list[str]:
-    """A file's name and folder day, from its percent-encoded URI."""
-    return [
-        f"url_decode(replace(split_part({uri}, '/', -1), '+', '%2B')) AS source_file",
-        f"try_cast(split_part({uri}, '/', -2) AS DATE) AS event_date",
-    ]
+        """One row per file, with its whole content. The listing is stored, so a repeated task sees the same files."""
+        return self.contents(stored(self.listing(days))) if self.days(days) else table_of(self.spark, LANDING)
+
+    def listing(self, days: Days = None) -> DataFrame:
+        """The name, day and size of every file, from a task per day."""
+        landed = self.days(days)
+        suffixes = (".json", _BUNDLE) if self.bundles else (".json",)
+        numbers = self.spark.range(len(landed), numPartitions=max(len(landed), 1))
+        return _map_rows(numbers, partial(_list_days, self._uri, landed, suffixes), LISTING)
+
+    def contents(self, listing: DataFrame) -> DataFrame:
+        """The files of a listing, which may be a stream. Names are dealt out to the tasks; contents never move."""
+        step = f"IF(endswith(source_file, '{_BUNDLE}'), {self.read_bytes}L, file_bytes + 1)"
+        stretches = (
+            listing.selectExpr("*", f"explode(sequence(0L, file_bytes, {step})) AS start")
+            .selectExpr("source_file", "event_date", "start", f"least(start + {step}, file_bytes) AS stop")
+            .repartition(shuffle_partitions(self.spark), "source_file", "event_date", "start")
+        )
+        files = _map_rows(stretches, partial(_read, self._uri, self.read_bytes), {**LANDING, "file_content": "binary"})
+        return files.selectExpr("source_file", "event_date", "CAST(file_content AS STRING) AS file_content")
+
+    @property
+    def _uri(self) -> str:
+        return filesystem.full_uri(self.spark, self.path)
+
+
+def landed_files(landing: DaySource, days: Days = None) -> DataFrame:
+    """The ``source_file`` and ``event_date`` of all that has landed. Only bundles must be opened for this."""
+    is_listed = isinstance(landing, LandingFolders) and not landing.bundles
+    return (landing.listing(days) if is_listed else landing.read(days)).select("source_file", "event_date")
+
+
+def _map_rows(rows: DataFrame, transform: Callable[[Iterator], Iterable[Iterable]], layout: Layout) -> DataFrame:
+    """Run ``transform`` over each partition's rows as tuples; every group of tuples that it yields is one batch."""
+    share_library(rows.sparkSession)
+    schema = to_arrow_schema(DataType.fromDDL(ddl(layout)))
+
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in transform(row for batch in batches for row in zip(*batch.to_pydict().values())):
+            if columns := list(zip(*group)):
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    return rows.mapInArrow(over_partition, ddl(layout))
+
+
+def _list_days(uri: str, days: list[date], suffixes: tuple[str, ...], numbers: Iterator[tuple]) -> Iterator[tuple]:
+    storage, root = open_storage(uri)
+    for (number,) in numbers:
+        entries = storage.get_file_info(FileSelector(f"{root}/{days[number]}"))
+        files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(suffixes))
+        yield from batched(((file.base_name, days[number], file.size) for file in files), _ROWS_AT_ONCE)
+
+
+def _read(uri: str, most_bytes: int, stretches: Iterator[tuple]) -> Iterator[Iterable]:
+    read = partial(_read_stretch, *open_storage(uri))
+    with ThreadPoolExecutor(_READS_IN_FLIGHT) as pool:
+        waiting, size = [], 0
+        for stretch in map(_Stretch._make, stretches):
+            waiting.append(stretch)
+            size += stretch.stop - stretch.start
+            if size >= most_bytes or len(waiting) == _ROWS_AT_ONCE:
+                yield chain.from_iterable(pool.map(read, waiting))
+                waiting, size = [], 0
+        yield chain.from_iterable(pool.map(read, waiting))
+
+
+def _read_stretch(storage: FileSystem, root: str, stretch: _Stretch) -> list[tuple[str, date, bytes]]:
+    name, day, start, stop = stretch
+    with storage.open_input_file(f"{root}/{day}/{name}") as file:
+        if not name.endswith(_BUNDLE):
+            return [(name, day, file.read())]
+        reader, lines = BufferedReader(file, 1 << 20), []
+        at = start and reader.seek(start - 1) + len(reader.readline())
+        while at < stop and (line := reader.readline()):
+            if content := line.rstrip(b"\r\n"):
+                lines.append((f"{name}/{at:015d}.json", day, content))
+            at += len(line)
+        return lines

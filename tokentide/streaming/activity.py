@@ -1,28 +1,23 @@
 """Following users and conversations live."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokentide import filesystem
 from tokentide.functions import events as event
 from tokentide.functions import utc
 from tokentide.functions.exact import dollars, saturated_total, total
 from tokentide.functions.sql import named, only_if
-from tokentide.operators.small_tables import table_of
-from tokentide.schema.tables import ddl
-from tokentide.streaming.launch import Progress, append_to, timely_events
+from tokentide.streaming.launch import Progress
 from tokentide.streaming.upsert_table import UpsertTable
 
 ABANDONED_AFTER_HOURS = 24
-BURST_GAP = "30 minutes"
 
 # The Silver columns that each job reads.
 _TIME_AND_COST = ("event_type", "event_timestamp", "event_date", "estimated_cost_usd")
 CONVERSATIONS_INPUT = (*_TIME_AND_COST, "conversation_id")
-BURSTS_INPUT = (*_TIME_AND_COST, "user_id")
 USER_TOTALS_INPUT = (
-    *BURSTS_INPUT,
+    *_TIME_AND_COST,
+    "user_id",
     "event_id",
     "login_status",
     "subscription_tier",
@@ -49,14 +44,6 @@ _CONVERSATIONS = {
     "prompts": "bigint",
     "cost_usd": "double",
 }
-_BURSTS = {
-    "user_id": "string",
-    "started_at": "timestamp",
-    "ended_at": "timestamp",
-    "event_count": "bigint",
-    "prompts": "bigint",
-    "cost_micros": "bigint",
-}
 
 
 def user_totals_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -117,32 +104,3 @@ def open_conversations(table: UpsertTable) -> DataFrame:
             f"{utc.micros_between('last_event_at', 'now')} > {longest_silence} AS abandoned",
         )
     )
-
-
-def start_activity_bursts(events: DataFrame, path: str, progress: Progress) -> StreamingQuery:
-    """Cut each user's events into bursts at idle gaps, appending those that no late event can change."""
-    bursts = (
-        timely_events(events)
-        .groupBy(F.session_window("event_timestamp", BURST_GAP), "user_id")
-        .agg(
-            *named(
-                started_at="min(event_timestamp)",
-                ended_at="max(event_timestamp)",
-                event_count="count(*)",
-                prompts=f"count_if({event.IS_PROMPT})",
-                cost_micros=f"sum({event.COST_MICROS})",
-            )
-        )
-    )
-    return append_to(bursts.drop("session_window"), path, progress)
-
-
-def activity_bursts(spark: SparkSession, path: str, progress: Progress) -> DataFrame:
-    """All bursts of a stream at rest: the final ones in its table and the open ones in its state."""
-    bursts = table_of(spark, _BURSTS)
-    if filesystem.child_names(spark, f"{progress.checkpoint}/commits"):
-        # A state value holds the window, the key and each aggregate's buffer, in order but not by name.
-        state = spark.read.format("statestore").load(progress.checkpoint)
-        still_open = state.selectExpr(f"CAST(value AS STRUCT<span STRING, {ddl(_BURSTS)}>) AS burst").select("burst.*")
-        bursts = spark.read.schema(ddl(_BURSTS)).parquet(path).unionByName(still_open.drop("span"))
-    return bursts.selectExpr("* EXCEPT (cost_micros)", f"{dollars('coalesce(cost_micros, 0)')} AS cost_usd")

@@ -1,39 +1,48 @@
 """Bringing a streaming job up to date from stored history."""
 
 from collections.abc import Callable
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tokentide import filesystem
-from tokentide.functions.sql import literal
+from tokentide.functions.sql import choose
 from tokentide.runtime import UNSORTED_WRITE, tuned
 from tokentide.sources.extracts import Extract
-from tokentide.streaming.launch import read_inbox
+from tokentide.streaming.launch import BATCH_BYTES, read_inbox
 
-DEFAULT_INSTALMENTS = 3
+FEWEST_INSTALMENTS = 3
+
+# Where in its day a row is put, from 0 to 1. A task draws only a few lots, so it writes only a few files per day.
+_LOT = "pmod(xxhash64(spark_partition_id(), pmod(hash(*), 4)), 1048576) / 1048576"
 
 
 def backfill(
-    history: Extract, inbox: str, start: Callable[[DataFrame], StreamingQuery], instalments: int = DEFAULT_INSTALMENTS
+    history: Extract, inbox: str, start: Callable[[DataFrame], StreamingQuery], batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Deliver all of ``history`` to an inbox, oldest days first, running the job after each instalment.
 
-    ``start`` must start the job so that it stops once it has caught up. Going by instalments lets
-    watermarks advance and state be released on the way. The day at each cut is shared between its
-    two instalments, as happens when a live stream stops during a day.
+    ``start`` must start the job so that it stops once it has caught up. An instalment has about ``batch_bytes``
+    at most and is read as one batch, so days reach the job in order and its state is released on the way.
+    The day at a cut is shared between two instalments, as happens when a live stream stops during a day.
     """
-    spark, days = history.spark, history.days()
-    cuts = {days[len(days) * step // instalments] for step in range(1, instalments)} if days else set()
-    cuts_passed = (f"int(event_date > {literal(day)} OR event_date = {literal(day)} AND hash(*) > 0)" for day in cuts)
-    numbered = history.read().selectExpr("*", f"lpad({' + '.join(['0', *cuts_passed])}, 6, '0') AS instalment")
-
-    # Streams overlook folders whose name starts with an underscore, so one pass can prepare them all.
-    backfill_id = uuid4().hex
-    prepared = f"{inbox}/_{backfill_id}"
-    with tuned(spark, UNSORTED_WRITE):
-        numbered.write.partitionBy("instalment").parquet(prepared)
-    for number, name in enumerate(filesystem.child_names(spark, prepared)):
-        filesystem.move_folder(spark, f"{prepared}/{name}", f"{inbox}/{backfill_id}-{number}")
-        start(read_inbox(spark, inbox, history.layout)).awaitTermination()
+    spark = history.spark
+    sizes = dict(sorted(history.read().groupBy("event_date").count().collect()))
+    if not sizes:
+        return
+    instalments = max(FEWEST_INSTALMENTS, filesystem.total_bytes(spark, history.path) // batch_bytes + 1)
+    rows_before = accumulate(sizes.values(), initial=0)
+    place = choose("event_date", {day: f"{before} + lot * {sizes[day]}" for day, before in zip(sizes, rows_before)})
+    numbered = history.read().selectExpr("*", f"{_LOT} AS lot").selectExpr(
+        *history.layout, f"lpad(int(({place}) * {instalments} / {sum(sizes.values())}), 9, '0') AS instalment"
+    )
+
+    with filesystem.draft_folder(spark, inbox) as draft:
+        with tuned(spark, UNSORTED_WRITE):
+            numbered.write.partitionBy("instalment").parquet(f"{draft}/prepared")
+        for name in filesystem.child_names(spark, f"{draft}/prepared"):
+            delivered = f"{inbox}/{uuid4().hex}"
+            filesystem.move_folder(spark, f"{draft}/prepared/{name}", delivered)
+            start(read_inbox(spark, inbox, history.layout, filesystem.total_bytes(spark, delivered))).awaitTermination()

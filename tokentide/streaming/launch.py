@@ -1,7 +1,4 @@
-"""Opening and starting streams.
-
-State is kept by the session's state store, which ``runtime.build_session`` sets to RocksDB.
-"""
+"""Opening and starting streams, with bounded batches and state on disk in any session."""
 
 from dataclasses import dataclass
 
@@ -10,14 +7,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tokentide import filesystem
 from tokentide.functions.utc import day_of
-from tokentide.runtime import is_single_machine, tuned
+from tokentide.runtime import tuned
 from tokentide.schema.tables import Layout, ddl
 
 MOST_DAYS_LATE = 3
+BATCH_BYTES = 8 << 30
 
 _STREAM_SETTINGS = {
-    # Merges a user's events into bursts before the shuffle, so a very busy user fills no one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # State grows with users and conversations, so it lives on disk and only changes are saved.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No result waits for the watermark, so state can be released with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -44,10 +45,10 @@ class Progress:
     every: str | None = None
 
 
-def read_inbox(spark: SparkSession, path: str, layout: Layout, batch_bytes: int | None = None) -> DataFrame:
-    """The stream of Parquet files that arrive under a folder, in batches of at most ``batch_bytes``."""
+def read_inbox(spark: SparkSession, path: str, layout: Layout, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of Parquet files that arrive under a folder, oldest first. What exceeds ``batch_bytes`` waits."""
     reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", "true")
-    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def timely_events(events: DataFrame) -> DataFrame:
@@ -62,14 +63,11 @@ def timely_events(events: DataFrame) -> DataFrame:
 
 
 def launch(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
-    """Start a stream with the settings that all of ours use."""
+    """Start a stream with the settings that all of ours use, unless the session has its own."""
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     settings = dict(_STREAM_SETTINGS)
     if filesystem.is_mounted(spark, progress.checkpoint):
         settings |= _MOUNTED_CHECKPOINT_SETTINGS
-    if is_single_machine(spark):
-        # Every shuffle partition is a state store to open and commit, and none are merged when small.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with tuned(spark, settings):
         return writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger).start()
 

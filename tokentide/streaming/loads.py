@@ -87,7 +87,7 @@ def _exactly_once(table: DayTable, file_key: str) -> Callable[[DataFrame, list[d
     def append(rows: DataFrame, days: list[date]) -> None:
         nonlocal may_be_replay
         if may_be_replay:
-            table.append_missing(rows, file_key, days)
+            table.append_missing(rows, [file_key], days)
         else:
             table.append(rows)
         may_be_replay = False

@@ -12,7 +12,6 @@ from tokentide.streaming.launch import Progress, append_to, timely_events
 from tokentide.streaming.upsert_table import UpsertTable
 
 FEEDBACK_WINDOW_HOURS = 24
-_CROWDED_SPREAD = 256
 
 # The Silver columns that each job reads.
 MODEL_HEALTH_INPUT = ("event_type", "event_timestamp", "event_date", "model_name", "status", "total_latency_ms")
@@ -73,16 +72,15 @@ def start_model_health(events: DataFrame, table: UpsertTable, progress: Progress
     return table.follow(windows.selectExpr("*", "window.start AS window_start", f"{IS_FAILING} AS alert"), progress)
 
 
-def start_feedback_join(events: DataFrame, path: str, progress: Progress, crowded: str | None = None) -> StreamingQuery:
+def start_feedback_join(events: DataFrame, path: str, progress: Progress, spread: int = 8) -> StreamingQuery:
     """Append each feedback given within a day of its response, with that response's model and latency.
 
     Either may arrive first; both wait in state until the watermark rules out a match.
 
-    ``crowded`` is a condition on ``response_id``, as ``crowded_keys`` makes it, and must stay the
-    same for the life of a checkpoint. The feedback on those responses is salted over many tasks,
-    each with a copy of the response. That on any other is bounded by the size of a batch.
+    Any response may start to draw a flood of feedback, so the feedback on every one is salted over
+    ``spread`` tasks, each with a narrow copy of the response. That multiplies the state for responses
+    by ``spread``, which must stay the same for the life of a checkpoint.
     """
-    spread = f"IF({crowded or 'false'}, {_CROWDED_SPREAD}, 1)"
     feedback = timely_events(events.where(event.IS_FEEDBACK)).selectExpr(
         "event_date AS feedback_date",
         "event_id AS feedback_id",
@@ -90,7 +88,7 @@ def start_feedback_join(events: DataFrame, path: str, progress: Progress, crowde
         "response_id",
         "feedback_type",
         "rating_value",
-        f"pmod(hash(event_id), {spread}) AS salt",
+        f"pmod(hash(event_id, event_timestamp), {spread}) AS salt",
     )
     responses = timely_events(events.where(event.IS_RESPONSE)).selectExpr(
         "event_date AS response_date",

@@ -4,18 +4,16 @@ The job is stopped after every instalment and resumes from its checkpoint for th
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tokentide.operators.sequences import crowded_keys
 from tokentide.reports.loads import file_destinations
-from tokentide.runtime import scratch_folder
+from tokentide.runtime import scratch_folder, tuned
 from tokentide.schema.tables import BRONZE, ddl
 from tokentide.sources.extracts import Extract, extract
 from tokentide.sources.lake import scratch_lake
-from tokentide.streaming import activity, loads, monitoring
+from tokentide.streaming import activity, bursts, loads, monitoring
 from tokentide.streaming.backfill import backfill
 from tokentide.streaming.launch import Progress
 
@@ -24,7 +22,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed files as they arrive, and return where each was stored."""
     lake = scratch_lake(spark, data_dir)
     _drain(extract(spark, data_dir, "landing_files"), loads.start_ingest, lake)
-    return file_destinations(lake)
+    return file_destinations(lake).drop("file_bytes")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +52,7 @@ def stream_feedback_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback paired with its response's model and latency as both stream in."""
     path = scratch_folder(spark)
     history = extract(spark, data_dir, "silver_events").narrowed(monitoring.FEEDBACK_JOIN_INPUT)
-    crowded = crowded_keys(history.read().where("response_id IS NOT NULL"), "response_id")
-    _drain(history, partial(monitoring.start_feedback_join, crowded=crowded), path)
+    _drain(history, monitoring.start_feedback_join, path)
     return spark.read.schema(ddl(monitoring.FEEDBACK_PAIRS)).parquet(path)
 
 
@@ -77,16 +74,16 @@ def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's bursts of activity, separated by more than 30 idle minutes."""
-    path = scratch_folder(spark)
-    history = extract(spark, data_dir, "silver_events").narrowed(activity.BURSTS_INPUT)
-    progress = _drain(history, activity.start_activity_bursts, path)
-    return activity.activity_bursts(spark, path, progress)
+    table = bursts.BurstTable(spark, scratch_folder(spark))
+    _drain(extract(spark, data_dir, "silver_events").narrowed(bursts.BURSTS_INPUT), bursts.start_activity_bursts, table)
+    return table.read().drop("is_open")
 
 
 def _drain[Target](
     history: Extract, start: Callable[[DataFrame, Target, Progress], StreamingQuery], target: Target
-) -> Progress:
-    folder = scratch_folder(history.spark)
+) -> None:
+    """Small partitions of a stream are never merged, so unless the session says otherwise there is one per core."""
+    spark, folder = history.spark, scratch_folder(history.spark)
     progress = Progress(f"{folder}/checkpoint")
-    backfill(history, f"{folder}/inbox", lambda stream: start(stream, target, progress))
-    return progress
+    with tuned(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        backfill(history, f"{folder}/inbox", lambda stream: start(stream, target, progress))
