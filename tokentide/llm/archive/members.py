@@ -10,7 +10,8 @@ from functools import lru_cache
 from uuid import uuid4
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
+
+from tokentide.sources.task_storage import open_storage
 
 _GZIP = 16 + zlib.MAX_WBITS
 _LEVEL = 4
@@ -31,7 +32,7 @@ class MemberWriter(ExitStack):
     def append(self, content: bytes) -> tuple[int, int]:
         """The offset and length of the new member."""
         if self._stream is None:
-            storage, folder = FileSystem.from_uri(self._folder_uri)
+            storage, folder = open_storage(self._folder_uri)
             storage.create_dir(folder)
             self._stream = self.enter_context(storage.open_output_stream(f"{folder}/{self.name}", None, 1 << 20))
         length = self._stream.write(zlib.compress(content, _LEVEL, _GZIP))
@@ -42,7 +43,7 @@ class MemberWriter(ExitStack):
 @contextmanager
 def member_reader(folder_uri: str) -> Iterator[Callable[[str, int, int], bytes]]:
     """A function from a file's name, an offset and a length to that member's content. One file is open at a time."""
-    storage, folder = FileSystem.from_uri(folder_uri)
+    storage, folder = open_storage(folder_uri)
     with ExitStack() as open_file:
 
         @lru_cache(maxsize=1)

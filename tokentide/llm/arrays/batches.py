@@ -1,8 +1,6 @@
 """Running array code inside Spark tasks, on Arrow batches of a bounded size."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-import tokentide
+from tokentide.runtime import share_library
 
 # Array code makes temporaries of many times its input; at this size they stay close to the CPU's caches.
 SLICE_BYTES = 2 << 20
@@ -28,7 +26,7 @@ def in_slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, most_bytes: int = SL
 
 def computed(source: str, compute: Callable[[pa.Array], Sequence], layout: str) -> Column:
     """A struct column. ``compute`` turns a slice of the expression ``source`` into one array per field."""
-    _expose_package(SparkSession.active())
+    share_library(SparkSession.active())
     struct = DataType.fromDDL(layout)
     schema = to_arrow_schema(struct)
 
@@ -50,7 +48,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], layout: str
 ) -> DataFrame:
     """Any number of rows per partition. ``transform`` reads its slices and yields one array per output column."""
-    _expose_package(rows.sparkSession)
+    share_library(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(layout))
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,10 +60,3 @@ def map_batches(
 
 def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), schema=schema)
-
-
-def _expose_package(spark: SparkSession) -> None:
-    """Let workers that share this machine's files import the library even if it is not installed."""
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(tokentide.__file__).parents[1])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
