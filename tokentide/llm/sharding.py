@@ -25,7 +25,9 @@ from tokentide.runtime import RELEASE_SHUFFLES, tuned
 
 MOST_BLOCKS = 1 << 20
 
+# However small a shard is, it has this many blocks and files: most files should outlast a resharding.
 _BLOCKS_PER_SHARD = 1024
+_FILES_PER_SHARD = 8
 _BLOCK_BYTES = 4 << 20
 _FILE_BYTES = 512 << 20
 
@@ -120,7 +122,7 @@ def write_shards(docs: DataFrame, root: str, shards: int) -> ShardedCorpus:
     (total,) = rows.selectExpr("coalesce(sum(size), 0)").first()
     blocks = min(max(shards * _BLOCKS_PER_SHARD, total // _BLOCK_BYTES), MOST_BLOCKS)
     block_bytes = max(total // blocks, _BLOCK_BYTES)
-    blocks_per_file = max(_FILE_BYTES // block_bytes, 1)
+    blocks_per_file = max(min(_FILE_BYTES // block_bytes, blocks // (shards * _FILES_PER_SHARD)), 1)
 
     largest_group = max(min(_FILE_BYTES, total // (2 * shards)), total // MOST_BLOCKS)
     groups = rows.groupBy("text_key").agg(*named(is_spread=f"sum(size) > {largest_group}")).where("is_spread")
