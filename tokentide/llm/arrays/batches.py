@@ -37,11 +37,21 @@ def computed(source: str, compute: Callable[[pa.Array], Sequence], layout: str)
 
 
 def with_computed(rows: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], layout: str) -> DataFrame:
-    """Add or replace the columns of ``layout``, as ``computed`` gives them. Other columns stay in the JVM."""
+    """Add or replace the columns of ``layout``, as ``computed`` would give them. Other columns stay in the JVM.
+
+    Each slice's result is handed back at once, so results may be several times the size of their source.
+    """
+    share_library(rows.sparkSession)
+    struct = DataType.fromDDL(layout)
+    schema = to_arrow_schema(struct)
+
+    def over_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for values in batches for part in in_slices(values)):
+            yield _as_batch(compute(part), schema).to_struct_array()
+
     holder = f"computed_{uuid4().hex}"
-    extended = rows.withColumn(holder, computed(source, compute, layout))
-    fields = extended.schema[holder].dataType.names
-    return extended.withColumns({name: F.col(f"{holder}.{name}") for name in fields}).drop(holder)
+    extended = rows.withColumn(holder, F.arrow_udf(over_partition, struct)(F.expr(source)))
+    return extended.withColumns({name: F.col(f"{holder}.{name}") for name in schema.names}).drop(holder)
 
 
 def map_batches(

@@ -9,7 +9,7 @@ from tokentide.llm.dedup.near import near_duplicates
 from tokentide.llm.dedup.passages import remove_repeats
 from tokentide.llm.fingerprints import match_fingerprints
 from tokentide.llm.packing import cut_pieces, pack_pieces
-from tokentide.llm.tokenizers.sentence_pieces import decode_pieces, encode_pieces
+from tokentide.llm.tokenizers.sentence_pieces import round_trip
 from tokentide.llm.tokenizers.token_counts import count_tokens
 from tokentide.llm.toxicity import THRESHOLD, ToxicityModel, estimate_prior, score_toxicity, train_toxicity
 from tokentide.runtime import scratch_folder
@@ -56,9 +56,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
-    both_ways = decode_pieces(encode_pieces(read_table(spark, data_dir)))
     digests = named(ids_sha256="sha2(ids, 256)", decoded_sha256="sha2(decoded, 256)")
-    return both_ways.select("doc_id", "n_tokens", *digests)
+    return round_trip(read_table(spark, data_dir)).select("doc_id", "n_tokens", *digests)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

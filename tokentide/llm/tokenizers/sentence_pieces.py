@@ -59,6 +59,18 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     return with_computed(rows, "ids", decode, "decoded STRING")
 
 
+def round_trip(docs: DataFrame, model_path: str | None = None, begin_and_end: bool = True) -> DataFrame:
+    """What ``encode_pieces`` and then ``decode_pieces`` add, with one Python process per task instead of two."""
+    definition = read_vocabulary(model_path, PIECE_BPE)
+
+    def both_ways(column: pa.Array) -> tuple[pa.Array, np.ndarray, list[str]]:
+        model = load_piece_model(definition)
+        ids = model.encode(column, begin_and_end)
+        return ids.to_binary(), ids.lengths, model.decode(ids)
+
+    return with_computed(docs, VALID_TEXT, both_ways, "ids BINARY, n_tokens BIGINT, decoded STRING")
+
+
 class PieceModel:
     """A BPE model with byte fallback that leaves text as it is, apart from a space put before it."""
 
