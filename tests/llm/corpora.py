@@ -53,3 +53,8 @@ def edited(random: Random, text: str, edits: int, replacements: list[str] | None
     for at in random.sample(range(len(words)), edits):
         words[at] = random.choice(replacements) if replacements else prose(random, 1)
     return " ".join(words)
+
+
+def insulting(random: Random, words: int) -> str:
+    """Prose in which every tenth word is an insult that is made up for the tests."""
+    return edited(random, prose(random, words), words // 10, ["zwick", "Zwicker!", "vyxkopf,", "quzzwit"])

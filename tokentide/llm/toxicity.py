@@ -31,11 +31,14 @@ THRESHOLD = 0.3
 _TERM_BITS = 22
 _TERMS = 1 << _TERM_BITS
 _STEM_BYTES = (4, 5, 6, 7)
-_PASSAGE_WORDS = 256
+_PASSAGE_WORDS = 1024
+
+# A term counts by its rate per so many words. Passages are taken to be longer by half of that, which damps short ones.
+_RATE_WORDS = 200
 
 # The log-likelihood ratio from which a term counts as commoner among confirmed documents.
 _LEAST_EVIDENCE = 5.0
-_WEIGHT_VARIANCE = 4.0
+_WEIGHT_VARIANCE = 2.0
 
 
 @dataclass(frozen=True)
@@ -143,7 +146,7 @@ def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float) -> np
 
 
 def _examples(texts: Ragged, telling: np.ndarray) -> Examples:
-    """The texts cut into equal passages, with the damped count of each telling term in each."""
+    """The texts cut into equal passages, with the damped rate of each telling term in each."""
     words, kinds = _terms(texts)
     passages_per_text = words.lengths // _PASSAGE_WORDS + 1
     offsets = offsets_of(passages_per_text)
@@ -157,7 +160,9 @@ def _examples(texts: Ragged, telling: np.ndarray) -> Examples:
         within = (chosen[hits] - words.starts[owners]) * passages_per_text[owners] // words.lengths[owners]
         cells.append((offsets[owners] + within) * _TERMS + np.searchsorted(telling, terms[hits]))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return Examples(offsets, *np.divmod(cells, _TERMS), np.log1p(counts))
+    passages, features = np.divmod(cells, _TERMS)
+    lengths = np.repeat(words.lengths / passages_per_text, passages_per_text)[passages]
+    return Examples(offsets, passages, features, np.log1p(counts * _RATE_WORDS / (lengths + _RATE_WORDS / 2)))
 
 
 def _sample(texts: DataFrame, terms: np.ndarray, share: float, most_examples: int) -> tuple[Examples, np.ndarray]:
