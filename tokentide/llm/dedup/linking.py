@@ -10,6 +10,7 @@ So no pair in any bucket is missed unless it is connected anyway, though no buck
 """
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 from typing import Protocol
 
@@ -25,7 +26,7 @@ from tokentide.llm.dedup.prefix_filter import pairs_across_components, pairs_wit
 from tokentide.llm.documents import KEY, keyed_texts
 from tokentide.operators.components import connected_components
 from tokentide.operators.dedup import first_per_key
-from tokentide.runtime import stored
+from tokentide.runtime import stored, workspace
 
 
 class Banding(Protocol):
@@ -47,27 +48,32 @@ def similarity_classes(docs: DataFrame, banding: Banding, shingle_words: int, pe
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("The similarity must be from 1 to 100 percent, and a shingle at least one word.")
     texts = keyed_texts(docs)
-    sketches = stored(_sketches(texts, banding, shingle_words))
-    distinct_sets = first_per_key(sketches.where("n_shingles > 0"), ["set_digest"], KEY)
-    nodes = stored(distinct_sets.select("*", *named(node="monotonically_increasing_id()")))
-
-    stars = _stars(nodes, banding)
-    candidates = nodes.join(stars.groupBy("node").agg(*named(in_crowd="any(in_crowd)")), "node")
-    sets = _full_sets(texts, candidates, shingle_words)
-    entries = prefix_entries(sets.where("in_crowd"), percent)
-
+    with workspace(docs.sparkSession) as keep:
+        documents, nodes, stars = _file_in_buckets(texts, banding, shingle_words)
+        roots = _components(_candidate_texts(texts, nodes, stars), stars, shingle_words, percent)
+        members = stored(_with_component(nodes.select("node", "doc_id", "set_digest"), roots))
+        names = stored(members.groupBy("component").agg(*named(smallest_id="min(doc_id)")))
+        classes = members.join(names, "component").select("set_digest", "component", "smallest_id")
+        described = ["doc_id", *KEY, "n_shingles", "component", *named(component_id="coalesce(smallest_id, doc_id)")]
+        return keep(documents.join(classes, "set_digest", "left").select(*described))
+
+
+def _file_in_buckets(texts: DataFrame, banding: Banding, shingle_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents with a digest of their set, a node for each set, and the nodes' stars. The keys are let go."""
+    with workspace(texts.sparkSession) as keep:
+        sketches = stored(_sketches(texts, banding, shingle_words))
+        distinct_sets = first_per_key(sketches.where("n_shingles > 0"), ["set_digest"], KEY)
+        nodes = stored(distinct_sets.select("*", *named(node="monotonically_increasing_id()")))
+        return keep(sketches.drop("keys")), keep(nodes.drop("keys")), keep(_stars(nodes, banding))
+
+
+def _components(candidates: DataFrame, stars: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    confirmed = partial(_confirmed, texts=candidates.select("node", "text"), shingle_words=shingle_words, percent=percent)
+    entries = prefix_entries(_full_sets(candidates.where("in_crowd"), shingle_words), percent)
     likely = stars.where(f"node != other AND 100 * other_shingles >= {percent} * n_shingles").select("node", "other")
-    roots = connected_components(_confirmed(likely.union(pairs_with_centres(entries)), sets, percent))
-    bridges = _confirmed(pairs_across_components(stored(_with_component(entries, roots))), sets, percent)
-    if not bridges.isEmpty():
-        roots = connected_components(bridges.union(roots))
-
-    members = stored(_with_component(nodes.select("node", "doc_id", "set_digest"), roots))
-    names = stored(members.groupBy("component").agg(*named(smallest_id="min(doc_id)")))
-    classes = members.join(names, "component").select("set_digest", "component", "smallest_id")
-    return sketches.join(classes, "set_digest", "left").select(
-        "doc_id", *KEY, "n_shingles", "component", *named(component_id="coalesce(smallest_id, doc_id)")
-    )
+    roots = connected_components(confirmed(likely.union(pairs_with_centres(entries))))
+    bridges = confirmed(pairs_across_components(stored(_with_component(entries, roots))))
+    return roots if bridges.isEmpty() else connected_components(bridges.union(roots))
 
 
 def _sketches(texts: DataFrame, banding: Banding, shingle_words: int) -> DataFrame:
@@ -92,29 +98,41 @@ def _stars(nodes: DataFrame, banding: Banding) -> DataFrame:
         *named(other="min_by(node, n_shingles)", other_shingles="min(n_shingles)", filed="count(*)")
     )
     stars = members.join(stored(hubs.where("filed > 1")), "bucket")
-    return stored(stars.groupBy("node", "n_shingles", "other", "other_shingles").agg(*named(in_crowd="any(filed > 2)")))
+    return stars.groupBy("node", "n_shingles", "other", "other_shingles").agg(*named(in_crowd="any(filed > 2)"))
+
 
+def _candidate_texts(texts: DataFrame, nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    """The text of each node that shares a bucket. Hashes do not compress, so texts travel in place of their sets."""
+    wanted = nodes.select(*KEY, "node").join(stars.groupBy("node").agg(*named(in_crowd="any(in_crowd)")), "node")
+    return stored(first_per_key(texts, KEY, ["doc_id"]).join(wanted, KEY).select("node", "in_crowd", "text"))
 
-def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """Sets are larger than their texts, so only those that will be compared are made again and stored."""
 
+def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             sets = shingle_sets(Ragged.of_bytes(batch["text"]), shingle_words)
-            yield batch["node"], batch["in_crowd"], Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+            yield batch["node"], Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
 
-    chosen = first_per_key(texts, KEY, ["doc_id"]).join(wanted.select(*KEY, "node", "in_crowd"), KEY)
-    layout = "node BIGINT, in_crowd BOOLEAN, shingles ARRAY<BIGINT>"
-    return stored(map_batches(chosen.select("node", "in_crowd", "text"), shingle, layout))
+    return map_batches(texts.select("node", "text"), shingle, "node BIGINT, shingles ARRAY<BIGINT>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    def are_alike(first: np.ndarray, second: np.ndarray) -> bool:
+        in_both = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
+        return 100 * in_both >= percent * (len(first) + len(second) - in_both)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            distinct, which = Ragged.of_bytes(pa.concat_arrays([batch["text"], batch["theirs"]])).distinct()
+            sets = list(shingle_sets(distinct, shingle_words))
+            is_link = [are_alike(sets[ours], sets[theirs]) for ours, theirs in which.reshape(2, -1).T]
+            yield batch.select(["node", "other"]).filter(np.array(is_link, bool)).columns
+
     pairs = stored(pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct())
     if pairs.isEmpty():
         return pairs
-    both = pairs.join(sets.selectExpr("node AS other", "shingles AS theirs"), "other").join(sets, "node")
-    overlap, total = "size(array_intersect(shingles, theirs))", "(size(shingles) + size(theirs))"
-    return stored(both.where(f"{100 + percent}L * {overlap} >= {percent}L * {total}").select("node", "other"))
+    both = pairs.join(texts.selectExpr("node AS other", "text AS theirs"), "other").join(texts, "node")
+    return stored(map_batches(both, confirm, "node BIGINT, other BIGINT"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
