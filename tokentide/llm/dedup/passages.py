@@ -7,7 +7,7 @@ suffix order is never needed whole; it is built for a few triggers at a time, al
 1. Triggers are counted. A phrase whose trigger occurs only once starts no repeat, and most are such.
 2. The other phrases are cut out as excerpts. One that its task has met before is a repeat outright.
 3. The rest are brought together by trigger, where dictionary and parse order their suffixes.
-4. A trigger with too many excerpts for one task is split up, by the full content of each window.
+4. A trigger with too many excerpts for one task is split up, by the full content of excerpts and windows.
 
 Hashes only ever route or rule out; every repeat is established on the bytes themselves.
 """
@@ -88,7 +88,7 @@ def repeated_spans(docs: DataFrame, match_bytes: int = MATCH_BYTES, crowded: int
     undecided = excerpts.where("excerpt IS NOT NULL")
     crowds = stored(undecided.groupBy("trigger").count().where(f"count > {crowded}").select("trigger"))
     if not crowds.isEmpty():
-        spans = spans.union(_repeats_by_window(undecided.join(crowds, "trigger", "left_semi"), match_bytes))
+        spans = spans.union(_repeats_by_content(undecided.join(crowds, "trigger", "left_semi"), match_bytes))
         undecided = undecided.join(crowds, "trigger", "left_anti")
     corpus_order = [*KEY, F.expr("start + lead")]
     by_trigger = undecided.drop("stop").repartition("trigger").sortWithinPartitions("trigger", *corpus_order)
@@ -183,14 +183,30 @@ def _whole_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from held
 
 
-def _repeats_by_window(excerpts: DataFrame, match_bytes: int) -> DataFrame:
-    """A span per repeated window. Partial aggregation and a join that can be split cope with any number of copies."""
-    windows = excerpts.select("*", *named(at=f"explode(sequence(start, stop - {match_bytes}))")).select(
-        *named(content=f"substring(excerpt, at - start + 1, {match_bytes})", place="struct(doc_no, text_key, at)")
+def _repeats_by_content(excerpts: DataFrame, match_bytes: int) -> DataFrame:
+    """A span per repeated excerpt, and per repeated window of the others.
+
+    Boilerplate comes once from every task, so whole excerpts are thinned out before any is cut into windows.
+    Partial aggregation and joins that can be split cope with any number of copies.
+    """
+
+    def earliest(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("content").agg(*named(earliest="min(place)", copies="count(*)"))
+
+    def later_copies(pieces: DataFrame, firsts: DataFrame) -> DataFrame:
+        repeats = pieces.join(firsts, "content").where("place > earliest")
+        return repeats.select("place.*", *named(stop="place.start + length(content)"))
+
+    whole = excerpts.select(*named(content="excerpt", place="struct(doc_no, text_key, start)"))
+    distinct = stored(earliest(whole))
+    windows = distinct.select("*", *named(at=f"explode(sequence(0, length(content) - {match_bytes}))")).select(
+        *named(
+            content=f"substring(content, at + 1, {match_bytes})",
+            place="struct(earliest.doc_no, earliest.text_key, earliest.start + at AS start)",
+        )
     )
-    firsts = windows.groupBy("content").agg(*named(earliest="min(place)", copies="count(*)")).where("copies > 1")
-    repeats = windows.join(stored(firsts), "content").where("place > earliest").select("place.*")
-    return repeats.select(*KEY, *named(start="at", stop=f"at + {match_bytes}"))
+    repeated_windows = stored(earliest(windows).where("copies > 1"))
+    return later_copies(whole, distinct.where("copies > 1")).union(later_copies(windows, repeated_windows))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
