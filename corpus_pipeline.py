@@ -14,7 +14,7 @@ from tokentide.llm.dedup.passages import drop_repeats
 from tokentide.llm.packing import cut_pieces, pack_pieces
 from tokentide.llm.queries import read_table, toxicity_model
 from tokentide.llm.toxicity import drop_toxic
-from tokentide.runtime import stored
+from tokentide.runtime import workspace
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and reread."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet to shared storage and reread. Whatever else a stage has stored is then removed.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with workspace(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
