@@ -38,8 +38,9 @@ def test_exactly_one_row_stays_among_repeated_rows_and_null_ids(spark):
     corpus = [(2, "a"), (2, "a"), (None, "A"), (1, "a"), (None, "b"), (None, "b"), (2, "c"), (3, "C"), (7, None)]
     docs = with_clashing_columns(table(spark, corpus))
     labelled = exact_duplicates(docs).collect()
+    winners = [(2, 2, 4), (None, None, 2), (3, 3, 2), (7, 7, 1)]
     assert len(labelled) == len(corpus)
-    assert Counter(row[:3] for row in labelled if row.kept) == Counter([(2, 2, 4), (None, None, 2), (3, 3, 2), (7, 7, 1)])
+    assert Counter(row[:3] for row in labelled if row.kept) == Counter(winners)
 
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns

@@ -36,8 +36,8 @@ def test_held_out_labels_and_other_columns_play_no_part(spark, samples, tmp_path
     labels.toxic ^= np.array([crc32(str(doc_id).encode()) % 4 == 2 for doc_id in labels.doc_id], int)
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(samples / "sf0.01/documents.parquet").select([0, 1]), tmp_path / "documents.parquet")
-    scores, others = (sorted(queries.toxicity_scores(spark, str(at)).collect()) for at in (samples / "sf0.01", tmp_path))
-    assert scores == others
+    scores, others = (queries.toxicity_scores(spark, str(folder)) for folder in (samples / "sf0.01", tmp_path))
+    assert sorted(scores.collect()) == sorted(others.collect())
 
 
 def test_odd_rows_are_kept_and_a_long_text_cannot_hide_its_end(spark, model):

@@ -27,7 +27,7 @@ CAPTURE = "file STRING, offset BIGINT, length BIGINT"
 BLOCK_LINES = 1000
 
 # Scheme, user, "www." and default port are dropped; the groups are host, other port, and path with query.
-_URL = literal(r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::80\b|:443\b|([^/?#]*))/?([^#]*)")
+_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::80\b|:443\b|([^/?#]*))/?([^#]*)"
 
 
 class Stretch(NamedTuple):
@@ -46,7 +46,7 @@ def url_key(url: str) -> str:
     ``https://www.News.example.org/a?b#c`` becomes ``org,example,news)/a?b``. Null is keyed like an empty URL.
     """
     plain = f"regexp_replace(lower(coalesce({url}, '')), {literal(r'[\x00-\x20]')}, '%20')"
-    host, port, path = (f"regexp_extract({plain}, {_URL}, {group})" for group in (1, 2, 3))
+    host, port, path = (f"regexp_extract({plain}, {literal(_URL)}, {group})" for group in (1, 2, 3))
     return f"concat(array_join(reverse(split({host}, '[.]')), ','), {port}, ')/', {path})"
 
 

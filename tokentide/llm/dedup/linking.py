@@ -68,7 +68,7 @@ def _file_in_buckets(texts: DataFrame, banding: Banding, shingle_words: int) ->
 
 
 def _components(candidates: DataFrame, stars: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    confirmed = partial(_confirmed, texts=candidates.select("node", "text"), shingle_words=shingle_words, percent=percent)
+    confirmed = partial(_confirmed, texts=candidates, shingle_words=shingle_words, percent=percent)
     entries = prefix_entries(_full_sets(candidates.where("in_crowd"), shingle_words), percent)
     likely = stars.where(f"node != other AND 100 * other_shingles >= {percent} * n_shingles").select("node", "other")
     roots = connected_components(confirmed(likely.union(pairs_with_centres(entries))))
@@ -132,7 +132,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     if pairs.isEmpty():
         return pairs
     both = pairs.join(texts.selectExpr("node AS other", "text AS theirs"), "other").join(texts, "node")
-    return stored(map_batches(both, confirm, "node BIGINT, other BIGINT"))
+    return stored(map_batches(both.select("node", "other", "text", "theirs"), confirm, "node BIGINT, other BIGINT"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
