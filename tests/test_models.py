@@ -7,7 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support.events import DAY, NEXT_DAY, frame, prompt, records, response, silver_of, values
+from tests.support.events import DAY, NEXT_DAY, frame, prompt, records, response, silver_of, values, write_parquet
 from tokentide.models import queries
 from tokentide.models.churn import measure_churn, score_churn
 from tokentide.models.dissatisfaction import measure_dissatisfaction, score_dissatisfaction
@@ -18,6 +18,7 @@ from tokentide.models.segments import user_segments
 from tokentide.models.themes import comment_themes
 from tokentide.operators.calendar import days_between
 from tokentide.schema.legacy import LEGACY_EVENTS
+from tokentide.schema.tables import SILVER
 from tokentide.sources.extracts import read_silver
 
 
@@ -58,6 +59,34 @@ def test_latency_is_predicted_without_its_own_readings(events):
     assert_same_scores(scores, score_latency(slowed, queries.HOLDOUT_FROM), "event_id", "expected_latency_ms")
 
 
+def test_latency_is_learned_for_every_model_of_a_large_fleet(spark):
+    draw = random.Random(3)
+    usual = {f"model {number}": draw.uniform(100, 10_000) for number in range(300)}
+    events = [
+        response(event_date=day, model_name=name, response_token_count=size, total_latency_ms=int(ms * size**0.5))
+        for name, ms in usual.items()
+        for day in (DAY, NEXT_DAY)
+        for size in draw.choices(range(20, 200), k=10)
+    ]
+    quality = measure_latency(score_latency(silver_of(spark, *events), NEXT_DAY))
+    assert quality["error"] <= 0.8 * quality["baseline_error"]
+
+
+@pytest.mark.parametrize("query", [queries.dissatisfaction_model, queries.latency_model, queries.churn_model])
+def test_scores_are_stored_beside_their_quality(spark, samples, tmp_path, query):
+    scores = query(spark, str(samples / "sf0.01"), results=str(tmp_path))
+    assert scores.count() == spark.read.parquet(f"{tmp_path}/scores").count() > 0
+    assert all(value > 0 for value in values(spark.read.parquet(f"{tmp_path}/quality"), "value"))
+
+
+def test_the_forecast_shows_what_was_really_spent(spark, tmp_path):
+    spending = [(-2, 1.0), (-1, 1.0), (0, 1.0), (1, 0.5), (1, 0.75), (3, None), (7, 2.0)]
+    events = [response(at=day * 86_400, estimated_cost_usd=usd) for day, usd in spending]
+    write_parquet(tmp_path / "silver_events.parquet", SILVER, events)
+    spent = values(queries.cost_forecast(spark, str(tmp_path), DAY), "event_date", "actual_cost_usd")
+    assert spent == list(zip(days_between(NEXT_DAY, DAY + timedelta(days=7)), [1.25, 0, 0, 0, 0, 0, 2.0]))
+
+
 def test_churn_is_predicted_without_later_days(events):
     scores = score_churn(events, queries.CHURN_CUTOFF)
     assert measure_churn(scores)["area_under_roc"] >= 0.68

@@ -137,5 +137,11 @@ def test_the_command_line_merges_a_delivery_from_outside_the_store(spark, tmp_pa
     assert values(open_lake(spark, str(tmp_path)).silver.read(), "user_id") == ["ada"]
 
 
+def test_the_command_line_prints_and_stores_a_models_quality(spark, store, root, tmp_path, capsys):
+    cli.main(["forecast_cost", "--root", root, "--cutoff", str(DAY), "--results", str(tmp_path)], spark)
+    quality = values(spark.read.parquet(f"{tmp_path}/quality"), "measure", "value")
+    assert quality and {f"{name}: {value}" for name, value in quality} <= set(capsys.readouterr().out.splitlines())
+
+
 def test_the_command_line_explains_itself():
     assert "Models from least to most reliable" in cli.build_parser().format_help()
