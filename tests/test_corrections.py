@@ -49,7 +49,8 @@ def test_a_reload_neither_loses_nor_swaps_merged_events(spark, lake):
     land(lake.landing.path, DAY, {"0.json": as_json(login(event_id="2", user_id="latecomer"))})
     ingest(lake)
     clean(lake)
-    assert values(with_origin(lake), "event_id", "user_id", "origin") == [("1", "ada", "loaded"), ("2", "bob", "merged")]
+    traced = values(with_origin(lake), "event_id", "user_id", "origin")
+    assert traced == [("1", "ada", "loaded"), ("2", "bob", "merged")]
     assert values(lake.rejects.read(), "delivery_no") == [None, 1, 2]
     assert is_balanced(lake)
 

@@ -93,7 +93,8 @@ def test_a_response_is_charged_once_at_its_own_rate_in_the_month_it_arrived(spar
     book_usage(lake.silver, rates, ledger.path, APRIL + timedelta(days=5))
 
     charges = {"half": Decimal("0.000001"), "late": Decimal("0.00004"), "twice": Decimal("0.16")}
-    assert dict(values(ledger.charges.read(), "event_id", "charged_usd")) == charges | {"too early": None, "uncounted": None}
+    unpriced = dict.fromkeys(["too early", "uncounted"])
+    assert dict(values(ledger.charges.read(), "event_id", "charged_usd")) == charges | unpriced
     figures = ("booked_month", "usage_month", "requests", "unpriced_requests", "charged_usd", "reported_usd")
     assert values(ledger.statements.read(), *figures) == [
         (MARCH, MARCH, 4, 2, Decimal("0.160001"), 1.0),

@@ -43,9 +43,9 @@ def test_latency_stages_by_hour(spark):
     def timed(at, total, queue, inference):
         return response(at=at, total_latency_ms=total, queue_wait_ms=queue, inference_latency_ms=inference)
 
-    events = silver_of(spark, timed(0, 100, 10, 80), timed(DAYS, 100, 30, 90), timed(HOURS, 400, 0, 300), timed(0, 9, None, 9))
+    events = [timed(0, 100, 10, 80), timed(DAYS, 100, 30, 90), timed(HOURS, 400, 0, 300), timed(0, 9, None, 9)]
     assert_rows(
-        latency.latency_stages_by_hour(events),
+        latency.latency_stages_by_hour(silver_of(spark, *events)),
         ("small", 12, 2, 100.0, 20.0, 85.0, -5.0, 0.5),
         ("small", 13, 1, 400.0, 0.0, 300.0, 100.0, 2.0),
     )
@@ -73,7 +73,7 @@ def test_latency_anomalies(spark):
 def test_generation_speed(spark):
     events = silver_of(
         spark,
-        *(response(time_to_first_token_ms=ms, response_token_count=50, inference_latency_ms=500) for ms in (80, 80, 90)),
+        *(response(time_to_first_token_ms=ms, response_token_count=5, inference_latency_ms=50) for ms in (80, 80, 90)),
         response(time_to_first_token_ms=400, response_token_count=None),
         response(time_to_first_token_ms=0, status="error"),
     )
@@ -194,8 +194,9 @@ def test_prompt_response_turns(spark):
         *(prompt(event_id="p1"), prompt(event_id="p2"), response(event_id="a1")),
         *(prompt(at=5, event_id="p3"), response(at=5.5, event_id=None), response(at=6.0019, event_id="a2")),
     )
+    turns = conversations.prompt_response_turns(events)
     assert_rows(
-        conversations.prompt_response_turns(events).select("prompt_event_id", "turn_no", "response_event_id", "wait_ms"),
+        turns.select("prompt_event_id", "turn_no", "response_event_id", "wait_ms"),
         ("p1", 1, None, None),
         ("p2", 2, "a1", 0),
         ("p3", 3, "a2", 1001),
@@ -280,4 +281,4 @@ def test_conversation_integrity(spark):
 def test_session_threads(spark):
     visits = [("c", "1"), ("b", "1"), ("b", "1"), ("b", "2"), ("a", "2"), ("1", None), (None, "2")]
     events = silver_of(spark, *(prompt(session_id=session, conversation_id=talk) for session, talk in visits))
-    assert_rows(sessions.session_threads(events), ("1", "1", 1, 0), ("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2))
+    assert_rows(sessions.session_threads(events), ("1", "1", 1, 0), *((session, "a", 3, 2) for session in "abc"))

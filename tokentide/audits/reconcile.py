@@ -91,5 +91,9 @@ def _arrivals(lake: Lake, days: Days) -> DataFrame:
         .selectExpr("*", "first_copy.user_id")
         .join(lake.removed_users.read().selectExpr("user_id", "true AS is_removed"), "user_id", "left")
     )
-    is_due = "any(first_copy IS NOT NULL AND NOT is_rejected AND is_removed IS NULL)"
-    return deliveries.groupBy(*EVENT_KEY).agg(*named(copies="sum(copies)", rejected="count_if(is_rejected)", is_due=is_due))
+    figures = named(
+        copies="sum(copies)",
+        rejected="count_if(is_rejected)",
+        is_due="any(first_copy IS NOT NULL AND NOT is_rejected AND is_removed IS NULL)",
+    )
+    return deliveries.groupBy(*EVENT_KEY).agg(*figures)

@@ -164,10 +164,12 @@ class GoldTable:
         return not self.labels
 
 
+_STARTS = "total_conversations_started"
+
 GOLD_TABLES = {
     "user_activity": GoldTable(user_activity, "session_count", "total_cost_usd", ("user_id",)),
     "model_perf": GoldTable(model_perf, "invocation_count", "invocation_count", ("model_name", "model_provider")),
-    "conversation_stats": GoldTable(conversation_stats, *["total_conversations_started"] * 2, ()),
+    "conversation_stats": GoldTable(conversation_stats, _STARTS, _STARTS, ()),
     "prompt_analytics": GoldTable(prompt_analytics, "submission_count", "submission_count", ("prompt_category",)),
     "feedback_summary": GoldTable(feedback_summary, "count", "count", ("feedback_type",)),
     "feedback_categories": GoldTable(feedback_categories, "count", "count", ("feedback_category",)),

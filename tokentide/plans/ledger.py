@@ -77,8 +77,9 @@ def book_usage(silver: DaySource, rates: DataFrame, path: str, month: date | Non
     months = {day.replace(day=1) for day in (days if month is None else [month])}
 
     booked_month = "trunc(event_date, 'month')"
+    is_due = f"{event.IS_RESPONSE} AND {one_of(booked_month, months)}"
     # Earlier days are read as well, since an event that they hold is not to be charged again.
-    responses = first_deliveries(silver.read(days), list(_USAGE), f"{event.IS_RESPONSE} AND {one_of(booked_month, months)}")
+    responses = first_deliveries(silver.read(days), list(_USAGE), is_due)
     in_force = "model_name = model AND event_timestamp >= valid_from AND (event_timestamp >= valid_to) IS NOT TRUE"
     per_thousand = """CAST(prompt_token_count AS DECIMAL(19)) * input_usd_per_1k
         + CAST(response_token_count AS DECIMAL(19)) * output_usd_per_1k"""

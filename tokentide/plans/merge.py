@@ -66,10 +66,11 @@ def with_origin(lake: Lake, days: Days = None) -> DataFrame:
 
 def _fates_of_first_copies(lake: Lake, numbered: DataFrame, days: Days) -> DataFrame:
     first_copies = check_events(numbered.select(*BRONZE, "row_no"), lake.amendments)
+    held = lake.silver.read(days).selectExpr(*EVENT_KEY, "true AS is_stored")
     fate = f"""CASE WHEN NOT {IS_VALID} THEN '{INVALID}' WHEN is_removed THEN '{BLOCKED}'
                     WHEN is_stored THEN '{PRESENT}' ELSE '{ADDED}' END"""
     return (
-        join_null_safe(first_copies, lake.silver.read(days).selectExpr(*EVENT_KEY, "true AS is_stored"), EVENT_KEY, "left")
+        join_null_safe(first_copies, held, EVENT_KEY, "left")
         .join(lake.removed_users.read().selectExpr("user_id", "true AS is_removed"), "user_id", "left")
         .select("row_no", *named(fate=fate))
         .distinct()

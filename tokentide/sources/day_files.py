@@ -67,7 +67,8 @@ class DayFiles:
         return f"{self.root}/{day.isoformat()}/{self.name}.parquet"
 
     def _declared(self, stored: DataFrame) -> DataFrame:
-        found = {name: convert(name, self.layout.get(name)) if kind == "string" else name for name, kind in stored.dtypes}
+        found = {name: name for name in stored.columns}
+        found |= {name: convert(name, self.layout.get(name)) for name, kind in stored.dtypes if kind == "string"}
         found["event_date"] = "split_part(_metadata.file_path, '/', -2)"
         columns = (f"CAST({found.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self.layout.items())
         return stored.selectExpr(*columns, "_metadata.row_index + 1 AS row_no")
