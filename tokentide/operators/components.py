@@ -8,28 +8,28 @@ than it started with.
 from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import named
-from tokentide.runtime import checkpoint
+from tokentide.runtime import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From ``(node, other)`` pairs, each node's ``root``: the smallest node that it is connected to.
 
-    Nodes that are their own root get no row. Each step's per-node minimum is checkpointed before
-    it is joined back; besides cutting the lineage, that leaves a plain shuffle on both sides of
-    the join, which lets adaptive execution split the edges of a hub over many tasks.
+    Nodes that are their own root get no row. Every step is stored; besides cutting the lineage, that
+    leaves a plain shuffle on both sides of each join, which lets adaptive execution split the edges
+    of a hub over many tasks.
     """
     oriented = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-    links = checkpoint(oriented.distinct())
+    links = stored(oriented.distinct())
     while True:
         neighbours = links.selectExpr("stack(2, node, root, root, node) AS (node, other)")
-        lowest = checkpoint(
+        lowest = stored(
             neighbours.groupBy("node").agg(
                 *named(lowest="least(node, min(other))", is_settled="min(other) > node OR count(*) = 1")
             )
         )
         if lowest.where("NOT is_settled").isEmpty():
             return links
-        links = checkpoint(_small_star(_large_star(links, lowest)))
+        links = stored(_small_star(stored(_large_star(links, lowest))))
 
 
 def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
@@ -39,6 +39,6 @@ def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all nodes that it points at, to the smallest of those."""
-    lowest = checkpoint(links.groupBy("node").agg(*named(lowest="min(root)")))
+    lowest = stored(links.groupBy("node").agg(*named(lowest="min(root)")))
     relinked = links.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
     return relinked.distinct()
