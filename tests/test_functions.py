@@ -36,7 +36,7 @@ def test_quotients_are_exact_with_halves_away_from_zero(spark, numerator, denomi
 
 def test_money_is_exact(spark):
     amounts = f"array({', '.join(exact.micros(f'{usd}D') for usd in (0.000001, 1.005, -8.2, 1e300))})"
-    assert evaluate(spark, amounts) == [1, 1_005_000, -8_200_000, None]
+    assert evaluate(spark, amounts) == [1, 1_005_000, -8_200_000, 1e306]
     assert evaluate(spark, exact.rounded_dollars("1000050", 4)) == 1.0001
 
 

@@ -57,3 +57,13 @@ def test_ratings_off_the_scale_enter_the_mean_but_not_the_histogram(spark):
         ("star_rating", 2, 7.5, 1),
         ("thumbs_up", 1, None, 0),
     ]
+
+
+def test_absurd_costs_and_token_counts_neither_drop_out_nor_stop_the_day(spark):
+    spending = [("a", 1e13, 1), ("a", 1.0, 1), ("b", 5e12, 2**62), ("b", 5e12, 2**62)]
+    events = silver_of(
+        spark,
+        *(response(model_name=k, user_id=k, estimated_cost_usd=usd, prompt_token_count=n) for k, usd, n in spending),
+    )
+    for table in (gold.model_perf(events), gold.user_activity(events)):
+        assert values(table, "total_input_tokens", "total_cost_usd") == [(2, 1e13 + 1), (2**63 - 1, 1e13)]
