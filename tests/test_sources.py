@@ -102,6 +102,15 @@ def test_scratch_space_is_new_and_in_the_shared_folder(spark, tmp_path):
         filesystem.make_temporary_folder(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_small_file_is_replaced_whole_by_either_kind_of_rename(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(filesystem, "is_mounted", lambda *_: is_mounted)
+    for content in (b"longer", b"\xffnew"):
+        filesystem.write_small_file(spark, f"{tmp_path}/file", content)
+        assert filesystem.read_small_file(spark, f"{tmp_path}/file") == content
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["file"]
+
+
 def test_a_workspace_leaves_only_its_results(spark):
     def is_on_disk(files):
         return all(filesystem.exists(spark, file) for file in files)

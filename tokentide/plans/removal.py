@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import named
 from tokentide.operators.calendar import days_in
+from tokentide.plans.admission import admit_additions
 from tokentide.plans.aggregate import refresh_gold
 from tokentide.sources.day_table import DayTable
 from tokentide.sources.lake import Lake
@@ -35,6 +36,8 @@ def enforce_removals(lake: Lake) -> DataFrame:
     removed = listed_rows(lake.silver).groupBy("event_date").agg(*counters)
     record = lake.runs.record(StageRun("remove", new_run_id()), removed)
     rewrite(lake.silver, record)
+    # Another user's merged event may have lost its id to a row that is gone now.
+    admit_additions(lake, days_in(record))
     refresh_gold(lake)
     # Imported Gold may have no Silver to be rebuilt from. Its totals stay, but not its rows about the users.
     rewrite(lake.gold["user_activity"], listed_rows(lake.gold["user_activity"]))
