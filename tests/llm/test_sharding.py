@@ -1,5 +1,6 @@
 """Resharding loses nothing, balances bytes and moves no more than it must."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import product
 from random import Random
@@ -70,6 +71,12 @@ def test_no_rows_and_one_very_long_one(spark, tmp_path, corpus):
     assert old.reshard(old.equal_capacities(3)).read().select("doc_id", "text").collect() == corpus
 
 
+def test_each_file_is_written_by_its_own_task_after_one_shuffle(spark, tmp_path):
+    corpus = write_shards(table(spark, [(doc_id, str(doc_id)) for doc_id in range(500)]), str(tmp_path), shards=2)
+    written = re.findall(r"part=(\d+)/part-(\d+)", " ".join(corpus.read().inputFiles()))
+    assert sorted((int(part), int(task)) for part, task in written) == [(number, number) for number in range(16)]
+
+
 def test_spare_capacity_and_costs_steer_the_blocks():
     shards, sizes = np.repeat([0, 1], 4), np.full(8, 10)
     assert plan_transfers(shards, sizes, np.array([50, 50, 50])).tolist() == shards.tolist()

@@ -122,15 +122,15 @@ def write_shards(docs: DataFrame, root: str, shards: int) -> ShardedCorpus:
     (total,) = rows.selectExpr("coalesce(sum(size), 0)").first()
     blocks = min(max(shards * _BLOCKS_PER_SHARD, total // _BLOCK_BYTES), MOST_BLOCKS)
     block_bytes = max(total // blocks, _BLOCK_BYTES)
-    blocks_per_file = max(min(_FILE_BYTES // block_bytes, blocks // (shards * _FILES_PER_SHARD)), 1)
+    files = shards * max(blocks // shards // max(_FILE_BYTES // block_bytes, 1), _FILES_PER_SHARD)
 
     largest_group = max(min(_FILE_BYTES, total // (2 * shards)), total // MOST_BLOCKS)
     groups = rows.groupBy("text_key").agg(*named(is_spread=f"sum(size) > {largest_group}")).where("is_spread")
     filed = (
         rows.join(F.broadcast(groups), "text_key", "left")
         .select("*", *named(block=f"int(pmod(xxhash64(text_key, IF(is_spread, doc_no, 0)), {blocks}))"))
-        .select("*", *named(shard=f"block % {shards}", part=f"int(block div {shards * blocks_per_file})"))
-        .repartition("shard", "part")
+        .select("*", *named(shard=f"block % {shards}", part=f"block % {files}"))
+        .repartitionById(files, "part")
     )
     position = f"row_number() OVER (PARTITION BY shard, part, block ORDER BY {', '.join(KEY)}) - 1"
     filed = filed.select("row", "size", "block", *named(position=position), "shard", "part")
