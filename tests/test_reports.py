@@ -22,7 +22,7 @@ from tests.support.events import (
 from tokentide import cli
 from tokentide.plans.aggregate import aggregate, write_gold
 from tokentide.reports import daily, events, loads, ranges
-from tokentide.schema.tables import BRONZE
+from tokentide.schema.tables import BRONZE, RATE_HISTORY, USERS
 from tokentide.sources.lake import open_lake
 
 LAST_DAY = DAY + timedelta(days=3)
@@ -137,6 +137,23 @@ def test_the_command_line_merges_a_delivery_from_outside_the_store(spark, tmp_pa
     assert values(open_lake(spark, str(tmp_path)).silver.read(), "user_id") == ["ada"]
 
 
+def test_the_command_line_keeps_up_a_store(spark, tmp_path):
+    def run(command, *arguments):
+        cli.main([command, "--root", str(tmp_path), *map(str, arguments)], spark)
+
+    lines = [as_json(response(user_id=None, userId=user)) for user in ("ada", "gone")]
+    land(tmp_path / "landing", DAY, {"bundle.jsonl": "\n".join(lines)})
+    (tmp_path / "change.json").write_text('{"other_names": {"userId": "user_id"}}')
+    write_parquet(tmp_path / "users.parquet", USERS, [{"user_id": "gone"}])
+    write_parquet(tmp_path / "rates.parquet", RATE_HISTORY, [])
+
+    run("ingest", "--bundles")
+    run("remove_users", "--users", tmp_path / "users.parquet")
+    run("backfill_schema", "--change", tmp_path / "change.json")
+    run("book_usage", "--rates", tmp_path / "rates.parquet", "--path", tmp_path / "ledger", "--month", DAY)
+    assert values(spark.read.parquet(f"{tmp_path}/ledger/statements"), "user_id", "unpriced_requests") == [("ada", 1)]
+
+
 def test_the_command_line_prints_and_stores_a_models_quality(spark, store, root, tmp_path, capsys):
     cli.main(["forecast_cost", "--root", root, "--cutoff", str(DAY), "--results", str(tmp_path)], spark)
     quality = values(spark.read.parquet(f"{tmp_path}/quality"), "measure", "value")
