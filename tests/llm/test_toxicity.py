@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, insulting, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, edited, insulting, prose, table, with_clashing_columns
 from tokentide.llm import queries
 from tokentide.llm.positive_unlabelled import Examples, fit, risk_slopes
 from tokentide.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
@@ -51,6 +51,14 @@ def test_odd_rows_are_kept_and_a_long_text_cannot_hide_its_end(spark, model):
     assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted(clean, key=str)
 
 
+def test_a_word_that_clean_texts_mention_too_is_learned_from_its_heavy_use(spark):
+    random = Random(3)
+    texts = [edited(random, prose(random, 150), 1 if doc_id % 10 else 8, ["zwick"]) for doc_id in range(600)]
+    docs = table(spark, list(enumerate(texts)))
+    model = train_toxicity(docs, docs.where("doc_id % 20 = 0"), prior=0.1)
+    assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {doc_id for doc_id in range(600) if doc_id % 10}
+
+
 def test_nothing_to_learn_from_or_to_score(spark, model):
     nothing, docs = table(spark, []), table(spark, [(1, insulting(Random(2), 50))])
     assert score_toxicity(docs, train_toxicity(nothing, nothing, prior=0.1)).first().score == 0

@@ -36,9 +36,11 @@ _PASSAGE_WORDS = 1024
 # A term counts by its rate per so many words. Passages are taken to be longer by half of that, which damps short ones.
 _RATE_WORDS = 200
 
-# The log-likelihood ratio from which a term counts as commoner among confirmed documents.
-_LEAST_EVIDENCE = 5.0
-_WEIGHT_VARIANCE = 2.0
+# The log-likelihood ratios from which a term counts as commoner among confirmed documents. Far fewer terms
+# are ever used heavily, so chance has fewer tries at the second test and its bar can be lower.
+_LEAST_EVIDENCE = 7.0
+_LEAST_HEAVY_EVIDENCE = 4.0
+_WEIGHT_VARIANCE = 1.0
 
 
 @dataclass(frozen=True)
@@ -114,35 +116,45 @@ def _terms(texts: Ragged) -> tuple[Ragged, Iterator[tuple[np.ndarray, np.ndarray
 def _telling_terms(texts: DataFrame, confirmed_share: float, prior: float) -> np.ndarray:
     """The terms whose documents are confirmed more often than chance explains. Hashing bounds their number.
 
-    A term's documents must also be a quarter of the way from ordinary to all toxic, or a large corpus
+    Each term is tested twice: on all documents that use it, and on those that use it heavily, that is
+    repeatedly and at a rate of at least one. The second test finds stems that harmless words share.
+    The documents must also be a quarter of the way from ordinary to all toxic, or a large corpus
     would find significance in the faintest leanings.
     """
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros((2, _TERMS), np.int32)
+        counts = np.zeros((2, 2 * _TERMS), np.int32)
         for batch in batches:
             words, kinds = _terms(Ragged.of_bytes(batch["text"]))
             owners = words.row_numbers()
             pairs = np.sort(np.concatenate([terms << 32 | owners[chosen] for chosen, terms in kinds]))
-            pairs = pairs[changes(pairs)]
-            is_confirmed = batch["is_confirmed"].to_numpy(zero_copy_only=False)[pairs & 0xFFFFFFFF]
-            np.add.at(counts.ravel(), is_confirmed * _TERMS + (pairs >> 32), np.int32(1))
+            firsts = np.flatnonzero(changes(pairs))
+            pairs, uses = pairs[firsts], np.diff(firsts, append=len(pairs))
+            terms, users = pairs >> 32, pairs & 0xFFFFFFFF
+            is_heavy = (uses > 1) & (_rates(uses, words.lengths[users]) >= 1)
+            cells = batch["is_confirmed"].to_numpy(zero_copy_only=False)[users] * (2 * _TERMS) + terms
+            np.add.at(counts.ravel(), np.append(cells, cells[is_heavy] + _TERMS), np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
-        yield seen, *counts[:, seen]
+        yield seen % _TERMS, seen >= _TERMS, *counts[:, seen]
 
     def surprise(count: str, share: float) -> str:
         return f"coalesce({count} * ln(try_divide({count}, (others + confirmed) * {literal(share)})), 0)"
 
     evidence = f"{surprise('confirmed', confirmed_share)} + {surprise('others', 1 - confirmed_share)}"
     least_share = confirmed_share * (1 + (1 / prior - 1) / 4)
+    layout = "term INT, is_heavy BOOLEAN, others INT, confirmed INT"
     telling = (
-        map_batches(texts.select("text", "is_confirmed"), count_documents, "term INT, others INT, confirmed INT")
-        .groupBy("term")
+        map_batches(texts.select("text", "is_confirmed"), count_documents, layout)
+        .groupBy("term", "is_heavy")
         .agg(*named(others="sum(others)", confirmed="sum(confirmed)"))
         .where(f"confirmed > 1 AND confirmed >= (others + confirmed) * {literal(least_share)}")
-        .where(f"{evidence} >= {_LEAST_EVIDENCE}")
+        .where(f"{evidence} >= IF(is_heavy, {_LEAST_HEAVY_EVIDENCE}, {_LEAST_EVIDENCE})")
     )
-    return np.sort(telling.select("term").toArrow()["term"].to_numpy()).astype(np.int64)
+    return np.unique(telling.select("term").toArrow()["term"].to_numpy()).astype(np.int64)
+
+
+def _rates(uses: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return uses * _RATE_WORDS / (words + _RATE_WORDS / 2)
 
 
 def _examples(texts: Ragged, telling: np.ndarray) -> Examples:
@@ -162,7 +174,7 @@ def _examples(texts: Ragged, telling: np.ndarray) -> Examples:
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     passages, features = np.divmod(cells, _TERMS)
     lengths = np.repeat(words.lengths / passages_per_text, passages_per_text)[passages]
-    return Examples(offsets, passages, features, np.log1p(counts * _RATE_WORDS / (lengths + _RATE_WORDS / 2)))
+    return Examples(offsets, passages, features, np.log1p(_rates(counts, lengths)))
 
 
 def _sample(texts: DataFrame, terms: np.ndarray, share: float, most_examples: int) -> tuple[Examples, np.ndarray]:
