@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import product
 from random import Random
+from uuid import UUID
 
 import numpy as np
 import pytest
@@ -101,3 +102,14 @@ def test_the_flow_is_the_cheapest_of_all(supplies, capacities, costs):
         if all(places.count(place) <= capacity for place, capacity in enumerate(capacities))
     )
     assert (flow * costs).sum() == min(costs[units, places].sum() for places in allowed)
+
+
+def test_slots_do_not_depend_on_the_random_names_of_folders(spark, tmp_path, monkeypatch):
+    docs = table(spark, [(doc_id, f"text {doc_id}") for doc_id in range(500)])
+
+    def places(names: str) -> list:
+        monkeypatch.setattr("tokentide.llm.sharding.uuid4", (UUID(digit * 32) for digit in names).__next__)
+        old = write_shards(docs, str(tmp_path / names), 3)
+        return sorted(old.reshard(old.equal_capacities(4)).read().select("doc_id", "shard", "slot").collect())
+
+    assert places("1234") == places("4321")

@@ -8,7 +8,7 @@ block. It publishes a new manifest and deletes nothing, so earlier versions stay
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 import numpy as np
@@ -76,21 +76,25 @@ class ShardedCorpus:
         files = blocks["file"].combine_chunks().dictionary_encode().indices.to_numpy()
         is_affected = np.isin(files, files[new_shards != old_shards])
 
+        successor = replace(self, version=self.version + 1)
         manifest = self.spark.createDataFrame(blocks.filter(~is_affected))
         if is_affected.any():
             moves = pa.table({"block": blocks["block"], "file": blocks["file"], "shard": new_shards, "part": files})
             moves = self.spark.createDataFrame(moves.filter(is_affected))
-            rewritten = self._write_files(self._files_of(moves).join(F.broadcast(moves.drop("file")), "block"))
+            rewritten = successor._write_files(self._files_of(moves).join(F.broadcast(moves.drop("file")), "block"))
             manifest = manifest.unionByName(rewritten)
-        return ShardedCorpus(self.spark, self.root, self.version + 1)._publish(manifest)
+        return successor._publish(manifest)
 
     def _files_of(self, blocks: DataFrame) -> DataFrame:
         files = ["schema", *(row.file for row in blocks.select("file").distinct().collect())]
         return self.spark.read.parquet(*(f"{self.root}/{file}" for file in files))
 
     def _write_files(self, rows: DataFrame) -> DataFrame:
-        """Store a file per ``shard`` and ``part`` in a new folder, and return its part of the manifest."""
-        folder = f"data-{uuid4().hex}"
+        """Store a file per ``shard`` and ``part`` in a new folder, and return its part of the manifest.
+
+        Slots and transfers follow the order of file names, so the version comes before the name's random part.
+        """
+        folder = f"data-{self.version:06d}-{uuid4().hex}"
         with tuned(self.spark, RELEASE_SHUFFLES):
             rows.write.partitionBy("shard", "part").parquet(f"{self.root}/{folder}", compression="zstd")
         return (
