@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, edited, insulting, prose, table, with_clashing_columns
 from tokentide.llm import queries
 from tokentide.llm.positive_unlabelled import Examples, fit, risk_slopes
-from tokentide.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
+from tokentide.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,14 @@ def test_a_word_that_clean_texts_mention_too_is_learned_from_its_heavy_use(spark
     assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {doc_id for doc_id in range(600) if doc_id % 10}
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    nothing, docs = table(spark, []), table(spark, [(1, insulting(Random(2), 50)), (2, None)])
+    for name, original in {"trained": model, "blank": train_toxicity(nothing, nothing, prior=0.1)}.items():
+        original.to_table(spark).write.parquet(str(tmp_path / name))
+        reread = ToxicityModel.from_table(spark.read.parquet(str(tmp_path / name)))
+        assert set(score_toxicity(docs, reread).collect()) == set(score_toxicity(docs, original).collect())
+
+
 def test_nothing_to_learn_from_or_to_score(spark, model):
     nothing, docs = table(spark, []), table(spark, [(1, insulting(Random(2), 50))])
     assert score_toxicity(docs, train_toxicity(nothing, nothing, prior=0.1)).first().score == 0

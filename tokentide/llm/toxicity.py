@@ -13,7 +13,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentide.functions.sql import literal, named
@@ -50,6 +50,17 @@ class ToxicityModel:
     terms: np.ndarray
     linear: LinearModel
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "ToxicityModel":
+        """The model that ``to_table`` gave."""
+        terms, weights, bias = table.select("terms", "weights", "bias").first()
+        return cls(np.array(terms, np.int64), LinearModel(np.array(weights, np.float64), bias))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row of ``terms``, ``weights`` and ``bias``, to be stored so that one training serves many corpora."""
+        columns = {"terms": [self.terms], "weights": [self.linear.weights], "bias": [self.linear.bias]}
+        return spark.createDataFrame(pa.table(columns))
+
 
 def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, most_examples: int = 50_000) -> ToxicityModel:
     """Learn from the texts of ``docs``, of which those with a ``doc_id`` in ``confirmed`` are known to be toxic.
