@@ -5,16 +5,19 @@ last return the columns that they were given. A null text counts as empty, null
 treated as each operator describes, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentide import filesystem
 from tokentide.llm.dedup.exact import drop_exact_duplicates
 from tokentide.llm.dedup.near import drop_near_duplicates
 from tokentide.llm.dedup.passages import drop_repeats
 from tokentide.llm.packing import cut_pieces, pack_pieces
 from tokentide.llm.queries import read_table, toxicity_model
 from tokentide.llm.toxicity import drop_toxic
-from tokentide.runtime import workspace
+from tokentide.runtime import build_session, scratch_folder, workspace, written
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +57,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents.
 
-    Each result is written as Parquet to shared storage and reread. Whatever else a stage has stored is then removed.
+    Each result is written as Parquet to ``<root>/<stage>`` and reread; whatever else the stage has stored is
+    then removed. A result gets that name only once it is whole, so a stopped run, given the same input and
+    ``root``, goes on after its last finished stage. Without a ``root``, the results are in scratch space.
     """
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        with workspace(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
+    root = root or scratch_folder(spark)
+    tables = filesystem.child_names(spark, root)
+    finished = max((number for number, (name, _) in enumerate(STAGES, 1) if name in tables), default=0)
+    docs = spark.read.parquet(f"{root}/{STAGES[finished - 1][0]}") if finished else read_table(spark, sf_dir)
+    for name, stage in STAGES[finished:]:
+        with workspace(spark), filesystem.draft_folder(spark, root) as draft:
+            written(stage(spark, docs, sf_dir), f"{draft}/{name}")
+            filesystem.move_folder(spark, f"{draft}/{name}", f"{root}/{name}")
+        docs = spark.read.parquet(f"{root}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or from spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("root", help="the folder for the stages' results; give a stopped run's to resume it")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.root)
+
+
+if __name__ == "__main__":
+    main()
