@@ -42,6 +42,26 @@ def test_only_clean_new_text_is_packed(spark, folder, byte_library):
     assert {doc_id: byte_library.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == expected
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def run_with(**conditions: str) -> list[int]:
+        stages = [(name, lambda _, docs, __, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect())
+
+    fails = "raise_error('stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_with(early="doc_id < 5", late=fails)
+    assert [path.name for path in tmp_path.iterdir()] == ["early"]
+    assert run_with(early=fails, late="doc_id > 2") == [3, 4]
+    assert run_with(early=fails, late=fails) == [3, 4]
+
+
+def test_no_documents_give_no_pieces(spark, folder, tmp_path):
+    for name in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(f"{folder}/{name}").slice(0, 0), tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("corpus", [[], [(doc_id, text) for doc_id in (1, 1, None) for text in ODD_TEXTS]])
 def test_stages_take_odd_rows_and_keep_their_columns(spark, folder, corpus):
     docs = with_clashing_columns(table(spark, corpus))
