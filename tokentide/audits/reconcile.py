@@ -8,6 +8,7 @@ from tokentide.functions import events as event
 from tokentide.functions.exact import micros
 from tokentide.functions.sql import named, only_if
 from tokentide.layers.silver import COPY_ORDER, EVENT_KEY
+from tokentide.operators.sieve import repeated_keys
 from tokentide.operators.tallies import daily_tallies
 from tokentide.plans.admission import DUPLICATE
 from tokentide.sources.day_table import Days
@@ -74,6 +75,7 @@ def _arrivals(lake: Lake, days: Days) -> DataFrame:
     """Per event: the ``copies`` that arrived, how many the rejects hold, and whether one ``is_due`` in Silver.
 
     A Silver row without a ``source_file`` was imported, and counts as a delivery of its own.
+    Most events have left one mark in all these layers, and need no grouping.
     """
     copy = f"struct({', '.join(COPY_ORDER)}, user_id)"
     marks = [
@@ -83,17 +85,20 @@ def _arrivals(lake: Lake, days: Days) -> DataFrame:
         (lake.rejects.read(days), [*named(copies="0"), "delivery_no"]),
     ]
     narrow = (rows.select(*EVENT_KEY, *columns) for rows, columns in marks)
-    deliveries = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrow)
+    marked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrow)
+    sieve = repeated_keys(marked, EVENT_KEY)
+    removed = lake.removed_users.read().selectExpr("user_id", "true AS is_removed")
+
+    def judged(deliveries: DataFrame) -> DataFrame:
+        arrived = deliveries.where("copies > 0").selectExpr("*", "first_copy.user_id").join(removed, "user_id", "left")
+        is_due = "first_copy IS NOT NULL AND NOT is_rejected AND is_removed IS NULL"
+        return arrived.select(*EVENT_KEY, "copies", *named(rejected="int(is_rejected)", is_due=is_due))
+
+    lone = sieve.passed(marked).select("*", *named(is_rejected="false", first_copy="copy"))
+    grouped = (
+        sieve.caught(marked)
         .groupBy(*EVENT_KEY, "delivery_no")
         .agg(*named(copies="sum(copies)", is_rejected="any(copies = 0)", first_copy="min(copy)"))
-        .where("copies > 0")
-        .selectExpr("*", "first_copy.user_id")
-        .join(lake.removed_users.read().selectExpr("user_id", "true AS is_removed"), "user_id", "left")
-    )
-    figures = named(
-        copies="sum(copies)",
-        rejected="count_if(is_rejected)",
-        is_due="any(first_copy IS NOT NULL AND NOT is_rejected AND is_removed IS NULL)",
     )
-    return deliveries.groupBy(*EVENT_KEY).agg(*figures)
+    figures = named(copies="sum(copies)", rejected="sum(rejected)", is_due="any(is_due)")
+    return judged(grouped).groupBy(*EVENT_KEY).agg(*figures).unionByName(judged(lone))

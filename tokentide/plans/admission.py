@@ -7,14 +7,16 @@ stays there. Rows of removed users never enter.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import one_of
 from tokentide.layers.silver import EVENT_KEY, IS_VALID, check_events, rejected_events, typed_events, with_faults
 from tokentide.operators.dedup import first_per_key
+from tokentide.operators.sieve import repeated_keys
 from tokentide.operators.small_tables import table_of
-from tokentide.runtime import run_together
+from tokentide.runtime import cached, run_together
 from tokentide.schema.tables import ARRIVAL
 from tokentide.sources.lake import Lake
 
@@ -26,32 +28,35 @@ ARRIVAL_ORDER = [f"fate <=> '{ADDED}' DESC", "delivery_no"]
 
 
 def checked_arrivals(lake: Lake, days: Sequence[date]) -> DataFrame:
-    """The first copies of all deliveries of the days, with their faults."""
+    """The first copies of all deliveries of the days, with their faults. Only repeated events are shuffled."""
     added = _checked_additions(lake, days) if lake.additions.days(days) else table_of(lake.spark, ARRIVAL)
-    return check_events(lake.bronze.read(days), lake.amendments).unionByName(added, allowMissingColumns=True)
+    bronze = lake.bronze.read(days)
+    sieve = repeated_keys(bronze, EVENT_KEY)
+    only_copies = with_faults(sieve.passed(bronze), lake.amendments)
+    first_copies = check_events(sieve.caught(bronze), lake.amendments).hint("rebalance", "event_date")
+    return only_copies.unionByName(first_copies).unionByName(added, allowMissingColumns=True)
 
 
 def admitted_events(lake: Lake, checked: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The checked rows that belong in Silver, typed. Only days with additions are ranked again."""
+    """The checked rows that belong in Silver, typed. Only events that several deliveries hold are ranked again."""
     valid = lake.removed_users.exclude(checked.where(IS_VALID))
     if contested := lake.additions.days(days):
-        is_contested = one_of("event_date", contested)
-        winners = first_per_key(valid.where(is_contested), EVENT_KEY, ARRIVAL_ORDER)
-        valid = valid.where(f"NOT {is_contested}").unionByName(winners)
+        sieve = repeated_keys(checked.where(one_of("event_date", contested)), EVENT_KEY)
+        valid = sieve.settle(valid, partial(first_per_key, keys=EVENT_KEY, order=ARRIVAL_ORDER), gather_by="event_date")
     return typed_events(valid, lake.amendments)
 
 
 def admit_additions(lake: Lake, days: Sequence[date]) -> None:
     """Append the additions of the days that Silver or the rejects lack. Stored files stay as they are."""
     if days := lake.additions.days(days):
-        checked = _checked_additions(lake, days)
-        run_together(
-            lake.spark,
-            [
-                lambda: lake.silver.append_missing(admitted_events(lake, checked, days), ["event_id"], days),
-                lambda: lake.rejects.append_missing(rejected_events(checked), ["event_id", "delivery_no"], days),
-            ],
-        )
+        with cached(_checked_additions(lake, days)) as checked:
+            run_together(
+                lake.spark,
+                [
+                    lambda: lake.silver.append_missing(admitted_events(lake, checked, days), ["event_id"], days),
+                    lambda: lake.rejects.append_missing(rejected_events(checked), ["event_id", "delivery_no"], days),
+                ],
+            )
 
 
 def _checked_additions(lake: Lake, days: Sequence[date]) -> DataFrame:

@@ -76,12 +76,12 @@ def open_lake(
     return Lake(
         spark,
         landing=LandingFolders(spark, landing_root or f"{root}/landing", bundles),
-        bronze=EventTypeTable(spark, bronze_root or f"{root}/bronze", tables.BRONZE),
+        bronze=EventTypeTable(spark, bronze_root or f"{root}/bronze", tables.BRONZE, is_bulky=True),
         silver=silver_table(spark, silver_root or f"{root}/silver"),
         gold={name: DayTable(spark, f"{gold_root}/{name}", layout) for name, layout in tables.GOLD.items()},
         quarantine=DayTable(spark, f"{quarantine_root}/files", tables.QUARANTINE),
         rejects=DayTable(spark, f"{quarantine_root}/rows", tables.REJECTS),
-        additions=DayTable(spark, f"{root}/additions", tables.ADDITIONS),
+        additions=DayTable(spark, f"{root}/additions", tables.ADDITIONS, is_bulky=True),
         removed_users=Register(spark, f"{root}/removed_users", tables.USERS, key=["user_id"]),
         runs=RunLog(spark, f"{root}/runs"),
         schema_file=f"{root}/schema.json",
@@ -91,7 +91,7 @@ def open_lake(
 
 def silver_table(spark: SparkSession, path: str) -> DayTable:
     """A table of cleaned events whose files are in time order."""
-    return DayTable(spark, path, tables.SILVER, sort_by=["event_timestamp"])
+    return DayTable(spark, path, tables.SILVER, sort_by=["event_timestamp"], is_bulky=True)
 
 
 def scratch_lake(spark: SparkSession, data_dir: str, **extracts: str) -> Lake:
