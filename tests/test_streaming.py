@@ -76,6 +76,12 @@ def few_state_stores(configure):
     configure("spark.sql.shuffle.partitions", 2)
 
 
+@pytest.fixture(autouse=True)
+def repeatable_ids(monkeypatch):
+    """Ids decide which rows share an entry in state, so they must not depend on the tests that ran before."""
+    monkeypatch.setattr("tests.support.events._serials", count(1))
+
+
 def test_ingestion_stores_each_file_once_across_a_crash(spark, lake, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, LANDING, loads.start_ingest, lake)
     feed.deliver(landed("a.json", as_json(login())), landed("a.tmp", ""))
@@ -182,6 +188,27 @@ def test_a_response_that_turns_hot_is_joined_by_several_tasks(spark, tmp_path, c
     assert sum(pairs_per_task) == 800 and max(pairs_per_task) < 450
 
 
+def test_waiting_responses_cost_a_state_write_per_bucket_and_are_all_found_again(spark, tmp_path):
+    path, ids = str(tmp_path / "table"), [f"r{number}" for number in range(3_000)]
+    feed = Feed(spark, tmp_path, SILVER, monitoring.start_feedback_join, path)
+    query = feed.deliver(*(response(event_id=key) for key in ids))
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] < len(ids)
+    feed.deliver(*(feedback(at=60, response_id=key) for key in ids))
+    assert values(spark.read.parquet(path), "response_id") == sorted(ids)
+
+
+def test_rows_that_share_a_bucket_keep_their_own_values_and_deadlines(spark, tmp_path):
+    path, largest = str(tmp_path / "table"), 2**63 - 1
+    feed = Feed(spark, tmp_path, SILVER, monitoring.start_feedback_join, path, spread=1, buckets=1)
+    odd = response(at=5 * DAYS, event_id="é", model_name='"\n', total_latency_ms=largest)
+    refiled = odd | {"event_date": odd["event_date"] + timedelta(days=1), "model_name": None, "total_latency_ms": None}
+    feed.deliver(response(event_id=None), feedback(response_id=None), response(), odd, refiled, response(at=9 * DAYS))
+    feed.deliver(feedback(at=9 * DAYS))
+    feed.deliver(feedback(at=6 * DAYS, response_id="é", event_id=None, event_date=DAY + timedelta(days=9)))
+    pairs = values(spark.read.parquet(path), "feedback_id", "model_name", "total_latency_ms", "delay_seconds")
+    assert pairs == [(None, None, None, DAYS), (None, '"\n', largest, DAYS)]
+
+
 def test_totals_survive_a_replayed_batch_and_a_late_old_login(spark, tmp_path, monkeypatch):
     table = activity.user_totals_table(spark, str(tmp_path / "table"))
     feed = Feed(spark, tmp_path, SILVER, activity.start_user_totals, table)

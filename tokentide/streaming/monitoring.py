@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tokentide.analytics.reliability import IS_FAILING
 from tokentide.functions import events as event
 from tokentide.functions.sql import named
-from tokentide.functions.utc import MICROS_PER_SECOND, micros_between
+from tokentide.functions.utc import MICROS_PER_SECOND
+from tokentide.streaming.interval_join import interval_pairs
 from tokentide.streaming.launch import Progress, append_to, timely_events
 from tokentide.streaming.upsert_table import UpsertTable
 
@@ -72,38 +73,37 @@ def start_model_health(events: DataFrame, table: UpsertTable, progress: Progress
     return table.follow(windows.selectExpr("*", "window.start AS window_start", f"{IS_FAILING} AS alert"), progress)
 
 
-def start_feedback_join(events: DataFrame, path: str, progress: Progress, spread: int = 8) -> StreamingQuery:
+def start_feedback_join(
+    events: DataFrame, path: str, progress: Progress, spread: int = 8, buckets: int = 128
+) -> StreamingQuery:
     """Append each feedback given within a day of its response, with that response's model and latency.
 
     Either may arrive first; both wait in state until the watermark rules out a match.
 
     Any response may start to draw a flood of feedback, so the feedback on every one is salted over
-    ``spread`` tasks, each with a narrow copy of the response. That multiplies the state for responses
-    by ``spread``, which must stay the same for the life of a checkpoint.
+    ``spread`` tasks, each with a narrow copy of the response. A task holds one of the ``buckets`` of
+    new and waiting responses in memory at a time. Both must stay the same for the life of a checkpoint.
     """
-    feedback = timely_events(events.where(event.IS_FEEDBACK)).selectExpr(
-        "event_date AS feedback_date",
-        "event_id AS feedback_id",
-        "event_timestamp AS given_at",
-        "response_id",
-        "feedback_type",
-        "rating_value",
-        f"pmod(hash(event_id, event_timestamp), {spread}) AS salt",
+    of_response = "array(string(unix_date(event_date)), model_name, string(total_latency_ms))"
+    of_feedback = "array(string(unix_date(event_date)), event_id, feedback_type, string(rating_value))"
+    rows = timely_events(events.where(f"{event.IS_RESPONSE} OR {event.IS_FEEDBACK}")).selectExpr(
+        f"IF({event.IS_RESPONSE}, event_id, response_id) AS key",
+        f"{event.IS_RESPONSE} AS is_lead",
+        "event_timestamp",
+        f"to_json(IF({event.IS_RESPONSE}, {of_response}, {of_feedback})) AS details",
     )
-    responses = timely_events(events.where(event.IS_RESPONSE)).selectExpr(
-        "event_date AS response_date",
-        "event_id AS response_id",
-        "event_timestamp AS answered_at",
-        "model_name",
-        "total_latency_ms",
+    matched = interval_pairs(rows, FEEDBACK_WINDOW_HOURS * 3_600 * MICROS_PER_SECOND, spread, buckets).selectExpr(
+        "*", "from_json(lead, 'array<string>') AS response", "from_json(follower, 'array<string>') AS feedback"
     )
-    copies = responses.selectExpr(
-        "* EXCEPT (response_id)", "response_id AS event_id", f"explode(sequence(0, {spread} - 1)) AS copy_no"
+    pairs = matched.selectExpr(
+        "date_from_unix_date(int(feedback[0])) AS feedback_date",
+        "feedback[1] AS feedback_id",
+        "date_from_unix_date(int(response[0])) AS response_date",
+        "key AS response_id",
+        "response[1] AS model_name",
+        "bigint(response[2]) AS total_latency_ms",
+        "feedback[2] AS feedback_type",
+        "bigint(feedback[3]) AS rating_value",
+        f"delay_micros div {MICROS_PER_SECOND} AS delay_seconds",
     )
-    matches = F.expr(
-        f"""response_id = event_id AND salt = copy_no
-        AND given_at >= answered_at AND given_at <= answered_at + INTERVAL {FEEDBACK_WINDOW_HOURS} HOURS"""
-    )
-    delay = f"{micros_between('answered_at', 'given_at')} div {MICROS_PER_SECOND}"
-    pairs = feedback.join(copies, matches).selectExpr("*", f"{delay} AS delay_seconds")
-    return append_to(pairs.selectExpr(*FEEDBACK_PAIRS), path, progress)
+    return append_to(pairs, path, progress)
