@@ -87,7 +87,7 @@ def _arrivals(lake: Lake, days: Days) -> DataFrame:
     narrow = (rows.select(*EVENT_KEY, *columns) for rows, columns in marks)
     marked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrow)
     sieve = repeated_keys(marked, EVENT_KEY)
-    removed = lake.removed_users.read().selectExpr("user_id", "true AS is_removed")
+    removed = lake.removed_users.lookup().selectExpr("user_id", "true AS is_removed")
 
     def judged(deliveries: DataFrame) -> DataFrame:
         arrived = deliveries.where("copies > 0").selectExpr("*", "first_copy.user_id").join(removed, "user_id", "left")

@@ -26,7 +26,7 @@ def enforce_removals(lake: Lake) -> DataFrame:
     lake = lake.current()
 
     def listed_rows(table: DayTable) -> DataFrame:
-        return table.read().join(lake.removed_users.read(), "user_id", "left_semi")
+        return table.read().join(lake.removed_users.lookup(), "user_id", "left_semi")
 
     def rewrite(table: DayTable, affected: DataFrame) -> None:
         if days := days_in(affected):

@@ -11,6 +11,7 @@ from tokentide.operators.small_tables import table_of
 from tokentide.schema.tables import Layout, ddl
 
 _ROWS_PER_FILE = 1_000_000
+_MOST_BROADCAST_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,13 @@ class Register:
             return table_of(self.spark, self.layout)
         return self._read(self.path)
 
+    def lookup(self) -> DataFrame:
+        """All entries, for a join with many wide rows. Those are shuffled only if the register is large too."""
+        is_small = filesystem.exists(self.spark, self.path) and (
+            filesystem.total_bytes(self.spark, self.path) <= _MOST_BROADCAST_BYTES
+        )
+        return self.read().hint("broadcast") if is_small else self.read()
+
     def add(self, rows: DataFrame) -> None:
         """Enter the rows whose key is complete and new."""
         key = list(self.key)
@@ -39,7 +47,7 @@ class Register:
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not entered."""
-        return rows.join(self.read(), list(self.key), "left_anti")
+        return rows.join(self.lookup(), list(self.key), "left_anti")
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.layout)).option("recursiveFileLookup", "true").parquet(folder)
