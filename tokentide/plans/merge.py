@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tokentide.functions.sql import literal, named
-from tokentide.layers.silver import EVENT_KEY, IS_VALID, check_events
+from tokentide.layers.silver import EVENT_KEY, IS_VALID, check_events, with_faults
 from tokentide.operators.calendar import days_in
 from tokentide.operators.dedup import first_per_key
 from tokentide.operators.joins import join_null_safe
+from tokentide.operators.sieve import repeated_keys
 from tokentide.plans.admission import ADDED, BLOCKED, DUPLICATE, INVALID, PRESENT, admit_additions
 from tokentide.runtime import WIDE_ROWS, stored, tuned
 from tokentide.schema.tables import BRONZE
@@ -14,6 +15,8 @@ from tokentide.sources.day_table import Days
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
+_ARRIVAL_KEY = f"md5(to_json(struct({', '.join(BRONZE)}, fate = '{DUPLICATE}' AS is_duplicate))) AS arrival_key"
+
 
 def merge_delivery(lake: Lake, delivery: DataFrame) -> DataFrame:
     """Add a delivery of Bronze rows to Silver, and return the run's record of their fates per day.
@@ -39,20 +42,16 @@ def take_delivery(lake: Lake, delivery: DataFrame, origin: str, run: StageRun) -
         numbered = stored(delivery.select("*", *named(row_no="monotonically_increasing_id()")))
         days = days_in(numbered)
         # The fates are fixed before Silver changes, since they depend on what it holds.
-        judged = numbered.join(stored(_fates_of_first_copies(lake, numbered, days)), "row_no", "left")
-    judged = judged.drop("row_no").fillna(DUPLICATE, ["fate"])
+        keyed = stored(_with_fates(lake, numbered, days).selectExpr("* EXCEPT (row_no)", _ARRIVAL_KEY))
+    judged = keyed.drop("arrival_key")
     if not days:
         return judged
 
     counters = judged.groupBy("event_date", *named(metric="concat(fate, '_rows')", label="'all'"))
     lake.runs.record(run, counters.agg(*named(metric_value="count(*)")))
     (delivery_no,) = lake.additions.read(days).selectExpr("coalesce(max(delivery_no), 0) + 1").first()
-    arrival = {
-        "delivery_no": literal(delivery_no),
-        "origin": literal(origin),
-        "arrival_key": f"md5(to_json(struct({', '.join(BRONZE)}, fate = '{DUPLICATE}' AS is_duplicate)))",
-    }
-    lake.additions.append_missing(judged.select("*", *named(**arrival)), ["arrival_key"], days)
+    arrival = named(delivery_no=literal(delivery_no), origin=literal(origin))
+    lake.additions.append_missing(keyed.select("*", *arrival), ["arrival_key"], days)
     admit_additions(lake, days)
     return judged
 
@@ -64,14 +63,26 @@ def with_origin(lake: Lake, days: Days = None) -> DataFrame:
     return traced.fillna("loaded", ["origin"])
 
 
-def _fates_of_first_copies(lake: Lake, numbered: DataFrame, days: Days) -> DataFrame:
-    first_copies = check_events(numbered.select(*BRONZE, "row_no"), lake.amendments)
+def _with_fates(lake: Lake, numbered: DataFrame, days: Days) -> DataFrame:
+    """Only events that the delivery repeats or that Silver may hold are shuffled; the rest are judged alone."""
     held = lake.silver.read(days).selectExpr(*EVENT_KEY, "true AS is_stored")
+    sieve = repeated_keys(numbered, EVENT_KEY, held)
+
+    # Amendments may fill fields for the checks, but the row is kept as it was sent.
+    filled = sorted(set(lake.amendments.other_names.values()) & set(BRONZE))
+    lone = sieve.passed(numbered).selectExpr("*", "false AS is_stored", *(f"{name} AS sent_{name}" for name in filled))
+    lone = _judged(lake, with_faults(lone, lake.amendments)).drop(*filled)
+    lone = lone.withColumnsRenamed({f"sent_{name}": name for name in filled}).select(*numbered.columns, "fate")
+
+    contested = sieve.caught(numbered)
+    first_copies = check_events(contested.select(*BRONZE, "row_no"), lake.amendments)
+    fates = _judged(lake, join_null_safe(first_copies, sieve.caught(held), EVENT_KEY, "left"))
+    contested = contested.join(stored(fates.select("row_no", "fate").distinct()), "row_no", "left")
+    return lone.unionByName(contested.fillna(DUPLICATE, ["fate"]).hint("rebalance", "event_date"))
+
+
+def _judged(lake: Lake, first_copies: DataFrame) -> DataFrame:
     fate = f"""CASE WHEN NOT {IS_VALID} THEN '{INVALID}' WHEN is_removed THEN '{BLOCKED}'
                     WHEN is_stored THEN '{PRESENT}' ELSE '{ADDED}' END"""
-    return (
-        join_null_safe(first_copies, held, EVENT_KEY, "left")
-        .join(lake.removed_users.read().selectExpr("user_id", "true AS is_removed"), "user_id", "left")
-        .select("row_no", *named(fate=fate))
-        .distinct()
-    )
+    removed = lake.removed_users.lookup().selectExpr("user_id", "true AS is_removed")
+    return first_copies.join(removed, "user_id", "left").select("*", *named(fate=fate))
