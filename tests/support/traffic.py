@@ -1,4 +1,4 @@
-"""Many made-up events, and how many bytes a job shuffles for them."""
+"""Many made-up events, and how much a job reads and shuffles for them."""
 
 from collections.abc import Callable
 
@@ -35,3 +35,20 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     before = so_far()
     job()
     return so_far() - before
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that the job's tasks read from files. A cached batch counts as one."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_stages_first():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    last_before = newest_stages_first().next().stageId()
+    job()
+    rows, stages = 0, newest_stages_first()
+    while stages.hasNext() and (stage := stages.next()).stageId() > last_before:
+        rows += stage.inputRecords()
+    return rows

@@ -46,17 +46,22 @@ def admitted_events(lake: Lake, checked: DataFrame, days: Sequence[date]) -> Dat
     return typed_events(valid, lake.amendments)
 
 
-def admit_additions(lake: Lake, days: Sequence[date]) -> None:
-    """Append the additions of the days that Silver or the rejects lack. Stored files stay as they are."""
+def admit_additions(lake: Lake, days: Sequence[date], held: DataFrame | None = None) -> None:
+    """Append the additions of the days that Silver or the rejects lack. Stored files stay as they are.
+
+    Silver is not read if ``held`` gives the keys that it may share with these additions.
+    """
+
+    def admit(checked: DataFrame) -> None:
+        events, in_place = admitted_events(lake, checked, days), lake.silver.fits_in_place(checked)
+        lake.silver.append_missing(events, ["event_id"], days, held, in_place)
+
+    def reject(checked: DataFrame) -> None:
+        lake.rejects.append_missing(rejected_events(checked), ["event_id", "delivery_no"], days)
+
     if days := lake.additions.days(days):
         with cached(_checked_additions(lake, days)) as checked:
-            run_together(
-                lake.spark,
-                [
-                    lambda: lake.silver.append_missing(admitted_events(lake, checked, days), ["event_id"], days),
-                    lambda: lake.rejects.append_missing(rejected_events(checked), ["event_id", "delivery_no"], days),
-                ],
-            )
+            run_together(lake.spark, [partial(admit, checked), partial(reject, checked)])
 
 
 def _checked_additions(lake: Lake, days: Sequence[date]) -> DataFrame:

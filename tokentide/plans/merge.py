@@ -7,7 +7,7 @@ from tokentide.layers.silver import EVENT_KEY, IS_VALID, check_events, with_faul
 from tokentide.operators.calendar import days_in
 from tokentide.operators.dedup import first_per_key
 from tokentide.operators.joins import join_null_safe
-from tokentide.operators.sieve import repeated_keys
+from tokentide.operators.sieve import Sieve, repeated_keys
 from tokentide.plans.admission import ADDED, BLOCKED, DUPLICATE, INVALID, PRESENT, admit_additions
 from tokentide.runtime import WIDE_ROWS, stored, tuned
 from tokentide.schema.tables import BRONZE
@@ -41,8 +41,9 @@ def take_delivery(lake: Lake, delivery: DataFrame, origin: str, run: StageRun) -
         delivery = delivery.fillna(origin, ["source_file"])
         numbered = stored(delivery.select("*", *named(row_no="monotonically_increasing_id()")))
         days = days_in(numbered)
+        sieve, held = _overlap(lake, numbered, days)
         # The fates are fixed before Silver changes, since they depend on what it holds.
-        keyed = stored(_with_fates(lake, numbered, days).selectExpr("* EXCEPT (row_no)", _ARRIVAL_KEY))
+        keyed = stored(_with_fates(lake, numbered, sieve, held).selectExpr("* EXCEPT (row_no)", _ARRIVAL_KEY))
     judged = keyed.drop("arrival_key")
     if not days:
         return judged
@@ -52,7 +53,7 @@ def take_delivery(lake: Lake, delivery: DataFrame, origin: str, run: StageRun) -
     (delivery_no,) = lake.additions.read(days).selectExpr("coalesce(max(delivery_no), 0) + 1").first()
     arrival = named(delivery_no=literal(delivery_no), origin=literal(origin))
     lake.additions.append_missing(keyed.select("*", *arrival), ["arrival_key"], days)
-    admit_additions(lake, days)
+    admit_additions(lake, days, held)
     return judged
 
 
@@ -63,20 +64,28 @@ def with_origin(lake: Lake, days: Days = None) -> DataFrame:
     return traced.fillna("loaded", ["origin"])
 
 
-def _with_fates(lake: Lake, numbered: DataFrame, days: Days) -> DataFrame:
-    """Only events that the delivery repeats or that Silver may hold are shuffled; the rest are judged alone."""
-    held = lake.silver.read(days).selectExpr(*EVENT_KEY, "true AS is_stored")
-    sieve = repeated_keys(numbered, EVENT_KEY, held)
+def _overlap(lake: Lake, delivery: DataFrame, days: Days) -> tuple[Sieve, DataFrame]:
+    """A sieve for the events that have a copy, and the keys in Silver that it catches.
+
+    It covers the earlier additions too, since a stopped merge may have left some that Silver still lacks.
+    """
+    held = lake.silver.read(days).select(*EVENT_KEY)
+    offered = delivery.select(*EVENT_KEY).union(lake.additions.read(days).select(*EVENT_KEY))
+    sieve = repeated_keys(offered, EVENT_KEY, held)
+    return sieve, stored(sieve.caught(held))
 
+
+def _with_fates(lake: Lake, numbered: DataFrame, sieve: Sieve, held: DataFrame) -> DataFrame:
+    """Only events that the delivery repeats or that Silver may hold are shuffled; the rest are judged alone."""
     # Amendments may fill fields for the checks, but the row is kept as it was sent.
     filled = sorted(set(lake.amendments.other_names.values()) & set(BRONZE))
     lone = sieve.passed(numbered).selectExpr("*", "false AS is_stored", *(f"{name} AS sent_{name}" for name in filled))
     lone = _judged(lake, with_faults(lone, lake.amendments)).drop(*filled)
     lone = lone.withColumnsRenamed({f"sent_{name}": name for name in filled}).select(*numbered.columns, "fate")
 
-    contested = sieve.caught(numbered)
+    contested = stored(sieve.caught(numbered))
     first_copies = check_events(contested.select(*BRONZE, "row_no"), lake.amendments)
-    fates = _judged(lake, join_null_safe(first_copies, sieve.caught(held), EVENT_KEY, "left"))
+    fates = _judged(lake, join_null_safe(first_copies, held.selectExpr("*", "true AS is_stored"), EVENT_KEY, "left"))
     contested = contested.join(stored(fates.select("row_no", "fate").distinct()), "row_no", "left")
     return lone.unionByName(contested.fillna(DUPLICATE, ["fate"]).hint("rebalance", "event_date"))
 
