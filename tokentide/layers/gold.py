Scan Silver less often when user_removal rewrites days

Symptom: user_removal read 39 million rows for 1.26 million stored and 345,000 delivered events.
Evidence: Each of its three Gold builds scanned Silver seven times, four of them for tables with a few rows a day. The removal scanned it once more only to learn that its rows lie by day.
Fix: The conversation, prompt and both feedback tables are built from one small table of exact daily subtotals. Silver is rewritten without the counting pass when the removal list is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1864 -> 2097 s, shuffle 1.96 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 17.23 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 6458 -> 5090 s, shuffle 20.66 -> 20.01 GB, spill 4.13 -> 3.06 GB, read 124.61 -> 98.66 GB, longest task 52 -> 38 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 2297 -> 2067 s, shuffle 1.92 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 21.71 -> 16.96 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -1,6 +1,7 @@
 """From Silver to Gold: the six daily tables that dashboards read.
 
 Each builder handles any number of days in one plan, and every row counts under its folder day.
+Those for conversations, prompts and feedback take either events or their ``subtotals``.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,7 @@ from tokentide.functions.exact import (
     rounded_ratio,
     saturated,
     saturated_sum,
+    total,
     wide_sum,
 )
 from tokentide.functions.sql import named, only_if
@@ -24,6 +26,10 @@ from tokentide.operators.quantiles import exact_quantiles, nearest_index
 from tokentide.schema.events import ENUMS, HIGHEST_RATING, LOWEST_RATING
 from tokentide.schema.tables import GOLD
 
+_KINDS = ("event_type", "close_reason", "prompt_category", "feedback_type", "feedback_category", "rating_value")
+_CLOSE_READINGS = ("turn_count", "conversation_duration_seconds")
+_PROMPT_READINGS = ("prompt_char_count", "prompt_token_count")
+
 
 def model_perf(events: DataFrame) -> DataFrame:
     """Volume, failures, latency, tokens and cost per day, model and provider, over all responses."""
@@ -90,23 +96,32 @@ def user_activity(events: DataFrame) -> DataFrame:
     return activity.join(tiers, keys, "left").selectExpr(*GOLD["user_activity"])
 
 
+def subtotals(events: DataFrame) -> DataFrame:
+    """The number of events per day and kind, with the sum, count and maximum of their readings."""
+    readings = (*_CLOSE_READINGS, *_PROMPT_READINGS)
+    figures = {"event_count": "sum(event_count)"}
+    for name in readings:
+        figures[f"sum_{name}"] = wide_sum(f"sum_{name}")
+        figures[f"count_{name}"] = f"sum(count_{name})"
+        figures[f"max_{name}"] = f"max(max_{name})"
+    return _as_subtotals(events, *readings).groupBy("event_date", *_KINDS).agg(*named(**figures))
+
+
 def conversation_stats(events: DataFrame) -> DataFrame:
     """Conversations started and closed per day, and how long the closed ones ran.
 
     Every day with any row gets one. Starts and closes are counted, not paired.
     """
-    turns = only_if(event.IS_CLOSE, "turn_count")
-    seconds = only_if(event.IS_CLOSE, "conversation_duration_seconds")
-    closes = f"count_if({event.IS_CLOSE})"
-    daily = events.groupBy("event_date").agg(
+    closes = _count(event.IS_CLOSE)
+    daily = _as_subtotals(events, *_CLOSE_READINGS).groupBy("event_date").agg(
         *named(
-            total_conversations_started=f"count_if({event.IS_START})",
+            total_conversations_started=_count(event.IS_START),
             total_conversations_closed=closes,
-            avg_turns=rounded_mean(turns, 1),
-            max_turns=f"max({turns})",
-            avg_duration_seconds=rounded_mean(seconds, 1),
-            max_duration_seconds=f"max({seconds})",
-            user_closed_pct=rounded_percent(f"count_if({event.IS_CLOSE} AND close_reason = 'user_closed')", closes, 2),
+            avg_turns=_mean("turn_count", event.IS_CLOSE),
+            max_turns=f"max({only_if(event.IS_CLOSE, 'max_turn_count')})",
+            avg_duration_seconds=_mean("conversation_duration_seconds", event.IS_CLOSE),
+            max_duration_seconds=f"max({only_if(event.IS_CLOSE, 'max_conversation_duration_seconds')})",
+            user_closed_pct=rounded_percent(_count(f"{event.IS_CLOSE} AND close_reason = 'user_closed'"), closes, 2),
         )
     )
     return daily.selectExpr(*GOLD["conversation_stats"])
@@ -114,14 +129,14 @@ def conversation_stats(events: DataFrame) -> DataFrame:
 
 def prompt_analytics(events: DataFrame) -> DataFrame:
     """Number and size of prompts per day and category."""
-    prompts = events.where(event.IS_PROMPT)
+    prompts = _as_subtotals(events.where(event.IS_PROMPT), *_PROMPT_READINGS)
     daily = prompts.groupBy("event_date", "prompt_category").agg(
         *named(
-            submission_count="count(*)",
-            avg_prompt_length=rounded_mean("prompt_char_count", 1),
-            max_prompt_length="max(prompt_char_count)",
-            avg_tokens=rounded_mean("prompt_token_count", 1),
-            total_tokens=saturated_sum("prompt_token_count"),
+            submission_count=_count(),
+            avg_prompt_length=_mean("prompt_char_count"),
+            max_prompt_length="max(max_prompt_char_count)",
+            avg_tokens=_mean("prompt_token_count"),
+            total_tokens=saturated_sum("sum_prompt_token_count"),
         )
     )
     return daily.selectExpr(*GOLD["prompt_analytics"])
@@ -129,23 +144,44 @@ def prompt_analytics(events: DataFrame) -> DataFrame:
 
 def feedback_summary(events: DataFrame) -> DataFrame:
     """Feedback per day and type, with the mean and histogram of the star ratings given."""
-    histogram = {f"rating_{n}": f"count_if(rating_value = {n})" for n in range(LOWEST_RATING, HIGHEST_RATING + 1)}
-    feedback = events.where(event.IS_FEEDBACK)
+    histogram = {f"rating_{n}": _count(f"rating_value = {n}") for n in range(LOWEST_RATING, HIGHEST_RATING + 1)}
+    feedback = _as_subtotals(events.where(event.IS_FEEDBACK))
     daily = feedback.groupBy("event_date", "feedback_type").agg(
-        *named(count="count(*)", avg_rating=rounded_mean("rating_value", 2), **histogram)
+        *named(count=_count(), avg_rating=_mean_rating(), **histogram)
     )
     return daily.selectExpr(*GOLD["feedback_summary"])
 
 
 def feedback_categories(events: DataFrame) -> DataFrame:
     """Feedback per day and the aspect it is about, leaving out feedback that names none."""
-    feedback = events.where(f"{event.IS_FEEDBACK} AND feedback_category IS NOT NULL")
-    daily = feedback.groupBy("event_date", "feedback_category").agg(
-        *named(count="count(*)", avg_rating=rounded_mean("rating_value", 2))
-    )
+    feedback = _as_subtotals(events.where(f"{event.IS_FEEDBACK} AND feedback_category IS NOT NULL"))
+    daily = feedback.groupBy("event_date", "feedback_category").agg(*named(count=_count(), avg_rating=_mean_rating()))
     return daily.selectExpr(*GOLD["feedback_categories"])
 
 
+def _as_subtotals(rows: DataFrame, *readings: str) -> DataFrame:
+    """Subtotals as they are, and each event as a subtotal of one."""
+    if "event_count" in rows.columns:
+        return rows
+    figures = {"event_count": "1L"}
+    for name in readings:
+        figures |= {f"sum_{name}": name, f"count_{name}": f"int({name} IS NOT NULL)", f"max_{name}": name}
+    return rows.select("*", *named(**figures))
+
+
+def _count(condition: str = "true") -> str:
+    return total(only_if(condition, "event_count"))
+
+
+def _mean(reading: str, condition: str = "true") -> str:
+    sums, counts = only_if(condition, f"sum_{reading}"), only_if(condition, f"count_{reading}")
+    return rounded_ratio(wide_sum(sums), total(counts), 1)
+
+
+def _mean_rating() -> str:
+    return rounded_ratio(wide_sum("rating_value", "event_count"), _count("rating_value IS NOT NULL"), 2)
+
+
 @dataclass(frozen=True)
 class GoldTable:
     """How a table is built, and the column whose daily sum is recorded to vouch for it.
@@ -164,6 +200,8 @@ class GoldTable:
         return not self.labels
 
 
+FROM_SUBTOTALS = frozenset({"conversation_stats", "prompt_analytics", "feedback_summary", "feedback_categories"})
+
 _STARTS = "total_conversations_started"
 
 GOLD_TABLES = {

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from tokentide.functions.exact import total
 from tokentide.functions.sql import literal, literals, named, one_of, only_if
-from tokentide.layers.gold import GOLD_TABLES
+from tokentide.layers.gold import FROM_SUBTOTALS, GOLD_TABLES, subtotals
 from tokentide.operators.calendar import day_rows, days_in
-from tokentide.runtime import run_together
+from tokentide.runtime import run_together, stored
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
@@ -47,16 +47,17 @@ def refresh_gold(lake: Lake) -> list[date]:
 
 
 def write_gold(lake: Lake, days: Sequence[date], table_names: Iterable[str] = GOLD_TABLES) -> None:
-    """Replace days of the named tables, or of all. Each scans only the Silver columns that it needs."""
-    events = lake.silver.read(days)
+    """Replace days of the named tables, or of all. Those that only need subtotals share one scan of Silver."""
+    names, events = list(table_names), lake.silver.read(days)
+    shared = stored(subtotals(events)) if len(FROM_SUBTOTALS.intersection(names)) > 1 else events
 
     def write(name: str) -> None:
-        table, rows = GOLD_TABLES[name], events
+        table, rows = GOLD_TABLES[name], shared if name in FROM_SUBTOTALS else events
         if table.has_row_every_day:
-            rows = events.unionByName(day_rows(lake.spark, days), allowMissingColumns=True)
+            rows = rows.unionByName(day_rows(lake.spark, days), allowMissingColumns=True)
         lake.gold[name].replace(table.build(rows), days, record_empty_days=True)
 
-    run_together(lake.spark, [partial(write, name) for name in table_names])
+    run_together(lake.spark, [partial(write, name) for name in names])
 
 
 def gold_counts(record: DataFrame) -> DataFrame:
@@ -75,9 +76,9 @@ def count_stored(lake: Lake, days: Sequence[date]) -> DataFrame:
     every_table = day_rows(lake.spark, days).selectExpr(
         "event_date", f"explode(array({literals(GOLD_TABLES)})) AS label", "0 AS stored", "0L AS control"
     )
-    stored = run_together(lake.spark, [partial(stored_rows, name) for name in GOLD_TABLES])
+    tables = run_together(lake.spark, [partial(stored_rows, name) for name in GOLD_TABLES])
     return (
-        reduce(DataFrame.union, stored, every_table)
+        reduce(DataFrame.union, tables, every_table)
         .groupBy("event_date", "label")
         .agg(*named(row_count=total("stored"), control_total=total("control")))
         .unpivot(["event_date", "label"], None, "metric", "metric_value")

@@ -30,7 +30,9 @@ def enforce_removals(lake: Lake) -> DataFrame:
 
     def rewrite(table: DayTable, affected: DataFrame) -> None:
         if days := days_in(affected):
-            table.replace(lake.removed_users.exclude(table.read(days)), days, record_empty_days=True)
+            # The rows come from the table's own day folders, and only a shuffled join would scatter them.
+            in_place = True if table.is_bulky and lake.removed_users.is_small() else None
+            table.replace(lake.removed_users.exclude(table.read(days)), days, record_empty_days=True, in_place=in_place)
 
     counters = named(metric="'removed_rows'", label="'all'", metric_value="count(*)")
     removed = listed_rows(lake.silver).groupBy("event_date").agg(*counters)

@@ -29,12 +29,15 @@ class Register:
             return table_of(self.spark, self.layout)
         return self._read(self.path)
 
-    def lookup(self) -> DataFrame:
-        """All entries, for a join with many wide rows. Those are shuffled only if the register is large too."""
-        is_small = filesystem.exists(self.spark, self.path) and (
+    def is_small(self) -> bool:
+        """Whether the entries are broadcast, so that rows joined to them stay where they are."""
+        return filesystem.exists(self.spark, self.path) and (
             filesystem.total_bytes(self.spark, self.path) <= _MOST_BROADCAST_BYTES
         )
-        return self.read().hint("broadcast") if is_small else self.read()
+
+    def lookup(self) -> DataFrame:
+        """All entries, for a join with many wide rows. Those are shuffled only if the register is large too."""
+        return self.read().hint("broadcast") if self.is_small() else self.read()
 
     def add(self, rows: DataFrame) -> None:
         """Enter the rows whose key is complete and new."""
