@@ -23,6 +23,16 @@ class Sieve:
     keys: Sequence[str]
     words: DataFrame
 
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """All rows with this sieve's verdict, so that ``caught`` and ``passed`` only have to filter them.
+
+        Unmarked rows that a union adds to them pass.
+        """
+        placed = rows.select("*", *named(**_place(_key_hash(self.keys))))
+        return placed.join(self.words.hint("broadcast"), "word_no", "left").selectExpr(
+            "* EXCEPT (word_no, bit_no, word)", "getbit(coalesce(word, 0L), bit_no) AS sieve_bit"
+        )
+
     def caught(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""
         return self._with_bit(rows, 1)
@@ -36,9 +46,8 @@ class Sieve:
         return self.passed(rows).unionByName(exactly(self.caught(rows)).hint("rebalance", gather_by))
 
     def _with_bit(self, rows: DataFrame, bit: int) -> DataFrame:
-        placed = rows.select("*", *named(**_place(_key_hash(self.keys))))
-        marked = placed.join(self.words.hint("broadcast"), "word_no", "left")
-        return marked.where(f"getbit(coalesce(word, 0L), bit_no) = {bit}").drop("word_no", "bit_no", "word")
+        marked = rows if "sieve_bit" in rows.columns else self.marked(rows)
+        return marked.where(f"coalesce(sieve_bit, 0) = {bit}").drop("sieve_bit")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], others: DataFrame | None = None) -> Sieve:

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from tokentide.functions.sql import one_of
 from tokentide.layers.silver import EVENT_KEY, IS_VALID, check_events, rejected_events, typed_events, with_faults
 from tokentide.operators.dedup import first_per_key
-from tokentide.operators.sieve import repeated_keys
+from tokentide.operators.sieve import Sieve, repeated_keys
 from tokentide.operators.small_tables import table_of
-from tokentide.runtime import cached, run_together
-from tokentide.schema.tables import ARRIVAL
+from tokentide.runtime import WIDE_ROWS, cached, run_together, stored, tuned
+from tokentide.schema.tables import ARRIVAL, BRONZE
 from tokentide.sources.lake import Lake
 
 # What becomes of a merged or replayed row: the first of these that applies.
@@ -27,14 +27,20 @@ DUPLICATE, INVALID, BLOCKED, PRESENT, ADDED = "duplicate", "invalid", "blocked",
 ARRIVAL_ORDER = [f"fate <=> '{ADDED}' DESC", "delivery_no"]
 
 
-def checked_arrivals(lake: Lake, days: Sequence[date]) -> DataFrame:
-    """The first copies of all deliveries of the days, with their faults. Only repeated events are shuffled."""
+def sieved_arrivals(lake: Lake, days: Sequence[date]) -> tuple[DataFrame, Sieve]:
+    """Bronze's rows and the additions' first copies with their faults, and the sieve that marked Bronze's repeats."""
     added = _checked_additions(lake, days) if lake.additions.days(days) else table_of(lake.spark, ARRIVAL)
     bronze = lake.bronze.read(days)
     sieve = repeated_keys(bronze, EVENT_KEY)
-    only_copies = with_faults(sieve.passed(bronze), lake.amendments)
-    first_copies = check_events(sieve.caught(bronze), lake.amendments).hint("rebalance", "event_date")
-    return only_copies.unionByName(first_copies).unionByName(added, allowMissingColumns=True)
+    return with_faults(sieve.marked(bronze), lake.amendments).unionByName(added, allowMissingColumns=True), sieve
+
+
+def checked_arrivals(lake: Lake, arrived: DataFrame, sieve: Sieve) -> DataFrame:
+    """The first copies among the ``sieved_arrivals``. Only repeated events are shuffled, and only once."""
+    with tuned(lake.spark, WIDE_ROWS):
+        repeated = sieve.caught(arrived).select(*BRONZE)
+        first_copies = stored(check_events(repeated, lake.amendments).hint("rebalance", "event_date"))
+    return sieve.passed(arrived).unionByName(first_copies, allowMissingColumns=True)
 
 
 def admitted_events(lake: Lake, checked: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -1,44 +1,59 @@
 """Backfill: a change of the event model is rolled through the stored history."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tokentide.functions.sql import named
+from tokentide.functions.sql import named, only_if
 from tokentide.layers.silver import EVENT_KEY, IS_VALID, with_faults
 from tokentide.operators.calendar import days_in
 from tokentide.operators.joins import join_null_safe
 from tokentide.plans import clean
-from tokentide.plans.admission import admitted_events, checked_arrivals
 from tokentide.plans.aggregate import refresh_gold
-from tokentide.runtime import WIDE_ROWS, stored, tuned
+from tokentide.runtime import RELEASE_SHUFFLES, WIDE_ROWS, scratch_folder, tuned
 from tokentide.schema.amendments import Amendments
 from tokentide.schema.tables import BRONZE
+from tokentide.sources.day_table import DayTable
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
+_RECOVERED = {"event_date": "date", "source_file": "string", "event_id": "string"}
+_DIFFERENCES = {**_RECOVERED, "is_recovered": "boolean", "is_completed": "boolean"}
+
 
 def backfill_schema(lake: Lake, change: Amendments) -> DataFrame:
     """Adopt a change of the event model, apply it to all days in Bronze and return the events that it recovers.
 
     Added fields and other names are read from what Bronze kept of unknown keys. Only days on which
-    a row changes are cleaned again, and only those that gain a row or a value that Gold could use are
+    a row changes are written again, and only those that gain a row or a value that Gold could use are
     aggregated again. What is due follows from the stored tables, so a stopped backfill can be repeated.
     """
     lake, run_id = lake.amend(change), new_run_id()
-    with tuned(lake.spark, WIDE_ROWS):
-        differences = stored(_differences(lake))
-        rejected = lake.rejects.read(lake.bronze.days()).select(*BRONZE)
-        pardoned = days_in(with_faults(rejected, lake.amendments).where(IS_VALID))
-
-    gains = differences.where("is_recovered OR is_completed").groupBy("event_date")
-    counters = named(metric="'recovered_rows'", label="'all'", metric_value="count_if(is_recovered)")
-    lake.runs.record(StageRun("backfill", run_id), gains.agg(*counters))
-    clean.clean_days(lake, {*days_in(differences), *pardoned}, StageRun(clean.STAGE, run_id))
+    run, differences = StageRun("backfill", run_id), DayTable(lake.spark, scratch_folder(lake.spark), _DIFFERENCES)
+
+    def changed_days(events: DataFrame, days: Sequence[date]) -> list[date]:
+        with tuned(lake.spark, WIDE_ROWS | RELEASE_SHUFFLES):
+            differences.append(_differences(lake, events, days))
+            rejected = lake.rejects.read(days).select(*BRONZE)
+            pardoned = days_in(with_faults(rejected, lake.amendments).where(IS_VALID))
+
+        # All gains so far are on record before Silver changes, so that Gold is known to be due after a stop.
+        gains = differences.read().where("is_recovered OR is_completed").groupBy("event_date")
+        counters = named(metric="'recovered_rows'", label="'all'", metric_value="count_if(is_recovered)")
+        lake.runs.record(run, gains.agg(*counters))
+        return sorted({*differences.days(days), *pardoned})
+
+    clean.clean_days(lake, lake.bronze.days(), StageRun(clean.STAGE, run_id), changed_days)
     refresh_gold(lake)
-    return differences.where("is_recovered").select("event_date", "source_file", "event_id")
+    return differences.read().where("is_recovered").select(*_RECOVERED)
+
 
+def _differences(lake: Lake, admitted: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The admitted events of the days that Silver lacks, or holds with other values in the amended fields.
 
-def _differences(lake: Lake) -> DataFrame:
-    """The events that cleaning would now store and Silver lacks, or holds with other values in the amended fields."""
+    Only those that it lacks are named; of the others, the day is all that matters.
+    """
     added = list(lake.amendments.added_fields)
     supplied = sorted(set(lake.amendments.other_names.values()) - set(added))
 
@@ -47,12 +62,12 @@ def _differences(lake: Lake) -> DataFrame:
         values = {name: f"struct({', '.join(['event_date', *fields])})" for name, fields in groups.items()}
         return events.select(*EVENT_KEY, "source_file", *named(**values))
 
-    days = lake.bronze.days()
-    due = compared(admitted_events(lake, checked_arrivals(lake, days), days), "due")
+    due = compared(admitted, "due")
     held = compared(lake.silver.read(days), "held").drop("source_file")
     verdicts = named(is_recovered="held_added IS NULL", is_completed="NOT due_supplied <=> held_supplied")
+    names = named(**{name: only_if("held_added IS NULL", name) for name in ("source_file", "event_id")})
     return (
         join_null_safe(due, held, EVENT_KEY, "left")
         .where("NOT (due_added <=> held_added AND due_supplied <=> held_supplied)")
-        .select(*EVENT_KEY, "source_file", *verdicts)
+        .select("event_date", *names, *verdicts)
     )

@@ -1,21 +1,24 @@
 """Cleaning: arrived rows go to Silver or to the rejects, or are dropped as copies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from tokentide.functions.sql import one_of
 from tokentide.layers.silver import count_fates, rejected_events
-from tokentide.plans.admission import admit_additions, admitted_events, checked_arrivals
-from tokentide.runtime import cached, checkpoint, run_together
+from tokentide.plans.admission import admit_additions, admitted_events, checked_arrivals, sieved_arrivals
+from tokentide.runtime import cached, checkpoint, run_together, workspace
 from tokentide.sources.day_table import Days
 from tokentide.sources.lake import Lake
 from tokentide.sources.run_log import StageRun, new_run_id
 
 STAGE = "clean"
 
+DayChoice = Callable[[DataFrame, Sequence[date]], Sequence[date]]
+
 
 def clean(lake: Lake, target_date: date | None = None, run_id: str | None = None) -> DataFrame:
     """Replace Silver and its rejects for one Bronze day, or for all, and return the run's record."""
@@ -24,29 +27,46 @@ def clean(lake: Lake, target_date: date | None = None, run_id: str | None = None
     return lake.runs.stage_record(run.run_id, STAGE)
 
 
-def clean_days(lake: Lake, days: Days, run: StageRun) -> list[date]:
+def clean_days(lake: Lake, days: Days, run: StageRun, choose: DayChoice | None = None) -> list[date]:
     """Clean those of the days on which anything has arrived, record the fates of Bronze's rows and return the days.
 
     A day with Bronze rows is replaced whole, and stored as empty if no row survives. Any other day may
     hold imported events that nothing could rebuild, so it only gains the additions that it lacks.
+
+    ``choose`` is shown the events that are due in Silver and the days of each pass, before any is replaced.
+    Days that it does not return stay as they are.
     """
     lake = lake.current()
-
-    def replace(group: Sequence[date]) -> DataFrame:
-        with cached(checked_arrivals(lake, group)) as checked:
-            *_, fates = run_together(
-                lake.spark,
-                [
-                    lambda: lake.silver.replace(admitted_events(lake, checked, group), group, record_empty_days=True),
-                    lambda: lake.rejects.replace(rejected_events(checked), group),
-                    lambda: checkpoint(count_fates(lake.bronze.read(group), checked.where("delivery_no IS NULL"))),
-                ],
-            )
-        return fates.unpivot("event_date", None, "metric", "metric_value").selectExpr("*", "'all' AS label")
-
     held = lake.bronze.days(days)
     only_added_to = sorted(set(lake.additions.days(days)) - set(held))
     admit_additions(lake, only_added_to)
-    if held:
-        lake.runs.record(run, reduce(DataFrame.union, map(replace, batched(held, lake.days_per_pass))))
-    return sorted(held + only_added_to)
+
+    replaced, counters = [], []
+    for group in batched(held, lake.days_per_pass):
+        with workspace(lake.spark):
+            arrived, sieve = sieved_arrivals(lake, group)
+            with cached(arrived):
+                checked = checked_arrivals(lake, arrived, sieve)
+                events = admitted_events(lake, checked, group)
+                chosen = choose(events, group) if choose else group
+                if chosen:
+                    counters.append(_replace(lake, chosen, arrived, checked, events))
+                    replaced += chosen
+    if counters:
+        lake.runs.record(run, reduce(DataFrame.union, counters))
+    return sorted(replaced + only_added_to)
+
+
+def _replace(lake: Lake, days: Sequence[date], arrived: DataFrame, checked: DataFrame, events: DataFrame) -> DataFrame:
+    """Replace the days of Silver and the rejects, and return the counters of Bronze's rows."""
+    arrived, checked, events = (rows.where(one_of("event_date", days)) for rows in (arrived, checked, events))
+    silver, from_bronze = lake.silver, "delivery_no IS NULL"
+    *_, fates = run_together(
+        lake.spark,
+        [
+            lambda: silver.replace(events, days, record_empty_days=True, in_place=silver.fits_in_place(arrived)),
+            lambda: lake.rejects.replace(rejected_events(checked), days),
+            lambda: checkpoint(count_fates(arrived.where(from_bronze), checked.where(from_bronze))),
+        ],
+    )
+    return fates.unpivot("event_date", None, "metric", "metric_value").selectExpr("*", "'all' AS label")

@@ -10,7 +10,7 @@ from tokentide.audits.reconcile import require_balance
 from tokentide.functions.sql import one_of
 from tokentide.layers.bronze import screen_mixed_versions
 from tokentide.layers.silver import rejected_events
-from tokentide.plans.admission import checked_arrivals
+from tokentide.plans.admission import checked_arrivals, sieved_arrivals
 from tokentide.plans.aggregate import aggregate, gold_counts, write_gold
 from tokentide.plans.amend import backfill_schema
 from tokentide.plans.clean import clean
@@ -91,7 +91,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Bronze rows that fail validation and return the fields at fault in each."""
     lake = scratch_lake(spark, data_dir, bronze="bronze_events")
     days = lake.bronze.days()
-    lake.rejects.replace(rejected_events(checked_arrivals(lake, days)), days)
+    lake.rejects.replace(rejected_events(checked_arrivals(lake, *sieved_arrivals(lake, days))), days)
     return lake.rejects.read().select(
         "event_date", "source_file", "event_id", "event_type", "reject_reason", "invalid_enums", "missing_fields"
     )
